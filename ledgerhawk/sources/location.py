@@ -1,0 +1,112 @@
+"""Files and folders on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from ledgerhawk.errors import MissingInputError
+
+
+class Location:
+    """A path on a local disk, HDFS or an object store, reached through Hadoop's file API."""
+
+    def __init__(self, spark: SparkSession, path: str | Location):
+        self.spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def require(self, what: str) -> Location:
+        """Return this location, or fail with a message that says what should have been here."""
+        if not self.exists():
+            raise MissingInputError(f"{what} not found at {self}")
+        return self
+
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
+    def size_up_to(self, limit: int) -> int:
+        """Bytes stored here. Counting stops at ``limit``, so a huge table is never listed."""
+        size, files = 0, self._files.listFiles(self._path, True)
+        while size < limit and files.hasNext():
+            size += files.next().getLen()
+        return min(size, limit)
+
+    def child_names(self) -> list[str]:
+        """Sorted names directly inside this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def read_json(self) -> Any:
+        stream = self._files.open(self._path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, content: Any) -> None:
+        """Publish a small JSON document here. Dates and times are written as text."""
+        text = json.dumps(content, indent=2, ensure_ascii=False, default=str) + "\n"
+        with self.publishing() as draft:
+            stream = self._files.create(draft._path, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def publishing(self) -> Iterator[Location]:
+        """Yield a hidden draft location, and move it here once it is completely written.
+
+        Readers never see half an output, and a failed write leaves the earlier one in place.
+        """
+        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        except BaseException:
+            self._files.delete(draft._path, True)
+            raise
+        if self.exists():
+            self.archive()
+        draft._move_to(self)
+
+    def archive(self) -> None:
+        """Keep a superseded output under ``_replaced`` beside it, where readers don't look."""
+        shelf = self.parent / "_replaced"
+        self._files.mkdirs(shelf._path)
+        self._move_to(shelf / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{self.name}")
+
+    def temporary_child(self, prefix: str) -> Location:
+        """Make a new folder in here that is removed again when the application exits."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(child._path)
+        self._files.deleteOnExit(child._path)
+        return child
+
+    def _move_to(self, target: Location) -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
