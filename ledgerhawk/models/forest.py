@@ -50,8 +50,8 @@ class Forest:
         null or not finite.
         """
         stored = self.trees.toArrow().sort_by("tree_no")["nodes"].combine_chunks()
-        sum_path_lengths, tables = tree_scoring.compile_forest(stored, len(self.scaler.features))
-        shared = self.trees.sparkSession.sparkContext.broadcast(tables)
+        compiled = tree_scoring.compile_forest(stored, len(self.scaler.features))
+        shared = self.trees.sparkSession.sparkContext.broadcast(compiled)
         means, divisors = np.vstack(self.scaler.means), np.vstack(self.scaler.divisors)
         usual_sum = self.n_trees * float(tree_scoring.expected_path_length(self.sample_size))
 
@@ -62,7 +62,8 @@ class Forest:
             relative_length = np.ones(len(usable))
             if usual_sum:
                 scaled = (features[:, usable] - means) / divisors
-                relative_length[usable] = sum_path_lengths(scaled, **shared.value) / usual_sum
+                sums = tree_scoring.sum_path_lengths(shared.value, scaled)
+                relative_length[usable] = sums / usual_sum
             return pa.array(-np.exp2(-relative_length), mask=~usable)
 
         return raw_score

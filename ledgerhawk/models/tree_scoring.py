@@ -1,18 +1,16 @@
 """The step of scoring that runs inside a task: path lengths for one Arrow batch.
 
-A forest is compiled once into plain arrays, which are broadcast. Feature values are first
-replaced by their rank among the forest's thresholds, so that every test is on integers. Then:
-
-- Small trees are not walked at all. Each leaf is a box with one bit; a table per feature holds,
-  for each rank, the bits of the boxes that contain it. ANDing the features leaves one bit per
-  tree. (After Lucchese et al., "QuickScorer", SIGIR 2015.)
-- Those tables grow with the square of a tree's size, so large trees are walked instead, many
-  rows and trees at a time, one level per step.
+A forest is compiled once into plain arrays, which are broadcast. Feature values are replaced by
+their rank among the forest's thresholds, so that every test is on integers.
+
+Isolation trees are lopsided: the 64 fullest leaves of a tree take about nine rows in ten. Those
+leaves are found without walking. Each is a box with one bit in the tree's word, and a table per
+feature holds, for each rank, the bits of the boxes that contain it. ANDing the features leaves
+the bit of the row's leaf (after Lucchese et al., "QuickScorer", SIGIR 2015). Only where no bit
+is left is the tree walked from its root. Both ways are exact.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Any
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +18,11 @@ import pyarrow as pa
 # Euler's constant, to the precision that stored models were calibrated with.
 EULER_GAMMA = 0.5772156649
 
-# Up to these sizes bit tables are faster than walking, and take 150 MB at the very most.
-MAX_MEAN_NODES_FOR_BITS = 600
-MAX_NODES_FOR_BITS = 300_000
-
-_WORD_BITS = 64
+_BOXES = 64
 
 # Block sizes that keep the working arrays in the processor's cache.
-_WORDS_PER_BLOCK = 32
-_TREES_PER_BLOCK = 8
-_ROWS_PER_BLOCK = 1_000
+_TREES_PER_BLOCK = 32
+_ROWS_PER_BLOCK = 500
 
 
 def expected_path_length(n_rows: np.ndarray | int) -> np.ndarray:
@@ -39,40 +32,80 @@ def expected_path_length(n_rows: np.ndarray | int) -> np.ndarray:
     return np.where(np.greater(n_rows, 2), general, np.equal(n_rows, 2))
 
 
-@dataclass(frozen=True)
-class _Nodes:
-    """All nodes of a forest, level by level: the roots first, and siblings side by side."""
+def compile_forest(trees: pa.ListArray, n_features: int) -> SimpleNamespace:
+    """Turn stored trees into the arrays that ``sum_path_lengths`` works with."""
+    nodes = _level_order(trees)
+    nodes.rank, thresholds = np.zeros_like(nodes.left), []
+    for feature in range(n_features):
+        tests_it = nodes.feature == feature
+        distinct, nodes.rank[tests_it] = np.unique_inverse(nodes.threshold[tests_it])
+        thresholds.append(distinct)
+
+    # A node is one word: its left child (32 bits), the complement of its threshold's rank (24)
+    # and its feature (8). Adding a greater rank carries into the child, which moves it right.
+    # A leaf is its own left child.
+    packed = nodes.left << 32 | (0xFFFFFF - nodes.rank) << 8 | nodes.feature
+    return SimpleNamespace(
+        thresholds=thresholds,
+        words=np.where(nodes.is_leaf, np.arange(len(packed)) << 32, packed),
+        path_lengths=nodes.depth + expected_path_length(nodes.n_rows),
+        depth=nodes.depth[-1],
+        blocks=_box_tables(nodes, len(trees), [len(cuts) + 1 for cuts in thresholds]),
+    )
 
-    feature: np.ndarray
-    rank: np.ndarray
-    left: np.ndarray
-    is_leaf: np.ndarray
-    depth: np.ndarray
-    path_length: np.ndarray
-    thresholds: list[np.ndarray]
+
+def sum_path_lengths(forest: SimpleNamespace, features: np.ndarray) -> np.ndarray:
+    """Each payment's path lengths, summed over the trees. ``features`` is features by payments."""
+    ranks = np.array(list(map(np.searchsorted, forest.thresholds, features)))
+    by_payment, sums = np.ascontiguousarray(ranks.T) << 8, np.zeros(features.shape[1])
+    for roots, lookups, box_lengths in forest.blocks:
+        box_starts = np.arange(len(roots)) * (_BOXES + 1)
+        box = np.empty((len(sums), len(roots)), np.uint8)
+        for start in range(0, len(sums), _ROWS_PER_BLOCK):
+            rows = slice(start, start + _ROWS_PER_BLOCK)
+            box[rows] = _find_boxes(lookups, ranks[:, rows])
+            sums[rows] += box_lengths.take(box[rows] + box_starts).sum(axis=1)
+        row, tree = np.divmod(np.flatnonzero(box == _BOXES), len(roots))
+        sums += np.bincount(row, _walk(forest, by_payment, row, roots[tree]), len(sums))
+    return sums
 
 
-def compile_forest(
-    trees: pa.ListArray, n_features: int
-) -> tuple[Callable[..., np.ndarray], dict[str, Any]]:
-    """Return a function and its tables: ``function(features, **tables)`` sums path lengths.
+def _find_boxes(lookups: list[tuple[np.ndarray, np.ndarray]], ranks: np.ndarray) -> np.ndarray:
+    """The number of the box that holds each payment in each tree, or 64 for none."""
+    per_feature = (
+        table.take(line_of_rank.take(rank), axis=0)
+        for (line_of_rank, table), rank in zip(lookups, ranks, strict=True)
+    )
+    inside = next(per_feature)
+    for also_inside in per_feature:
+        inside &= also_inside
+    # Subtracting 1 sets just the bits below the one that is set, or all of them if none is.
+    inside -= 1
+    return np.bitwise_count(inside)
+
 
-    ``features`` has one row per feature and one column per payment, all finite.
-    """
-    nodes = _level_order(trees, n_features)
-    if len(nodes.left) <= min(MAX_MEAN_NODES_FOR_BITS * len(trees), MAX_NODES_FOR_BITS):
-        return _sum_by_bits, _bit_tables(nodes, len(trees))
-    return _sum_by_walking, _walking_tables(nodes, len(trees))
+def _walk(
+    forest: SimpleNamespace, shifted_ranks: np.ndarray, row: np.ndarray, node: np.ndarray
+) -> np.ndarray:
+    """Take each row down from its node, one level per step, and return the path lengths."""
+    row_starts = row * shifted_ranks.shape[1]
+    for _ in range(forest.depth):
+        word = forest.words.take(node)
+        node = shifted_ranks.take((word & 0xFF) + row_starts)
+        node += word
+        node >>= 32
+    return forest.path_lengths.take(node)
 
 
-def _level_order(trees: pa.ListArray, n_features: int) -> _Nodes:
+def _level_order(trees: pa.ListArray) -> SimpleNamespace:
+    """All nodes of a forest, level by level: the roots first, and siblings side by side."""
     stored, sizes = trees.flatten(), trees.value_lengths().to_numpy()
     feature, threshold, left, right, n_rows = (
         stored.field(name).to_numpy(zero_copy_only=False)
         for name in ("feature", "threshold", "left_child", "right_child", "n_rows")
     )
-    roots = np.cumsum(sizes) - sizes
-    children = np.column_stack([left, right]) + np.repeat(roots, sizes)[:, np.newaxis]
+    roots, tree = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(trees)), sizes)
+    children = np.column_stack([left, right]) + roots[tree, np.newaxis]
     levels = [roots]
     while len(inner := levels[-1][feature[levels[-1]] >= 0]):
         if sum(map(len, levels)) > len(stored):
@@ -80,118 +113,58 @@ def _level_order(trees: pa.ListArray, n_features: int) -> _Nodes:
         levels.append(children[inner].ravel())
 
     order = np.concatenate(levels)
-    feature, threshold, is_leaf = feature[order], threshold[order], feature[order] < 0
-    depth = np.repeat(np.arange(len(levels)), [len(level) for level in levels])
-    rank, thresholds = np.zeros(len(order), np.int64), []
-    for number in range(n_features):
-        distinct, rank[feature == number] = np.unique_inverse(threshold[feature == number])
-        thresholds.append(distinct)
-    left = len(trees) + 2 * np.cumsum(~is_leaf) - 2
-    path_length = depth + expected_path_length(n_rows[order])
-    return _Nodes(feature, rank, left, is_leaf, depth, path_length, thresholds)
-
-
-def _ranks(features: np.ndarray, thresholds: list[np.ndarray]) -> list[np.ndarray]:
-    """A value is at most a threshold exactly if its rank is at most that threshold's."""
-    return [cuts.searchsorted(values) for cuts, values in zip(thresholds, features, strict=True)]
-
-
-def _bit_tables(nodes: _Nodes, n_trees: int) -> dict[str, Any]:
-    # A node is reached by the ranks from ``low`` up to, but not including, ``high``.
-    n_ranks = [len(cuts) + 1 for cuts in nodes.thresholds]
-    high = np.tile(n_ranks, (len(nodes.left), 1))
-    low, tree = np.zeros_like(high), np.arange(len(nodes.left))
-    for depth in range(nodes.depth.max()):
-        inner = np.flatnonzero((nodes.depth == depth) & ~nodes.is_leaf)
-        left, feature = nodes.left[inner], nodes.feature[inner]
-        for inherited in (low, high, tree):
-            inherited[left] = inherited[left + 1] = inherited[inner]
-        edge = np.clip(nodes.rank[inner] + 1, low[inner, feature], high[inner, feature])
-        high[left, feature] = low[left + 1, feature] = edge
-
-    # Trees don't share words, so no word ever ends up with more than one bit.
+    is_leaf = feature[order] < 0
+    return SimpleNamespace(
+        tree=tree[order],
+        depth=np.repeat(np.arange(len(levels)), list(map(len, levels))),
+        feature=feature[order],
+        threshold=threshold[order],
+        n_rows=n_rows[order],
+        is_leaf=is_leaf,
+        left=len(trees) + 2 * np.cumsum(~is_leaf) - 2,
+        parent=np.concatenate([np.arange(len(trees)), np.flatnonzero(~is_leaf).repeat(2)]),
+    )
+
+
+def _box_tables(nodes: SimpleNamespace, n_trees: int, n_ranks: list[int]) -> list[tuple]:
+    """Per block of trees: their roots, a lookup per feature, and each box's path length."""
     leaves = np.flatnonzero(nodes.is_leaf)
-    leaves = leaves[np.argsort(tree[leaves], kind="stable")]
-    first_of_tree = tree[leaves].searchsorted(np.arange(n_trees))
-    bit = (np.arange(len(leaves)) - first_of_tree[tree[leaves]]) % _WORD_BITS
-    block_of, word_of = np.divmod(np.cumsum(bit == 0) - 1, _WORDS_PER_BLOCK)
+    leaves = leaves[np.lexsort([-nodes.n_rows[leaves], nodes.tree[leaves]])]
+    box = np.arange(len(leaves)) - nodes.tree[leaves].searchsorted(nodes.tree[leaves])
+    leaves, box = leaves[box < _BOXES], box[box < _BOXES]
+    low, high = _rank_bounds(nodes, leaves, n_ranks)
+    path_lengths = nodes.depth[leaves] + expected_path_length(nodes.n_rows[leaves])
 
     blocks = []
-    for block in range(block_of[-1] + 1):
-        leaf, word, place = (column[block_of == block] for column in (leaves, word_of, bit))
-        lengths = np.zeros((_WORDS_PER_BLOCK, _WORD_BITS + 1))
-        lengths[word, place] = nodes.path_length[leaf]
-        lookups = [
-            _boxes_by_rank(low[leaf, feature], high[leaf, feature], word, place, ranks)
-            for feature, ranks in enumerate(n_ranks)
-        ]
-        blocks.append((lookups, lengths))
-    return {"thresholds": nodes.thresholds, "blocks": blocks}
-
-
-def _boxes_by_rank(
-    low: np.ndarray, high: np.ndarray, word: np.ndarray, bit: np.ndarray, n_ranks: int
+    for roots in np.array_split(np.arange(n_trees), -(-n_trees // _TREES_PER_BLOCK)):
+        own = np.isin(nodes.tree[leaves], roots)
+        tree, bit = nodes.tree[leaves[own]] - roots[0], 1 << box[own].astype(np.uint64)
+        lookups = []
+        for enters, exits, ranks in zip(low[:, own], high[:, own], n_ranks, strict=True):
+            edges = np.unique(np.concatenate([[0], enters, exits]))
+            toggles = np.zeros((len(edges), len(roots)), np.uint64)
+            for edge in (enters, exits):
+                np.bitwise_xor.at(toggles, (edges.searchsorted(edge), tree), bit)
+            line_of_rank = np.arange(len(edges), dtype=np.int16).repeat(np.diff(edges, append=ranks))
+            lookups.append((line_of_rank, np.bitwise_xor.accumulate(toggles)))
+        box_lengths = np.zeros((len(roots), _BOXES + 1))
+        box_lengths[tree, box[own]] = path_lengths[own]
+        blocks.append((roots, lookups, box_lengths))
+    return blocks
+
+
+def _rank_bounds(
+    nodes: SimpleNamespace, leaves: np.ndarray, n_ranks: list[int]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For one feature: each rank's line in a table, and the boxes' bits on each line."""
-    edges = np.unique(np.concatenate([[0], low, high]))
-    toggles = np.zeros((len(edges), _WORDS_PER_BLOCK), np.uint64)
-    for side in (low, high):
-        np.bitwise_xor.at(toggles, (edges.searchsorted(side), word), 1 << bit.astype(np.uint64))
-    line_of_rank = edges.searchsorted(np.arange(n_ranks), side="right") - 1
-    return line_of_rank.astype(np.int16), np.bitwise_xor.accumulate(toggles)
-
-
-def _sum_by_bits(features: np.ndarray, thresholds: list, blocks: list) -> np.ndarray:
-    ranks, sums = _ranks(features, thresholds), np.zeros(features.shape[1])
-    word_starts = np.arange(_WORDS_PER_BLOCK) * (_WORD_BITS + 1)
-    for lookups, lengths in blocks:
-        for start in range(0, len(sums), _ROWS_PER_BLOCK):
-            rows = slice(start, start + _ROWS_PER_BLOCK)
-            boxes = (
-                table.take(line_of_rank.take(rank[rows]), axis=0)
-                for rank, (line_of_rank, table) in zip(ranks, lookups, strict=True)
-            )
-            reached = next(boxes)
-            for containing in boxes:
-                reached &= containing
-            # Subtracting 1 sets just the bits below the one set; 64 stands for an empty word.
-            reached -= 1
-            sums[rows] += lengths.take(np.bitwise_count(reached) + word_starts).sum(axis=1)
-    return sums
-
-
-def _walking_tables(nodes: _Nodes, n_trees: int) -> dict[str, Any]:
-    # A node is one word: its left child (32 bits), the complement of its threshold's rank (24)
-    # and its feature (8). Adding a greater rank carries into the child, which moves it right.
-    packed = nodes.left << 32 | (0xFFFFFF - nodes.rank) << 8 | nodes.feature
-    return {
-        "thresholds": nodes.thresholds,
-        "words": np.where(nodes.is_leaf, np.arange(len(packed)) << 32, packed),
-        "lengths": nodes.path_length,
-        "n_trees": n_trees,
-        "depth": nodes.depth.max(),
-    }
-
-
-def _sum_by_walking(
-    features: np.ndarray,
-    thresholds: list,
-    words: np.ndarray,
-    lengths: np.ndarray,
-    n_trees: int,
-    depth: int,
-) -> np.ndarray:
-    ranks, sums = np.column_stack(_ranks(features, thresholds)) << 8, np.zeros(features.shape[1])
-    for first_tree in range(0, n_trees, _TREES_PER_BLOCK):
-        roots = np.arange(first_tree, min(first_tree + _TREES_PER_BLOCK, n_trees))[:, np.newaxis]
-        for start in range(0, len(sums), _ROWS_PER_BLOCK):
-            block = ranks[start : start + _ROWS_PER_BLOCK]
-            row_starts, at = np.arange(0, block.size, len(features)), roots
-            for _ in range(depth):
-                word = words.take(at, mode="wrap")
-                at = block.take((word & 0xFF) + row_starts, mode="wrap")
-                at += word
-                at >>= 32
-            # Tree by tree, so that a row's sum does not depend on the size of its batch.
-            sums[start : start + _ROWS_PER_BLOCK] += sum(lengths.take(at))
-    return sums
+    """Per feature and leaf: the ranks from ``low`` up to, but not including, ``high`` reach it."""
+    high = np.repeat(np.vstack(n_ranks), len(leaves), axis=1)
+    low, node = np.zeros_like(high), leaves
+    for _ in range(nodes.depth[-1]):
+        parent = nodes.parent[node]
+        is_left = node == nodes.left[parent]
+        for bound, tighter, side in ((high, np.minimum, is_left), (low, np.maximum, ~is_left)):
+            leaf = np.flatnonzero(side & (node != parent))
+            cell = nodes.feature[parent[leaf]], leaf
+            bound[cell] = tighter(bound[cell], nodes.rank[parent[leaf]] + 1)
+        node = parent
+    return low, np.maximum(low, high)
