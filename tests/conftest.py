@@ -48,3 +48,17 @@ def waits(monkeypatch) -> list[float]:
     recorded = []
     monkeypatch.setattr(stores, "sleep", recorded.append)
     return recorded
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes session settings for the length of one test."""
+    previous = {}
+
+    def change(name: str, value: str) -> None:
+        previous.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)

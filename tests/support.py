@@ -9,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -61,10 +62,11 @@ def add_file(data_dir: Path, table: str, rows: list[dict]) -> str:
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    file = folder / f"part-{number}.parquet"
+    draft = folder / "_draft"
     schema = to_arrow_schema(StructType.fromDDL(ddl(TABLES[table])))
-    pq.write_table(pa.Table.from_pylist(rows, schema), file)
-    os.utime(file, (at(number).timestamp(),) * 2)
+    pq.write_table(pa.Table.from_pylist(rows, schema), draft)
+    os.utime(draft, (at(number).timestamp(),) * 2)
+    draft.rename(folder / f"part-{number}.parquet")
     return str(data_dir)
 
 
@@ -142,3 +144,16 @@ def _order(row: dict) -> list:
 def plan_of(result: DataFrame) -> str:
     """The physical plan of a result that has not been run."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def chance_that_fraud_scores_lower(rows: list[dict]) -> float:
+    frauds, normal = (
+        np.array([row["anomaly_score"] for row in rows if row["isFraud"] == label])
+        for label in (1, 0)
+    )
+    return (frauds[:, np.newaxis] < normal).mean()
+
+
+def f1_score(rows: list[dict]) -> float:
+    caught = sum(row["isFraud"] == 1 and row["prediction"] == 1 for row in rows)
+    return 2 * caught / sum((row["isFraud"] == 1) + row["prediction"] for row in rows)

@@ -1,34 +1,11 @@
 """Every job whose result can be stated in SQL returns what that SQL returns."""
 
-import importlib
-import importlib.util
-
 import pytest
 
-from ledgerhawk.catalog import all_jobs
-from ledgerhawk.jobs import alerts_sql, preparation_sql
 from ledgerhawk.sources.tables import TABLES
-from ledgerhawk.streaming import alerting_sql
 from tests.awkward_tables import write_awkward_tables
-from tests.support import add_file, assert_matches_sql, copy_models
-
-JOBS = all_jobs()
-
-
-def _statement_beside(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    if not importlib.util.find_spec(module):
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
-
-# Per job: its statement, and the columns that depend on chance or on the clock.
-SPECIFICATIONS = {name: (sql, ()) for name in JOBS if (sql := _statement_beside(name))} | {
-    "alert_records": (alerts_sql.GRADED_ALERTS, ["detection_time"]),
-    "stream_fraud_alerts": (alerting_sql.FIRST_ALERT_PER_TRANSACTION, ["detection_time"]),
-    "build_feature_split": (preparation_sql.BALANCE_FEATURES, ["split"]),
-    "prepare_anomaly_data": (preparation_sql.STANDARDISED_FEATURES, ["split"]),
-}
+from tests.specifications import JOBS, SPECIFICATIONS
+from tests.support import add_file, assert_matches_sql, copy_models, plan_of
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -48,4 +25,6 @@ def data_dir(request, spark, small_tables, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", SPECIFICATIONS)
 def test_job_returns_what_its_sql_states(spark, data_dir, name):
     statement, open_columns = SPECIFICATIONS[name]
-    assert_matches_sql(JOBS[name](spark, data_dir).drop(*open_columns), data_dir, statement)
+    result = JOBS[name](spark, data_dir).drop(*open_columns)
+    assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
+    assert_matches_sql(result, data_dir, statement)
