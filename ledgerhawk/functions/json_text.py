@@ -17,14 +17,14 @@ _MISFIT = "_misfit"
 _SEAL = "_seal"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _MISFIT}
 
-# The first closing brace is also the last character, so nothing can follow the object.
-_FLAT_OBJECT = r"\A\{[^}]*+\}\z"
-
 
 def parse_flat_object(text: Column, fields: Mapping[str, str]) -> Column:
     """Parse an object without nesting straight into typed fields. See ``is_well_typed``."""
     schema = ddl({**fields, _MISFIT: "string"})
-    return F.when(text.rlike(_FLAT_OBJECT), F.from_json(text, schema, _READ_OPTIONS))
+    # If the first closing brace is also the last character, nothing can follow the object.
+    up_to_brace = F.octet_length(F.substring_index(text, "}", 1))
+    is_flat = text.startswith("{") & (up_to_brace + 1 == F.octet_length(text))
+    return F.when(is_flat, F.from_json(text, schema, _READ_OPTIONS))
 
 
 def is_well_typed(flat: Column) -> Column:
@@ -89,6 +89,6 @@ def as_text(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
 
 
-def to_json_object(*members: Column | str) -> Column:
+def to_json_object(*members: Column | str, indented: bool = False) -> Column:
     """Write columns as one JSON object in which nulls are spelled out."""
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*members), {"ignoreNullFields": "false", "pretty": indented})

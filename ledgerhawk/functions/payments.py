@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import as_column, finite, flag, is_finite
-from ledgerhawk.functions.text import names_where, pad_left
+from ledgerhawk.functions.shaping import names_where
+from ledgerhawk.functions.text import pad_left
 from ledgerhawk.schema import BALANCES, LABEL, MONEY, PAYMENT_TYPES, TYPE_FLAGS
 
 # Payments above this amount are high-value; the payment system flags such transfers.

@@ -43,9 +43,3 @@ def name_based_uuid(namespace: uuid.UUID, name: Column) -> Column:
         F.concat(variant, digest.substr(18, 3)),
         digest.substr(21, 12),
     )
-
-
-def names_where(conditions: dict[str, Column]) -> Column:
-    """The names whose condition holds, in the given order; empty if none does."""
-    chosen = F.array(*[F.when(holds, name).otherwise("") for name, holds in conditions.items()])
-    return F.array_remove(chosen, "")

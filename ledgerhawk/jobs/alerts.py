@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.payments import HIGH_SEVERITY_BELOW, MEDIUM_SEVERITY_BELOW
+from ledgerhawk.functions.times import MICROS_PER_SECOND, micros_between
 from ledgerhawk.operators.alerts import latest_alert_store, raise_alerts
+from ledgerhawk.operators.quantiles import exact_quantiles
 from ledgerhawk.operators.statistics import grand_total, shares
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import read_scored_payments, read_table
@@ -62,5 +64,20 @@ def alerts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares(_read_raised_alerts(spark, data_dir), "type", "alerts")
 
 
+def alert_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many seconds pass between a payment and its alert, per severity.
+
+    Stolen money is cashed out within minutes, so the slow tail matters more than the mean.
+    """
+    probabilities = {"median": 0.5, "p95": 0.95, "p99": 0.99, "max": 1.0}
+    delay = micros_between("event_time", "detection_time") / MICROS_PER_SECOND
+    alerts = _read_raised_alerts(spark, data_dir)
+    return exact_quantiles(alerts, ["severity"], delay, list(probabilities.values())).select(
+        "severity",
+        F.col("n_values").alias("alerts"),
+        *[F.get("quantiles", n).alias(f"{name}_seconds") for n, name in enumerate(probabilities)],
+    )
+
+
 def _read_raised_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fraud_alerts").filter(F.col("prediction") == 1)

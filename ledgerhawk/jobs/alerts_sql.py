@@ -25,3 +25,11 @@ ALERTS_BY_TYPE = """
 SELECT type, count(*) AS alerts, 100 * count(*) / sum(count(*)) OVER () AS share_pct
 FROM fraud_alerts WHERE prediction = 1 GROUP BY type
 """
+
+ALERT_DETECTION_DELAY = """
+SELECT severity, count(*) AS alerts, quantile_cont(delay, 0.5) AS median_seconds,
+       quantile_cont(delay, 0.95) AS p95_seconds, quantile_cont(delay, 0.99) AS p99_seconds,
+       max(delay) AS max_seconds
+FROM (SELECT *, (epoch_us(detection_time) - epoch_us(event_time)) / 1e6 AS delay FROM fraud_alerts)
+WHERE prediction = 1 AND delay IS NOT NULL GROUP BY severity
+"""

@@ -154,7 +154,8 @@ def model_stability(
     def refit(run_no: int, seed: int) -> DataFrame:
         seeded = replace(settings, seed=seed)
         _, scored = fit_anomaly_model(rows, seeded, f"run{run_no}", is_train(), ["split", LABEL])
-        return evaluate(scored.filter(is_test()), is_suspected()).withColumn("run_no", F.lit(run_no))
+        evaluated = evaluate(scored.filter(is_test()), is_suspected())
+        return evaluated.withColumn("run_no", F.lit(run_no))
 
     refits = [partial(refit, run_no, seed) for run_no, seed in enumerate(seeds, start=1)]
     runs = reduce(DataFrame.unionByName, side_by_side(spark, *refits))

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import or_zero
 from ledgerhawk.functions.payments import is_fraud, is_labelled, is_suspected
+from ledgerhawk.functions.shaping import as_rows
 from ledgerhawk.models import registry
 from ledgerhawk.models.anomaly import AnomalyModel, raw_scores_by_model, scores_differ
 from ledgerhawk.operators import metrics
@@ -68,15 +70,15 @@ def compare_and_promote(
     ``tradeoffs`` report and the winner's package ``production``.
     """
     output = Output(spark, output_dir)
-    baseline, challenger = registry.load_stored_models(spark, data_dir, [baseline_id, challenger_id])
+    rivals = registry.load_stored_models(spark, data_dir, [baseline_id, challenger_id])
+    baseline, challenger = rivals
     labelled = read_valid_payments(spark, data_dir, spread=True).filter(is_labelled())
-    rivals = {"baseline": baseline, "challenger": challenger}
-    scored = labelled.select(LABEL, *[m.anomaly_score().alias(role) for role, m in rivals.items()])
-    outcomes = [
-        F.struct(F.lit(m.model_id).alias("model_id"), *metrics.outcome_counts(is_suspected(role)))
-        for role, m in rivals.items()
-    ]
-    evaluated = pin(metrics.with_metrics(_one_row_each(scored, outcomes)))
+    scores = {"baseline": baseline.anomaly_score(), "challenger": challenger.anomaly_score()}
+    outcomes = as_rows(
+        {"model_id": model.model_id, **metrics.outcome_counts(is_suspected(role))}
+        for role, model in zip(scores, rivals, strict=True)
+    )
+    evaluated = pin(metrics.with_metrics(labelled.withColumns(scores).agg(outcomes)))
 
     figures = {row.model_id: row.asDict() for row in evaluated.collect()}
     is_no_worse = figures[challenger_id]["recall"] >= figures[baseline_id]["recall"]
@@ -123,29 +125,24 @@ def package_model_versions(
         cards.append(_model_card(copy, before, after))
 
     scored = read_valid_payments(spark, data_dir, spread=True).select(LABEL, *scores)
-    model_cards = pin(_one_row_each(scored, cards))
+    model_cards = pin(scored.agg(as_rows(cards)))
     output.append_new("versions", model_cards.coalesce(1), ["model_id", "model_version"])
     return model_cards
 
 
-def _model_card(model: AnomalyModel, stored_score: str, loaded_score: str) -> Column:
-    return F.struct(
-        F.lit(model.model_id).alias("model_id"),
-        F.lit(model.version).alias("model_version"),
-        F.lit(model.contamination).alias("contamination"),
-        F.lit(model.forest.sample_size).alias("sample_size"),
-        F.lit(list(model.scaler.features)).alias("feature_names"),
-        F.lit(model.forest.n_trees).alias("n_trees"),
-        F.lit(model.forest.n_nodes).cast("bigint").alias("n_nodes"),
-        F.count("*").alias("rows_scored"),
-        F.count_if(is_fraud()).alias("actual_frauds"),
-        F.count_if(is_suspected(loaded_score)).alias("predicted_frauds"),
-        F.count_if(is_fraud() & is_suspected(loaded_score)).alias("true_positives"),
-        F.avg(loaded_score).alias("mean_score"),
-        F.count_if(scores_differ(stored_score, loaded_score)).alias("mismatches"),
-    )
-
-
-def _one_row_each(scored: DataFrame, summaries: Sequence[Column]) -> DataFrame:
-    """Evaluate several structs of aggregates in a single pass, and return one row for each."""
-    return scored.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+def _model_card(model: AnomalyModel, stored_score: str, loaded_score: str) -> dict[str, Any]:
+    return {
+        "model_id": model.model_id,
+        "model_version": model.version,
+        "contamination": model.contamination,
+        "sample_size": model.forest.sample_size,
+        "feature_names": list(model.scaler.features),
+        "n_trees": model.forest.n_trees,
+        "n_nodes": F.lit(model.forest.n_nodes).cast("bigint"),
+        "rows_scored": F.count("*"),
+        "actual_frauds": F.count_if(is_fraud()),
+        "predicted_frauds": F.count_if(is_suspected(loaded_score)),
+        "true_positives": F.count_if(is_fraud() & is_suspected(loaded_score)),
+        "mean_score": F.avg(loaded_score),
+        "mismatches": F.count_if(scores_differ(stored_score, loaded_score)),
+    }

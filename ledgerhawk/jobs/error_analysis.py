@@ -9,7 +9,7 @@ from ledgerhawk.plans.concurrency import side_by_side
 from ledgerhawk.plans.materialize import pin, stage
 from ledgerhawk.schema import ACCOUNT_NAMES, LABEL, MONEY, NUMBERS
 from ledgerhawk.sources.output import Output
-from ledgerhawk.sources.tables import read_ledger, read_scored_payments
+from ledgerhawk.sources.tables import read_ledger, read_scored_payments, read_trial_scores
 
 
 def error_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,14 +70,25 @@ def _missed_frauds(spark: SparkSession, data_dir: str, *fields: str) -> DataFram
 def top_suspicious(spark: SparkSession, data_dir: str, *, n_rows: int = 100) -> DataFrame:
     """Each trial model's most suspicious payments, for people to look into.
 
-    Ranking uses ids and scores alone, and every task passes on only its own top rows per
-    model. The payments' details are then fetched for the winners.
+    Nearly every score has its payment, so the scores are ranked on their own and only a
+    shortlist is looked up in the ledger. A model whose shortlist turns out too short is ranked
+    again, from all its scores that have a payment.
     """
+    ledger = read_ledger(spark, data_dir).select("row_id", "type", "amount", *ACCOUNT_NAMES, LABEL)
+    scores = read_trial_scores(spark, data_dir).dropna(subset="anomaly_score")
+    shortlist = pin(_lowest_scores(scores, 2 * n_rows))
+    found = pin(ledger.join(shortlist.drop("place"), "row_id"))
+
+    has_enough = found.groupBy("model_id").count().filter(F.col("count") >= n_rows)
+    was_cut = shortlist.filter(F.col("place") == 2 * n_rows).select("model_id")
+    too_short = pin(was_cut.join(has_enough, "model_id", "left_anti"))
+    in_full = ledger.join(scores.join(too_short, "model_id"), "row_id")
+    shortlisted = found.join(too_short, "model_id", "left_anti")
+    top = _lowest_scores(shortlisted.unionByName(in_full), n_rows)
+    return top.select("model_id", "place", "row_id", "anomaly_score", *ledger.columns[1:])
+
+
+def _lowest_scores(scores: DataFrame, n_rows: int) -> DataFrame:
+    """The first rows per model. Spark cuts each task's rows to as many before it shuffles them."""
     ranking = Window.partitionBy("model_id").orderBy("anomaly_score", "row_id")
-    top = (
-        read_scored_payments(spark, data_dir)
-        .select("model_id", F.row_number().over(ranking).alias("place"), "row_id", "anomaly_score")
-        .filter(F.col("place") <= n_rows)
-    )
-    detailed = read_ledger(spark, data_dir).join(pin(top), "row_id")
-    return detailed.select(*top.columns, "type", "amount", *ACCOUNT_NAMES, LABEL)
+    return scores.withColumn("place", F.row_number().over(ranking)).filter(F.col("place") <= n_rows)

@@ -1,10 +1,11 @@
 """Judging the scores that trial models logged against the ledger's labels."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import or_zero, percent
 from ledgerhawk.functions.payments import is_suspected, prediction
+from ledgerhawk.functions.shaping import as_rows
 from ledgerhawk.operators import metrics
 from ledgerhawk.operators.metrics import METRIC_PLACES, METRICS, OUTCOMES
 from ledgerhawk.plans.materialize import pin
@@ -98,17 +99,19 @@ def metrics_side_by_side(
     """Nine metrics of a baseline trial and its challenger; a trial without rows shows zeros."""
     model = F.col("model_id")
     evaluated = _evaluate_trials(spark, data_dir).filter(model.isin(baseline_id, challenger_id))
-    lines = [
-        F.struct(
-            F.lit(name).alias("metric"),
-            *[
-                or_zero(F.max(F.when(model == model_id, F.col(name)))).cast("double").alias(role)
-                for role, model_id in (("baseline", baseline_id), ("challenger", challenger_id))
-            ],
-        )
+
+    def figure(name: str, model_id: str) -> Column:
+        return or_zero(F.max(F.when(model == model_id, F.col(name)))).cast("double")
+
+    lines = as_rows(
+        {
+            "metric": name,
+            "baseline": figure(name, baseline_id),
+            "challenger": figure(name, challenger_id),
+        }
         for name in (*METRICS, *OUTCOMES, "predicted_frauds")
-    ]
-    return evaluated.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    )
+    return evaluated.agg(lines)
 
 
 def model_tradeoffs(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import or_zero, total
 from ledgerhawk.functions.payments import fraud_rate_pct, is_fraud
+from ledgerhawk.functions.shaping import as_rows
 from ledgerhawk.jobs.profiling import AMOUNT_BINS, DENSITY_POINTS
 from ledgerhawk.operators import statistics
 from ledgerhawk.operators.cleaning import drop_repeats
@@ -53,15 +54,13 @@ def _counts(kept: DataFrame) -> DataFrame:
         "fraud": F.count_if(is_fraud()),
         "fraud_pct": fraud_rate_pct(),
     }
-    return _unfold(kept.agg(F.array(*_lines("rows", rows), *_lines("class", classes))))
+    return kept.agg(as_rows(_lines("rows", rows) + _lines("class", classes)))
 
 
 def _type_mix(kept: DataFrame) -> DataFrame:
-    lines = F.array(
-        _line("type", F.col("type"), F.count("*")),
-        _line("type_fraud", F.col("type"), F.count_if(is_fraud())),
-    )
-    return _unfold(kept.dropna(subset="type").groupBy("type").agg(lines).drop("type"))
+    figures = {"type": F.count("*"), "type_fraud": F.count_if(is_fraud())}
+    lines = as_rows({"section": section, "figure": figure} for section, figure in figures.items())
+    return kept.dropna(subset="type").groupBy(F.col("type").alias("item")).agg(lines)
 
 
 def _amounts(described: DataFrame) -> DataFrame:
@@ -70,18 +69,8 @@ def _amounts(described: DataFrame) -> DataFrame:
     # Aggregating the single row gives a row of nulls for an empty ledger, which has none.
     figures = {item: F.max(column) for item, column in columns.items()}
     figures["count"] = or_zero(F.max("n_values"))
-    return _unfold(described.agg(F.array(*_lines("amount", figures))))
-
-
-def _line(section: str, item: Column, figure: Column) -> Column:
-    return F.struct(
-        F.lit(section).alias("section"), item.alias("item"), figure.cast("double").alias("figure")
-    )
-
-
-def _lines(section: str, figures: Mapping[str, Column]) -> list[Column]:
-    return [_line(section, F.lit(item), figure) for item, figure in figures.items()]
+    return described.agg(as_rows(_lines("amount", figures)))
 
 
-def _unfold(lists_of_lines: DataFrame) -> DataFrame:
-    return lists_of_lines.toDF("lines").select(F.inline("lines"))
+def _lines(section: str, figures: Mapping[str, Column]) -> list[dict]:
+    return [{"section": section, "item": item, "figure": value} for item, value in figures.items()]

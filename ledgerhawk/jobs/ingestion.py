@@ -8,7 +8,7 @@ from ledgerhawk.operators.csv_lines import parse_payment_lines
 from ledgerhawk.operators.messages import decode
 from ledgerhawk.plans.concurrency import side_by_side
 from ledgerhawk.plans.materialize import stage
-from ledgerhawk.schema import PAYMENT_FIELDS
+from ledgerhawk.schema import MESSAGE_KEY, PAYMENT_FIELDS
 from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import read_table
@@ -56,6 +56,25 @@ def _load_lines(lines: DataFrame, output: Output) -> DataFrame:
     return parsed.drop("line_text")
 
 
+def import_json_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pattern: str = "*"
+) -> DataFrame:
+    """Load a folder of JSON lines, here ``data_dir``, into a topic that streaming jobs can follow.
+
+    The topic is the table ``txn_messages`` in ``output_dir``. Each file is a partition and each
+    line number an offset; messages arrive at the time of the import. A rerun adds only new lines.
+    """
+    output = Output(spark, output_dir)
+    lines = with_file_ids(read_numbered_lines(Location(spark, data_dir), pattern), output)
+    messages = lines.select(
+        F.col("file_id").alias("partition_id"),
+        F.col("line_no").alias("msg_offset"),
+        F.current_timestamp().alias("broker_time"),
+        F.col("line_text").alias("payload"),
+    )
+    return output.append_new("txn_messages.parquet", messages, MESSAGE_KEY)
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the stored topic into a typed table in which broken messages stay visible."""
     messages = read_table(spark, data_dir, "txn_messages", spread=True)

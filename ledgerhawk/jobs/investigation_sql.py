@@ -29,7 +29,8 @@ GROUP BY type, isFraud
 TRANSFER_CASHOUT_PAIRS = f"""
 SELECT paid.row_id AS transfer_row_id, later.row_id AS cashout_row_id, paid.nameDest AS account,
        later.step - paid.step AS step_gap, paid.amount AS transfer_amount,
-       later.amount AS cashout_amount, (paid.isFraud = 1 AND later.isFraud = 1) IS TRUE AS both_fraud
+       later.amount AS cashout_amount,
+       (paid.isFraud = 1 AND later.isFraud = 1) IS TRUE AS both_fraud
 FROM {LEDGER} AS paid JOIN {LEDGER} AS later ON later.type = 'CASH_OUT' AND {_FOLLOWS}
 QUALIFY row_number() OVER (PARTITION BY paid.row_id ORDER BY later.step, later.row_id) = 1
 """

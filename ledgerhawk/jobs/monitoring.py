@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import finite, parse_decimal, percent, ratio, total
+from ledgerhawk.functions.payments import is_valid, type_flags
+from ledgerhawk.functions.shaping import as_rows
 from ledgerhawk.functions.times import PERIOD_SECONDS, parse_log_time, period_start, utc_day
 from ledgerhawk.operators import statistics, telemetry
+from ledgerhawk.operators.drift import stability_index
+from ledgerhawk.operators.messages import decode
+from ledgerhawk.schema import MODEL_FEATURES, NUMBERS
 from ledgerhawk.sources.output import Output
-from ledgerhawk.sources.tables import read_table
+from ledgerhawk.sources.tables import read_table, read_valid_payments
 
 # The labels of the prediction log.
 FRAUD = "Fraud"
@@ -63,16 +68,12 @@ def request_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative latency buckets of the scoring service, with their count and sum."""
     latency = finite("latency_seconds")
     bounds = {str(bound): bound for bound in LATENCY_BOUNDS} | {"+Inf": math.inf}
-    buckets = [
-        F.struct(F.lit(name).alias("upper_bound"), F.count_if(latency <= bound).alias("requests"))
+    totals = {"total_requests": F.count(latency), "total_seconds": total(latency)}
+    buckets = as_rows(
+        {"upper_bound": name, "requests": F.count_if(latency <= bound), **totals}
         for name, bound in bounds.items()
-    ]
-    totals = read_table(spark, data_dir, "score_requests").agg(
-        F.array(*buckets).alias("buckets"),
-        F.count(latency).alias("total_requests"),
-        total(latency).alias("total_seconds"),
     )
-    return totals.select(F.inline("buckets"), "total_requests", "total_seconds")
+    return read_table(spark, data_dir, "score_requests").agg(buckets)
 
 
 def latency_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +111,13 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.lag_per_poll(read_table(spark, data_dir, "consumer_offsets"))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each model feature on the topic with the ledger, to tell when to retrain."""
+    messages = read_table(spark, data_dir, "txn_messages", spread=True)
+    live = decode(messages, ["type", *NUMBERS]).filter(is_valid()).withColumns(type_flags())
+    return stability_index(read_valid_payments(spark, data_dir), live, MODEL_FEATURES)
+
+
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, detected fraud, model latency and throughput, per UTC day and for 'all'.
 

@@ -1,7 +1,17 @@
 """What the monitoring jobs return, in DuckDB's SQL."""
 
 from ledgerhawk.jobs.monitoring import LATENCY_BOUNDS
-from ledgerhawk.jobs.shared_sql import DECIMAL_PATTERN, each, histogram, period_start, quotient
+from ledgerhawk.jobs.shared_sql import (
+    DECIMAL_PATTERN,
+    VALID_LEDGER,
+    VALID_MESSAGES,
+    cells,
+    each,
+    histogram,
+    period_start,
+    quotient,
+)
+from ledgerhawk.schema import MODEL_FEATURES
 
 _LOG_TIME_PATTERN = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
 _DURATIONS = ("process_ms", "trigger_ms", "predict_ms")
@@ -84,6 +94,30 @@ SELECT group_id, polled_at, count(*) AS n_partitions,
 FROM (SELECT DISTINCT * FROM consumer_offsets) GROUP BY ALL
 """
 
+FEATURE_DRIFT = f"""
+WITH both_sides AS (
+    SELECT column_name AS feature, x, false AS is_live FROM {cells(VALID_LEDGER, MODEL_FEATURES)}
+    UNION ALL
+    SELECT column_name, x, true FROM {cells(VALID_MESSAGES, MODEL_FEATURES)}
+), deciles AS (
+    SELECT feature, list_transform(range(1, 10), lambda k: xs[1 + (len(xs) - 1) * k // 10]) AS edges
+    FROM (SELECT feature, list(x ORDER BY x) AS xs FROM both_sides WHERE NOT is_live GROUP BY ALL)
+), counts AS (
+    SELECT feature, len(list_filter(edges, lambda edge: edge < x)) AS bin,
+           count(*) FILTER (NOT is_live) AS trained, count(*) FILTER (is_live) AS live
+    FROM both_sides JOIN deciles USING (feature) GROUP BY feature, bin
+), shares AS (
+    SELECT *, (trained + 0.5) / sum(trained + 0.5) OVER (PARTITION BY feature) AS p,
+           (live + 0.5) / sum(live + 0.5) OVER (PARTITION BY feature) AS q
+    FROM counts
+)
+SELECT feature, sum(trained)::BIGINT AS trained_rows, sum(live)::BIGINT AS live_rows,
+       if(live_rows > 0, sum((q - p) * ln(q / p)), NULL) AS stability_index,
+       CASE WHEN stability_index < 0.1 THEN 'stable' WHEN stability_index < 0.25 THEN 'shifting'
+            WHEN stability_index >= 0.25 THEN 'drifted' END AS verdict
+FROM shares GROUP BY feature
+"""
+
 EXECUTIVE_KPIS = f"""
 WITH facts AS (
     SELECT logged_time AS instant, 1 AS logged, prediction FROM {_LOG}

@@ -11,6 +11,7 @@ from ledgerhawk.functions.payments import (
     is_high_value,
     is_labelled,
 )
+from ledgerhawk.functions.shaping import as_rows
 from ledgerhawk.operators import statistics
 from ledgerhawk.operators.cleaning import column_profile, drop_repeats
 from ledgerhawk.operators.correlation import correlations
@@ -64,6 +65,24 @@ def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fraud_by_amount_band(
+    spark: SparkSession, data_dir: str, *, bands_per_decade: int = 4
+) -> DataFrame:
+    """Count normal and fraud payments in bands of amount that are even on a logarithmic scale.
+
+    Amounts are so skewed that bins of equal width put nearly all of them into the first one.
+    """
+    band = F.floor(bands_per_decade * F.log10(F.col("amount") + 1)).cast("int").alias("band")
+    labelled = read_valid_payments(spark, data_dir).filter(is_labelled()).select(band, LABEL)
+    return labelled.groupBy("band").agg(
+        (F.pow(10, F.col("band") / bands_per_decade) - 1).alias("lower_edge"),
+        (F.pow(10, (F.col("band") + 1) / bands_per_decade) - 1).alias("upper_edge"),
+        F.count_if(~is_fraud()).alias("normal_rows"),
+        F.count_if(is_fraud()).alias("fraud_rows"),
+        fraud_rate_pct().alias("fraud_rate_pct"),
+    )
+
+
 def risk_summary_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type: valid payments, their value and fraud share, and drained or high-value ones."""
     by_type = read_valid_payments(spark, data_dir).groupBy("type")
@@ -98,18 +117,16 @@ def approx_feature_quantiles(
 ) -> DataFrame:
     """Estimate quartiles and the 95th percentile of amounts and balances in a single pass."""
     probabilities = (0.25, 0.5, 0.75, 0.95)
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            approx_quantiles(F.col(name), probabilities, rank_error).alias("quantiles"),
-        )
+    per_column = as_rows(
+        {
+            "column_name": name,
+            "n_values": F.count(name),
+            "quantiles": approx_quantiles(F.col(name), probabilities, rank_error),
+        }
         for name in MONEY
-    ]
-    summary = read_ledger(spark, data_dir).agg(F.array(*per_column).alias("columns"))
-    estimates = one_row_per_quantile(
-        summary.select(F.inline("columns")), probabilities, "probability", "estimate"
     )
+    summary = read_ledger(spark, data_dir).agg(per_column)
+    estimates = one_row_per_quantile(summary, probabilities, "probability", "estimate")
     return estimates.select("column_name", "probability", "n_values", "estimate")
 
 
@@ -128,7 +145,7 @@ def feature_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation between all raw and engineered numeric columns and the label."""
-    featured = with_risk_features(read_ledger(spark, data_dir, spread=True))
+    featured = with_risk_features(read_ledger(spark, data_dir))
     return correlations(featured, (*NUMERIC_FIELDS, *RISK_FEATURES))
 
 

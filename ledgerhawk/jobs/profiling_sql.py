@@ -50,6 +50,14 @@ SELECT type, count(*) FILTER (isFraud = 0) AS normal_rows,
 FROM txn_history WHERE type IS NOT NULL AND isFraud IN (0, 1) GROUP BY type
 """
 
+FRAUD_BY_AMOUNT_BAND = f"""
+SELECT band, pow(10, band / 4) - 1 AS lower_edge, pow(10, (band + 1) / 4) - 1 AS upper_edge,
+       count(*) FILTER (isFraud = 0) AS normal_rows, count(*) FILTER (isFraud = 1) AS fraud_rows,
+       100 * avg(isFraud) AS fraud_rate_pct
+FROM (SELECT isFraud, floor(4 * log10(amount + 1))::INT AS band FROM {VALID_LEDGER})
+WHERE isFraud IN (0, 1) GROUP BY band
+"""
+
 RISK_SUMMARY_BY_TYPE = f"""
 SELECT type, count(*) AS payments, sum(amount) AS total_amount,
        count(*) FILTER (isFraud = 1) AS frauds,

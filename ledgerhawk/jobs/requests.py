@@ -46,7 +46,8 @@ def score_api_requests(
     model = load_model(spark, model_dir or data_dir, model_id)
     coerced = requests.coerce_requests(_read_requests(spark, data_dir, "predict"))
     answered = model.answer(coerced.withColumns(type_flags()), only_if=_is_accepted())
-    answers = output.table("answers", answered.select("request_id", "failed_fields", *ANSWER_FIELDS))
+    columns = ("request_id", "failed_fields", *ANSWER_FIELDS)
+    answers = output.table("answers", answered.select(*columns))
     counts = answers.agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("is_fraud")).alias("fraud_answers"),

@@ -146,7 +146,8 @@ def scored(source: str, models: str = "model_id = 'optimized'") -> str:
             FROM walks JOIN tree_nodes USING (tree_id, node)
             JOIN inputs USING (payment_no, model_id)
         ), paths AS (
-            SELECT payment_no, model_id, favg(edges + {_expected_path_length("n_rows")}) AS mean_path
+            SELECT payment_no, model_id,
+                   favg(edges + {_expected_path_length("n_rows")}) AS mean_path
             FROM walks WHERE node = -1 GROUP BY ALL
         )
         SELECT numbered.* EXCLUDE (payment_no), model_id,
@@ -174,7 +175,9 @@ def json_member(name: str, kind: str) -> str:
     }[kind]
 
 
-_DECODED_FIELDS = ", ".join(f'{json_member(n, kind)} AS "{n}"' for n, kind in MESSAGE_FIELDS.items())
+_DECODED_FIELDS = ", ".join(
+    f'{json_member(name, kind)} AS "{name}"' for name, kind in MESSAGE_FIELDS.items()
+)
 _EVENT_TIME_PATTERN = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)"
 
 MESSAGES = f"""(

@@ -26,7 +26,8 @@ def recall_by_contamination(
 ) -> DataFrame:
     """How much fraud each trial model would catch if it flagged a given share of its rows."""
     scored = stage(read_labelled_scores(spark, data_dir))
-    evaluated = curves.evaluate_cutoffs(scored, curves.contamination_cutoffs(scored, contaminations))
+    cutoffs = curves.contamination_cutoffs(scored, contaminations)
+    evaluated = curves.evaluate_cutoffs(scored, cutoffs)
     sizes = read_table(spark, data_dir, "experiments").select("model_id", "n_estimators")
     return evaluated.join(sizes, "model_id", "left").select(
         "model_id",

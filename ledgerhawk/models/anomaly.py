@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.errors import MissingInputError
 from ledgerhawk.functions.payments import is_suspected, prediction
+from ledgerhawk.functions.shaping import as_rows
 from ledgerhawk.models.forest import Forest
 from ledgerhawk.models.forest_training import ForestSettings, grow_trees
 from ledgerhawk.operators.quantiles import exact_quantile
 from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.materialize import stage
-from ledgerhawk.schema import ddl, require_columns
+from ledgerhawk.schema import MODEL_FEATURES, ddl, require_columns
 
 # The answer to a scoring request, its labels, and the decimal places of its score.
 ANSWER_FIELDS = {
@@ -100,9 +101,11 @@ def scores_differ(first: str, second: str) -> Column:
     return F.abs(F.col(first) - F.col(second)) > _SCORE_TOLERANCE
 
 
-def fit_scaler_for_training(training: DataFrame) -> Scaler:
+def fit_scaler_for_training(
+    training: DataFrame, features: Sequence[str] = MODEL_FEATURES
+) -> Scaler:
     """Fit the scaler of a new model; fails if there is nothing to learn from."""
-    scaler = Scaler.fit(training)
+    scaler = Scaler.fit(training, features)
     if not scaler.n_rows:
         raise MissingInputError("there are no valid rows to train on")
     return scaler
@@ -114,6 +117,7 @@ def fit_anomaly_model(
     model_id: str,
     train_on: Column | None = None,
     keep: Sequence[str] = (),
+    features: Sequence[str] = MODEL_FEATURES,
 ) -> tuple[AnomalyModel, DataFrame]:
     """Fit scaler, forest and offset, without labels, to the rows that satisfy ``train_on``.
 
@@ -123,7 +127,7 @@ def fit_anomaly_model(
     """
     train_on = F.lit(True) if train_on is None else train_on
     training = rows.filter(train_on)
-    scaler = fit_scaler_for_training(training)
+    scaler = fit_scaler_for_training(training, features)
     trees = stage(grow_trees(training, scaler.scaled(), scaler.n_rows, settings))
     forest = Forest(trees, min(settings.max_samples, scaler.n_rows), scaler)
 
@@ -143,8 +147,7 @@ def raw_scores_by_model(
     """
     columns = {model_id: f"_raw{place}" for place, model_id in enumerate(forests)}
     scores = [forest.raw_score().alias(columns[model_id]) for model_id, forest in forests.items()]
-    per_model = [
-        F.struct(F.lit(model_id).alias("model_id"), F.col(column).alias("raw_score"))
-        for model_id, column in columns.items()
-    ]
-    return stage(rows.select(*keep, *scores)).select(*keep, F.inline(F.array(*per_model)))
+    per_model = as_rows(
+        {"model_id": model_id, "raw_score": F.col(column)} for model_id, column in columns.items()
+    )
+    return stage(rows.select(*keep, *scores)).select(*keep, per_model)

@@ -55,8 +55,8 @@ class Forest:
         means, divisors = np.vstack(self.scaler.means), np.vstack(self.scaler.divisors)
         usual_sum = self.n_trees * float(tree_scoring.expected_path_length(self.sample_size))
 
-        def raw_score(*columns: pa.Array) -> pa.Array:
-            features = np.array([column.to_numpy(zero_copy_only=False) for column in columns], float)
+        def raw_score(*arrays: pa.Array) -> pa.Array:
+            features = np.array([values.to_numpy(zero_copy_only=False) for values in arrays], float)
             usable = np.isfinite(features).all(axis=0)
             # A forest grown on a single row tells nothing: every path counts as a usual one.
             relative_length = np.ones(len(usable))

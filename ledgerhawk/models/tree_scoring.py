@@ -139,20 +139,28 @@ def _box_tables(nodes: SimpleNamespace, n_trees: int, n_ranks: list[int]) -> lis
     for roots in np.array_split(np.arange(n_trees), -(-n_trees // _TREES_PER_BLOCK)):
         own = np.isin(nodes.tree[leaves], roots)
         tree, bit = nodes.tree[leaves[own]] - roots[0], 1 << box[own].astype(np.uint64)
-        lookups = []
-        for enters, exits, ranks in zip(low[:, own], high[:, own], n_ranks, strict=True):
-            edges = np.unique(np.concatenate([[0], enters, exits]))
-            toggles = np.zeros((len(edges), len(roots)), np.uint64)
-            for edge in (enters, exits):
-                np.bitwise_xor.at(toggles, (edges.searchsorted(edge), tree), bit)
-            line_of_rank = np.arange(len(edges), dtype=np.int16).repeat(np.diff(edges, append=ranks))
-            lookups.append((line_of_rank, np.bitwise_xor.accumulate(toggles)))
+        lookups = [
+            _boxes_by_rank(enters, exits, tree, bit, ranks)
+            for enters, exits, ranks in zip(low[:, own], high[:, own], n_ranks, strict=True)
+        ]
         box_lengths = np.zeros((len(roots), _BOXES + 1))
         box_lengths[tree, box[own]] = path_lengths[own]
         blocks.append((roots, lookups, box_lengths))
     return blocks
 
 
+def _boxes_by_rank(
+    enters: np.ndarray, exits: np.ndarray, tree: np.ndarray, bit: np.ndarray, n_ranks: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One feature's lookup: each rank's line in a table, and each tree's boxes on each line."""
+    edges = np.unique(np.concatenate([[0], enters, exits]))
+    toggles = np.zeros((len(edges), tree.max() + 1), np.uint64)
+    for edge in (enters, exits):
+        np.bitwise_xor.at(toggles, (edges.searchsorted(edge), tree), bit)
+    line_of_rank = np.arange(len(edges), dtype=np.int16).repeat(np.diff(edges, append=n_ranks))
+    return line_of_rank, np.bitwise_xor.accumulate(toggles)
+
+
 def _rank_bounds(
     nodes: SimpleNamespace, leaves: np.ndarray, n_ranks: list[int]
 ) -> tuple[np.ndarray, np.ndarray]:

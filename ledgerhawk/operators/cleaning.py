@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import total
+from ledgerhawk.functions.shaping import as_rows
 from ledgerhawk.operators.running import Running, with_running
 from ledgerhawk.schema import PAYMENT_FIELDS
 
@@ -30,22 +31,19 @@ def column_profile(distinct: DataFrame, fields: Iterable[str] = PAYMENT_FIELDS)
 
     It takes the result of ``drop_repeats`` and describes the rows that went into it.
     """
-    fields, types = list(fields), dict(distinct.dtypes)
-    counts = distinct.agg(
-        total("copies").alias("total_rows"),
-        total(F.col("copies") - 1).alias("duplicate_rows"),
-        *[total(F.when(F.col(name).isNull(), F.col("copies"))).alias(name) for name in fields],
-    )
-    per_field = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(place).alias("column_no"),
-            F.lit(types[name]).alias("data_type"),
-            F.col(name).alias("missing_values"),
-        )
+    types, copies = dict(distinct.dtypes), F.col("copies")
+    per_field = as_rows(
+        {
+            "column_name": name,
+            "column_no": place,
+            "data_type": types[name],
+            "missing_values": total(F.when(F.col(name).isNull(), copies)),
+            "total_rows": total(copies),
+            "duplicate_rows": total(copies - 1),
+        }
         for place, name in enumerate(fields, start=1)
-    ]
-    return counts.select(F.inline(F.array(*per_field)), "total_rows", "duplicate_rows")
+    )
+    return distinct.agg(per_field)
 
 
 def profile_report(distinct: DataFrame) -> dict[str, Any]:

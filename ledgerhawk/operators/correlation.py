@@ -1,13 +1,21 @@
-"""Pearson correlation between all columns of a table that has gaps."""
+"""Pearson correlation between all columns of a table that has gaps.
+
+Each pair of columns is measured on the rows where both are present. Rather than keep separate
+means and variances for every pair, rows are grouped by which columns they lack. Within such a
+group one centred sum of products per pair is enough, and a pair's correlation follows from the
+few groups that have both its columns.
+"""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhawk.functions.numbers import finite, or_zero
-from ledgerhawk.plans.materialize import local_table
+from ledgerhawk.functions.numbers import finite, flag, total
+from ledgerhawk.plans.materialize import pin
+
+MAX_COLUMNS = 62
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -15,34 +23,63 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The correlation is null if fewer than two such rows exist or a column is constant on them.
     """
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    firsts, seconds = (F.lit(list(side)) for side in zip(*pairs, strict=True))
-    values = F.array(*[finite(name).cast("double") for name in columns])
-    a, b = F.col("a"), F.col("b")
-    spread = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
-    measured = (
-        rows.select(values.alias("values"))
-        .select("values", F.posexplode(F.arrays_zip(firsts, seconds)).alias("pair", "sides"))
-        .select(
-            "pair",
-            F.col("values")[F.col("sides.0")].alias("a"),
-            F.col("values")[F.col("sides.1")].alias("b"),
-        )
-        .groupBy("pair")
+    width = len(columns)
+    if width > MAX_COLUMNS:
+        raise ValueError(f"at most {MAX_COLUMNS} columns can be correlated at once")
+    a, b = (F.col("cell") / width).cast("int"), (F.col("cell") % width).cast("int")
+    size, same_cell = F.col("size"), Window.partitionBy("cell")
+
+    def offset(column: Column) -> Column:
+        """How far a group's mean lies from the mean of all groups that have both columns."""
+        mean = F.col("means")[column]
+        return mean - F.sum(size * mean).over(same_cell) / F.sum(size).over(same_cell)
+
+    def sum_of_products(first: Column, second: Column) -> Column:
+        return F.col("products")[first * width + second] + size * offset(first) * offset(second)
+
+    def varies(column: Column) -> Column:
+        return F.min(F.col("lows")[column]) < F.max(F.col("highs")[column])
+
+    sums = {"ab": (a, b), "aa": (a, a), "bb": (b, b)}
+    spread = F.sqrt(F.sum("aa")) * F.sqrt(F.sum("bb"))
+    correlation = F.when(a == b, 1.0).otherwise(F.try_divide(F.sum("ab"), spread))
+    every_cell = rows.sparkSession.range(0, width * width, numPartitions=1).toDF("cell")
+    return (
+        _moments_by_gaps(rows, columns)
+        .select("*", F.posexplode("products").alias("cell", "product"))
+        .dropna(subset="product")
+        .withColumns({name: sum_of_products(*sides) for name, sides in sums.items()})
+        .unionByName(every_cell, allowMissingColumns=True)
+        .groupBy("cell")
         .agg(
-            F.regr_count(a, b).alias("n_rows"),
-            F.try_divide(F.regr_sxy(a, b), spread).alias("correlation"),
+            F.lit(list(columns))[a].alias("column_a"),
+            F.lit(list(columns))[b].alias("column_b"),
+            total(size).alias("n_rows"),
+            F.when(varies(a) & varies(b), correlation).alias("correlation"),
         )
+        .drop("cell")
     )
-    cells = local_table(
-        rows.sparkSession,
-        [
-            {"pair": number, "column_a": columns[first], "column_b": columns[second]}
-            for number, pair in enumerate(pairs)
-            for first, second in {pair, pair[::-1]}
-        ],
-        "pair int, column_a string, column_b string",
-    )
-    return cells.join(measured, "pair", "left").select(
-        "column_a", "column_b", or_zero("n_rows").alias("n_rows"), "correlation"
+
+
+def _moments_by_gaps(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per set of lacking columns: rows, means, extremes and the matrix of centred products."""
+    names = [f"x{place}" for place in range(len(columns))]
+    gaps = sum(flag(F.isnull(name)).cast("bigint") * 2**place for place, name in enumerate(names))
+    values = rows.select(*[finite(name).cast("double") for name in columns]).toDF(*names)
+    values = values.withColumn("gaps", gaps)
+    groups = pin(
+        values.groupBy("gaps").agg(
+            F.count("*").alias("size"),
+            F.array(*map(F.avg, names)).alias("means"),
+            F.array(*map(F.min, names)).alias("lows"),
+            F.array(*map(F.max, names)).alias("highs"),
+        )
     )
+    centred = {name: F.col(name) - F.col("means")[place] for place, name in enumerate(names)}
+    sums = {
+        frozenset(pair): F.sum(F.col(pair[0]) * F.col(pair[1]))
+        for pair in combinations_with_replacement(names, 2)
+    }
+    matrix = F.array(*[sums[frozenset(pair)] for pair in product(names, repeat=2)])
+    products = values.join(groups, "gaps").withColumns(centred).groupBy("gaps")
+    return products.agg(matrix.alias("products")).join(groups, "gaps")

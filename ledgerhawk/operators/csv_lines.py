@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import parse_decimal, parse_integer
+from ledgerhawk.functions.shaping import named
 from ledgerhawk.functions.text import split_csv
 from ledgerhawk.plans.materialize import evaluate_once, pin
 from ledgerhawk.schema import PAYMENT_FIELDS
@@ -29,15 +30,13 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
     located = body.join(pin(_usable_headers(lines)), "file_id", "left")
     split = evaluate_once(located, "_cells", split_csv(F.col("line_text")))
 
-    texts = {
-        name: F.nullif(F.get("_cells", F.col("_places")[name]), F.lit("")) for name in PAYMENT_FIELDS
-    }
+    texts = {name: _text(name) for name in PAYMENT_FIELDS}
     numbers = {
         name: _NUMBER_PARSERS[kind](texts[name])
         for name, kind in PAYMENT_FIELDS.items()
         if kind in _NUMBER_PARSERS
     }
-    values = F.struct(*[value.alias(name) for name, value in (texts | numbers).items()])
+    values = F.struct(*named(texts | numbers))
     unreadable = (texts[name].isNotNull() & _value(name).isNull() for name in numbers)
     status = (
         F.when(F.col("_width").isNull(), "bad_header")
@@ -54,14 +53,18 @@ def _usable_headers(lines: DataFrame) -> DataFrame:
     """For each file with a usable header: its width, and the place of every field in it."""
     names, wanted = F.col("_names"), F.lit(sorted(PAYMENT_FIELDS))
     each_once = F.sort_array(F.filter(names, lambda name: F.array_contains(wanted, name))) == wanted
-    places = [(F.array_position(names, name) - 1).cast("int").alias(name) for name in PAYMENT_FIELDS]
+    places = {name: (F.array_position(names, name) - 1).cast("int") for name in PAYMENT_FIELDS}
     headers = lines.filter(F.col("line_no") == 1)
     return (
         evaluate_once(headers, "_names", split_csv(F.col("line_text")))
         .filter(each_once)
-        .select("file_id", F.size(names).alias("_width"), F.struct(*places).alias("_places"))
+        .select("file_id", *named({"_width": F.size(names), "_places": F.struct(*named(places))}))
     )
 
 
+def _text(name: str) -> Column:
+    return F.nullif(F.get("_cells", F.col("_places")[name]), F.lit(""))
+
+
 def _value(name: str) -> Column:
     return F.col("_values")[name]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import total
 from ledgerhawk.functions.payments import is_fraud, is_suspected
+from ledgerhawk.functions.shaping import named
 from ledgerhawk.operators.metrics import class_metrics, evaluate
 from ledgerhawk.operators.quantiles import exact_quantiles, one_row_per_quantile
 from ledgerhawk.operators.running import Running, with_running
@@ -25,7 +26,7 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     The area is the share of (fraud, normal) pairs in which the fraud scores lower, ties counting
     half. It is summed from the running counts, so no pair is ever formed.
     """
-    points = _flagged_up_to(_class_counts(scored))
+    points = stage(_flagged_up_to(_class_counts(scored)))
     pairs_won = F.col("normals") * (F.col("true_positives") - F.col("frauds") / 2)
     totals = points.groupBy("model_id").agg(
         F.sum("frauds").alias("all_frauds"),
@@ -56,13 +57,8 @@ def best_threshold(scored: DataFrame) -> DataFrame:
 
     hits, false_hits = F.col("true_positives"), F.col("false_positives")
     metrics = class_metrics(hits, F.col("all_frauds") - hits, false_hits)
-    candidate = F.struct(
-        "threshold",
-        (hits + false_hits).alias("flagged"),
-        hits,
-        *[figure.alias(name) for name, figure in metrics.items()],
-        "default_f1",
-    )
+    flagged = (hits + false_hits).alias("flagged")
+    candidate = F.struct("threshold", flagged, hits, *named(metrics), "default_f1")
     return (
         _flagged_up_to(counts)
         .join(pin(totals), "model_id")

@@ -7,7 +7,7 @@ are laid on one timeline per account and step, and a running minimum hands each
 needs from the other side. The work stays linear in the rows, however busy an account is.
 """
 
-from functools import reduce
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions.payments import is_fraud
 from ledgerhawk.operators.running import Running, Slicer, with_running
-from ledgerhawk.plans.materialize import stage
+from ledgerhawk.plans.materialize import pin, stage
 from ledgerhawk.schema import LABEL
 
+# Slicing doubles the stages of every hop, so a search among so few rows goes without.
+MAX_UNSLICED_ROWS = 500_000
+
+_HOPS_PER_CHECKPOINT = 8
 _START_OF_STEP = -(2**63)
 
 
 def first_cashouts(ledger: DataFrame) -> DataFrame:
     """Pair each transfer with the first cash-out that follows it, if there is one."""
     transfers, cashouts = _of_type(ledger, "TRANSFER"), _of_type(ledger, "CASH_OUT")
-    cashouts = stage(
-        _recently_paid(cashouts, transfers).select("nameOrig", "step", "row_id", "amount", LABEL)
-    )
+    cashouts = _recently_paid(cashouts, transfers, keep=stage)
+    cashouts = stage(cashouts.select("nameOrig", "step", "row_id", "amount", LABEL))
 
     # Looking ahead from a transfer is looking back along a reversed timeline.
     period, position = F.bitwise_not("step").cast("bigint"), F.bitwise_not("row_id")
@@ -54,51 +57,53 @@ def trace_chains(ledger: DataFrame) -> DataFrame:
 
     ``hops`` is the least number of links from a start, and ``origin_row_id`` the least start
     at that distance. The search is breadth-first and runs until it finds nothing new. Each hop
-    is staged, so plans stay short and a lost executor costs one hop at most.
+    is computed on its own, so plans stay short and a lost executor costs one hop at most.
     """
     transfers = _of_type(ledger, "TRANSFER")
     movement = ["row_id", "type", "step", "nameDest"]
-    moves = _recently_paid(_of_type(ledger, "TRANSFER", "CASH_OUT"), transfers)
+    moves = _recently_paid(_of_type(ledger, "TRANSFER", "CASH_OUT"), transfers, keep=stage)
     candidates = stage(moves.select(*movement, "nameOrig"))
-    slicer = Slicer.fit(ledger, "row_id")
+    starts = transfers.filter(is_fraud()).select(*movement, F.col("row_id").alias("origin_row_id"))
+    level = pin(starts)
+    reached = level.withColumn("hops", F.lit(0))
+
+    involved = candidates.select("row_id").union(level.select("row_id"))
+    slicer = Slicer.fit(involved, "row_id") if involved.count() > MAX_UNSLICED_ROWS else Slicer()
     moment = [F.col("step").cast("bigint").alias("period"), F.col("row_id").alias("position")]
+    offer = [F.col("nameDest").alias("account"), *moment, F.col("origin_row_id").alias("offer")]
+    ask = [F.col("nameOrig").alias("account"), *moment, F.struct(*movement).alias("ask")]
 
-    starts = transfers.filter(is_fraud()).select(*movement, F.col("row_id").alias("origin_row_id"))
-    levels = [stage(starts.withColumn("hops", F.lit(0)))]
     for hops in count(1):
-        reached = reduce(DataFrame.unionByName, levels)
-        frontier = levels[-1].filter(F.col("type") == "TRANSFER")
+        frontier = level.filter(F.col("type") == "TRANSFER")
         if frontier.isEmpty():
-            return reached.select("row_id", "type", "hops", "origin_row_id")
-        nearby = _recently_paid(candidates, frontier).join(reached, "row_id", "left_anti")
-        followers = _least_offer_before(
-            offers=frontier.select(
-                F.col("nameDest").alias("account"), *moment, F.col("origin_row_id").alias("offer")
-            ),
-            askers=nearby.select(
-                F.col("nameOrig").alias("account"), *moment, F.struct(*movement).alias("ask")
-            ),
-            slicer=slicer,
-        )
-        level = followers.select("ask.*", F.col("offer").alias("origin_row_id"))
-        levels.append(stage(level.withColumn("hops", F.lit(hops))))
+            break
+        nearby = _recently_paid(candidates, frontier, keep=pin).join(reached, "row_id", "left_anti")
+        followers = _least_offer_before(frontier.select(*offer), nearby.select(*ask), slicer)
+        level = pin(followers.select("ask.*", F.col("offer").alias("origin_row_id")))
+        reached = reached.unionByName(level.withColumn("hops", F.lit(hops)))
+        if hops % _HOPS_PER_CHECKPOINT == 0:
+            reached = stage(reached)
+    return reached.select("row_id", "type", "hops", "origin_row_id")
 
 
 def _of_type(ledger: DataFrame, *types: str) -> DataFrame:
     return ledger.filter(F.col("step").isNotNull() & F.col("type").isin(*types))
 
 
-def _recently_paid(payments: DataFrame, transfers: DataFrame) -> DataFrame:
+def _recently_paid(
+    payments: DataFrame, transfers: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The payments whose sender got one of the transfers in the same or the previous step.
 
-    Most senders did not, so this leaves little for the timelines. The funded accounts are
-    staged so that Spark can broadcast them if they are few, and split hot keys if they are not.
+    Most senders did not, so this leaves little for the timelines. ``keep`` computes the
+    funded accounts first, so that Spark can broadcast them if they are few, and split hot keys
+    if they are not.
     """
     step = F.col("step").cast("bigint")
     funded = transfers.filter(F.col("nameDest") != "").select(
         F.col("nameDest").alias("nameOrig"), F.explode(F.array(step, step + 1)).alias("step")
     )
-    return payments.join(stage(funded.distinct()), ["nameOrig", "step"], "left_semi")
+    return payments.join(keep(funded.distinct()), ["nameOrig", "step"], "left_semi")
 
 
 def _least_offer_before(offers: DataFrame, askers: DataFrame, slicer: Slicer) -> DataFrame:

@@ -30,10 +30,9 @@ def decode(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataF
     payload, flat, members = F.col("payload"), F.col("_flat"), F.col("_members")
     is_plain = json_text.is_well_typed(flat)
 
-    parsed = evaluate_once(messages, "_flat", json_text.parse_flat_object(payload, kinds))
-    parsed = parsed.withColumn(
-        "_sealed", F.when(~is_plain, json_text.parse_sealed(payload, loose_kinds))
-    )
+    sealed = F.when(~is_plain, json_text.parse_sealed(payload, loose_kinds))
+    parsed = messages.withColumn("_flat", json_text.parse_flat_object(payload, kinds))
+    parsed = parsed.withColumn("_sealed", sealed)
     parsed = evaluate_once(parsed, "_members", json_text.unseal(F.col("_sealed"), payload))
 
     def field(name: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import or_zero, ratio
 from ledgerhawk.functions.payments import is_fraud, is_labelled
+from ledgerhawk.functions.shaping import as_rows, named
 from ledgerhawk.plans.joins import attach
 
 OUTCOMES = ("true_positives", "false_negatives", "false_positives", "true_negatives")
@@ -23,11 +24,11 @@ METRIC_PLACES = 6
 TOLERATED_EXTRA_FALSE_ALARMS = 200
 
 
-def outcome_counts(flagged: Column) -> list[Column]:
+def outcome_counts(flagged: Column) -> dict[str, Column]:
     """The four aggregates that count labelled rows by label and by whether they are flagged."""
     fraud = is_fraud()
     cases = (fraud & flagged, fraud & ~flagged, ~fraud & flagged, ~fraud & ~flagged)
-    return [F.count_if(case).alias(name) for name, case in zip(OUTCOMES, cases, strict=True)]
+    return {name: F.count_if(case) for name, case in zip(OUTCOMES, cases, strict=True)}
 
 
 def with_metrics(outcomes: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def with_metrics(outcomes: DataFrame) -> DataFrame:
 
 def evaluate(scored: DataFrame, flagged: Column, keys: Sequence[str] = ()) -> DataFrame:
     """Outcome counts and metrics of each group's labelled rows; one row if there are no keys."""
-    return with_metrics(scored.filter(is_labelled()).groupBy(*keys).agg(*outcome_counts(flagged)))
+    groups = scored.filter(is_labelled()).groupBy(*keys)
+    return with_metrics(groups.agg(*named(outcome_counts(flagged))))
 
 
 def class_metrics(hits: Column, misses: Column, false_hits: Column) -> dict[str, Column]:
@@ -62,15 +64,11 @@ def class_metrics(hits: Column, misses: Column, false_hits: Column) -> dict[str,
 def confusion_matrix(evaluated: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """All four cells of actual by predicted class, from the result of ``evaluate``."""
     corners = ((1, 1), (1, 0), (0, 1), (0, 0))
-    cells = [
-        F.struct(
-            F.lit(actual).alias("actual"),
-            F.lit(predicted).alias("predicted"),
-            F.col(outcome).alias("n_rows"),
-        )
+    cells = as_rows(
+        {"actual": actual, "predicted": predicted, "n_rows": F.col(outcome)}
         for outcome, (actual, predicted) in zip(OUTCOMES, corners, strict=True)
-    ]
-    return evaluated.select(*keys, F.inline(F.array(*cells)))
+    )
+    return evaluated.select(*keys, cells)
 
 
 def class_report(evaluated: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -83,19 +81,15 @@ def class_report(evaluated: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     weighted = {
         name: ratio(normal[name] * n_normal + fraud[name] * n_fraud, n_rows) for name in fraud
     }
-
-    def entry(title: str, figures: dict[str, Column], support: Column) -> Column:
-        shown = [figures.get(name, F.lit(None)).cast("double").alias(name) for name in fraud]
-        return F.struct(F.lit(title).alias("entry"), *shown, support.alias("support"))
-
-    entries = F.array(
-        entry("0", normal, n_normal),
-        entry("1", fraud, n_fraud),
-        entry("accuracy", {"f1_score": F.col("accuracy")}, n_rows),
-        entry("macro avg", macro, n_rows),
-        entry("weighted avg", weighted, n_rows),
-    )
-    return evaluated.select(*keys, F.inline(entries))
+    accuracy = dict.fromkeys(fraud) | {"f1_score": F.col("accuracy")}
+    entries = [
+        {"entry": "0", **normal, "support": n_normal},
+        {"entry": "1", **fraud, "support": n_fraud},
+        {"entry": "accuracy", **accuracy, "support": n_rows},
+        {"entry": "macro avg", **macro, "support": n_rows},
+        {"entry": "weighted avg", **weighted, "support": n_rows},
+    ]
+    return evaluated.select(*keys, as_rows(entries))
 
 
 def tradeoffs(
@@ -115,13 +109,11 @@ def tradeoffs(
     baseline = evaluated.filter(is_baseline).select(
         *[F.col(name).alias(f"baseline_{name}") for name in compared]
     )
-    changes = [
-        (F.col(name) - or_zero(f"baseline_{name}")).alias(change) for name, change in compared.items()
-    ]
+    changes = {title: F.col(name) - or_zero(f"baseline_{name}") for name, title in compared.items()}
     is_acceptable = F.col("false_positive_change") < tolerance
     return (
         attach(evaluated.filter(~is_baseline), baseline, [])
-        .select("model_id", *changes)
+        .select("model_id", *named(changes))
         .withColumns(
             {
                 "recall_improved": F.col("recall_change") > 0,

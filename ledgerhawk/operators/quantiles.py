@@ -3,7 +3,7 @@
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here the values are
 only counted, in a few passes. The first pass counts them per logarithmic band, which tells the
 band that holds each wanted rank. Every further pass looks inside those ranges alone and cuts
-them into finer cells, until a range is down to a single value. Two passes serve some ten
+them into finer cells, until a range is down to a single value. Two passes serve some fifty
 million values per group, and each further pass multiplies that by about 4,000.
 """
 
@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import as_column, is_finite
+from ledgerhawk.functions.shaping import as_rows
 from ledgerhawk.plans.joins import join_on_groups
 from ledgerhawk.plans.materialize import pin
 
-# Doubles span 2,100 octaves per sign, so no group has more than about 34,000 bands.
-BANDS_PER_OCTAVE = 8
+# Doubles span 2,100 octaves per sign, so no group has more than about 135,000 bands.
+BANDS_PER_OCTAVE = 32
 CELLS_PER_RANGE = 4_096
 
 # A range with at most this many values is counted value by value.
@@ -142,11 +143,8 @@ def one_row_per_quantile(
     summary: DataFrame, probabilities: Sequence[float], probability_name: str, quantile_name: str
 ) -> DataFrame:
     """Unfold the ``quantiles`` array of a summary into rows that name their probability."""
-    pairs = [
-        F.struct(
-            F.lit(float(probability)).alias(probability_name),
-            F.get("quantiles", place).alias(quantile_name),
-        )
+    pairs = as_rows(
+        {probability_name: float(probability), quantile_name: F.get("quantiles", place)}
         for place, probability in enumerate(probabilities)
-    ]
-    return summary.select("*", F.inline(F.array(*pairs))).drop("quantiles")
+    )
+    return summary.select("*", pairs).drop("quantiles")

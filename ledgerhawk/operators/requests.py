@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerhawk.functions import json_text
 from ledgerhawk.functions.numbers import flag, parse_plain_decimal
 from ledgerhawk.functions.payments import type_flags
-from ledgerhawk.functions.text import names_where
+from ledgerhawk.functions.shaping import named, names_where
 from ledgerhawk.plans.materialize import evaluate_once
 from ledgerhawk.schema import MODEL_FEATURES, REQUEST_FIELDS, TYPE_FLAGS
 
@@ -99,7 +99,7 @@ def _with_names(records: DataFrame) -> DataFrame:
 
 
 def _with_fields(requests: DataFrame, values: dict[str, Column]) -> DataFrame:
-    fields = F.struct(*[value.alias(name) for name, value in values.items()])
+    fields = F.struct(*named(values))
     failed = names_where({name: F.col("_fields")[name].isNull() for name in sorted(values)})
     return evaluate_once(_with_members(requests, values), "_fields", fields).select(
         *requests.columns, "_fields.*", failed.alias("failed_fields")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import as_column, or_zero
@@ -22,22 +22,26 @@ ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 30
 
+# Slices are hashed to tasks, so each task needs several for the load to even out.
+_SLICES_PER_CORE = 16
+
 
 @dataclass(frozen=True)
 class Slicer:
     """Boundaries that cut a numeric column into slices of about equal size.
 
     They decide how work is balanced and nothing else: any boundaries give the same results.
+    Without boundaries nothing is cut, which suits input known to fit a single slice.
     """
 
-    boundaries: tuple[float, ...]
+    boundaries: tuple[float, ...] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, order: Column | str) -> Slicer:
         """Choose boundaries from a sample, whose size is bounded by ``MAX_SLICES``."""
         n_rows = rows.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        slices = min(max(cores, n_rows // ROWS_PER_SLICE), MAX_SLICES)
+        slices = min(max(_SLICES_PER_CORE * cores, n_rows // ROWS_PER_SLICE), MAX_SLICES)
         share = min(1.0, slices * _SAMPLES_PER_SLICE / max(n_rows, 1))
         sample = rows.select(as_column(order).cast("double")).sample(share, seed=0).toArrow()
         if not sample.num_rows:
@@ -61,6 +65,10 @@ class Running:
     summarize: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec, carried: Column | None = None) -> Column:
+        """The result so far within a window, on top of what was carried into it."""
+        return self.combine(F.lit(carried), self.accumulate(self.value).over(window))
+
     @classmethod
     def sum(cls, value: Column | str) -> Running:
         """The sum so far, with null as 0."""
@@ -104,7 +112,12 @@ def with_running(
     ``order`` is a numeric column; neither it nor the keys may be null. ``rows`` is read more
     than once, so stage it first if it is costly.
     """
-    sliced = (slicer or Slicer.fit(rows, order)).assign(rows, order, "_slice")
+    slicer = slicer or Slicer.fit(rows, order)
+    if not slicer.boundaries:
+        whole_group = Window.partitionBy(*keys).orderBy(order)
+        return rows.withColumns({name: each.over(whole_group) for name, each in aggregates.items()})
+
+    sliced = slicer.assign(rows, order, "_slice")
     piece = [*keys, "_slice"]
     within_slice = Window.partitionBy(*piece).orderBy(order)
     earlier_slices = (
@@ -116,8 +129,7 @@ def with_running(
         carry = f"_carried_{name}"
         summaries.append(aggregate.summarize(aggregate.value, F.col(order)).alias(carry))
         carries[carry] = aggregate.accumulate(F.col(carry)).over(earlier_slices)
-        own = aggregate.accumulate(aggregate.value).over(within_slice)
-        results[name] = aggregate.combine(F.col(carry), own)
+        results[name] = aggregate.over(within_slice, carried=F.col(carry))
 
     carried = sliced.groupBy(*piece).agg(*summaries).withColumns(carries)
     added = [name for name in aggregates if name not in rows.columns]

@@ -66,4 +66,5 @@ class Scaler:
     @classmethod
     def load(cls, file: Location) -> Scaler:
         saved = file.require("scaler").read_json()
-        return cls(*(tuple(saved[part]) for part in ("features", "means", "scales")), saved["n_rows"])
+        features, means, scales = (tuple(saved[part]) for part in ("features", "means", "scales"))
+        return cls(features, means, scales, saved["n_rows"])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import finite, is_finite, or_zero
+from ledgerhawk.functions.shaping import named
 from ledgerhawk.operators.quantiles import exact_quantiles
 from ledgerhawk.plans.joins import attach, join_on_groups
 from ledgerhawk.plans.materialize import local_table, pin, stage
@@ -34,8 +35,8 @@ def long_form(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
 def quartiles(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """Exact ``q1``, ``median`` and ``q3`` of each group that has values."""
     found = exact_quantiles(rows, keys, value, list(QUARTILES.values()))
-    named = [F.col("quantiles")[place].alias(name) for place, name in enumerate(QUARTILES)]
-    return found.select(*keys, *named)
+    by_name = [F.get("quantiles", place).alias(name) for place, name in enumerate(QUARTILES)]
+    return found.select(*keys, *by_name)
 
 
 def describe(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -70,7 +71,7 @@ def box_stats(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     return (
         attach(values, pin(quartiles(values, value, keys)), keys)
         .groupBy(*keys, *QUARTILES)
-        .agg(F.count("*").alias("n_rows"), *[figure.alias(name) for name, figure in figures.items()])
+        .agg(F.count("*").alias("n_rows"), *named(figures))
         .select(*keys, "n_rows", *QUARTILES, *figures)
     )
 

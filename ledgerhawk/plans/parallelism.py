@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame
 
 from ledgerhawk.sources.location import Location
 
-# Below this many bytes per core, a Parquet table has too few row groups to occupy them all.
-_WELL_SPLIT_BYTES_PER_CORE = 8 << 20
+# Spark cuts no file into pieces smaller than this.
+_LEAST_BYTES_PER_SPLIT = 4 << 20
+
+# Less input than this is not worth a task of its own, even where each row is costly.
 _LEAST_BYTES_PER_TASK = 128 << 10
 
 
 def spread_if_small(rows: DataFrame, source: Location) -> DataFrame:
-    """Deal the rows read from ``source`` out over the cores. A large table is never shuffled."""
+    """Deal the rows read from ``source`` out over the cores, unless its files already do.
+
+    A row group is always read by one task. A table with enough of them is never shuffled.
+    """
     cores = source.spark.sparkContext.defaultParallelism
-    well_split = cores * _WELL_SPLIT_BYTES_PER_CORE
-    size = source.size_up_to(well_split)
-    tasks = min(cores, math.ceil(size / _LEAST_BYTES_PER_TASK))
-    return rows.repartition(tasks) if tasks > 1 and size < well_split else rows
+    size = splits = 0
+    for file_size, row_groups in source.parquet_files():
+        size += file_size
+        splits += min(row_groups, math.ceil(file_size / _LEAST_BYTES_PER_SPLIT))
+        if splits >= cores:
+            return rows
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1.5 * splits else rows

@@ -2,14 +2,19 @@
 
 import re
 import tempfile
+import threading
+import uuid
 
 from pyspark.sql import SparkSession
 
 from ledgerhawk.errors import ConfigurationError
-from ledgerhawk.sources.location import Location
+from ledgerhawk.sources.location import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[str, TemporaryFolder] = {}
+_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The cluster's checkpoint folder. Only a single-machine session may go without one."""
@@ -19,11 +24,26 @@ def shared_folder(spark: SparkSession) -> Location:
         return Location(spark, folder)
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-    own = Location(spark, f"file://{tempfile.gettempdir()}").temporary_child("ledgerhawk")
+    own = TemporaryFolder(Location(spark, f"file://{tempfile.gettempdir()}"))
     context.setCheckpointDir(str(own))
     return own
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty folder in the shared space. It lasts until the application exits."""
-    return shared_folder(spark).temporary_child("ledgerhawk")
+    """An unused location in the shared space. What is written there lasts until it is released."""
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _own_folders:
+            _own_folders[application] = TemporaryFolder(shared_folder(spark))
+        return Location(spark, f"{_own_folders[application]}/{uuid.uuid4().hex}")
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Free this application's scratch space now instead of when it exits.
+
+    Long-lived sessions can call it between jobs. Results that earlier jobs returned must have
+    been consumed by then.
+    """
+    with _lock:
+        if folder := _own_folders.pop(spark.sparkContext.applicationId, None):
+            folder.remove()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -48,12 +48,20 @@ class Location:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._path).isFile()
 
-    def size_up_to(self, limit: int) -> int:
-        """Bytes stored here. Counting stops at ``limit``, so a huge table is never listed."""
-        size, files = 0, self._files.listFiles(self._path, True)
-        while size < limit and files.hasNext():
-            size += files.next().getLen()
-        return min(size, limit)
+    def parquet_files(self) -> Iterator[tuple[int, int]]:
+        """Bytes and row groups of each file in here; lazily, so a huge table need not be listed."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.getPath().getName().startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                yield from Location(self.spark, entry.getPath().toString()).parquet_files()
+            elif entry.getLen():
+                file = parquet.util.HadoopInputFile.fromStatus(entry, self._files.getConf())
+                with closing(parquet.ParquetFileReader.open(file)) as reader:
+                    yield entry.getLen(), reader.getRowGroups().size()
 
     def child_names(self) -> list[str]:
         """Sorted names directly inside this folder; none if it does not exist."""
@@ -62,21 +70,14 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def read_json(self) -> Any:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json(self, content: Any) -> None:
         """Publish a small JSON document here. Dates and times are written as text."""
         text = json.dumps(content, indent=2, ensure_ascii=False, default=str) + "\n"
-        with self.publishing() as draft:
-            stream = self._files.create(draft._path, False)
-            try:
-                stream.write(text.encode())
-            finally:
-                stream.close()
+        with self.publishing() as draft, closing(self._files.create(draft._path, False)) as stream:
+            stream.write(text.encode())
 
     @contextmanager
     def publishing(self) -> Iterator[Location]:
@@ -100,13 +101,18 @@ class Location:
         self._files.mkdirs(shelf._path)
         self._move_to(shelf / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{self.name}")
 
-    def temporary_child(self, prefix: str) -> Location:
-        """Make a new folder in here that is removed again when the application exits."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(child._path)
-        self._files.deleteOnExit(child._path)
-        return child
-
     def _move_to(self, target: Location) -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
+
+
+class TemporaryFolder(Location):
+    """A new folder with a random name. It is removed when the application exits, if not before."""
+
+    def __init__(self, inside: Location):
+        super().__init__(inside.spark, inside / f"ledgerhawk-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

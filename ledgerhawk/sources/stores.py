@@ -98,12 +98,14 @@ class KeyedStore(DeliveryLog):
 
     def upsert(self, rows: DataFrame, delivery: str) -> None:
         """Insert the rows with new keys, and update known keys where the new row wins."""
-        self.append(self._merge(rows), delivery)
+        if not rows.isEmpty():
+            self.append(self._merge(rows), delivery)
 
     def append(self, rows: DataFrame, delivery: str) -> None:
-        super().append(rows, delivery)
-        if len(self._parts(_DELIVERY)) >= self.compact_after:
+        is_new = not self._folder_of(delivery).exists()
+        if is_new and len(self._parts(_DELIVERY)) >= self.compact_after:
             self.compact()
+        super().append(rows, delivery)
 
     def read(self) -> DataFrame:
         """The winning row of every key."""

@@ -16,6 +16,7 @@ from ledgerhawk.plans.parallelism import spread_if_small
 from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.tables import stream_table
 
+KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
 
 # Producer settings: wait for all replicas, and send compressed 64 KB batches every 20 ms.
@@ -60,7 +61,7 @@ class KafkaTopic:
         self, spark: SparkSession, starting_offsets: str, max_messages: int | None = None
     ) -> DataFrame:
         """Stream the topic. Busy partitions are cut into offset ranges to use every core."""
-        reader = spark.readStream.format("kafka").options(
+        reader = spark.readStream.format(KAFKA_FORMAT).options(
             minPartitions=spark.sparkContext.defaultParallelism,
             **self.reader_options(starting_offsets, max_messages),
         )
@@ -69,7 +70,7 @@ class KafkaTopic:
     def send(self, messages: DataFrame) -> None:
         """Send each ``payload``. Messages have no key, so they spread evenly over partitions."""
         records = messages.select(F.col("payload").alias("value"))
-        records.write.format("kafka").options(**self.writer_options()).save()
+        records.write.format(KAFKA_FORMAT).options(**self.writer_options()).mode("append").save()
 
 
 def as_messages(kafka_records: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from ledgerhawk.operators.datasets import anomaly_rows
 from ledgerhawk.operators.messages import decode
 from ledgerhawk.operators.telemetry import with_run_progress
 from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY
+from ledgerhawk.sources.documents import DocumentCollection
 from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.sources.tables import read_table
 from ledgerhawk.streaming.runner import StreamJob, StreamOptions
@@ -46,15 +47,18 @@ def stream_fraud_alerts(
     *,
     model_dir: str | None = None,
     model_id: str = PRODUCTION_MODEL,
+    mirror_uri: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """The main live job: score the stream, and keep each suspected fraud as a graded alert.
 
     The table ``alerts`` holds one alert per transaction, from its first alerting message, also
-    after restarts and replays. ``counts`` reports received and rejected messages.
+    after restarts and replays. ``counts`` reports received and rejected messages. With
+    ``mirror_uri`` the alerts also go to that MongoDB collection.
     """
     job = StreamJob(spark, data_dir, output_dir, options)
-    alerts = _run_alerting(job, load_model(spark, model_dir or data_dir, model_id))
+    mirror = DocumentCollection(mirror_uri) if mirror_uri else None
+    alerts = _run_alerting(job, load_model(spark, model_dir or data_dir, model_id), mirror)
     job.output.report("counts", job.progress.totals("received", "rejected", "written"))
     return alerts.drop("broker_time").fillna({"transaction_id": UNKNOWN_ID})
 
@@ -80,10 +84,12 @@ def stream_progress_log(
     return with_run_progress(reports, "process_ms", "trigger_ms", *figures, "error")
 
 
-def _run_alerting(job: StreamJob, model: AnomalyModel) -> DataFrame:
+def _run_alerting(
+    job: StreamJob, model: AnomalyModel, mirror: DocumentCollection | None = None
+) -> DataFrame:
     scored = model.score(valid_payments(job.messages()))
     alerts = raise_alerts(scored, [*ARRIVAL_ORDER, "transaction_id", "event_time"])
-    return keep_first_arrivals(job, "alerts", alerts)
+    return keep_first_arrivals(job, "alerts", alerts, mirror)
 
 
 def rule_and_model_alerts(

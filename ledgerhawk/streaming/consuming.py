@@ -5,11 +5,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhawk.functions.json_text import to_json_object
 from ledgerhawk.functions.payments import log_line
 from ledgerhawk.operators.messages import decode
 from ledgerhawk.operators.telemetry import last_positions
 from ledgerhawk.plans.materialize import collect_bounded, pin
-from ledgerhawk.schema import ACCOUNT_NAMES, LABEL, MESSAGE_KEY
+from ledgerhawk.schema import ACCOUNT_NAMES, LABEL, MESSAGE_FIELDS, MESSAGE_KEY
 from ledgerhawk.sources.stores import DeliveryLog, KeyedStore
 from ledgerhawk.sources.tables import read_table
 from ledgerhawk.streaming.runner import StreamJob, StreamOptions
@@ -41,16 +42,21 @@ def consume_message_lines(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    pretty: bool = False,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Log one readable line per payment to the table ``lines``.
+    """Log one readable line per payment to the table ``lines``, or indented JSON if ``pretty``.
 
     ``counts`` reports how many messages were consumed, and how many skipped as no JSON object.
     """
     job = StreamJob(spark, data_dir, output_dir, options)
+    if pretty:
+        fields, line = MESSAGE_FIELDS, to_json_object(*MESSAGE_FIELDS, indented=True)
+    else:
+        fields, line = ("type", "amount", LABEL, *ACCOUNT_NAMES), log_line()
     is_object = F.col("is_object")
     lines = (
-        decode(job.messages(), ["type", "amount", LABEL, *ACCOUNT_NAMES])
+        decode(job.messages(), fields)
         .drop("payload")
         .observe(
             "reading",
@@ -58,7 +64,7 @@ def consume_message_lines(
             F.count_if(~is_object).alias("skipped"),
         )
         .filter(is_object)
-        .select(*MESSAGE_KEY, log_line().alias("line"))
+        .select(*MESSAGE_KEY, line.alias("line"))
     )
     logged = job.append("lines", lines)
     job.output.report("counts", job.progress.totals("consumed", "skipped"))
@@ -76,7 +82,7 @@ def stream_dedup_ids(
     job = StreamJob(spark, data_dir, output_dir, options)
     fields = ["transaction_id", "type", "amount"]
     readable = decode(job.messages(), fields).filter("is_object")
-    return keep_first_arrivals(job, "payments", readable.select(*MESSAGE_KEY, "broker_time", *fields))
+    return keep_first_arrivals(job, "payments", readable.drop("payload", "is_object"))
 
 
 def consumer_group_resume(
@@ -95,7 +101,10 @@ def consumer_group_resume(
     place = ["group_id", "partition_id"]
     polled = last_positions(read_table(spark, data_dir, "consumer_offsets"))
     positions = KeyedStore(
-        job.output / "positions", polled.schema, place, wins=lambda row: F.max_by(row, "next_offset")
+        job.output / "positions",
+        polled.schema,
+        key=place,
+        wins=lambda position: F.max_by(position, "next_offset"),
     )
     known = polled.unionByName(positions.read())
     starts = pin(known.groupBy(*place).agg(F.max("next_offset").alias("start")))

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import or_zero, percent
-from ledgerhawk.functions.payments import is_suspected, is_valid, type_flags
+from ledgerhawk.functions.payments import is_labelled, is_suspected, is_valid, type_flags
+from ledgerhawk.functions.shaping import as_rows, named
 from ledgerhawk.functions.times import PERIOD_SECONDS, per_second, period_start
 from ledgerhawk.models.registry import PRODUCTION_MODEL, load_model
 from ledgerhawk.operators.messages import decode
+from ledgerhawk.operators.metrics import METRICS, OUTCOMES, outcome_counts, with_metrics
 from ledgerhawk.operators.running import Running, with_running
-from ledgerhawk.schema import NUMBERS
+from ledgerhawk.schema import LABEL, NUMBERS
 from ledgerhawk.sources.tables import stream_table
 from ledgerhawk.streaming.runner import SMALL_STATE, StreamJob, StreamOptions
 from ledgerhawk.streaming.state import keep_counts
@@ -50,7 +52,7 @@ def stream_kpis(
     }
     totals = (
         model.score(decoded, only_if=is_valid())
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .agg(*named(figures))
         .withColumn("display", F.struct(*[F.round(name, 2).alias(name) for name in rates]))
     )
     # Before the first message the table is empty; aggregating it then gives a row of zeros.
@@ -58,6 +60,30 @@ def stream_kpis(
     return latest.agg(*[or_zero(F.max(name)).alias(name) for name in figures])
 
 
+def stream_model_quality(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    model_id: str = PRODUCTION_MODEL,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Judge the live model, hour by hour, on the streamed payments that carry a label.
+
+    The confusion counts are kept in the table ``outcomes``, so that a model which has stopped
+    catching fraud shows before the next evaluation on the ledger.
+    """
+    job = StreamJob(spark, data_dir, output_dir, options)
+    model = load_model(spark, model_dir or data_dir, model_id)
+    decoded = decode(job.messages(), ["type", *NUMBERS, LABEL])
+    scored = model.score(decoded.filter(is_valid() & is_labelled()).withColumns(type_flags()))
+    hour = period_start("broker_time", PERIOD_SECONDS["hour"]).alias("hour_start")
+    outcomes = scored.groupBy(hour).agg(*named(outcome_counts(is_suspected())))
+    hours = with_metrics(keep_counts(job, "outcomes", outcomes, ["hour_start"]))
+    return hours.select("hour_start", *OUTCOMES, *METRICS)
+
+
 def stream_throughput(
     spark: SparkSession,
     data_dir: str,
@@ -131,7 +157,10 @@ def stream_watermark_counts(
     if not (job.checkpoint / "state").exists():
         return closed
     state = spark.read.format("statestore").load(str(job.checkpoint))
-    return closed.unionByName(state.select("key.window.start", "value.count").toDF(*columns))
+    still_open = state.select("key.window.start", "value.count").toDF(*columns)
+    # A job that was stopped in mid-batch may have written a minute that its state still holds.
+    minutes = closed.unionByName(still_open).groupBy("minute_start")
+    return minutes.agg(F.max("messages").alias("messages"))
 
 
 def _event_times(job: StreamJob) -> DataFrame:
@@ -148,17 +177,14 @@ def alerts_over_time(
     """Follow the alert store, and keep its alerts per minute, hour and day in ``alert_counts``."""
     job = StreamJob(spark, data_dir, output_dir, options)
     inserts = stream_table(job.source_table("fraud_alerts"), "fraud_alerts", options.max_per_batch)
-    periods = [
-        F.struct(
-            F.lit(grain).alias("grain"),
-            period_start("detection_time", seconds).alias("period_start"),
-        )
+    periods = as_rows(
+        {"grain": grain, "period_start": period_start("detection_time", seconds)}
         for grain, seconds in PERIOD_SECONDS.items()
-    ]
+    )
     keys = ["grain", "period_start"]
     counts = (
         inserts.filter(F.col("prediction") == 1)
-        .select(F.inline(F.array(*periods)))
+        .select(periods)
         .groupBy(*keys)
         .agg(F.count("*").alias("alerts"))
     )

@@ -1,6 +1,14 @@
 """What the counting jobs return once they have caught up, in DuckDB's SQL."""
 
-from ledgerhawk.jobs.shared_sql import MESSAGES, VALID_MESSAGES, period_start, quotient, scored
+from ledgerhawk.jobs.shared_sql import (
+    MESSAGES,
+    OUTCOME_COUNTS,
+    OUTCOME_METRICS,
+    VALID_MESSAGES,
+    period_start,
+    quotient,
+    scored,
+)
 
 STREAM_KPIS = f"""
 WITH totals AS (
@@ -16,6 +24,12 @@ SELECT received, received - scored AS rejected, scored, alerts, scored - alerts
 FROM totals
 """
 
+STREAM_MODEL_QUALITY = f"""
+SELECT *, {OUTCOME_METRICS}
+FROM (SELECT {period_start("broker_time", 3600)} AS hour_start, {OUTCOME_COUNTS}
+      FROM {scored(VALID_MESSAGES)} WHERE isFraud IN (0, 1) GROUP BY ALL)
+"""
+
 STREAM_THROUGHPUT = f"""
 SELECT *, (sum(messages) OVER (ORDER BY minute_start))::BIGINT AS total_messages
 FROM (SELECT {period_start("broker_time", 60)} AS minute_start, count(*) AS messages

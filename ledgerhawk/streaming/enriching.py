@@ -11,7 +11,7 @@ from ledgerhawk.models.classifiers import FraudClassifier, fit_random_forest
 from ledgerhawk.models.registry import PRODUCTION_MODEL, load_model, load_scaler
 from ledgerhawk.operators.messages import decode
 from ledgerhawk.plans.materialize import cached
-from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY, NUMBERS, REQUEST_FIELDS, TYPE_FLAGS
+from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY, REQUEST_FIELDS, TYPE_FLAGS
 from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.sources.tables import read_training_examples
@@ -45,7 +45,7 @@ def stream_feature_table(
     job = StreamJob(spark, data_dir, output_dir, options)
     scaler = load_scaler(spark, model_dir or data_dir, model_id)
     featured = (
-        decode(job.messages(), ["transaction_id", "type", *NUMBERS])
+        decode(job.messages())
         .filter(payments.is_well_formed())
         .withColumns(payments.risk_features(high_value_threshold) | payments.type_flags())
     )

@@ -34,7 +34,9 @@ class ProgressLog:
 
     def record_batches(self, query: StreamingQuery, started_at: datetime) -> None:
         """Add the batches that the query has finished since the last call."""
-        for progress in query.recentProgress:
+        latest = query.lastProgress
+        none_missed = latest is not None and latest.batchId <= self._last_batch(query) + 1
+        for progress in [latest] if none_missed else query.recentProgress:
             durations = progress.durationMs
             if "addBatch" not in durations or progress.batchId <= self._last_batch(query):
                 continue

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerhawk.errors import ConfigurationError
 from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.output import Output
-from ledgerhawk.sources.stores import KeyedStore
 from ledgerhawk.sources.tables import table_location
 from ledgerhawk.sources.topics import KAFKA_SCHEME, KafkaTopic, StoredTopic
 from ledgerhawk.streaming.progress import ProgressLog
@@ -90,11 +89,6 @@ class StreamJob:
         self._run(writer, state)
         return self.output.read(table, like=rows)
 
-    def upsert(self, store: KeyedStore, rows: DataFrame, state: Mapping[str, str]) -> DataFrame:
-        """Run a streaming aggregation, keep ``store`` up to date with it, and return the store."""
-        self.for_each_batch(rows, store.append, state)
-        return store.read()
-
     def for_each_batch(
         self,
         rows: DataFrame,

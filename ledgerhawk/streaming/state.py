@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY
+from ledgerhawk.sources.documents import DocumentCollection
 from ledgerhawk.sources.stores import KeyedStore
 from ledgerhawk.streaming.runner import LARGE_STATE, SMALL_STATE, StreamJob
 
 
-def keep_first_arrivals(job: StreamJob, table: str, messages: DataFrame) -> DataFrame:
+def keep_first_arrivals(
+    job: StreamJob, table: str, messages: DataFrame, mirror: DocumentCollection | None = None
+) -> DataFrame:
     """Run a stream into a table that holds the first message of each ``transaction_id``.
 
     Messages without an id are all kept. The counter ``written`` tells how many rows each
-    micro-batch stored.
+    micro-batch stored. They are copied to ``mirror`` too, if there is one.
 
     ``dropDuplicates`` would keep an arbitrary copy among those in one micro-batch. So the state
     holds the earliest arrival of each id instead, and a batch writes the rows in which it set a
@@ -39,7 +42,15 @@ def keep_first_arrivals(job: StreamJob, table: str, messages: DataFrame) -> Data
         key=_transaction_key(),
         wins=lambda message: F.min_by(message, F.struct(*ARRIVAL_ORDER)),
     )
-    return job.upsert(store, firsts, LARGE_STATE)
+
+    def deliver(batch: DataFrame, delivery: str) -> None:
+        store.append(batch, delivery)
+        if mirror:
+            document_id = F.coalesce("transaction_id", F.concat_ws("@", *MESSAGE_KEY))
+            mirror.upsert(store.read_delivery(delivery), document_id)
+
+    job.for_each_batch(firsts, deliver, LARGE_STATE)
+    return store.read()
 
 
 def _transaction_key() -> list[Column]:
@@ -62,4 +73,5 @@ def keep_counts(job: StreamJob, table: str, counts: DataFrame, keys: Sequence[st
         key=keys,
         wins=lambda figures: F.max_by(figures, "updated_at"),
     )
-    return job.upsert(store, stamped, SMALL_STATE).drop("updated_at")
+    job.for_each_batch(stamped, store.append, SMALL_STATE)
+    return store.read().drop("updated_at")

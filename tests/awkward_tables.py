@@ -8,6 +8,7 @@ from pathlib import Path
 from ledgerhawk.schema import MODEL_FEATURES, MONEY, PAYMENT_TYPES, REQUEST_FIELDS
 from tests.support import add_file, at, message, theft
 
+ACCOUNTS = ["C0"] * 4 + [f"C{number}" for number in range(8)] + ["M1"]
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -1.0, -250.5, 200_000.0)
 ODD_TEXTS = (None, "", " PAYMENT", "transfer", "DÉBIT", "𝔗RANSFER", 'a,"b"')
 ODD_JSON = (None, "2.5", "12", "1,5", "", True, False, [1], {"amount": 1}, 12.0, 12.5, 2**40)
@@ -48,7 +49,7 @@ def _with_copies(dice: random.Random, rows: list[dict]) -> list[dict]:
 
 def _payment(dice: random.Random) -> dict:
     def account() -> str | None:
-        return _mostly(dice, dice.choice(["C0"] * 4 + [f"C{n}" for n in range(8)] + ["M1"]), ODD_TEXTS)
+        return _mostly(dice, dice.choice(ACCOUNTS), ODD_TEXTS)
 
     def money() -> float | None:
         usual = dice.choice([500.0, round(dice.lognormvariate(10, 3), 2)])
@@ -129,6 +130,7 @@ def _alert(dice: random.Random, number: int) -> dict:
     return _payment(dice) | dict(
         alert_id=number,
         transaction_id=dice.choice(["hot", "hot", None, "unknown", "", f"id{number // 3}"]),
+        event_time=_mostly(dice, at(-dice.randrange(900)), [None]),
         detection_time=at(dice.choice([0, 59.999999, 60, 43_200, -43_200.5])),
         prediction=_mostly(dice, 1, (0, None)),
         anomaly_score=_mostly(dice, -dice.random(), ODD_NUMBERS),
@@ -171,7 +173,7 @@ def _polls(dice: random.Random) -> list[dict]:
             polled_at=at(second),
             partition_id=partition,
             end_offset=_mostly(dice, 300, (None, 0), 0.3),
-            next_offset=None if group == "idle" else _mostly(dice, dice.randrange(500), [None], 0.3),
+            next_offset=_mostly(dice, dice.randrange(500), [None], 1 if group == "idle" else 0.3),
         )
         for group, partitions in {"all": (0, 1, 2), "some": (1, 9), "idle": (0,)}.items()
         for partition in partitions

@@ -81,7 +81,8 @@ def test_the_search_tries_twenty_settings_and_its_winner_can_be_refitted(spark,
     assert [row for row in trials if row["is_best"]] == [best]
     assert len(csv_rows(out / "comparison")) == 20
     metadata = json_file(out / "best_model" / "metadata.json")
-    assert (metadata["model_id"], metadata["metrics"]["recall"]) == (best["model_id"], best["recall"])
+    assert metadata["model_id"] == best["model_id"]
+    assert metadata["metrics"]["recall"] == best["recall"]
 
     settings = ForestSettings(**metadata["parameters"])
     train_anomaly_model(spark, small_tables, str(out), settings=settings)
@@ -102,5 +103,6 @@ def test_one_seed_gives_one_production_model(spark, medium_tables):
 def test_different_seeds_show_their_spread(spark, medium_tables):
     shaky = ForestSettings(n_trees=2, max_samples=32, contamination=0.1)
     first, second = rows_of(model_stability(spark, medium_tables, settings=shaky, seeds=[1, 2]))
-    assert first["recall_std"] == pytest.approx(abs(first["recall"] - second["recall"]) / 2, abs=1e-8)
+    half_gap = abs(first["recall"] - second["recall"]) / 2
+    assert first["recall_std"] == pytest.approx(half_gap, abs=1e-8)
     assert not first["is_stable"]

@@ -21,7 +21,6 @@ from tests.support import (
     f1_score,
     json_file,
     payment,
-    rows_of,
     run_sql,
     table_rows,
 )
@@ -43,9 +42,10 @@ def test_the_forest_finds_held_out_fraud_and_is_saved(spark, medium_tables, out)
     assert len(csv_rows(out / "class_report")) == 5
 
     reloaded = FraudClassifier.load(Location(spark, out / "classifier"))
-    again = by(reloaded.classify(read_training_examples(spark, medium_tables)), "row_id")
+    classified = reloaded.classify(read_training_examples(spark, medium_tables))
+    again = by(classified, "row_id", "fraud_probability")
     for row_id in rows.keys() & again.keys():
-        assert again[row_id]["fraud_probability"] == pytest.approx(rows[row_id]["fraud_probability"])
+        assert again[row_id] == pytest.approx(rows[row_id]["fraud_probability"])
 
 
 def test_both_classifiers_are_judged_on_the_same_rows(spark, medium_tables, out):
@@ -97,14 +97,14 @@ def test_every_request_is_logged_or_rejected_exactly_once(spark, medium_tables,
     fit_random_forest(read_training_examples(spark, medium_tables)).save(Location(spark, saved))
     calls = table_rows(medium_tables, "score_requests")
     early_dir = add_file(tmp_path, "score_requests", calls[:500])
-    early = by(
-        classify_and_log_requests(spark, early_dir, str(out), classifier_dir=str(saved)), "request_id"
-    )
+    first_log = classify_and_log_requests(spark, early_dir, str(out), classifier_dir=str(saved))
+    early = by(first_log, "request_id")
     log = by(classify_and_log_requests(spark, medium_tables, str(out)), "request_id")
     assert early and all(log[request_id] == entry for request_id, entry in early.items())
 
     rejected = by(spark.read.parquet(str(out / "rejected")), "request_id", "failed_fields")
-    received = {call["request_id"]: call["received_at"] for call in calls if call["route"] == "predict"}
+    to_classify = (call for call in calls if call["route"] == "predict")
+    received = {call["request_id"]: call["received_at"] for call in to_classify}
     assert sorted([*log, *rejected]) == sorted(received) and all(rejected.values())
     for request_id, entry in log.items():
         assert entry["logged_at"] == received[request_id] and entry["type"] in PAYMENT_TYPES

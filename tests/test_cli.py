@@ -1,5 +1,7 @@
 """The command line."""
 
+from dataclasses import replace
+
 import pytest
 
 from ledgerhawk import cli
@@ -29,14 +31,15 @@ def test_every_job_has_a_command_with_help(capsys):
 
 def test_groups_of_settings_are_options_of_their_own():
     chosen = keywords("retrain_and_alert data --n-trees 7 --live --max-per-batch 9 --output-dir x")
-    assert (chosen["settings"].n_trees, chosen["settings"].max_samples) == (7, PRODUCTION.max_samples)
+    assert chosen["settings"] == replace(PRODUCTION, n_trees=7)
     assert chosen["options"] == StreamOptions(live=True, max_per_batch=9)
     assert chosen["output_dir"] == "x"
 
 
 def test_lists_and_times_are_parsed():
     assert keywords("model_stability data --seeds 1 2")["seeds"] == [1, 2]
-    assert keywords(f"alert_records d --detection-time {NOON.isoformat()}")["detection_time"] == NOON
+    chosen = keywords(f"alert_records data --detection-time {NOON.isoformat()}")
+    assert chosen["detection_time"] == NOON
 
 
 def test_a_result_is_shown_or_saved(spark, run, small_tables, out, capsys):

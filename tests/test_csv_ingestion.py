@@ -29,10 +29,10 @@ def parse_by_hand(header: str, text: str) -> dict:
         return {"status": "bad_shape"}
     fields = {name: cells[names.index(name)] or None for name in PAYMENT_FIELDS}
     for name, kind in PAYMENT_FIELDS.items():
-        if kind in NUMBER_FORMS and fields[name]:
-            if not re.fullmatch(NUMBER_FORMS[kind], fields[name]) or math.isinf(float(fields[name])):
+        if kind in NUMBER_FORMS and (cell := fields[name]):
+            if not re.fullmatch(NUMBER_FORMS[kind], cell) or math.isinf(float(cell)):
                 return {"status": "bad_number"}
-            fields[name] = int(fields[name]) if kind == "int" else float(fields[name])
+            fields[name] = int(cell) if kind == "int" else float(cell)
     return {"status": "ok", **fields}
 
 
@@ -80,7 +80,8 @@ def test_each_line_gets_the_first_status_that_applies(spark, tmp_path, out):
     assert spark.read.parquet(str(out / "ledger")).count() == 2
     quarantine = rows_of(spark.read.parquet(str(out / "quarantine")), "file_id", "line_no")
     assert len(quarantine) == 9
-    assert (quarantine[0]["reason"], quarantine[0]["line_text"]) == ("bad_shape", line(sender='"open'))
+    assert quarantine[0]["reason"] == "bad_shape"
+    assert quarantine[0]["line_text"] == line(sender='"open')
 
 
 def test_a_folder_keeps_line_order_across_blocks_and_ids_across_runs(spark, tmp_path, out, setting):

@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from ledgerhawk.operators import flows
 from ledgerhawk.operators.flows import first_cashouts, trace_chains
+from ledgerhawk.plans import materialize
 from ledgerhawk.plans.materialize import local_table
 from ledgerhawk.schema import ddl
 from ledgerhawk.sources.tables import TABLES
@@ -10,7 +12,8 @@ from tests.support import by, payment
 
 
 def transfer(row_id, step, sender, receiver, fraud=0):
-    return payment(row_id, type="TRANSFER", step=step, nameOrig=sender, nameDest=receiver, isFraud=fraud)
+    accounts = dict(nameOrig=sender, nameDest=receiver)
+    return payment(row_id, type="TRANSFER", step=step, isFraud=fraud, **accounts)
 
 
 def cashout(row_id, step, sender):
@@ -58,10 +61,13 @@ def test_a_trace_takes_the_shortest_chain_and_then_the_least_start(spark):
 
 def test_a_long_chain_is_followed_to_its_end(spark):
     links = [transfer(100 - n, n, f"C{n}", f"C{n + 1}", fraud=int(n == 0)) for n in range(12)]
-    assert by(trace_chains(ledger(spark, *links)), "row_id", "hops") == {100 - n: n for n in range(12)}
+    traced = trace_chains(ledger(spark, *links))
+    assert by(traced, "row_id", "hops") == {100 - n: n for n in range(12)}
 
 
-def test_one_account_with_every_payment_makes_no_pairs_explode(spark):
+def test_one_account_with_every_payment_makes_no_pairs_explode(spark, monkeypatch):
+    monkeypatch.setattr(flows, "MAX_UNSLICED_ROWS", 1_000)
+    monkeypatch.setattr(materialize, "MAX_BROADCAST_ROWS", 1_000)
     row_id = F.col("row_id")
     rows = spark.range(200_000).toDF("row_id").withColumns(
         {
@@ -74,4 +80,5 @@ def test_one_account_with_every_payment_makes_no_pairs_explode(spark):
     )
     gaps = first_cashouts(rows).groupBy(F.col("cashout_row_id") - F.col("transfer_row_id")).count()
     assert gaps.collect() == [(1, 100_000)]
-    assert by(trace_chains(rows).groupBy("hops").count(), "hops", "count") == {0: 50_000, 1: 150_000}
+    per_hop = trace_chains(rows).groupBy("hops").count()
+    assert by(per_hop, "hops", "count") == {0: 50_000, 1: 150_000}

@@ -20,7 +20,8 @@ def assert_maps(spark, function, kind: str, cases: dict) -> None:
 
 
 def evaluate_on(spark, expression, **changes):
-    return local_table(spark, [payment(**changes)], ddl(PAYMENT_FIELDS)).select(expression).first()[0]
+    rows = local_table(spark, [payment(**changes)], ddl(PAYMENT_FIELDS))
+    return rows.select(expression).first()[0]
 
 
 def test_decimals_are_read_strictly(spark):
@@ -83,7 +84,8 @@ def test_csv_lines_split_on_unquoted_commas(spark):
 
 
 def test_name_based_uuids_are_the_standard_ones(spark):
-    cases = {name: str(uuid.uuid5(uuid.NAMESPACE_DNS, name)) for name in [*map(str, range(60)), "é"]}
+    names = [*map(str, range(60)), "é"]
+    cases = {name: str(uuid.uuid5(uuid.NAMESPACE_DNS, name)) for name in names}
     assert_maps(spark, lambda x: text.name_based_uuid(uuid.NAMESPACE_DNS, x), "string", cases)
 
 
@@ -114,8 +116,9 @@ def test_a_payment_is_valid_exactly_if_it_has_no_faults(spark, changes, faults):
 
 def test_severity_bounds_are_strict(spark):
     grades = {-0.81: "HIGH", -0.8: "MEDIUM", -0.41: "MEDIUM", -0.4: "LOW", 0.0: None, None: None}
-    scores = local_table(spark, [{"anomaly_score": score} for score in grades], "anomaly_score double")
-    assert [grade for (grade,) in scores.select(payments.severity()).collect()] == [*grades.values()]
+    records = [{"anomaly_score": score} for score in grades]
+    scores = local_table(spark, records, "anomaly_score double")
+    assert dict(scores.select("anomaly_score", payments.severity()).collect()) == grades
 
 
 def test_log_lines_pad_but_never_cut(spark):

@@ -131,7 +131,8 @@ def test_a_forest_depends_on_its_seed_and_on_nothing_else(spark):
 def test_trees_sample_the_whole_table_independently(spark):
     in_last_quarter = (F.col("row_id") >= 3_000).cast("int")
     options = ForestSettings(n_trees=300, max_samples=400)
-    trees = rows_of(grow_trees(spark.range(4_000).toDF("row_id"), [in_last_quarter], 4_000, options))
+    rows = spark.range(4_000).toDF("row_id")
+    trees = rows_of(grow_trees(rows, [in_last_quarter], 4_000, options))
     drawn = [tree["nodes"][tree["nodes"][0]["right_child"]]["n_rows"] for tree in trees]
     # The mean and deviation of drawing 400 of 4,000 rows without replacement.
     assert np.mean(drawn) == pytest.approx(100, abs=2)

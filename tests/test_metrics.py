@@ -36,7 +36,8 @@ def test_accuracy_precision_recall_and_f1(evaluated, model_id, figures):
 
 
 def test_the_macro_average_weighs_both_classes_alike(evaluated):
-    macro = by(metrics.class_report(evaluated.filter("model_id = 'baseline'")), "entry")["macro avg"]
+    report = metrics.class_report(evaluated.filter("model_id = 'baseline'"))
+    macro = by(report, "entry")["macro avg"]
     figures = [macro[name] for name in ("precision", "recall", "f1_score", "support")]
     assert figures == pytest.approx([0.53, 0.52, 0.52, 20_000], abs=0.005)
 

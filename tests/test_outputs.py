@@ -21,7 +21,7 @@ from ledgerhawk.operators import encoding
 from ledgerhawk.operators.encoding import Vocabulary
 from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.materialize import local_table, stage
-from ledgerhawk.plans.scratch import shared_folder
+from ledgerhawk.plans.scratch import release_scratch, shared_folder
 from ledgerhawk.schema import MODEL_FEATURES, PAYMENT_FIELDS
 from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.output import Output
@@ -63,9 +63,13 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_leaves_it(spark, out):
     assert spark.read.parquet(str(earlier)).count() == 3
 
 
-def test_staged_tables_lie_in_the_shared_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(file.startswith(shared) for file in stage(spark.range(3)).inputFiles())
+def test_staged_tables_lie_in_the_shared_folder_until_they_are_released(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    (shared / "other-application").mkdir()
+    assert all(file.startswith(shared.as_uri()) for file in stage(spark.range(3)).inputFiles())
+    release_scratch(spark)
+    assert not list(shared.rglob("*.parquet")) and (shared / "other-application").exists()
+    assert stage(spark.range(3)).count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -106,14 +110,16 @@ def test_supervised_preparation_reports_what_it_changed(spark, ledger_dir, out):
 
 
 def test_anomaly_preparation_writes_four_outputs_that_line_up(spark, ledger_dir, out):
-    prepared = preparation.prepare_anomaly_data(spark, ledger_dir, str(out), scaler_dir=str(out / "s"))
+    scaler_dir = str(out / "models")
+    prepared = preparation.prepare_anomaly_data(spark, ledger_dir, str(out), scaler_dir=scaler_dir)
     splits = by(prepared, "row_id", "split")
     for split in ("train", "test"):
         members = sorted(row_id for row_id in splits if splits[row_id] == split)
         for part in ("features", "labels"):
-            assert sorted(int(row["row_id"]) for row in csv_rows(out / f"{split}_{part}")) == members
+            exported = csv_rows(out / f"{split}_{part}")
+            assert sorted(int(row["row_id"]) for row in exported) == members
     assert json_file(out / "preparation.json")["fraud_rate_pct"] == 50
-    scaler = Scaler.load(Location(spark, out / "s" / "scaler.json"))
+    scaler = Scaler.load(Location(spark, out / "models" / "scaler.json"))
     assert scaler.features == MODEL_FEATURES
     assert scaler.scales[:2] == pytest.approx((1, math.sqrt(8.25)))
 
@@ -154,7 +160,8 @@ def test_errors_are_exported_by_kind(spark, small_tables, out):
 
 def test_backfilled_alerts_take_their_time_and_bounds_as_parameters(spark, small_tables):
     backfilled = alerts.alert_records(spark, small_tables, detection_time=NOON, high_below=0.0)
-    assert {(row["detection_time"], row["severity"]) for row in rows_of(backfilled)} == {(NOON, "HIGH")}
+    found = {(row["detection_time"], row["severity"]) for row in rows_of(backfilled)}
+    assert found == {(NOON, "HIGH")}
 
 
 def test_the_run_report_is_exported_to_two_places(spark, small_tables, out):

@@ -17,16 +17,21 @@ from tests.support import plan_of
 SHUFFLE = re.compile(r"\bExchange\b")
 
 
-def test_scoring_a_large_table_shuffles_nothing_and_scores_once(spark, medium_tables, monkeypatch):
-    monkeypatch.setattr(parallelism, "_WELL_SPLIT_BYTES_PER_CORE", 1)
-    plan = plan_of(scoring.score_history(spark, medium_tables).filter(is_suspected()))
+def test_a_well_split_table_is_scored_once_and_not_shuffled(spark, medium_tables, out, monkeypatch):
+    monkeypatch.setattr(parallelism, "_LEAST_BYTES_PER_TASK", 1)
+    cores = spark.sparkContext.defaultParallelism
+    ledger = read_table(spark, medium_tables, "txn_history").repartition(cores)
+    ledger.write.parquet(str(out / "txn_history.parquet"))
+    scored = scoring.score_history(spark, str(out), model_dir=medium_tables)
+    plan = plan_of(scored.filter(is_suspected()))
     assert not SHUFFLE.search(plan)
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
 def test_filters_on_decoded_fields_cause_no_further_parsing(spark, small_tables):
     decoded = decode(read_table(spark, small_tables, "txn_messages"))
-    assert plan_of(decoded.filter(is_valid())).count("from_json") == plan_of(decoded).count("from_json")
+    filtered = decoded.filter(is_valid() & F.col("is_object"))
+    assert plan_of(filtered).count("from_json") == plan_of(decoded).count("from_json") <= 2
 
 
 def test_validity_and_column_choice_reach_the_scan(spark, small_tables, setting):
@@ -40,7 +45,8 @@ def test_validity_and_column_choice_reach_the_scan(spark, small_tables, setting)
 
 
 def test_a_split_does_not_shuffle_its_rows(spark, small_tables):
-    assert not SHUFFLE.search(plan_of(stratified_split(read_ledger(spark, small_tables), "isFraud")))
+    split = stratified_split(read_ledger(spark, small_tables), "isFraud")
+    assert not SHUFFLE.search(plan_of(split))
 
 
 def test_no_window_runs_over_a_whole_table_or_a_whole_run(spark, small_tables):

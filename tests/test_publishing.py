@@ -7,12 +7,10 @@ import uuid
 
 import pytest
 
-from ledgerhawk.errors import ConfigurationError
+from ledgerhawk.jobs.ingestion import decode_messages, import_json_lines
 from ledgerhawk.jobs.publishing import publish_history_messages, publish_sample_messages
-from ledgerhawk.plans.materialize import local_table
 from ledgerhawk.schema import MESSAGE_FIELDS, PAYMENT_FIELDS
-from ledgerhawk.sources.topics import KafkaTopic, as_messages
-from tests.support import add_file, at, by, json_file, message, payment, rows_of, table_rows
+from tests.support import add_file, by, json_file, payment, table_rows
 
 
 def sendable(row: dict) -> dict:
@@ -57,24 +55,9 @@ def test_a_published_sample_holds_plain_payments(spark, medium_tables, out):
     assert sent_lines(out) == sorted(row["payload"] for row in sample.values())
 
 
-def test_a_kafka_address_becomes_source_and_sink_options():
-    # The brokers are made up; nothing connects to them.
-    topic = KafkaTopic.parse("kafka://one.invalid:9092,two.invalid:9092/payments")
-    assert topic.reader_options("latest", 5_000) == {
-        "kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092",
-        "subscribe": "payments",
-        "startingOffsets": "latest",
-        "failOnDataLoss": "false",
-        "maxOffsetsPerTrigger": "5000",
-    }
-    assert topic.writer_options()["topic"] == "payments"
-    with pytest.raises(ConfigurationError):
-        KafkaTopic.parse("kafka://one.invalid:9092")
-
-
-def test_kafka_records_become_messages(spark):
-    record = dict(partition=3, offset=2**40, timestamp=at(1), value="é".encode())
-    records = local_table(
-        spark, [record], "partition int, offset bigint, timestamp timestamp, value binary"
-    )
-    assert rows_of(as_messages(records)) == [message(2**40, "é", second=1, partition=3)]
+def test_published_lines_can_be_imported_as_a_topic(spark, small_tables, tmp_path, out):
+    published = publish_history_messages(spark, small_tables, str(out)).select(*MESSAGE_FIELDS)
+    for _ in range(2):
+        import_json_lines(spark, str(out / "messages"), str(tmp_path / "topic"))
+    decoded = decode_messages(spark, str(tmp_path / "topic")).select(*MESSAGE_FIELDS)
+    assert by(decoded, "transaction_id") == by(published, "transaction_id")

@@ -24,9 +24,10 @@ def assert_exact(spark, groups: dict) -> None:
     usable = {name: finite_values(values) for name, values in groups.items()}
     assert found.keys() == {name for name, values in usable.items() if len(values)}
     for name, row in found.items():
+        expected = np.quantile(usable[name], PROBABILITIES)
         noise = 1e-15 * np.abs(usable[name]).max()
         assert row["n_values"] == len(usable[name])
-        assert row["quantiles"] == pytest.approx(np.quantile(usable[name], PROBABILITIES), abs=noise)
+        assert row["quantiles"] == pytest.approx(expected, abs=noise)
 
 
 def finite_values(values) -> np.ndarray:
@@ -100,7 +101,8 @@ def test_approximate_cutoffs_keep_their_error_bound(spark, medium_tables):
     cutoffs = rows_of(approx_score_cutoffs(spark, medium_tables))
     assert len(cutoffs) == 4 * len({row["model_id"] for row in logged})
     for row in cutoffs:
-        scores = finite_values(s["anomaly_score"] for s in logged if s["model_id"] == row["model_id"])
+        own = (entry for entry in logged if entry["model_id"] == row["model_id"])
+        scores = finite_values(entry["anomaly_score"] for entry in own)
         counted = len(scores), (scores < row["cutoff"]).sum(), (scores <= row["cutoff"]).sum()
         assert (row["n_scores"], row["below"], row["at_or_below"]) == counted
         assert_within_rank_error(scores, row["cutoff"], row["contamination"], 0.0001)

@@ -15,12 +15,13 @@ from tests.support import rows_of
 ENTRIES = st.tuples(st.sampled_from("aab"), st.none() | st.integers(-99, 99))
 
 
-def so_far(values: list, combine) -> list:
-    return list(accumulate(values, lambda a, b: a if b is None else b if a is None else combine(a, b)))
+def so_far(values: list, aggregate) -> list:
+    known = ([x for x in values[: end + 1] if x is not None] for end in range(len(values)))
+    return [aggregate(earlier) if earlier else None for earlier in known]
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(ENTRIES, min_size=30, max_size=80), st.sets(st.integers(-5, 90), min_size=1))
+@given(st.lists(ENTRIES, min_size=30, max_size=80), st.sets(st.integers(-5, 90)))
 def test_any_boundaries_give_the_result_of_one_pass(spark, entries, boundaries):
     records = [dict(key=key, place=place, x=x) for place, (key, x) in enumerate(entries)]
     rows = local_table(spark, records[::-1], "key string, place int, x int")
@@ -34,7 +35,7 @@ def test_any_boundaries_give_the_result_of_one_pass(spark, entries, boundaries):
         values = [row["x"] for row in own]
         assert [row["sum"] for row in own] == list(accumulate(x or 0 for x in values))
         assert [row["min"] for row in own] == so_far(values, min)
-        assert [row["last"] for row in own] == so_far(values, lambda _, later: later)
+        assert [row["last"] for row in own] == so_far(values, lambda earlier: earlier[-1])
 
 
 def test_a_gap_longer_than_many_slices_is_filled_and_leading_nulls_stay(spark):

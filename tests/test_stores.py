@@ -23,7 +23,10 @@ def store(spark, out):
 
 
 def alerts(spark, entries):
-    records = [dict(alert_id=n, transaction_id=name, detection_time=at(s)) for n, name, s in entries]
+    records = [
+        dict(alert_id=number, transaction_id=name, detection_time=at(second))
+        for number, name, second in entries
+    ]
     return local_table(spark, records, ddl(TABLES["fraud_alerts"]))
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs across micro-batches, restarts and crashes."""
 
+import json
 import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -146,7 +147,8 @@ def test_starting_from_latest_skips_only_what_was_there_at_first(topic):
     topic.receive(message(5, "old"))
     assert topic.run(consuming.archive_messages, latest).isEmpty()
     topic.receive(message(6, "new"), message(0, "elsewhere", partition=1))
-    assert by(topic.run(consuming.archive_messages, latest), "payload").keys() == {"new", "elsewhere"}
+    archive = topic.run(consuming.archive_messages, latest)
+    assert by(archive, "payload").keys() == {"new", "elsewhere"}
 
 
 def test_a_live_job_keeps_running_until_it_is_stopped(spark, topic, out):
@@ -171,6 +173,13 @@ def test_a_live_job_keeps_running_until_it_is_stopped(spark, topic, out):
     assert json_file(out / "counts.json") == {"consumed": 2, "skipped": 1}
 
 
+def test_pretty_lines_are_the_indented_message(topic):
+    body = payment(transaction_id="a", timestamp=None)
+    topic.receive(message(0, body))
+    (line,) = by(topic.run(consuming.consume_message_lines, pretty=True), "line")
+    assert json.loads(line) == body and line.count("\n") == len(body) + 1
+
+
 def test_recorded_positions_outlast_the_checkpoint(topic, tmp_path):
     poll = dict(group_id="g", polled_at=at(0), partition_id=0, next_offset=3)
     add_file(topic.folder, "consumer_offsets", [poll])
