@@ -5,12 +5,13 @@ and a typed field cannot tell "absent" from "null" from "of another type". The f
 check that a text is one whole object, and read members as variants, which keep their JSON type.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import finite
+from ledgerhawk.functions.shaping import let, named
 from ledgerhawk.schema import ddl
 
 _MISFIT = "_misfit"
@@ -18,39 +19,44 @@ _SEAL = "_seal"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _MISFIT}
 
 
-def parse_flat_object(text: Column, fields: Mapping[str, str]) -> Column:
-    """Parse an object without nesting straight into typed fields. See ``is_well_typed``."""
-    schema = ddl({**fields, _MISFIT: "string"})
-    # If the first closing brace is also the last character, nothing can follow the object.
-    up_to_brace = F.octet_length(F.substring_index(text, "}", 1))
-    is_flat = text.startswith("{") & (up_to_brace + 1 == F.octet_length(text))
-    return F.when(is_flat, F.from_json(text, schema, _READ_OPTIONS))
+def parse_object(text: Column, members: Mapping[str, str]) -> Column:
+    """The given variant or string members of a text, or null unless it is one whole object.
 
+    The text is parsed as the first element of a list that ends in the text's own checksum. The
+    parser only meets that seal as the second element if the text is exactly one JSON value.
+    """
+    checksum = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), checksum, F.lit('"}]'))
+    schema = f"array<struct<{ddl({**members, _SEAL: 'string'})}>>"
 
-def is_well_typed(flat: Column) -> Column:
-    """Whether ``parse_flat_object`` met a whole object whose fields all had the right type."""
-    return flat.isNotNull() & flat[_MISFIT].isNull()
-
+    def unsealed(elements: Column) -> Column:
+        is_intact = (F.size(elements) == 2) & (F.get(elements, 1)[_SEAL] == checksum)
+        return F.when(is_intact, F.get(elements, 0))
 
-def parse_sealed(text: Column, fields: Mapping[str, str]) -> Column:
-    """Parse any text as the first element of a list that ends in the text's checksum.
+    return let(F.from_json(sealed, schema, _READ_OPTIONS), unsealed)
 
-    The parser only reaches that seal as the second element if the text is exactly one JSON
-    value. ``unseal`` makes that check and returns the object.
-    """
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), _checksum(text), F.lit('"}]'))
-    schema = f"array<struct<{ddl({**fields, _SEAL: 'string'})}>>"
-    return F.from_json(sealed, schema, _READ_OPTIONS)
 
+def parse_record(text: Column, fields: Mapping[str, str]) -> Column:
+    """A struct of int, double and string fields, or null unless the text is one whole object.
 
-def unseal(sealed: Column, text: Column) -> Column:
-    """The fields that ``parse_sealed`` read, or null unless ``text`` is one whole object."""
-    intact = (F.size(sealed) == 2) & (F.get(sealed, 1)[_SEAL] == _checksum(text))
-    return F.when(sealed.isNotNull() & intact, F.get(sealed, 0))
+    A number that is non-finite or of the wrong JSON type is null while the other fields stay.
+    Nearly all records are flat and well typed, and take a single typed parse. Only the rest are
+    read member by member.
+    """
+    # If the first closing brace is also the last character, nothing can follow the object.
+    up_to_brace = F.octet_length(F.substring_index(text, "}", 1))
+    is_flat = text.startswith("{") & (up_to_brace + 1 == F.octet_length(text))
+    typed = F.when(is_flat, F.from_json(text, ddl({**fields, _MISFIT: "string"}), _READ_OPTIONS))
 
+    def converted(record: Column, **by_kind: Callable[[Column], Column]) -> Column:
+        values = {name: by_kind.get(kind, F.lit)(record[name]) for name, kind in fields.items()}
+        return F.when(record.isNotNull(), F.struct(*named(values)))
 
-def _checksum(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+    members = {name: kind if kind == "string" else "variant" for name, kind in fields.items()}
+    loose = parse_object(text, members)
+    quick = let(typed, lambda flat: F.when(flat[_MISFIT].isNull(), converted(flat, double=finite)))
+    careful = let(loose, lambda record: converted(record, int=as_int, double=as_double))
+    return F.coalesce(quick, careful)
 
 
 def member_names(text: Column) -> Column:
@@ -58,25 +64,14 @@ def member_names(text: Column) -> Column:
     return F.array_distinct(F.map_keys(F.from_json(text, "map<string, string>", _READ_OPTIONS)))
 
 
-def is_number(member: Column) -> Column:
-    """Whether a variant is a JSON number. Text such as ``"2.5"`` is not."""
-    kind = F.substring_index(F.schema_of_variant(member), "(", 1)
-    return kind.isin("BIGINT", "DECIMAL", "DOUBLE")
-
+def is_text(member: Column) -> Column:
+    """Whether a variant is a JSON string."""
+    return F.schema_of_variant(member) == "STRING"
 
-def is_boolean(member: Column) -> Column:
-    """Whether a variant is ``true`` or ``false``."""
-    return F.schema_of_variant(member) == "BOOLEAN"
 
-
-def as_double(member: Column) -> Column:
-    """A finite JSON number as a double; null for anything else."""
-    return F.when(is_number(member), finite(member.try_cast("double")))
-
-
-def as_double_or_flag(member: Column) -> Column:
-    """Like ``as_double``, but ``true`` and ``false`` count as 1 and 0."""
-    return F.coalesce(as_double(member), F.when(is_boolean(member), member.try_cast("double")))
+def as_text(member: Column) -> Column:
+    """A JSON string; null for anything else."""
+    return F.when(is_text(member), member.try_cast("string"))
 
 
 def as_int(member: Column) -> Column:
@@ -84,9 +79,15 @@ def as_int(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("int"))
 
 
-def as_text(member: Column) -> Column:
-    """A JSON string; null for anything else."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
+def as_double(member: Column) -> Column:
+    """A finite JSON number; null for anything else, text such as ``"2.5"`` included."""
+    would_be_coerced = F.schema_of_variant(member).isin("STRING", "BOOLEAN")
+    return F.when(~would_be_coerced, let(member.try_cast("double"), finite))
+
+
+def as_number_or_flag(member: Column) -> Column:
+    """A JSON number, finite or not, or 1 and 0 for ``true`` and ``false``; else null."""
+    return F.when(~is_text(member), member.try_cast("double"))
 
 
 def to_json_object(*members: Column | str, indented: bool = False) -> Column:

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerhawk.functions.shaping import let
+
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -62,14 +64,18 @@ def round_to_bits(value: Column, bits: int) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Read a finite decimal with optional sign and exponent; any other text is null."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    return _parse_double(text, _DECIMAL)
 
 
 def parse_plain_decimal(text: Column) -> Column:
     """Read digits with an optional minus and fraction; any other text is null."""
-    return F.when(text.rlike(_PLAIN_DECIMAL), finite(text.try_cast("double")))
+    return _parse_double(text, _PLAIN_DECIMAL)
 
 
 def parse_integer(text: Column) -> Column:
     """Read optionally signed digits that fit 32 bits; any other text is null."""
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+
+
+def _parse_double(text: Column, pattern: str) -> Column:
+    return F.when(text.rlike(pattern), let(text.try_cast("double"), finite))

@@ -1,6 +1,6 @@
-"""Naming expressions, and turning the columns of one row into several rows."""
+"""Naming and binding expressions, and turning the columns of one row into several rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -12,6 +12,15 @@ def named(values: Mapping[str, Any]) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in values.items()]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, and hand it to an expression that uses it many times.
+
+    The body also stays out of whole-stage code generation. A parser with a dozen fields would
+    there become a single method, too large for the JVM to compile.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     """A generator of one row per record. In ``agg``, all records come from a single pass."""
     return F.inline(F.array(*[F.struct(*named(record)) for record in records]))

@@ -36,14 +36,18 @@ def merge_alert_delivery(
     output_dir: str | None = None,
     *,
     delivery: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Merge the alerts of ``fraud_alerts`` into ``alert_store``, and return the whole store.
 
     The store keeps the latest alert of each transaction, whatever the order of deliveries. A
-    ``delivery`` whose name is already stored is not written again.
+    ``delivery`` whose name is already stored is not written again. ``compact`` then rewrites the
+    whole store without superseded alerts, for readers that take it as a plain table.
     """
     store = latest_alert_store(Output(spark, output_dir) / "alert_store")
     store.upsert(read_table(spark, data_dir, "fraud_alerts"), delivery or uuid.uuid4().hex)
+    if compact:
+        store.compact()
     return store.read()
 
 

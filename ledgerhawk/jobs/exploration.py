@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhawk.functions.numbers import or_zero, total
+from ledgerhawk.functions.numbers import total
 from ledgerhawk.functions.payments import fraud_rate_pct, is_fraud
 from ledgerhawk.functions.shaping import as_rows
 from ledgerhawk.jobs.profiling import AMOUNT_BINS, DENSITY_POINTS
@@ -64,12 +64,10 @@ def _type_mix(kept: DataFrame) -> DataFrame:
 
 
 def _amounts(described: DataFrame) -> DataFrame:
-    columns = {name: name for name in ("mean", "std", *statistics.QUARTILES)}
-    columns |= {"min": "min_value", "max": "max_value"}
-    # Aggregating the single row gives a row of nulls for an empty ledger, which has none.
-    figures = {item: F.max(column) for item, column in columns.items()}
-    figures["count"] = or_zero(F.max("n_values"))
-    return described.agg(as_rows(_lines("amount", figures)))
+    items = {"count": "n_values", "min": "min_value", "max": "max_value"}
+    items |= {name: name for name in ("mean", "std", *statistics.QUARTILES)}
+    figures = {item: F.col(column) for item, column in items.items()}
+    return described.select(as_rows(_lines("amount", figures)))
 
 
 def _lines(section: str, figures: Mapping[str, Column]) -> list[dict]:

@@ -80,7 +80,9 @@ GROUP BY ALL
 """
 
 DESCRIBE_RISK_FEATURES = f"""
-SELECT column_name, {SUMMARY_OF_X} FROM {cells(FEATURED_LEDGER, RISK_FEATURES)} GROUP BY ALL
+SELECT column_name, {SUMMARY_OF_X}
+FROM (SELECT unnest({list(RISK_FEATURES)}) AS column_name)
+LEFT JOIN {cells(FEATURED_LEDGER, RISK_FEATURES)} USING (column_name) GROUP BY ALL
 """
 
 CLASS_FEATURE_MEANS = f"""

@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import parse_decimal, parse_integer
-from ledgerhawk.functions.shaping import named
+from ledgerhawk.functions.shaping import let, named
 from ledgerhawk.functions.text import split_csv
 from ledgerhawk.plans.materialize import evaluate_once, pin
 from ledgerhawk.schema import PAYMENT_FIELDS
 
-_NUMBER_PARSERS = {"int": parse_integer, "double": parse_decimal}
+_PARSERS = {
+    "int": parse_integer,
+    "double": parse_decimal,
+    "string": lambda text: F.when(text != "", text),
+}
 
 
 def parse_payment_lines(lines: DataFrame) -> DataFrame:
@@ -28,25 +32,27 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
     """
     body = lines.filter((F.col("line_no") > 1) & (F.col("line_text") != ""))
     located = body.join(pin(_usable_headers(lines)), "file_id", "left")
-    split = evaluate_once(located, "_cells", split_csv(F.col("line_text")))
-
-    texts = {name: _text(name) for name in PAYMENT_FIELDS}
-    numbers = {
-        name: _NUMBER_PARSERS[kind](texts[name])
-        for name, kind in PAYMENT_FIELDS.items()
-        if kind in _NUMBER_PARSERS
-    }
-    values = F.struct(*named(texts | numbers))
-    unreadable = (texts[name].isNotNull() & _value(name).isNull() for name in numbers)
+    parsed = evaluate_once(located, "_line", let(split_csv(F.col("line_text")), _read_cells))
     status = (
         F.when(F.col("_width").isNull(), "bad_header")
-        .when(~F.size("_cells").eqNullSafe(F.col("_width")), "bad_shape")
-        .when(reduce(operator.or_, unreadable), "bad_number")
+        .when(F.col("_line").isNull(), "bad_shape")
+        .when(F.col("_line.fields").isNull(), "bad_number")
         .otherwise("ok")
     )
-    fields = [F.when(F.col("status") == "ok", _value(name)).alias(name) for name in PAYMENT_FIELDS]
-    typed = evaluate_once(split, "_values", values).withColumn("status", status)
-    return typed.select(*lines.columns, "status", *fields)
+    return parsed.select(*lines.columns, status.alias("status"), "_line.fields.*")
+
+
+def _read_cells(cells: Column) -> Column:
+    """Null for a line of the wrong shape; else its ``fields``, which are null for a bad number."""
+    texts = {name: F.get(cells, F.col("_places")[name]) for name in PAYMENT_FIELDS}
+    values = {name: _PARSERS[kind](texts[name]) for name, kind in PAYMENT_FIELDS.items()}
+
+    def if_readable(fields: Column) -> Column:
+        readable = (fields[name].isNotNull() | (text == "") for name, text in texts.items())
+        return F.when(reduce(operator.and_, readable), fields)
+
+    fields = let(F.struct(*named(values)), if_readable)
+    return F.when(F.size(cells) == F.col("_width"), F.struct(fields.alias("fields")))
 
 
 def _usable_headers(lines: DataFrame) -> DataFrame:
@@ -60,11 +66,3 @@ def _usable_headers(lines: DataFrame) -> DataFrame:
         .filter(each_once)
         .select("file_id", *named({"_width": F.size(names), "_places": F.struct(*named(places))}))
     )
-
-
-def _text(name: str) -> Column:
-    return F.nullif(F.get("_cells", F.col("_places")[name]), F.lit(""))
-
-
-def _value(name: str) -> Column:
-    return F.col("_values")[name]

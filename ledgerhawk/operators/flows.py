@@ -57,14 +57,14 @@ def trace_chains(ledger: DataFrame) -> DataFrame:
 
     ``hops`` is the least number of links from a start, and ``origin_row_id`` the least start
     at that distance. The search is breadth-first and runs until it finds nothing new. Each hop
-    is computed on its own, so plans stay short and a lost executor costs one hop at most.
+    is staged, so plans stay short and a lost executor costs one hop at most.
     """
     transfers = _of_type(ledger, "TRANSFER")
     movement = ["row_id", "type", "step", "nameDest"]
     moves = _recently_paid(_of_type(ledger, "TRANSFER", "CASH_OUT"), transfers, keep=stage)
     candidates = stage(moves.select(*movement, "nameOrig"))
     starts = transfers.filter(is_fraud()).select(*movement, F.col("row_id").alias("origin_row_id"))
-    level = pin(starts)
+    level = stage(starts)
     reached = level.withColumn("hops", F.lit(0))
 
     involved = candidates.select("row_id").union(level.select("row_id"))
@@ -79,7 +79,7 @@ def trace_chains(ledger: DataFrame) -> DataFrame:
             break
         nearby = _recently_paid(candidates, frontier, keep=pin).join(reached, "row_id", "left_anti")
         followers = _least_offer_before(frontier.select(*offer), nearby.select(*ask), slicer)
-        level = pin(followers.select("ask.*", F.col("offer").alias("origin_row_id")))
+        level = stage(followers.select("ask.*", F.col("offer").alias("origin_row_id")))
         reached = reached.unionByName(level.withColumn("hops", F.lit(hops)))
         if hops % _HOPS_PER_CHECKPOINT == 0:
             reached = stage(reached)

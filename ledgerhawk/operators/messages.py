@@ -21,30 +21,11 @@ def decode(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataF
     A field that is absent, non-finite or of the wrong JSON type is null while the others stay.
     A payload that is not one whole JSON object has only nulls. Asking for ``timestamp`` also
     adds ``event_time``, the instant that it names.
-
-    Nearly all messages are flat and well typed, and take a single typed parse. Only the rest
-    are parsed member by member.
     """
     kinds = {name: MESSAGE_FIELDS[name] for name in fields}
-    loose_kinds = {name: kind if kind == "string" else "variant" for name, kind in kinds.items()}
-    payload, flat, members = F.col("payload"), F.col("_flat"), F.col("_members")
-    is_plain = json_text.is_well_typed(flat)
-
-    sealed = F.when(~is_plain, json_text.parse_sealed(payload, loose_kinds))
-    parsed = messages.withColumn("_flat", json_text.parse_flat_object(payload, kinds))
-    parsed = parsed.withColumn("_sealed", sealed)
-    parsed = evaluate_once(parsed, "_members", json_text.unseal(F.col("_sealed"), payload))
-
-    def field(name: str) -> Column:
-        quick, careful = flat[name], members[name]
-        if kinds[name] == "double":
-            quick, careful = finite(quick), json_text.as_double(careful)
-        elif kinds[name] == "int":
-            careful = json_text.as_int(careful)
-        return F.when(is_plain, quick).otherwise(careful).alias(name)
-
-    is_object = (is_plain | members.isNotNull()).alias("is_object")
-    decoded = parsed.select(*messages.columns, is_object, *map(field, kinds))
+    parsed = evaluate_once(messages, "_record", json_text.parse_record(F.col("payload"), kinds))
+    is_object = F.col("_record").isNotNull().alias("is_object")
+    decoded = parsed.select(*messages.columns, is_object, "_record.*")
     if "timestamp" in kinds:
         decoded = evaluate_once(decoded, "event_time", parse_event_time(F.col("timestamp")))
     return decoded

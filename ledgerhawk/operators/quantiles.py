@@ -74,8 +74,10 @@ def _narrow(values: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFr
     cell = F.when(F.col("size") <= MAX_VALUES_PER_TASK, value).otherwise(
         F.floor((value - low) / (high - low) * CELLS_PER_RANGE)
     )
+    # Matching the band alone is far cheaper than matching the keys, and rules out most values.
+    nearby = values.join(ranges.select("band"), "band", "left_semi")
     cells = (
-        join_on_groups(values, ranges, [*keys, "band"])
+        join_on_groups(nearby, ranges, [*keys, "band"])
         .filter(value.between(low, high))
         .groupBy(*keys, "band", "n_values", "ranks", "start", cell.alias("cell"))
         .agg(*_cell_extent())

@@ -1,16 +1,16 @@
 """Reading the JSON ``body`` of scoring requests. A bad request is described, never fatal."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions import json_text
-from ledgerhawk.functions.numbers import flag, parse_plain_decimal
+from ledgerhawk.functions.numbers import finite, flag, parse_plain_decimal
 from ledgerhawk.functions.payments import type_flags
-from ledgerhawk.functions.shaping import named, names_where
+from ledgerhawk.functions.shaping import let, named, names_where
 from ledgerhawk.plans.materialize import evaluate_once
-from ledgerhawk.schema import MODEL_FEATURES, REQUEST_FIELDS, TYPE_FLAGS
+from ledgerhawk.schema import MODEL_FEATURES, NUMBERS, REQUEST_FIELDS, TYPE_FLAGS, require_columns
 
 _WHOLE_FIELDS = ("step", "isFlaggedFraud")
 
@@ -23,20 +23,24 @@ def coerce_requests(requests: DataFrame, known_types: Sequence[str] | None = Non
     ``isFlaggedFraud`` must be whole.
     """
 
-    def coerced(name: str) -> Column:
-        text = json_text.as_text(_member(name))
+    def coerce(name: str, member: Column) -> Column:
+        text = json_text.as_text(member)
         if name == "type":
             return text if known_types is None else F.when(text.isin(*known_types), text)
-        number = F.coalesce(json_text.as_double(_member(name)), parse_plain_decimal(text))
+        number = F.coalesce(json_text.as_double(member), let(text, parse_plain_decimal))
         return F.when(number % 1 == 0, number) if name in _WHOLE_FIELDS else number
 
-    return _with_fields(requests, {name: coerced(name) for name in REQUEST_FIELDS})
+    return _with_failures(requests, REQUEST_FIELDS, coerce)
 
 
 def read_feature_records(requests: DataFrame) -> DataFrame:
     """Add the ten model features, and ``failed_fields``: those that are no number or flag."""
-    values = {name: json_text.as_double_or_flag(_member(name)) for name in MODEL_FEATURES}
-    return _with_fields(requests, values)
+    return _with_failures(requests, MODEL_FEATURES, _feature_or_type)
+
+
+def require_features(table: DataFrame) -> DataFrame:
+    """The check of a whole table: fails, and names them, if it lacks any feature columns."""
+    return require_columns(table, MODEL_FEATURES, "the feature table")
 
 
 def check_features(requests: DataFrame) -> DataFrame:
@@ -45,20 +49,15 @@ def check_features(requests: DataFrame) -> DataFrame:
     Adds the sorted lists ``missing_features``, ``wrong_type`` and ``extra_fields``, and
     ``is_valid``, which extra fields don't affect. A ``type`` stands in for the four type flags.
     """
-    missing, wrong = {}, {}
-    for name in sorted(MODEL_FEATURES):
-        needed = ~_has("type") if name in TYPE_FLAGS else F.lit(True)
-        fits = json_text.is_number(_member(name)) | json_text.is_boolean(_member(name))
-        missing[name] = needed & ~_has(name)
-        wrong[name] = needed & _has(name) & ~fits.eqNullSafe(True)
-
-    known = F.lit([*MODEL_FEATURES, "type"])
-    checked = _with_names(_with_members(requests, MODEL_FEATURES)).select(
-        *requests.columns,
-        names_where(missing).alias("missing_features"),
-        names_where(wrong).alias("wrong_type"),
-        F.sort_array(F.array_except("_names", known)).alias("extra_fields"),
-    )
+    parsed = _parse(requests, MODEL_FEATURES, lambda _, member: json_text.as_number_or_flag(member))
+    needed = F.when(_has("type"), F.lit(sorted(NUMBERS))).otherwise(F.lit(sorted(MODEL_FEATURES)))
+    given = F.array_intersect(needed, "_names")
+    findings = {
+        "missing_features": F.array_except(needed, "_names"),
+        "wrong_type": F.array_intersect(given, _null_fields(MODEL_FEATURES)),
+        "extra_fields": F.sort_array(F.array_except("_names", F.lit([*MODEL_FEATURES, "type"]))),
+    }
+    checked = _with_names(parsed).select(*requests.columns, *named(findings))
     return checked.withColumn("is_valid", F.size("missing_features") + F.size("wrong_type") == 0)
 
 
@@ -68,46 +67,61 @@ def align_features(requests: DataFrame) -> DataFrame:
     ``filled`` counts those zeros. A feature that is present but no number is null. Records
     that name a ``type`` instead of the type flags get their flags from it.
     """
-    flags_from_type = _has("type") & ~_has(next(iter(TYPE_FLAGS)))
-    flags = type_flags(json_text.as_text(_member("type")))
-    features, filled = [], F.lit(0)
+    parsed = _parse(requests, [*MODEL_FEATURES, "type"], _feature_or_type).dropna(subset="_fields")
+    is_absent = {name: F.col("_absent")[name] for name in (*MODEL_FEATURES, "type")}
+    absences = let(
+        json_text.member_names(F.col("body")),
+        lambda keys: F.struct(*named({name: ~F.array_contains(keys, name) for name in is_absent})),
+    )
+
+    flags = type_flags(F.col("_fields.type"))
+    flags_from_type = ~is_absent["type"] & is_absent[next(iter(TYPE_FLAGS))]
+    features, filled = {}, F.lit(0)
     for name in MODEL_FEATURES:
-        absent = ~_has(name)
-        value = F.when(absent, 0.0).otherwise(json_text.as_double_or_flag(_member(name)))
+        is_filled = is_absent[name]
+        features[name] = F.when(is_filled, 0.0).otherwise(F.col("_fields")[name])
         if name in flags:
-            absent &= ~flags_from_type
-            value = F.when(flags_from_type, flags[name]).otherwise(value)
-        features.append(value.alias(name))
-        filled += flag(absent)
+            is_filled &= ~flags_from_type
+            features[name] = F.when(flags_from_type, flags[name]).otherwise(features[name])
+        filled += flag(is_filled)
+    aligned = named(features | {"filled": filled})
+    return evaluate_once(parsed, "_absent", absences).select(*requests.columns, *aligned)
 
-    records = _with_members(requests, [*MODEL_FEATURES, "type"]).dropna(subset="_members")
-    return _with_names(records).select(*requests.columns, *features, filled.alias("filled"))
 
+def _parse(
+    requests: DataFrame, names: Sequence[str], convert: Callable[[str, Column], Column]
+) -> DataFrame:
+    """Add ``_fields``: the named members, each converted, or null if the body is no object."""
 
-def _with_members(requests: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add ``_members``: the named members as variants, or null if the body is no object."""
-    body = F.col("body")
-    sealed = json_text.parse_sealed(body, dict.fromkeys(names, "variant"))
-    members = json_text.unseal(F.col("_sealed"), body)
-    return evaluate_once(requests.withColumn("_sealed", sealed), "_members", members)
+    def fields(members: Column) -> Column:
+        converted = {name: convert(name, members[name]) for name in names}
+        return F.when(members.isNotNull(), F.struct(*named(converted)))
 
+    members = json_text.parse_object(F.col("body"), dict.fromkeys(names, "variant"))
+    return evaluate_once(requests, "_fields", let(members, fields))
 
-def _with_names(records: DataFrame) -> DataFrame:
+
+def _with_failures(
+    requests: DataFrame, names: Sequence[str], convert: Callable[[str, Column], Column]
+) -> DataFrame:
+    failed = _null_fields(names).alias("failed_fields")
+    return _parse(requests, names, convert).select(*requests.columns, "_fields.*", failed)
+
+
+def _with_names(parsed: DataFrame) -> DataFrame:
     """Add ``_names``: the body's top-level names, or none if it is no object."""
-    names = F.when(F.col("_members").isNotNull(), json_text.member_names(F.col("body")))
-    return evaluate_once(records, "_names", F.coalesce(names, F.array()))
+    names = F.when(F.col("_fields").isNotNull(), json_text.member_names(F.col("body")))
+    return evaluate_once(parsed, "_names", F.coalesce(names, F.array()))
 
 
-def _with_fields(requests: DataFrame, values: dict[str, Column]) -> DataFrame:
-    fields = F.struct(*named(values))
-    failed = names_where({name: F.col("_fields")[name].isNull() for name in sorted(values)})
-    return evaluate_once(_with_members(requests, values), "_fields", fields).select(
-        *requests.columns, "_fields.*", failed.alias("failed_fields")
-    )
+def _feature_or_type(name: str, member: Column) -> Column:
+    if name == "type":
+        return json_text.as_text(member)
+    return let(json_text.as_number_or_flag(member), finite)
 
 
-def _member(name: str) -> Column:
-    return F.col("_members")[name]
+def _null_fields(names: Iterable[str]) -> Column:
+    return names_where({name: F.col("_fields")[name].isNull() for name in sorted(names)})
 
 
 def _has(name: str) -> Column:

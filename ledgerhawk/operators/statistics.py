@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import finite, is_finite, or_zero
-from ledgerhawk.functions.shaping import named
+from ledgerhawk.functions.shaping import as_rows, named
 from ledgerhawk.operators.quantiles import exact_quantiles
 from ledgerhawk.plans.joins import attach, join_on_groups
 from ledgerhawk.plans.materialize import local_table, pin, stage
@@ -42,20 +42,26 @@ def quartiles(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
 def describe(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per group and column."""
     series = [*keys, "column_name"]
+    moments = rows.groupBy(*keys).agg(as_rows(map(_moments, columns)))
     cells = long_form(rows, columns, keys)
-    moments = cells.groupBy(*series).agg(
-        F.count("value").alias("n_values"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
     described = join_on_groups(moments, quartiles(cells, "value", series), series, "left")
     return described.select(
         *series, "n_values", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
 
 
+def _moments(column: str) -> dict[str, Column | str]:
+    value = finite(column).cast("double")
+    return {
+        "column_name": column,
+        "n_values": F.count(value),
+        "mean": F.avg(value),
+        "std": F.stddev_samp(value),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+    }
+
+
 def box_stats(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """Box-plot figures per group: quartiles, whiskers and the number of outliers on each side."""
     values = rows.select(*keys, value).filter(is_finite(value))

@@ -80,7 +80,8 @@ class KeyedStore(DeliveryLog):
     store depend on how deliveries were cut, ordered or repeated.
 
     ``append`` is for rows that are already unique per key, such as the updates of a streaming
-    aggregation; ``upsert`` takes any rows.
+    aggregation; ``upsert`` takes any rows. Every ``fold_after`` deliveries are merged into one
+    folder, to keep reads quick.
     """
 
     def __init__(
@@ -89,12 +90,12 @@ class KeyedStore(DeliveryLog):
         schema: StructType,
         key: Sequence[Column | str],
         wins: Callable[[Column], Column],
-        compact_after: int = 100,
+        fold_after: int = 100,
     ):
         super().__init__(location, schema)
         self.key = key
         self.wins = wins
-        self.compact_after = compact_after
+        self.fold_after = fold_after
 
     def upsert(self, rows: DataFrame, delivery: str) -> None:
         """Insert the rows with new keys, and update known keys where the new row wins."""
@@ -103,8 +104,8 @@ class KeyedStore(DeliveryLog):
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         is_new = not self._folder_of(delivery).exists()
-        if is_new and len(self._parts(_DELIVERY)) >= self.compact_after:
-            self.compact()
+        if is_new and len(self._parts(_DELIVERY)) >= self.fold_after:
+            self._fold(_DELIVERY)
         super().append(rows, delivery)
 
     def read(self) -> DataFrame:
@@ -113,17 +114,21 @@ class KeyedStore(DeliveryLog):
         return self._merge(rows) if len(self._parts(_DELIVERY, _MERGED)) > 1 else rows
 
     def compact(self) -> None:
-        """Fold the deliveries since the last compaction into one folder, to keep reads quick.
+        """Rewrite the store with one row per key, so that it can be read as a plain table."""
+        self._fold(_DELIVERY, _MERGED)
+
+    def _fold(self, *prefixes: str) -> None:
+        """Merge some of the folders into one.
 
         It is safe to interrupt: a row that is present twice is merged like any other repeat.
         """
-        deliveries = [self.location / name for name in self._parts(_DELIVERY)]
-        if not deliveries:
+        parts = [self.location / name for name in self._parts(*prefixes)]
+        if len(parts) < 2:
             return
-        merged = self._merge(self._read(*deliveries))
+        merged = self._merge(self._read(*parts))
         with_retries(lambda: self._write(merged, self.location / f"{_MERGED}{uuid.uuid4().hex}"))
-        for delivery in deliveries:
-            delivery.archive()
+        for part in parts:
+            part.archive()
 
     def _parts(self, *prefixes: str) -> list[str]:
         return [name for name in self.location.child_names() if name.startswith(prefixes)]

@@ -10,6 +10,7 @@ from ledgerhawk.functions import payments
 from ledgerhawk.models.classifiers import FraudClassifier, fit_random_forest
 from ledgerhawk.models.registry import PRODUCTION_MODEL, load_model, load_scaler
 from ledgerhawk.operators.messages import decode
+from ledgerhawk.operators.requests import require_features
 from ledgerhawk.plans.materialize import cached
 from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY, REQUEST_FIELDS, TYPE_FLAGS
 from ledgerhawk.sources.location import Location
@@ -49,7 +50,7 @@ def stream_feature_table(
         .filter(payments.is_well_formed())
         .withColumns(payments.risk_features(high_value_threshold) | payments.type_flags())
     )
-    features = scaler.transform(featured).select(
+    features = scaler.transform(require_features(featured)).select(
         *MESSAGE_KEY, "transaction_id", *payments.RISK_FEATURES, *TYPE_FLAGS, *scaler.output_columns
     )
     return job.append("features", features)

@@ -2,6 +2,10 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerhawk.errors import SchemaError
 from ledgerhawk.operators import requests
 from ledgerhawk.operators.messages import decode, may_mention
 from ledgerhawk.plans.materialize import local_table
@@ -80,6 +84,13 @@ def test_requests_are_coerced_or_say_what_failed(spark):
     assert coerced[2]["failed_fields"] == sorted(REQUEST_FIELDS)
 
 
+def test_a_table_without_some_features_is_refused(spark):
+    table = spark.range(1).withColumns({name: F.lit(0) for name in MODEL_FEATURES})
+    assert requests.require_features(table) is table
+    with pytest.raises(SchemaError, match="amount, type_DEBIT$"):
+        requests.require_features(table.drop("amount", "type_DEBIT"))
+
+
 def test_the_feature_check_names_each_problem_once(spark):
     complete = json.dumps(dict.fromkeys(MODEL_FEATURES, 1))
     odd = complete[:-1] + ', "é": 1, "b": 1, "b": 2, "step": NaN, "amount": "1"}'

@@ -71,9 +71,12 @@ def test_a_write_that_recovers_is_not_tried_further(waits):
 
 
 def test_compaction_keeps_the_content_and_the_folders_few(spark, store, out):
-    store.compact_after = 4
+    store.fold_after = 4
     for entry in ALERTS:
         store.upsert(alerts(spark, [entry]), str(entry[0]))
     store.upsert(alerts(spark, ALERTS[:1]), "1")
     assert len(list(out.glob("part=*"))) == 4
     assert by(store.read(), "alert_id").keys() == WINNERS
+
+    store.compact()
+    assert by(spark.read.parquet(str(out)), "alert_id").keys() == WINNERS
