@@ -19,6 +19,26 @@ from ledgerhawk.catalog import Job, all_jobs
 from ledgerhawk.errors import LedgerhawkError
 from ledgerhawk.session import build_session
 
+# What the options that several jobs share are for.
+_OPTION_HELP = {
+    "output_dir": "folder for the job's outputs; without it they are temporary",
+    "model_dir": "a model package, or a folder with the model tables, instead of data_dir",
+    "model_id": "name of the model",
+    "classifier_dir": "a saved classifier to use instead of fitting one",
+    "topic": "kafka://host:port/topic to send to, instead of a folder of JSON lines",
+    "mirror_uri": "mongodb://host/database.collection to copy alerts to",
+    "source": "kafka://host:port/topic or a Parquet table to follow, instead of that in data_dir",
+    "checkpoint_dir": "folder for the stream's checkpoint, instead of one in the output folder",
+    "starting_offsets": "where the first start begins: earliest or latest",
+    "max_per_batch": "most Kafka messages, or files of a table, in one micro-batch",
+    "live": "keep running instead of stopping once caught up",
+    "trigger_seconds": "time between the micro-batches of a live job",
+    "n_trees": "number of trees",
+    "max_samples": "rows that each tree is grown on",
+    "max_features": "share of the features that each tree may use",
+    "contamination": "share of the training rows to flag",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, and show or save its result. Returns the exit status."""
@@ -32,6 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except LedgerhawkError as error:
         print(f"ledgerhawk: {error}", file=sys.stderr)
         return 1
+    except KeyboardInterrupt:
+        return 130
     if chosen.save_result:
         result.write.parquet(chosen.save_result)
     else:
@@ -90,7 +112,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
         reading = {"type": typing.get_args(kind)[0], "nargs": "+"}
     else:
         reading = {"type": datetime.fromisoformat if kind is datetime else kind}
-    hint = None if default is None else f"default: {default}"
+    hint = _OPTION_HELP.get(name, "") + ("" if default is None else f" (default: {default})")
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help=hint, **reading)
 
 

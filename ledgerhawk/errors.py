@@ -17,5 +17,5 @@ class TooLargeError(LedgerhawkError):
     """Something that every executor needs a copy of has outgrown its size bound."""
 
 
-class ConfigurationError(LedgerhawkError):
+class ConfigurationError(LedgerhawkError, ValueError):
     """The session or a job's options cannot be used as they are."""

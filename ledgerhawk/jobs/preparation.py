@@ -33,7 +33,7 @@ def export_engineered_features(
 
     High value means the top 5% of amounts unless a threshold is given.
     """
-    featured = with_risk_features(read_ledger(spark, data_dir, spread=True), high_value_threshold)
+    featured = with_risk_features(read_ledger(spark, data_dir), high_value_threshold)
     exported = featured.select(*PAYMENT_FIELDS, *payments.RISK_FEATURES)
     Output(spark, output_dir).csv("engineered_features", exported)
     return featured.select("row_id", *payments.RISK_FEATURES, "high_value_threshold")
@@ -53,8 +53,7 @@ def build_feature_split(
         "balanceDestDiff": payments.receiver_inflow(),
         "amount_to_balance_ratio": payments.amount_to_balance(),
     }
-    ledger = read_ledger(spark, data_dir, spread=True)
-    rows = random_split(ledger, test_share, seed).withColumns(features)
+    rows = random_split(read_ledger(spark, data_dir), test_share, seed).withColumns(features)
     exported = [*(name for name in PAYMENT_FIELDS if name != LABEL), *features, LABEL]
     Output(spark, output_dir).csvs(
         {split: rows.filter(F.col("split") == split).select(*exported) for split in _SPLITS}

@@ -35,7 +35,7 @@ def train_random_forest(
     output = Output(spark, output_dir)
     distinct = drop_repeats(read_ledger(spark, data_dir))
     distinct = stage(distinct.select("row_id", *SUPERVISED_FIELDS))
-    complete = stage(supervised_rows(distinct).dropna().filter(is_labelled()), spread=True)
+    complete = stage(supervised_rows(distinct).dropna().filter(is_labelled()))
     rows = stratified_split(complete, LABEL, seed=seed)
     types = Vocabulary.fit(distinct)
     classifier = classifiers.fit_random_forest(rows.filter(is_train()), types, n_trees, seed)

@@ -5,18 +5,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.errors import MissingInputError, TooLargeError
 from ledgerhawk.functions.numbers import total
-from ledgerhawk.models import tree_scoring
+from ledgerhawk.models.tasks import tree_scoring
 from ledgerhawk.operators.scaling import Scaler
 
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(tree_scoring)
-
 # Every executor holds the compiled forest, at about 20 bytes per node.
 MAX_NODES = 30_000_000
 MAX_FEATURES = 256

@@ -12,6 +12,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhawk.errors import ConfigurationError
 from ledgerhawk.functions.numbers import finite, flag, total
 from ledgerhawk.plans.materialize import pin
 
@@ -25,7 +26,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     width = len(columns)
     if width > MAX_COLUMNS:
-        raise ValueError(f"at most {MAX_COLUMNS} columns can be correlated at once")
+        raise ConfigurationError(f"at most {MAX_COLUMNS} columns can be correlated at once")
     a, b = (F.col("cell") / width).cast("int"), (F.col("cell") % width).cast("int")
     size, same_cell = F.col("size"), Window.partitionBy("cell")
 

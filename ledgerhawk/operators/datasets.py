@@ -14,7 +14,7 @@ SUPERVISED_FIELDS = (*REQUEST_FIELDS, LABEL)
 def anomaly_rows(ledger: DataFrame) -> DataFrame:
     """The distinct valid payments, staged: ``row_id``, the ten model features and the label."""
     distinct = drop_repeats(ledger.filter(is_valid()))
-    rows = stage(distinct.select("row_id", "type", *NUMBERS, LABEL), spread=True)
+    rows = stage(distinct.select("row_id", "type", *NUMBERS, LABEL))
     return rows.withColumns(type_flags()).drop("type")
 
 

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhawk.errors import ConfigurationError
 from ledgerhawk.functions.numbers import as_column, is_finite
 from ledgerhawk.functions.shaping import as_rows
 from ledgerhawk.plans.joins import join_on_groups
@@ -137,7 +138,7 @@ def exact_quantile(rows: DataFrame, value: Column | str, probability: float) ->
 def approx_quantiles(value: Column, probabilities: Sequence[float], rank_error: float) -> Column:
     """An aggregate that estimates quantiles in one pass, to within ``rank_error * n`` places."""
     if not 0 < rank_error < 1:
-        raise ValueError("rank_error must lie between 0 and 1")
+        raise ConfigurationError("rank_error must lie between 0 and 1")
     return F.percentile_approx(value, list(probabilities), math.ceil(1 / rank_error))
 
 

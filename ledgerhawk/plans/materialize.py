@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerhawk.errors import TooLargeError
-from ledgerhawk.plans.parallelism import spread_if_small
 from ledgerhawk.plans.scratch import scratch_folder
 
 MAX_BROADCAST_ROWS = 200_000
@@ -37,17 +36,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def stage(rows: DataFrame, *, spread: bool = False) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and continue from that table.
 
     This cuts the lineage, survives the loss of executors, and lets each later pass read only
-    the columns it needs. Pass ``spread`` where costly work per row follows.
+    the columns it needs.
     """
     spark = rows.sparkSession
-    table = scratch_folder(spark) / "rows"
-    rows.write.parquet(str(table))
-    staged = spark.read.schema(rows.schema).parquet(str(table))
-    return spread_if_small(staged, table) if spread else staged
+    table = str(scratch_folder(spark))
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def pin(summary: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Keeping all cores busy on tables that are too small to split well by themselves."""
+"""Choosing how many tasks to use where Spark cannot tell from the size of the data."""
 
 import math
+import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhawk.sources.location import Location
 
@@ -13,6 +14,21 @@ _LEAST_BYTES_PER_SPLIT = 4 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def fixed_task_count(spark: SparkSession) -> int:
+    """Tasks for work that adaptive execution cannot resize, such as a stream's state.
+
+    A cluster may still be growing, so there the configured shuffle width counts, not its cores.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return min(configured, cores) if is_single_machine(spark) else configured
+
+
 def spread_if_small(rows: DataFrame, source: Location) -> DataFrame:
     """Deal the rows read from ``source`` out over the cores, unless its files already do.
 

@@ -1,6 +1,5 @@
 """Scratch space that every executor can reach and that survives the loss of any of them."""
 
-import re
 import tempfile
 import threading
 import uuid
@@ -8,6 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from ledgerhawk.errors import ConfigurationError
+from ledgerhawk.plans.parallelism import is_single_machine
 from ledgerhawk.sources.location import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> Location:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return Location(spark, folder)
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
     own = TemporaryFolder(Location(spark, f"file://{tempfile.gettempdir()}"))
     context.setCheckpointDir(str(own))

@@ -116,9 +116,9 @@ def stream_table(location: Location, name: str, max_files: int | None = None) ->
     return reader.parquet(path)
 
 
-def read_ledger(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
+def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled ledger, with null in place of NaN and infinities."""
-    ledger = read_table(spark, data_dir, "txn_history", spread=spread)
+    ledger = read_table(spark, data_dir, "txn_history")
     return ledger.withColumns({name: finite(name) for name in MONEY})
 
 
@@ -130,8 +130,7 @@ def read_valid_payments(spark: SparkSession, data_dir: str, *, spread: bool = Fa
 
 def read_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled ledger rows that have every input of the classifiers."""
-    ledger = read_table(spark, data_dir, "txn_history", spread=True)
-    return ledger.filter(is_classifiable() & is_labelled())
+    return read_table(spark, data_dir, "txn_history").filter(is_classifiable() & is_labelled())
 
 
 def read_trial_scores(spark: SparkSession, data_dir: str) -> DataFrame:

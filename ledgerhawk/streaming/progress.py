@@ -25,7 +25,8 @@ class ProgressLog:
     """A table with one small JSON report per micro-batch. Writing one starts no Spark job.
 
     Each start of a job is a run of its own. ``counters`` holds whatever the job observes on
-    its stream, and ``error`` why a batch failed.
+    its stream, and ``error`` why a batch failed. Reports follow their batches by a few seconds,
+    so a job that is killed outright may lose the last ones.
     """
 
     def __init__(self, location: Location):
@@ -84,7 +85,7 @@ class ProgressLog:
         return self._last_recorded.get(query.runId, -1)
 
     def _write(self, query: StreamingQuery, batch_id: int, **figures: Any) -> None:
-        logger.info("batch %d of run %s: %s", batch_id, query.runId, figures)
+        logger.info("batch %d: %s", batch_id, ", ".join(f"{k}={v}" for k, v in figures.items()))
         report = {"run_id": query.runId, "batch_id": batch_id, **figures}
         (self.location / f"{query.runId}-{batch_id}.json").write_json(report)
         self._last_recorded[query.runId] = batch_id

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerhawk.errors import ConfigurationError
+from ledgerhawk.plans.parallelism import fixed_task_count
 from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import table_location
 from ledgerhawk.sources.topics import KAFKA_SCHEME, KafkaTopic, StoredTopic
 from ledgerhawk.streaming.progress import ProgressLog
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # For state that grows with the traffic: keep it on disk, and checkpoint only its changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,7 +30,7 @@ LARGE_STATE = {
 
 # For one counter per period. Tasks add up their own rows first, so little reaches the state,
 # and every further partition would only add a commit to each micro-batch.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+SMALL_STATE = {_STATE_PARTITIONS: "4"}
 
 
 @dataclass(frozen=True)
@@ -114,8 +117,9 @@ class StreamJob:
         else:
             writer = writer.trigger(availableNow=True)
         started_at = datetime.now(UTC)
+        settings = {_STATE_PARTITIONS: str(fixed_task_count(self.spark)), **(state or {})}
         # A query copies the session's settings as it starts, so they can be put back at once.
-        with _overriding(self.spark, state or {}):
+        with _overriding(self.spark, settings):
             query = writer.option("checkpointLocation", str(self.checkpoint)).start()
         try:
             while not query.awaitTermination(interval):

@@ -1,5 +1,6 @@
 """Fixtures: one Spark session, and the sample tables named by ``TEST_DATA_DIR``."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -17,11 +18,12 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # An awkward zone on purpose: no result may depend on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the Python workers cannot import the library, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

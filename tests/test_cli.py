@@ -49,6 +49,8 @@ def test_a_result_is_shown_or_saved(spark, run, small_tables, out, capsys):
     assert spark.read.parquet(str(out)).count() == 3
 
 
-def test_a_missing_input_ends_with_a_message(run, tmp_path, capsys):
+def test_a_missing_input_or_a_bad_setting_ends_with_a_message(run, tmp_path, capsys):
+    assert run("train_anomaly_model", tmp_path, "--n-trees", 0) == 1
+    assert "n_trees must be positive" in capsys.readouterr().err
     assert run("fraud_by_type", tmp_path) == 1
     assert "table txn_history not found" in capsys.readouterr().err

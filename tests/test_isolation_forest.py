@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.errors import TooLargeError
 from ledgerhawk.jobs.anomaly_training import grow_isolation_forest
-from ledgerhawk.models import forest, tree_scoring
+from ledgerhawk.models import forest
 from ledgerhawk.models.forest import Forest
 from ledgerhawk.models.forest_training import ForestSettings, grow_trees
-from ledgerhawk.models.tree_growth import grow_tree
+from ledgerhawk.models.tasks import tree_scoring
+from ledgerhawk.models.tasks.tree_growth import grow_tree
 from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.materialize import local_table
 from ledgerhawk.sources.tables import TREE_NODES
