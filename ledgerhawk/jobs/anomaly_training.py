@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.errors import SchemaError
 from ledgerhawk.functions.payments import is_suspected
+from ledgerhawk.location import Location
 from ledgerhawk.models.anomaly import fit_anomaly_model, scores_differ
 from ledgerhawk.models.forest_training import BASELINE, PRODUCTION, ForestSettings, grow_trees
 from ledgerhawk.models.registry import BASELINE_MODEL, load_package, save_package
@@ -19,7 +20,6 @@ from ledgerhawk.operators.sampling import DEFAULT_SEED, is_test, is_train
 from ledgerhawk.plans.concurrency import side_by_side
 from ledgerhawk.plans.materialize import local_table
 from ledgerhawk.schema import LABEL, MODEL_FEATURES, ddl
-from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import read_table, read_valid_payments
 
@@ -61,7 +61,8 @@ def train_anomaly_model(
     """Train an isolation forest on four fifths of the ledger, and score all of it.
 
     Saves the package ``model``, checks that it scores the same once reloaded, and exports the
-    held-out rows with their scores as ``test_results``.
+    held-out rows with their scores as ``test_results``. Their scores also go to the table
+    ``holdout_scores``, for the evaluation jobs.
     """
     output = Output(spark, output_dir)
     rows = split_anomaly_rows(read_table(spark, data_dir, "txn_history"), settings.seed)
@@ -84,7 +85,13 @@ def train_anomaly_model(
     results = model.scaler.transform(held_out).select(
         "row_id", *model.scaler.output_columns, LABEL, "prediction", "anomaly_score"
     )
-    side_by_side(spark, save_and_verify, partial(output.csv, "test_results", results))
+    logged = held_out.select("row_id", F.lit(model_id).alias("model_id"), "anomaly_score")
+    side_by_side(
+        spark,
+        save_and_verify,
+        partial(output.csv, "test_results", results),
+        partial(output.table, "holdout_scores.parquet", logged),
+    )
     return scored.select("row_id", LABEL, "split", "anomaly_score", "prediction")
 
 

@@ -1,6 +1,7 @@
 """Getting stored models ready for production: recalibrating, packaging and promoting them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -22,19 +23,37 @@ from ledgerhawk.sources.tables import read_valid_payments
 
 
 def calibrate_score_offsets(
-    spark: SparkSession, data_dir: str, *, model_ids: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Find the offset at which each stored model flags its contamination share of the ledger."""
+    """Find the offset at which each stored model flags its contamination share of the ledger.
+
+    Given an ``output_dir``, the models are saved with their new offsets under ``packages``.
+    """
     models = registry.load_stored_models(spark, data_dir, model_ids)
+    valid = read_valid_payments(spark, data_dir, spread=True)
+    calibrated = pin(_calibrate(models, valid))
+    if output_dir:
+        packages = Output(spark, output_dir) / "packages"
+        offsets = dict(calibrated.select("model_id", "new_offset").dropna().collect())
+        for model in models:
+            reset = replace(model, score_offset=offsets.get(model.model_id, model.score_offset))
+            registry.save_package(reset, packages / registry.package_name(reset))
+    return calibrated
+
+
+def _calibrate(models: Sequence[AnomalyModel], valid: DataFrame) -> DataFrame:
     settings = local_table(
-        spark,
+        valid.sparkSession,
         [
             dict(model_id=m.model_id, contamination=m.contamination, old_offset=m.score_offset)
             for m in models
         ],
         "model_id string, contamination double, old_offset double",
     )
-    valid = read_valid_payments(spark, data_dir, spread=True)
     scores = raw_scores_by_model(valid, {model.model_id: model.forest for model in models})
     scores = scores.join(F.broadcast(settings), "model_id")
 

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.payments import faults, is_valid
+from ledgerhawk.location import Location
 from ledgerhawk.operators.csv_lines import parse_payment_lines
 from ledgerhawk.operators.messages import decode
 from ledgerhawk.plans.concurrency import side_by_side
 from ledgerhawk.plans.materialize import stage
-from ledgerhawk.schema import MESSAGE_KEY, PAYMENT_FIELDS
-from ledgerhawk.sources.location import Location
+from ledgerhawk.schema import MESSAGE_KEY
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import read_table
 from ledgerhawk.sources.text_files import read_numbered_lines, with_file_ids
 
 _LINE_KEY = ("file_id", "line_no")
 
+# Room for over a hundred million files of up to 68 billion lines each.
+_ROW_IDS_PER_FILE = 2**36
+
 
 def ingest_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -26,7 +29,7 @@ def ingest_csv_files(
     with its status. A rerun loads no line twice.
     """
     lines = read_table(spark, data_dir, "txn_csv_lines", spread=True)
-    return _load_lines(lines, Output(spark, output_dir))
+    return _load_lines(lines, Output(spark, output_dir), "ledger")
 
 
 def ingest_csv_folder(
@@ -34,23 +37,25 @@ def ingest_csv_folder(
 ) -> DataFrame:
     """Load a folder of CSV files like ``ingest_csv_files``; here ``data_dir`` is that folder.
 
-    The table ``files`` records the id given to each file. Files may be added between runs, and
-    grow at their end, but lines that were loaded must not change.
+    Good rows go to ``txn_history``, with a ``row_id`` in file and line order, so ``output_dir``
+    can serve as the data folder of other jobs. The table ``files`` records each file's id. Files
+    may be added between runs, and grow at their end, but loaded lines must not change.
     """
     output = Output(spark, output_dir)
-    lines = read_numbered_lines(Location(spark, data_dir), pattern)
-    return _load_lines(with_file_ids(lines, output), output)
+    lines = with_file_ids(read_numbered_lines(Location(spark, data_dir), pattern), output)
+    row_id = F.col("file_id") * _ROW_IDS_PER_FILE + F.col("line_no")
+    return _load_lines(lines.withColumn("row_id", row_id), output, "txn_history.parquet")
 
 
-def _load_lines(lines: DataFrame, output: Output) -> DataFrame:
+def _load_lines(lines: DataFrame, output: Output, ledger: str) -> DataFrame:
     is_good = F.col("status") == "ok"
     bad_text = F.when(~is_good, F.col("line_text"))
     parsed = stage(parse_payment_lines(lines).withColumn("line_text", bad_text))
-    good = parsed.filter(is_good).select(*_LINE_KEY, *PAYMENT_FIELDS)
+    good = parsed.filter(is_good).drop("status", "line_text")
     bad = parsed.filter(~is_good).select(*_LINE_KEY, F.col("status").alias("reason"), "line_text")
     side_by_side(
         output.spark,
-        lambda: output.append_new("ledger", good, _LINE_KEY),
+        lambda: output.append_new(ledger, good, _LINE_KEY),
         lambda: output.append_new("quarantine", bad, _LINE_KEY),
     )
     return parsed.drop("line_text")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions import payments
+from ledgerhawk.location import Location
 from ledgerhawk.operators.cleaning import drop_repeats, profile_report
 from ledgerhawk.operators.datasets import SUPERVISED_FIELDS, supervised_rows
 from ledgerhawk.operators.encoding import Vocabulary
@@ -15,7 +16,6 @@ from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.concurrency import side_by_side
 from ledgerhawk.plans.materialize import local_table, stage
 from ledgerhawk.schema import LABEL, MONEY, PAYMENT_FIELDS
-from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import read_ledger, read_valid_payments
 

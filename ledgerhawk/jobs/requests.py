@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions.payments import type_flags
 from ledgerhawk.functions.times import utc_day
+from ledgerhawk.location import Location
 from ledgerhawk.models.anomaly import ANSWER_FIELDS
 from ledgerhawk.models.classifiers import FraudClassifier, fit_random_forest
 from ledgerhawk.models.registry import PRODUCTION_MODEL, load_model
 from ledgerhawk.operators import requests
 from ledgerhawk.plans.concurrency import side_by_side
 from ledgerhawk.plans.materialize import cached
-from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import read_table, read_training_examples
 

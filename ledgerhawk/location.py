@@ -63,11 +63,10 @@ class Location:
                 with closing(parquet.ParquetFileReader.open(file)) as reader:
                     yield entry.getLen(), reader.getRowGroups().size()
 
-    def child_names(self) -> list[str]:
-        """Sorted names directly inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def child_names(self, pattern: str) -> list[str]:
+        """Sorted names in this folder that match a glob; none if the folder does not exist."""
+        entries = self._files.globStatus((self / pattern)._path) or []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_json(self) -> Any:
         with closing(self._files.open(self._path)) as stream:

@@ -19,11 +19,11 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 
 from ledgerhawk.functions.numbers import is_finite
+from ledgerhawk.location import Location
 from ledgerhawk.models.anomaly import AnomalyModel, fit_anomaly_model
 from ledgerhawk.models.forest_training import BASELINE, ForestSettings
 from ledgerhawk.models.registry import load_package, save_package
 from ledgerhawk.schema import MODEL_FEATURES, require_columns
-from ledgerhawk.sources.location import Location
 
 
 class IsolationForestModel(Model, MLWritable, MLReadable):

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.errors import MissingInputError, SchemaError
+from ledgerhawk.location import Location
 from ledgerhawk.models.anomaly import AnomalyModel
 from ledgerhawk.models.forest import Forest
 from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.concurrency import side_by_side
 from ledgerhawk.plans.materialize import collect_bounded
-from ledgerhawk.sources.location import Location
-from ledgerhawk.sources.tables import TREE_NODES, read_table
+from ledgerhawk.schema import TREE_NODES
+from ledgerhawk.sources.tables import read_table
 
 BASELINE_MODEL = "baseline"
 PRODUCTION_MODEL = "optimized"
@@ -35,7 +36,7 @@ MAX_MODELS_AT_ONCE = 64
 
 def load_model(spark: SparkSession, source: str, model_id: str = PRODUCTION_MODEL) -> AnomalyModel:
     """Load the package at ``source`` or, if that is a data folder, its model ``model_id``."""
-    location = Location(spark, source).require("model")
+    location = Location(spark, source)
     if (location / "metadata.json").exists():
         return load_package(location)
     return load_stored_models(spark, source, [model_id])[0]

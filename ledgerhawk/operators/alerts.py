@@ -13,8 +13,8 @@ from ledgerhawk.functions.payments import (
     is_suspected,
     severity,
 )
+from ledgerhawk.location import Location
 from ledgerhawk.schema import MONEY, ddl
-from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.stores import KeyedStore
 from ledgerhawk.sources.tables import TABLES
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.errors import SchemaError
+from ledgerhawk.location import Location
 from ledgerhawk.schema import MODEL_FEATURES, require_columns
-from ledgerhawk.sources.location import Location
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhawk.sources.location import Location
+from ledgerhawk.location import Location
 
 # Spark cuts no file into pieces smaller than this.
 _LEAST_BYTES_PER_SPLIT = 4 << 20

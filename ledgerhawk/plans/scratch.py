@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 from ledgerhawk.errors import ConfigurationError
+from ledgerhawk.location import Location, TemporaryFolder
 from ledgerhawk.plans.parallelism import is_single_machine
-from ledgerhawk.sources.location import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -41,6 +41,11 @@ MODEL_FEATURES = (*NUMBERS, *TYPE_FLAGS)
 # Fields of a scoring request. They are also the inputs of the classifiers.
 REQUEST_FIELDS = ("step", "type", *MONEY, "isFlaggedFraud")
 
+# An isolation tree. Node 0 is the root; a leaf has -1 for its feature and children.
+TREE_NODES = (
+    "array<struct<feature:int, threshold:double, left_child:int, right_child:int, n_rows:int>>"
+)
+
 MESSAGE_KEY = ("partition_id", "msg_offset")
 ARRIVAL_ORDER = ("broker_time", *MESSAGE_KEY)
 

@@ -8,9 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhawk.location import Location
 from ledgerhawk.plans.concurrency import side_by_side
 from ledgerhawk.plans.scratch import scratch_folder
-from ledgerhawk.sources.location import Location
 
 logger = logging.getLogger(__name__)
 

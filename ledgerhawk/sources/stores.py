@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerhawk.location import Location
 from ledgerhawk.plans.materialize import local_table
-from ledgerhawk.sources.location import Location
 
 logger = logging.getLogger(__name__)
 
@@ -131,7 +131,7 @@ class KeyedStore(DeliveryLog):
             part.archive()
 
     def _parts(self, *prefixes: str) -> list[str]:
-        return [name for name in self.location.child_names() if name.startswith(prefixes)]
+        return [name for prefix in prefixes for name in self.location.child_names(f"{prefix}*")]
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         winner = self.wins(F.struct(*self.schema.names))

@@ -1,17 +1,18 @@
-"""The input tables. A data folder holds each one as ``<name>.parquet``, a file or a folder."""
+"""The input tables.
+
+A data folder holds each table as ``<name>.parquet``, a file or a folder. ``data_dir`` may list
+several folders with commas between them, so that one job's output can be the next one's input.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhawk.errors import MissingInputError
 from ledgerhawk.functions.numbers import finite
 from ledgerhawk.functions.payments import is_classifiable, is_labelled, is_valid, type_flags
+from ledgerhawk.location import Location
 from ledgerhawk.plans.parallelism import spread_if_small
-from ledgerhawk.schema import LABEL, MONEY, PAYMENT_FIELDS, ddl, require_columns
-from ledgerhawk.sources.location import Location
-
-TREE_NODES = (
-    "array<struct<feature:int, threshold:double, left_child:int, right_child:int, n_rows:int>>"
-)
+from ledgerhawk.schema import LABEL, MONEY, PAYMENT_FIELDS, TREE_NODES, ddl, require_columns
 
 TABLES = {
     "txn_history": {"row_id": "bigint", **PAYMENT_FIELDS},
@@ -91,8 +92,12 @@ TABLES = {
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
-    """Where a table lies in a data folder; fails if it is not there."""
-    return (Location(spark, data_dir) / f"{name}.parquet").require(f"table {name}")
+    """Where a table lies in the first data folder that has it; fails if none does."""
+    for folder in str(data_dir).split(","):
+        location = Location(spark, folder) / f"{name}.parquet"
+        if location.exists():
+            return location
+    raise MissingInputError(f"table {name} not found in {data_dir}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import or_zero
+from ledgerhawk.location import Location
 from ledgerhawk.plans.materialize import pin, stage
-from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.output import Output
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.errors import ConfigurationError
+from ledgerhawk.location import Location
 from ledgerhawk.plans.materialize import pin
 from ledgerhawk.plans.parallelism import spread_if_small
-from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.tables import stream_table
 
 KAFKA_FORMAT = "kafka"

@@ -32,7 +32,7 @@ def archive_messages(
     ``run_no`` tells which start of the job, from 1, wrote a row.
     """
     job = StreamJob(spark, data_dir, output_dir, options)
-    run_no = 1 + sum(name.endswith(".json") for name in (job.output / "runs").child_names())
+    run_no = 1 + len((job.output / "runs").child_names("*.json"))
     job.output.report(f"runs/{run_no}", {"run_no": run_no, **asdict(options)})
     return job.append("messages", job.messages().withColumn("run_no", F.lit(run_no)))
 

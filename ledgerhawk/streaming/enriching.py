@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerhawk.functions import payments
+from ledgerhawk.location import Location
 from ledgerhawk.models.classifiers import FraudClassifier, fit_random_forest
 from ledgerhawk.models.registry import PRODUCTION_MODEL, load_model, load_scaler
 from ledgerhawk.operators.messages import decode
 from ledgerhawk.operators.requests import require_features
 from ledgerhawk.plans.materialize import cached
 from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY, REQUEST_FIELDS, TYPE_FLAGS
-from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.sources.tables import read_training_examples
 from ledgerhawk.streaming.alerting import valid_payments

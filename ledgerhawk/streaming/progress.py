@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhawk.functions.numbers import total
+from ledgerhawk.location import Location
 from ledgerhawk.plans.materialize import local_table
-from ledgerhawk.sources.location import Location
 
 logger = logging.getLogger(__name__)
 

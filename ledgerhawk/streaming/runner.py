@@ -1,22 +1,24 @@
 """What all streaming jobs share: their source, checkpoint, trigger, sinks and progress log."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerhawk.errors import ConfigurationError
+from ledgerhawk.location import Location
 from ledgerhawk.plans.parallelism import fixed_task_count
-from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import table_location
 from ledgerhawk.sources.topics import KAFKA_SCHEME, KafkaTopic, StoredTopic
 from ledgerhawk.streaming.progress import ProgressLog
 
+_settings_lock = threading.Lock()
+
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # For state that grows with the traffic: keep it on disk, and checkpoint only its changes.
@@ -117,10 +119,8 @@ class StreamJob:
         else:
             writer = writer.trigger(availableNow=True)
         started_at = datetime.now(UTC)
-        settings = {_STATE_PARTITIONS: str(fixed_task_count(self.spark)), **(state or {})}
-        # A query copies the session's settings as it starts, so they can be put back at once.
-        with _overriding(self.spark, settings):
-            query = writer.option("checkpointLocation", str(self.checkpoint)).start()
+        writer = writer.option("checkpointLocation", str(self.checkpoint))
+        query = _start(self.spark, writer, state or {})
         try:
             while not query.awaitTermination(interval):
                 self.progress.record_batches(query, started_at)
@@ -132,16 +132,23 @@ class StreamJob:
             self.progress.record_batches(query, started_at)
 
 
-@contextmanager
-def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name, None) for name in settings}
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, state: Mapping[str, str]
+) -> StreamingQuery:
+    """Start a query with settings of its own. It copies them, so they are put back at once."""
+    with _settings_lock:
+        settings = {_STATE_PARTITIONS: str(fixed_task_count(spark)), **state}
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            _apply(spark, settings)
+            return writer.start()
+        finally:
+            _apply(spark, previous)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
     for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

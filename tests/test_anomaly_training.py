@@ -11,6 +11,7 @@ from ledgerhawk.jobs.anomaly_training import (
     train_anomaly_model,
     tune_anomaly_model,
 )
+from ledgerhawk.jobs.evaluation import evaluate_predictions
 from ledgerhawk.jobs.preparation_sql import STANDARDISED_FEATURES
 from ledgerhawk.jobs.scoring import score_history
 from ledgerhawk.models.forest_training import ForestSettings
@@ -43,6 +44,8 @@ def test_the_trained_model_flags_its_share_and_finds_fraud(spark, medium_tables,
     assert metadata["actual_classes"] == {"normal": held_out[0], "fraud": held_out[1]}
     assert metadata["feature_names"] == list(MODEL_FEATURES)
     assert len(csv_rows(out / "test_results")) == len(test)
+    (evaluated,) = rows_of(evaluate_predictions(spark, f"{out},{medium_tables}"))
+    assert metadata["metrics"].items() <= evaluated.items()
 
     reloaded = by(score_history(spark, medium_tables, model_dir=str(out / "model")), "row_id")
     assert all(reloaded[row["row_id"]]["anomaly_score"] == row["anomaly_score"] for row in rows)

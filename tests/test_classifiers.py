@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ledgerhawk.jobs import supervised_training
 from ledgerhawk.jobs.preparation_sql import PREPARE_SUPERVISED_DATA
 from ledgerhawk.jobs.requests import classify_and_log_requests
+from ledgerhawk.location import Location
 from ledgerhawk.models.classifiers import FraudClassifier, fit_random_forest
 from ledgerhawk.schema import PAYMENT_TYPES, REQUEST_FIELDS
-from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.tables import read_training_examples
 from tests.support import (
     add_file,

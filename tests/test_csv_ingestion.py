@@ -9,6 +9,7 @@ import pytest
 
 from ledgerhawk.errors import MissingInputError
 from ledgerhawk.jobs.ingestion import ingest_csv_files, ingest_csv_folder
+from ledgerhawk.jobs.profiling import fraud_by_type
 from ledgerhawk.schema import PAYMENT_FIELDS
 from tests.support import add_file, assert_same_rows, rows_of, table_rows
 
@@ -95,8 +96,10 @@ def test_a_folder_keeps_line_order_across_blocks_and_ids_across_runs(spark, tmp_
     (folder / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n\n{line(step=3)}\n".encode()))
     ingest_csv_folder(spark, str(folder), str(out))
 
-    ledger = spark.read.parquet(str(out / "ledger")).select("file_id", "line_no", "step")
-    assert sorted(ledger.collect()) == [(1, n, n) for n in range(2, 500)] + [(2, 3, 3)]
+    ledger = spark.read.parquet(str(out / "txn_history.parquet")).orderBy("row_id")
+    loaded = ledger.select("file_id", "line_no", "step").collect()
+    assert loaded == [(1, n, n) for n in range(2, 500)] + [(2, 3, 3)]
+    assert fraud_by_type(spark, str(out)).first().total_rows == len(loaded)
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):

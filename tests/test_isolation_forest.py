@@ -20,7 +20,7 @@ from ledgerhawk.models.tasks import tree_scoring
 from ledgerhawk.models.tasks.tree_growth import grow_tree
 from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.materialize import local_table
-from ledgerhawk.sources.tables import TREE_NODES
+from ledgerhawk.schema import TREE_NODES
 from tests.support import add_file, by, payment, rows_of
 
 EXTREMES = st.sampled_from([0.0, 1.0, np.nextafter(1, 2), 5e-324, -1.7e308, 1.7e308])

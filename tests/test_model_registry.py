@@ -5,10 +5,14 @@ import shutil
 import pytest
 
 from ledgerhawk.errors import MissingInputError, SchemaError
-from ledgerhawk.jobs.deployment import compare_and_promote, package_model_versions
-from ledgerhawk.jobs.scoring import score_from_sql
+from ledgerhawk.jobs.deployment import (
+    calibrate_score_offsets,
+    compare_and_promote,
+    package_model_versions,
+)
+from ledgerhawk.jobs.scoring import score_from_sql, score_history
+from ledgerhawk.location import Location
 from ledgerhawk.models import registry
-from ledgerhawk.sources.location import Location
 from tests.support import add_file, by, copy_models, csv_rows, json_file, payment, table_rows, theft
 
 
@@ -60,6 +64,13 @@ def test_the_model_stays_callable_in_sql(spark, small_tables):
     assert answer.first()[0].label == "FRAUD"
 
 
+def test_a_recalibrated_package_flags_its_contamination_share(spark, small_tables, out):
+    report = calibrate_score_offsets(spark, small_tables, str(out), model_ids=["legacy"]).first()
+    (package,) = (out / "packages").iterdir()
+    flagged = score_history(spark, small_tables, model_dir=str(package)).filter("prediction = 1")
+    assert flagged.count() == pytest.approx(report.contamination * report.n_rows, abs=1)
+
+
 def test_packaging_again_adds_no_second_card(spark, small_tables, out):
     for _ in range(2):
         cards = by(package_model_versions(spark, small_tables, str(out)), "model_id")

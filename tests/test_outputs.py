@@ -17,13 +17,13 @@ from ledgerhawk.jobs import (
     preparation,
     profiling,
 )
+from ledgerhawk.location import Location
 from ledgerhawk.operators import encoding
 from ledgerhawk.operators.encoding import Vocabulary
 from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.materialize import local_table, stage
 from ledgerhawk.plans.scratch import release_scratch, shared_folder
 from ledgerhawk.schema import MODEL_FEATURES, PAYMENT_FIELDS
-from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.output import Output
 from tests.support import NOON, add_file, by, csv_rows, json_file, payment, rows_of
 

@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerhawk.sources.tables import TABLES
@@ -22,9 +24,23 @@ def data_dir(request, spark, small_tables, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Compares the selected jobs a few at a time, since each mostly waits for tiny Spark stages."""
+
+    def compare(name: str) -> None:
+        statement, open_columns = SPECIFICATIONS[name]
+        result = JOBS[name](spark, data_dir).drop(*open_columns)
+        assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
+        assert_matches_sql(result, data_dir, statement)
+
+    own_tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_job_returns_what_its_sql_states(spark, data_dir, name):
-    statement, open_columns = SPECIFICATIONS[name]
-    result = JOBS[name](spark, data_dir).drop(*open_columns)
-    assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
-    assert_matches_sql(result, data_dir, statement)
+def test_job_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerhawk.location import Location
 from ledgerhawk.operators.alerts import latest_alert_store
 from ledgerhawk.plans.materialize import local_table
 from ledgerhawk.schema import ddl
-from ledgerhawk.sources.location import Location
 from ledgerhawk.sources.stores import with_retries
 from ledgerhawk.sources.tables import TABLES
 from tests.support import at, by
