@@ -1,8 +1,9 @@
 """Strict reading and writing of JSON objects.
 
-``from_json`` alone is too forgiving for payments: it ignores text after the closing brace,
-and a typed field cannot tell "absent" from "null" from "of another type". The functions here
-check that a text is one whole object, and read members as variants, which keep their JSON type.
+``from_json`` alone is too forgiving for payments. It ignores text after the closing brace, reads
+on after a syntax error within a field, and cannot tell "null" from "of another type". The
+functions here check that a text is one whole object, and read members as variants, which keep
+their JSON type.
 """
 
 from collections.abc import Callable, Mapping
@@ -19,44 +20,58 @@ _SEAL = "_seal"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _MISFIT}
 
 
-def parse_object(text: Column, members: Mapping[str, str]) -> Column:
-    """The given variant or string members of a text, or null unless it is one whole object.
+def is_object(text: Column) -> Column:
+    """Whether a text is one whole JSON object, in which a bare NaN or infinity is allowed.
 
     The text is parsed as the first element of a list that ends in the text's own checksum. The
     parser only meets that seal as the second element if the text is exactly one JSON value.
     """
     checksum = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), checksum, F.lit('"}]'))
-    schema = f"array<struct<{ddl({**members, _SEAL: 'string'})}>>"
 
-    def unsealed(elements: Column) -> Column:
-        is_intact = (F.size(elements) == 2) & (F.get(elements, 1)[_SEAL] == checksum)
-        return F.when(is_intact, F.get(elements, 0))
+    def is_intact(elements: Column) -> Column:
+        has_seal = (F.size(elements) == 2) & F.get(elements, 1)[_SEAL].eqNullSafe(checksum)
+        return F.get(elements, 0).isNotNull() & has_seal
+
+    return let(F.from_json(sealed, f"array<struct<{_SEAL}: string>>", _READ_OPTIONS), is_intact)
 
-    return let(F.from_json(sealed, schema, _READ_OPTIONS), unsealed)
+
+def parse_object(text: Column, members: Mapping[str, str]) -> Column:
+    """The given variant or string members of a text, or null unless it is one whole object."""
+    checked = F.when(is_object(text), _parse(text, members))
+    return F.coalesce(_parse_if_plain(text, members), checked)
 
 
 def parse_record(text: Column, fields: Mapping[str, str]) -> Column:
     """A struct of int, double and string fields, or null unless the text is one whole object.
 
     A number that is non-finite or of the wrong JSON type is null while the other fields stay.
-    Nearly all records are flat and well typed, and take a single typed parse. Only the rest are
-    read member by member.
+    Nearly all records take a single typed parse; only the rest are read member by member.
     """
-    # If the first closing brace is also the last character, nothing can follow the object.
-    up_to_brace = F.octet_length(F.substring_index(text, "}", 1))
-    is_flat = text.startswith("{") & (up_to_brace + 1 == F.octet_length(text))
-    typed = F.when(is_flat, F.from_json(text, ddl({**fields, _MISFIT: "string"}), _READ_OPTIONS))
 
     def converted(record: Column, **by_kind: Callable[[Column], Column]) -> Column:
         values = {name: by_kind.get(kind, F.lit)(record[name]) for name, kind in fields.items()}
         return F.when(record.isNotNull(), F.struct(*named(values)))
 
     members = {name: kind if kind == "string" else "variant" for name, kind in fields.items()}
-    loose = parse_object(text, members)
-    quick = let(typed, lambda flat: F.when(flat[_MISFIT].isNull(), converted(flat, double=finite)))
-    careful = let(loose, lambda record: converted(record, int=as_int, double=as_double))
-    return F.coalesce(quick, careful)
+    typed, loose = _parse_if_plain(text, fields), parse_object(text, members)
+    return F.coalesce(
+        let(typed, lambda record: converted(record, double=finite)),
+        let(loose, lambda record: converted(record, int=as_int, double=as_double)),
+    )
+
+
+def _parse_if_plain(text: Column, fields: Mapping[str, str]) -> Column:
+    """The fields of an object that has no nesting and parses without complaint; else null."""
+    # If the first closing brace is also the last character, nothing can follow the object.
+    up_to_brace = F.octet_length(F.substring_index(text, "}", 1))
+    is_flat = text.startswith("{") & (up_to_brace + 1 == F.octet_length(text))
+    flawless = let(_parse(text, fields), lambda record: F.when(record[_MISFIT].isNull(), record))
+    return F.when(is_flat, flawless)
+
+
+def _parse(text: Column, fields: Mapping[str, str]) -> Column:
+    return F.from_json(text, ddl({**fields, _MISFIT: "string"}), _READ_OPTIONS)
 
 
 def member_names(text: Column) -> Column:

@@ -24,7 +24,11 @@ def alert_records(
     high_below: float = HIGH_SEVERITY_BELOW,
     medium_below: float = MEDIUM_SEVERITY_BELOW,
 ) -> DataFrame:
-    """Backfill the table ``alerts`` with a graded alert for each payment that a model flagged."""
+    """Raise the alerts that logged scores would have raised, to fill in the past.
+
+    Every score below 0 whose payment is in the ledger becomes a graded row of the table
+    ``alerts``.
+    """
     scored = read_scored_payments(spark, data_dir)
     alerts = raise_alerts(scored, ["model_id", "row_id"], detection_time, high_below, medium_below)
     return Output(spark, output_dir).table("alerts", alerts)
@@ -52,7 +56,11 @@ def merge_alert_delivery(
 
 
 def alerts_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored alerts per severity, beside the number of all and of high-risk alerts."""
+    """Break the alert store down by severity, for the dashboard's overview.
+
+    Every stored row with a prediction of 1 counts, repeats too. Each row also has the number of
+    all alerts and of HIGH ones.
+    """
     counts = shares(_read_raised_alerts(spark, data_dir), "severity", "alerts")
     high_risk = F.when(F.col("severity") == "HIGH", F.col("alerts"))
     return counts.withColumns(
@@ -64,7 +72,10 @@ def alerts_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which payment types the stored alerts fall on."""
+    """Break the alert store down by payment type, to see where the model's attention goes.
+
+    Every stored row with a prediction of 1 counts, repeats too.
+    """
     return shares(_read_raised_alerts(spark, data_dir), "type", "alerts")
 
 

@@ -44,7 +44,11 @@ def grow_isolation_forest(
     *,
     settings: ForestSettings = BASELINE,
 ) -> DataFrame:
-    """Grow a forest on the unscaled features of all valid payments, and save it as ``trees``."""
+    """Grow bare isolation trees, for inspection or for storing beside other models.
+
+    They split the unscaled features of all valid payments, have no offset yet, and are saved as
+    the table ``trees``.
+    """
     valid = read_valid_payments(spark, data_dir)
     trees = grow_trees(valid, [F.col(name) for name in MODEL_FEATURES], valid.count(), settings)
     return Output(spark, output_dir).table("trees", trees.drop("max_features"))
@@ -113,10 +117,10 @@ def tune_anomaly_model(
     grid: SearchGrid = SearchGrid(),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Search forest settings in two passes, and save the best model by recall and F1.
+    """Try a grid of forest settings, and keep the model that catches the most held-out fraud.
 
-    Every trial is judged on the same held-out rows. Writes ``comparison`` and the package
-    ``best_model``, whose metadata holds the winning settings and metrics.
+    Ties go to the higher F1. Every trial is judged on the same rows. Writes ``comparison`` and the
+    package ``best_model``, whose metadata holds the winning settings and metrics.
     """
     output = Output(spark, output_dir)
     rows = split_anomaly_rows(read_table(spark, data_dir, "txn_history"), seed)

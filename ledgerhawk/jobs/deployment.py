@@ -29,9 +29,11 @@ def calibrate_score_offsets(
     *,
     model_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Find the offset at which each stored model flags its contamination share of the ledger.
+    """Correct the stored models' alert volume, which drifts as payments change.
 
-    Given an ``output_dir``, the models are saved with their new offsets under ``packages``.
+    For each model it counts the valid payments flagged now, and finds the offset at which its
+    contamination share would be. Given an ``output_dir``, the models are saved with their new
+    offsets under ``packages``.
     """
     models = registry.load_stored_models(spark, data_dir, model_ids)
     valid = read_valid_payments(spark, data_dir, spread=True)
@@ -83,7 +85,7 @@ def compare_and_promote(
     baseline_id: str = registry.BASELINE_MODEL,
     challenger_id: str = registry.PRODUCTION_MODEL,
 ) -> DataFrame:
-    """Score the ledger with two stored models, and promote the one that catches more fraud.
+    """Decide which of two stored models goes to production, by their results on the ledger.
 
     The challenger wins if its recall is at least the baseline's. Writes ``comparison``, the
     ``tradeoffs`` report and the winner's package ``production``.
@@ -123,10 +125,11 @@ def package_model_versions(
     *,
     model_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Package each stored model, reload it, and prove on the ledger that it scores the same.
+    """Make each stored model deployable on its own, and check that packaging changed no score.
 
-    Packages go under ``packages``. The returned model cards are also kept in the table
-    ``versions``, once per version.
+    Packages go under ``packages``. Each is reloaded and scores all valid payments beside the
+    stored model. The returned model cards are also kept in the table ``versions``, once per
+    version.
     """
     output = Output(spark, output_dir)
 

@@ -13,9 +13,10 @@ from ledgerhawk.sources.tables import read_ledger, read_scored_payments, read_tr
 
 
 def error_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every missed fraud and false alarm of each trial model, with the payment behind it.
+    """Collect the payments that trial models got wrong, so that people can look for a pattern.
 
-    Exports them as ``false_negatives`` and ``false_positives``.
+    Missed frauds are exported as ``false_negatives`` and false alarms as ``false_positives``.
+    ``outcome_rows`` counts a model's errors of the same kind.
     """
     outcome = F.when(is_fraud(), "false_negative").otherwise("false_positive").alias("outcome")
     is_wrong = is_labelled() & (is_fraud() != is_suspected())
@@ -38,9 +39,10 @@ def error_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def missed_fraud_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Describe the frauds that each trial model missed: their six numbers and their scores.
+    """Characterise the frauds that slip past each trial, to hint at what the model lacks.
 
-    Exports the box-plot figures of the scores as ``score_box_stats``.
+    Returns summary statistics of their step, amount, balances and score. The box-plot figures of
+    the scores are exported as ``score_box_stats``.
     """
     output = Output(spark, output_dir)
     missed = _missed_frauds(spark, data_dir, *NUMBERS)
@@ -57,7 +59,10 @@ def missed_fraud_profile(
 def missed_fraud_score_histogram(
     spark: SparkSession, data_dir: str, *, bins: int = 20
 ) -> DataFrame:
-    """Show how close each trial model's missed frauds came to the decision boundary."""
+    """Bin the scores of each trial's missed frauds, to see whether a looser threshold would help.
+
+    The bins are equally wide and span each model's own missed scores.
+    """
     missed = _missed_frauds(spark, data_dir)
     return statistics.histogram(missed, "anomaly_score", bins, ["model_id"])
 
@@ -68,11 +73,11 @@ def _missed_frauds(spark: SparkSession, data_dir: str, *fields: str) -> DataFram
 
 
 def top_suspicious(spark: SparkSession, data_dir: str, *, n_rows: int = 100) -> DataFrame:
-    """Each trial model's most suspicious payments, for people to look into.
+    """Draw up a work list for investigators: each trial's lowest scores with their payments.
 
-    Nearly every score has its payment, so the scores are ranked on their own and only a
-    shortlist is looked up in the ledger. A model whose shortlist turns out too short is ranked
-    again, from all its scores that have a payment.
+    Nearly every score has its payment, so the scores are ranked on their own and only a shortlist
+    is looked up in the ledger. A model whose shortlist turns out too short is ranked again, from
+    all its scores that have a payment. Ties go to the least ``row_id``.
     """
     ledger = read_ledger(spark, data_dir).select("row_id", "type", "amount", *ACCOUNT_NAMES, LABEL)
     scores = read_trial_scores(spark, data_dir).dropna(subset="anomaly_score")

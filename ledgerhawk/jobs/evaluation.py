@@ -23,7 +23,11 @@ CHALLENGER_TRIAL = "exp02"
 
 
 def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Line up logged scores with their payments and labels, and export them as ``scored_set``."""
+    """Join every logged score to its payment, giving one table to study a trial's verdicts in.
+
+    Rows are matched by ``row_id``; a missing score gives a null prediction. It is also exported as
+    ``scored_set``.
+    """
     scored = read_trial_scores(spark, data_dir).join(read_ledger(spark, data_dir), "row_id")
     scored_set = scored.select(
         "model_id",
@@ -42,9 +46,10 @@ def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def evaluate_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Confusion counts, accuracy, precision, recall, F1 and anomaly rate of each trial model.
+    """Measure how well each trial model did on the labelled payments that it scored.
 
-    Exports ``metrics``, ``confusion_matrix`` and ``class_report``.
+    Returns its outcome counts, the four metrics and the share of rows it flagged. Exports
+    ``metrics``, ``confusion_matrix`` and ``class_report``.
     """
     evaluated = pin(_evaluate_trials(spark, data_dir))
     exports = {
@@ -65,17 +70,26 @@ def evaluate_predictions(
 
 
 def confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full two-by-two confusion matrix of each trial model."""
+    """Count each trial's verdicts by actual and predicted class, in the long form of a heat map.
+
+    All four cells are always present, empty ones with 0.
+    """
     return metrics.confusion_matrix(_evaluate_trials(spark, data_dir), ["model_id"])
 
 
 def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and support per class for each trial model, with their means."""
+    """Judge each trial on both classes, since accuracy alone flatters a model when fraud is rare.
+
+    Beside a row per class come their plain and weighted means, and the accuracy.
+    """
     return metrics.class_report(_evaluate_trials(spark, data_dir), ["model_id"])
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all trial models by recall, then F1, beside their settings."""
+    """List every experiment with its settings, the one that catches the most fraud first.
+
+    Ties go to the higher F1, then to the name. A trial without scores appears with zeros.
+    """
     experiments = read_table(spark, data_dir, "experiments")
     ranked_by = ("precision", "recall", "f1_score")
     return (
@@ -96,7 +110,10 @@ def metrics_side_by_side(
     baseline_id: str = BASELINE_TRIAL,
     challenger_id: str = CHALLENGER_TRIAL,
 ) -> DataFrame:
-    """Nine metrics of a baseline trial and its challenger; a trial without rows shows zeros."""
+    """Lay out the metrics and counts of two trials as a table with a column for each.
+
+    A trial without labelled scores shows zeros.
+    """
     model = F.col("model_id")
     evaluated = _evaluate_trials(spark, data_dir).filter(model.isin(baseline_id, challenger_id))
 
@@ -121,7 +138,11 @@ def model_tradeoffs(
     baseline_id: str = BASELINE_TRIAL,
     tolerated_false_alarms: int = metrics.TOLERATED_EXTRA_FALSE_ALARMS,
 ) -> DataFrame:
-    """What each trial gains and costs against the baseline, and whether that is acceptable."""
+    """Weigh the extra fraud that each trial catches against the extra false alarms it raises.
+
+    Changes are relative to the baseline trial. From ``tolerated_false_alarms`` more on, the
+    verdict is 'marginal'.
+    """
     evaluated = pin(_evaluate_trials(spark, data_dir))
     return metrics.tradeoffs(evaluated, baseline_id, tolerated_false_alarms)
 

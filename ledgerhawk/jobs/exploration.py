@@ -23,10 +23,10 @@ from ledgerhawk.sources.tables import read_ledger
 def explore_history_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Remove duplicates, then report class balance, type mix and amount statistics.
+    """Take a first look at a new ledger: its duplicates, share of fraud, types and amounts.
 
-    The tables behind the study's charts are written as CSV. They all describe the same
-    deduplicated rows, which are worked out once.
+    Returns one figure per section and item. The tables behind the study's charts are exported as
+    CSV. They all describe the same distinct rows, which are worked out once.
     """
     output = Output(spark, output_dir)
     kept = stage(drop_repeats(read_ledger(spark, data_dir)).drop("row_id", *ACCOUNT_NAMES))

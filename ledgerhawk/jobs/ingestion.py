@@ -23,10 +23,10 @@ _ROW_IDS_PER_FILE = 2**36
 def ingest_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the CSV lines of ``txn_csv_lines`` into a typed ledger, and quarantine bad ones.
+    """Turn the raw lines of ``txn_csv_lines`` into payments; a bad line stops no load.
 
-    Writes ``ledger`` and ``quarantine``, both keyed by file and line, and returns every line
-    with its status. A rerun loads no line twice.
+    Good lines go to ``ledger``, and the others to ``quarantine`` with their text and reason. Both
+    are keyed by file and line, and a rerun adds nothing twice. Returns every line with its status.
     """
     lines = read_table(spark, data_dir, "txn_csv_lines", spread=True)
     return _load_lines(lines, Output(spark, output_dir), "ledger")
@@ -81,7 +81,10 @@ def import_json_lines(
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the stored topic into a typed table in which broken messages stay visible."""
+    """Give every message of the stored topic typed columns, for analysis outside the stream.
+
+    Nothing is filtered: a broken payload shows as a row with ``is_object`` false and only nulls.
+    """
     messages = read_table(spark, data_dir, "txn_messages", spread=True)
     return decode(messages).drop("broker_time", "payload")
 
@@ -89,9 +92,10 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the ledger into rows fit for scoring and a quarantine that says what is wrong.
+    """Separate the payments that can be scored from those that need repair.
 
-    Writes ``clean``, ``quarantine`` and the counts of both; returns each rejected row's reasons.
+    Each row goes either to ``clean`` or, with all its faults, to ``quarantine``; ``counts``
+    reports both sizes. Returns the faults of each rejected row.
     """
     output = Output(spark, output_dir)
     ledger = read_table(spark, data_dir, "txn_history")

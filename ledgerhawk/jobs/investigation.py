@@ -17,7 +17,10 @@ BALANCE_TOLERANCE = 0.005
 
 
 def legacy_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the payment system's own flag against its rule (large transfers) and the label."""
+    """Test whether the payment system's flag marks large transfers, as it should, and finds fraud.
+
+    Returns the payments and their value for each combination of that rule, the flag and the label.
+    """
     rule = flag((F.col("type") == "TRANSFER") & payments.is_high_value())
     return (
         read_ledger(spark, data_dir)
@@ -28,9 +31,11 @@ def legacy_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, by type and label, payments whose balances don't move by the amount paid.
+    """Count payments whose bookkeeping does not add up, which is typical of fraud.
 
-    Merchants show no balances, so they are not checked as receivers.
+    Per type and label, it checks that each side's balance moved by the amount, and counts
+    receivers that show 0 before and after. Merchants show no balances, so they are not checked as
+    receivers.
     """
     amount = F.col("amount")
     expected = F.when(F.col("type") == "CASH_IN", -amount).otherwise(amount)
@@ -51,12 +56,20 @@ def balance_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_cashout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the two-step fraud pattern: a transfer into an account that cashes out right after."""
+    """Spot mule accounts by their habit of cashing out as soon as a transfer arrives.
+
+    Each transfer is paired with its receiver's first later cash-out in the same or the next step,
+    whatever the amounts and labels.
+    """
     return first_cashouts(read_ledger(spark, data_dir))
 
 
 def trace_forwarded_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each fraudulent transfer through forwarding accounts to where it is cashed out."""
+    """Reconstruct where stolen money went, so that the accounts on its way can be frozen.
+
+    From every fraudulent transfer it follows the receiver's prompt transfers and cash-outs, for
+    any number of hops. Returns each row reached, with its distance and its start.
+    """
     return trace_chains(read_ledger(spark, data_dir))
 
 
@@ -67,10 +80,10 @@ def receiver_risk_profile(
     model_dir: str | None = None,
     model_id: str = PRODUCTION_MODEL,
 ) -> DataFrame:
-    """Score the ledger and roll it up by receiving account, to point at likely mule accounts.
+    """Give every receiving account a risk profile: its senders, value, alerts and lowest score.
 
-    Counting distinct senders makes Spark group by receiver and sender first, which also spreads
-    a very busy receiver over many tasks.
+    All valid payments to it are scored. Counting distinct senders makes Spark group by receiver
+    and sender first, which also spreads a very busy receiver over many tasks.
     """
     model = load_model(spark, model_dir or data_dir, model_id)
     received = read_valid_payments(spark, data_dir, spread=True).dropna(subset="nameDest")

@@ -27,7 +27,11 @@ LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.
 def prediction_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The headline figures of the prediction log. Exports each label's ``label_shares`` too."""
+    """Sum up the classifier's log in one row: its volume, share of fraud and mean confidence.
+
+    Labels are matched exactly, and unreadable confidences are skipped. ``label_shares`` exports
+    the share of every label, odd ones included.
+    """
     log = _read_prediction_log(spark, data_dir)
     Output(spark, output_dir).csv("label_shares", statistics.shares(log, "prediction", "n_rows"))
     frauds = F.count_if(F.col("prediction") == FRAUD)
@@ -41,7 +45,10 @@ def prediction_dashboard(
 
 
 def prediction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of predictions at each logged instant. Unreadable times are left out."""
+    """Count log entries per instant, to plot the service's load and its bursts.
+
+    Entries whose time is unreadable are left out.
+    """
     log = _read_prediction_log(spark, data_dir)
     # Counting readable times, instead of filtering on them, parses each text only once.
     counts = log.groupBy("logged_time").agg(F.count("logged_time").alias("predictions"))
@@ -49,7 +56,10 @@ def prediction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_histogram(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
-    """The distribution of the classifier's logged confidence in bins of equal width."""
+    """Bin the confidences in the prediction log, to see how often the classifier is unsure.
+
+    The bins are equally wide and span the readable values.
+    """
     counts = statistics.histogram(_read_prediction_log(spark, data_dir), "confidence", bins)
     return counts.withColumnRenamed("n_rows", "predictions")
 
@@ -65,7 +75,10 @@ def _read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative latency buckets of the scoring service, with their count and sum."""
+    """Count the requests answered within each of a series of times, as a Prometheus histogram does.
+
+    Buckets are cumulative, and every row also has the number and sum of all finite latencies.
+    """
     latency = finite("latency_seconds")
     bounds = {str(bound): bound for bound in LATENCY_BOUNDS} | {"+Inf": math.inf}
     totals = {"total_requests": F.count(latency), "total_seconds": total(latency)}
@@ -77,7 +90,10 @@ def request_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch duration beside model latency, minute by minute over all runs, with mean and peak."""
+    """Trace per minute how long batches took, and how much of that the model needed.
+
+    All runs are taken together, and a report that came twice counts once.
+    """
     reports = read_table(spark, data_dir, "batch_metrics")
     batches = telemetry.distinct_batches(reports, "finished_at", "trigger_ms", "predict_ms")
     minute = period_start("finished_at", PERIOD_SECONDS["minute"]).alias("minute_start")
@@ -92,7 +108,10 @@ def latency_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each micro-batch with its run's cumulative rows and throughput so far."""
+    """Follow each streaming run batch by batch, to spot where it stalled.
+
+    Rows add up in order of ``batch_id``, and throughput is taken since the start of the run.
+    """
     durations = ("process_ms", "trigger_ms")
     progress = telemetry.with_run_progress(read_table(spark, data_dir, "batch_metrics"), *durations)
     so_far = ("cumulative_rows", "rows_per_second")
@@ -100,14 +119,21 @@ def batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The performance of each streaming run. Exports it as ``run_report``, to two places."""
+    """Sum up each streaming run, to compare runs by speed, alerts and errors.
+
+    A report that came twice counts once. ``run_report`` exports the figures to two places.
+    """
     report = telemetry.run_summaries(read_table(spark, data_dir, "batch_metrics"))
     Output(spark, output_dir).csv("run_report", report, places=2)
     return report
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages each consumer group was behind at every poll."""
+    """Show at every poll whether a consumer group keeps up with the topic.
+
+    Its lag is the sum of its partitions' unread messages. One that is ahead or unknown counts as
+    0.
+    """
     return telemetry.lag_per_poll(read_table(spark, data_dir, "consumer_offsets"))
 
 
@@ -119,9 +145,10 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions, detected fraud, model latency and throughput, per UTC day and for 'all'.
+    """Give management the service's volume, detected fraud and speed, per UTC day and for 'all'.
 
-    Log rows without a readable time count only in 'all'.
+    Volume comes from the prediction log and speed from the batch telemetry. Log rows without a
+    readable time count only in 'all'.
     """
     logged = (
         _read_prediction_log(spark, data_dir)

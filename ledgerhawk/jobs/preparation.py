@@ -29,9 +29,10 @@ def export_engineered_features(
     *,
     high_value_threshold: float | None = None,
 ) -> DataFrame:
-    """Add the five risk features to every ledger row, and export the result as CSV.
+    """Export the whole ledger with its five risk features, for modelling in other tools.
 
-    High value means the top 5% of amounts unless a threshold is given.
+    The CSV output is ``engineered_features``. High value means the top 5% of amounts unless a
+    threshold is given. Returns the features and that threshold by ``row_id``.
     """
     featured = with_risk_features(read_ledger(spark, data_dir), high_value_threshold)
     exported = featured.select(*PAYMENT_FIELDS, *payments.RISK_FEATURES)
@@ -47,7 +48,10 @@ def build_feature_split(
     test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Add three balance features, and export a seeded random split as ``train`` and ``test``."""
+    """Export the ledger as ``train`` and ``test``, with three features about its balances.
+
+    Nothing is cleaned, and the draw ignores the label. The same seed always gives the same split.
+    """
     features = {
         "balanceOrigDiff": payments.sender_outflow(),
         "balanceDestDiff": payments.receiver_inflow(),
@@ -64,9 +68,11 @@ def build_feature_split(
 def prepare_supervised_data(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Prepare the classifier's table: drop repeats, fill gaps, code the type, drop the names.
+    """Build the gapless, all-numeric table that classifiers are trained on.
 
-    Exports the table as ``processed``, with its type codes and a report of what was changed.
+    Repeated rows are dropped, each null takes the nearest earlier value of its column, the type
+    becomes a code, and account names are left out. The table is exported as ``processed``, with
+    its type codes and a report of what was changed.
     """
     output = Output(spark, output_dir)
     distinct = stage(drop_repeats(read_ledger(spark, data_dir)))
@@ -103,10 +109,11 @@ def prepare_anomaly_data(
     test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Prepare the anomaly model's data: distinct valid rows, standardised and split by class.
+    """Build the standardised training and test sets of the anomaly model.
 
-    Features and labels of both splits are exported as four CSV outputs that line up by
-    ``row_id``. The scaler is fitted before the split, and saved in ``scaler_dir`` or beside them.
+    It keeps the distinct, valid, labelled payments and holds out the same share of each class.
+    Features and labels of both splits are exported as four CSV outputs that line up by ``row_id``.
+    The scaler is fitted before the split, and saved in ``scaler_dir`` or beside them.
     """
     output = Output(spark, output_dir)
     distinct = stage(drop_repeats(read_ledger(spark, data_dir)))
@@ -142,7 +149,10 @@ def prepare_anomaly_data(
 def fit_type_encoding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn and save the payment types, and encode every row as a code and as indicators."""
+    """Derive the vocabulary of payment types from the ledger, and show how it encodes each row.
+
+    It is saved as ``type_codes.json``, so that later tables and streams get the same codes.
+    """
     ledger = read_ledger(spark, data_dir)
     types = Vocabulary.fit(ledger)
     types.save(Output(spark, output_dir) / "type_codes.json")
@@ -155,7 +165,10 @@ def fit_type_encoding(
 
 
 def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the scaler of the ten model features to all valid payments, and save it."""
+    """Work out how the ten model features must be centred and scaled, from all valid payments.
+
+    The result is saved as ``scaler.json``; ``stream_feature_table`` takes its folder as a model.
+    """
     scaler = Scaler.fit(read_valid_payments(spark, data_dir))
     scaler.save(Output(spark, output_dir) / "scaler.json")
     fitted = zip(scaler.features, scaler.means, scaler.scales, strict=True)

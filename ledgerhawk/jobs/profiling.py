@@ -26,9 +26,11 @@ DENSITY_POINTS = 200
 
 
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the ledger's size, column types, missing values and duplicate rows.
+    """Check the ledger's health before anything is trained on it.
 
-    NaN counts as missing; infinities and empty text do not.
+    Returns a row per field with its type and missing values, beside the number of all rows and of
+    those that repeat another in every field. NaN counts as missing; infinities and empty text do
+    not.
     """
     ledger = read_table(spark, data_dir, "txn_history")
     without_nan = {name: F.when(~F.isnan(name), F.col(name)) for name in MONEY}
@@ -36,7 +38,10 @@ def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_fraud_rows(spark: SparkSession, data_dir: str, *, n_rows: int = 10) -> DataFrame:
-    """Count the labelled frauds and show the balances of the first few."""
+    """Show the earliest frauds of the ledger, to get a feel for how they move balances.
+
+    ``place`` follows ``row_id``, and ``total_frauds`` counts the frauds of the whole ledger.
+    """
     frauds = read_ledger(spark, data_dir).filter(is_fraud())
     first = frauds.orderBy("row_id").limit(n_rows)
     return first.select(
@@ -49,13 +54,19 @@ def first_fraud_rows(spark: SparkSession, data_dir: str, *, n_rows: int = 10) ->
 
 
 def column_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every value of the ledger's categorical columns, account names included."""
+    """Count every value of the types, flags and account names, to expose typos and busy accounts.
+
+    Values are ranked within their column, most frequent first, and ties share a ``place``.
+    """
     columns = ("type", *ACCOUNT_NAMES, LABEL, "isFlaggedFraud")
     return statistics.value_frequencies(read_ledger(spark, data_dir), columns)
 
 
 def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate payment type by label, with each type's fraud rate."""
+    """Show in which payment types fraud occurs, and at what rate.
+
+    Only labelled rows with a type count. A misspelt type gets a row of its own.
+    """
     labelled = read_ledger(spark, data_dir).filter(is_labelled() & F.col("type").isNotNull())
     return labelled.groupBy("type").agg(
         F.count_if(~is_fraud()).alias("normal_rows"),
@@ -84,7 +95,11 @@ def fraud_by_amount_band(
 
 
 def risk_summary_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per type: valid payments, their value and fraud share, and drained or high-value ones."""
+    """Summarise the valid payments of each type by value and by the two simplest signs of fraud.
+
+    The signs are a sender left with nothing and an amount above 200,000. The fraud rate is taken
+    over the labelled rows.
+    """
     by_type = read_valid_payments(spark, data_dir).groupBy("type")
     return by_type.agg(
         F.count("*").alias("payments"),
@@ -98,7 +113,11 @@ def risk_summary_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics with exact quartiles of each numeric column, overall and for frauds."""
+    """Set the distribution of each numeric column among frauds beside that among all rows.
+
+    Each gets its count, mean, sample deviation, extremes and exact quartiles, over its own finite
+    values.
+    """
     subsets = F.when(is_fraud(), F.lit(["all", "fraud"])).otherwise(F.lit(["all"]))
     rows = read_ledger(spark, data_dir).withColumn("subset", F.explode(subsets))
     # A row of nulls per subset changes no figure, but keeps an empty subset in the result.
@@ -115,7 +134,11 @@ def describe_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, *, rank_error: float = 0.001
 ) -> DataFrame:
-    """Estimate quartiles and the 95th percentile of amounts and balances in a single pass."""
+    """Estimate where amounts and balances lie in one pass, when exact quantiles are not needed.
+
+    Returns the quartiles and the 95th percentile, each off by at most ``rank_error`` of the
+    values.
+    """
     probabilities = (0.25, 0.5, 0.75, 0.95)
     per_column = as_rows(
         {
@@ -131,37 +154,56 @@ def approx_feature_quantiles(
 
 
 def class_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare normal and fraud payments by mean amount and mean engineered features."""
+    """Check that the engineered features tell frauds from normal payments, by their mean per label.
+
+    High value means the top 5% of all amounts. Each mean skips the rows where its feature is null.
+    """
     featured = with_risk_features(read_ledger(spark, data_dir)).filter(F.col(LABEL).isNotNull())
     means = [F.avg(name).alias(f"mean_{name}") for name in ("amount", *RISK_FEATURES)]
     return featured.groupBy(LABEL).agg(F.count("*").alias("n_rows"), *means)
 
 
 def feature_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten standardised model features by how far frauds lie from normal payments."""
+    """Tell which inputs of the anomaly model separate fraud best.
+
+    Over the valid, labelled payments, each feature is standardised and ranked by the gap between
+    its fraud and normal means.
+    """
     labelled = read_valid_payments(spark, data_dir).filter(is_labelled())
     return class_separation(labelled, MODEL_FEATURES)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation between all raw and engineered numeric columns and the label."""
+    """Measure how the raw and engineered columns move together, to find redundant or telling ones.
+
+    Returns every ordered pair of columns, with Pearson's coefficient over the rows that have both.
+    """
     featured = with_risk_features(read_ledger(spark, data_dir))
     return correlations(featured, (*NUMERIC_FIELDS, *RISK_FEATURES))
 
 
 def amount_histogram(spark: SparkSession, data_dir: str, *, bins: int = AMOUNT_BINS) -> DataFrame:
-    """The distribution of payment amounts in bins of equal width."""
+    """Count payments in equally wide bins from the least amount to the greatest, for a bar chart.
+
+    Negative amounts and repeated rows count, and empty bins are listed too.
+    """
     return statistics.histogram(read_ledger(spark, data_dir), "amount", bins)
 
 
 def amount_density(
     spark: SparkSession, data_dir: str, *, points: int = DENSITY_POINTS
 ) -> DataFrame:
-    """A smooth Gaussian density curve of payment amounts."""
+    """Estimate the density of amounts at evenly spaced points, to lay over the histogram.
+
+    Every finite amount contributes a Gaussian kernel. There is no curve unless amounts differ.
+    """
     return statistics.density_curve(read_ledger(spark, data_dir), "amount", points)
 
 
 def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot figures of the amounts of normal and of fraud payments."""
+    """Give what a box plot of amounts needs for each label, to show how much larger frauds are.
+
+    Whiskers end at the last amounts within 1.5 interquartile ranges; those beyond are counted.
+    """
     labelled = read_ledger(spark, data_dir).filter(F.col(LABEL).isNotNull())
     return statistics.box_stats(labelled, "amount", [LABEL])

@@ -22,11 +22,12 @@ def publish_history_messages(
     topic: str | None = None,
     source_name: str | None = None,
 ) -> DataFrame:
-    """Publish the whole ledger, each row with a unique transaction id and the send time.
+    """Replay the ledger onto a topic, for example to try a streaming job on real history.
 
-    Messages go to ``topic`` (``kafka://host:port/name``), or else to the folder ``messages``.
-    Ids derive from ``source_name``, by default the ledger's path, so a retry sends the same ids.
-    Returns each message beside the fields that a consumer reads from it.
+    Every row becomes one JSON message with a transaction id and the send time. They go to
+    ``topic`` (``kafka://host:port/name``), or else to the folder ``messages``. Ids derive from
+    ``source_name``, by default the ledger's path, so a retry sends the same ids. Returns each
+    message beside the fields that a consumer reads from it.
     """
     ledger = read_table(spark, data_dir, "txn_history", spread=True)
     source_name = source_name or str(table_location(spark, data_dir, "txn_history"))
@@ -45,7 +46,11 @@ def publish_sample_messages(
     size: int = 1_000,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Publish a repeatable random sample of the ledger as plain messages, without id or time."""
+    """Send a small, seeded sample of the ledger, as a smoke test for consumers.
+
+    Every row has the same chance, dirty ones too. Messages hold just the payment's fields, and are
+    numbered by ``send_no`` in the order they were drawn.
+    """
     drawn = sample_rows(read_table(spark, data_dir, "txn_history"), size, seed)
     messages = stage(drawn.select(F.col("draw_no").alias("send_no"), "row_id", encoded()))
     _send(messages, Output(spark, output_dir), topic)

@@ -17,7 +17,11 @@ from ledgerhawk.sources.tables import read_table, read_training_examples
 
 
 def check_feature_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each record for missing or non-numeric model features, and warn of extra fields."""
+    """Tell the authors of scoring requests what is wrong with their records.
+
+    A missing or non-numeric model feature makes a record invalid; other fields are only listed. A
+    body that is no JSON object counts as an empty one.
+    """
     checked = requests.check_features(_read_requests(spark, data_dir))
     return checked.select(
         "request_id", "is_valid", "missing_features", "wrong_type", "extra_fields"
@@ -25,7 +29,11 @@ def check_feature_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_features_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each record's ten features in model order as doubles, with 0 for absent ones."""
+    """Salvage incomplete feature records, for callers who prefer a rough input to a rejection.
+
+    Every JSON object yields the ten model features as doubles. Absent ones become 0, and
+    ``filled`` counts them.
+    """
     bodies = _read_requests(spark, data_dir).select("request_id", "body")
     return requests.align_features(bodies).drop("body")
 
@@ -65,9 +73,10 @@ def score_feature_requests(
     model_dir: str | None = None,
     model_id: str = PRODUCTION_MODEL,
 ) -> DataFrame:
-    """Score the 'features' requests that bring all ten features as numbers.
+    """Answer the 'features' requests, whose callers have already worked out the model's inputs.
 
-    Writes ``answers``, and ``rejected`` with the fields that each other request failed on.
+    A request needs all ten as numbers or flags. Writes ``answers``, and ``rejected`` with the
+    fields that each other request failed on.
     """
     output = Output(spark, output_dir)
     model = load_model(spark, model_dir or data_dir, model_id)
@@ -91,11 +100,11 @@ def classify_and_log_requests(
     *,
     classifier_dir: str | None = None,
 ) -> DataFrame:
-    """Classify 'predict' requests with a random forest, and append the answers to a log.
+    """Answer 'predict' requests with a random forest, and keep an audit log of the answers.
 
     The forest is loaded from ``classifier_dir``, or else fitted to the ledger. ``prediction_log``
-    is partitioned by day and holds each request once, however often it is delivered. Requests
-    that cannot be classified go to ``rejected``.
+    is partitioned by day and holds each request once, however often it is delivered. Requests that
+    cannot be classified go to ``rejected``.
     """
     output = Output(spark, output_dir)
     if classifier_dir:

@@ -20,7 +20,10 @@ def score_history(
     model_dir: str | None = None,
     model_id: str = PRODUCTION_MODEL,
 ) -> DataFrame:
-    """Score every valid payment of the ledger with the production isolation forest."""
+    """Apply the anomaly model to the ledger, to see what it would have flagged in the past.
+
+    Every valid payment gets its unrounded score and verdict; invalid ones are left out.
+    """
     model = load_model(spark, model_dir or data_dir, model_id)
     scored = model.score(read_valid_payments(spark, data_dir, spread=True))
     return scored.select("row_id", "anomaly_score", "prediction")

@@ -58,7 +58,11 @@ def compare_classifiers(
     n_trees: int = 100,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Compare a logistic regression and a random forest on one split, and save the forest."""
+    """Find out whether a random forest earns its cost over a logistic regression.
+
+    Both are fitted to the same four fifths of the complete, labelled payments and judged on the
+    rest. The forest is saved as ``classifier``.
+    """
     rows = stratified_split(read_training_examples(spark, data_dir), LABEL, seed=seed)
     training = rows.filter(is_train())
 
@@ -89,9 +93,10 @@ def _judge(classifier: classifiers.FraudClassifier, rows: DataFrame) -> DataFram
 def fit_logistic_regression(
     spark: SparkSession, data_dir: str, *, max_iterations: int = classifiers.MAX_ITERATIONS
 ) -> DataFrame:
-    """Fit the regularised logistic model to the whole ledger, and return its coefficients.
+    """Show how each request field moves the odds of fraud, as the weights of a logistic model.
 
-    Without both classes the loss has no minimum, and the result is empty.
+    It is fitted to all complete, labelled payments, with weights in the fields' own units. Without
+    both classes the loss has no minimum, and the result is empty.
     """
     examples = read_training_examples(spark, data_dir)
     schema = "term string, coefficient double, n_rows bigint, objective double"

@@ -12,19 +12,30 @@ from ledgerhawk.sources.tables import read_labelled_scores, read_table, read_tri
 
 
 def roc_points_and_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact ROC curve of each trial model, and the area under it."""
+    """Compare trials apart from any threshold, by their ROC curves.
+
+    Every distinct score is a point, and ``area`` is the chance that a fraud scores below a normal
+    payment.
+    """
     return curves.roc_curve(read_labelled_scores(spark, data_dir))
 
 
 def best_score_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The threshold that gives each trial model its best F1, beside the F1 at the default of 0."""
+    """Tell how much F1 each trial would gain by flagging up to another score than 0.
+
+    Every distinct score is tried as the threshold, and the best is returned with its counts.
+    """
     return curves.best_threshold(read_labelled_scores(spark, data_dir))
 
 
 def recall_by_contamination(
     spark: SparkSession, data_dir: str, *, contaminations: Sequence[float] = curves.CONTAMINATIONS
 ) -> DataFrame:
-    """How much fraud each trial model would catch if it flagged a given share of its rows."""
+    """Show how much more fraud each trial catches as it is allowed to flag more payments.
+
+    For each share, the cutoff is that exact quantile of the trial's labelled scores, and scores
+    strictly below it are flagged.
+    """
     scored = stage(read_labelled_scores(spark, data_dir))
     cutoffs = curves.contamination_cutoffs(scored, contaminations)
     evaluated = curves.evaluate_cutoffs(scored, cutoffs)
@@ -47,7 +58,11 @@ def approx_score_cutoffs(
     contaminations: Sequence[float] = curves.CONTAMINATIONS,
     rank_error: float = 0.0001,
 ) -> DataFrame:
-    """Estimate each trial model's alert cutoffs, and count exactly what lies below them."""
+    """Find quickly which score flags a given share of each trial's payments, without labels.
+
+    Cutoffs come from a sketch and are off by at most ``rank_error`` of the scores. The counts at
+    and below them are exact.
+    """
     score = F.col("anomaly_score")
     scores = read_trial_scores(spark, data_dir).filter(score.isNotNull())
     estimates = scores.groupBy("model_id").agg(

@@ -90,8 +90,9 @@ def _walk(
     """Take each row down from its node, one level per step, and return the path lengths."""
     row_starts = row * shifted_ranks.shape[1]
     for _ in range(forest.depth):
-        word = forest.words.take(node)
-        node = shifted_ranks.take((word & 0xFF) + row_starts)
+        # No index is out of range; "wrap" merely selects NumPy's cheapest bounds check.
+        word = forest.words.take(node, mode="wrap")
+        node = shifted_ranks.take((word & 0xFF) + row_starts, mode="wrap")
         node += word
         node >>= 32
     return forest.path_lengths.take(node)

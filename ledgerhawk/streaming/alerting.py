@@ -50,11 +50,11 @@ def stream_fraud_alerts(
     mirror_uri: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """The main live job: score the stream, and keep each suspected fraud as a graded alert.
+    """Watch the payment stream, and raise a graded alert for every transaction the model suspects.
 
-    The table ``alerts`` holds one alert per transaction, from its first alerting message, also
-    after restarts and replays. ``counts`` reports received and rejected messages. With
-    ``mirror_uri`` the alerts also go to that MongoDB collection.
+    This is the job that runs in production. The table ``alerts`` holds one alert per transaction,
+    from its first alerting message, also after restarts and replays. ``counts`` reports received
+    and rejected messages. With ``mirror_uri`` the alerts also go to that MongoDB collection.
     """
     job = StreamJob(spark, data_dir, output_dir, options)
     mirror = DocumentCollection(mirror_uri) if mirror_uri else None
@@ -130,10 +130,10 @@ def retrain_and_alert(
     version: str = "1",
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """From ledger to live alerts: fit a forest, deploy it, and score the stream with it.
+    """Refresh the production model from the ledger, and put it to work on the stream at once.
 
-    The model is saved as ``models/<version>``. A restart finds it there and only resumes the
-    stream; naming a new version retrains. All scores go to ``scores``, and those below 0 to
+    The model is saved as ``models/version-<version>``. A restart finds it there and only resumes
+    the stream; naming a new version retrains. All scores go to ``scores``, and those below 0 to
     ``alerts`` as well.
     """
     job = StreamJob(spark, data_dir, output_dir, options)

@@ -45,9 +45,10 @@ def consume_message_lines(
     pretty: bool = False,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Log one readable line per payment to the table ``lines``, or indented JSON if ``pretty``.
+    """Keep a log of the topic that people can read, in the table ``lines``.
 
-    ``counts`` reports how many messages were consumed, and how many skipped as no JSON object.
+    Each JSON object becomes one aligned line, or indented JSON if ``pretty``. ``counts`` reports
+    how many messages were consumed, and how many skipped as no object.
     """
     job = StreamJob(spark, data_dir, output_dir, options)
     if pretty:
@@ -78,7 +79,11 @@ def stream_dedup_ids(
     *,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Drop resent payments: keep the first message of each transaction id in ``payments``."""
+    """Shield later jobs from resends, by passing on each transaction id only once.
+
+    The table ``payments`` holds the first message to arrive of each id, however late its copies
+    come, and every message without an id.
+    """
     job = StreamJob(spark, data_dir, output_dir, options)
     fields = ["transaction_id", "type", "amount"]
     readable = decode(job.messages(), fields).filter("is_object")

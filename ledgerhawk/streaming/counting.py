@@ -29,9 +29,9 @@ def stream_kpis(
     model_id: str = PRODUCTION_MODEL,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Running totals of live scoring: messages received, rejected, scored and flagged.
+    """Keep the scoreboard of live scoring: how many messages came, were fit, and were flagged.
 
-    Every micro-batch publishes them to the table ``kpis``, whose ``display`` column has the
+    Every micro-batch publishes the totals to the table ``kpis``, whose ``display`` column has the
     rates to two places. They live in the checkpoint, so a restart counts nothing twice.
     """
     job = StreamJob(spark, data_dir, output_dir, options)
@@ -91,7 +91,11 @@ def stream_throughput(
     *,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Keep the messages per minute of arrival in ``minutes``; return them with a running total."""
+    """Track the load on the topic, as messages per minute of arrival.
+
+    All messages count, whatever their payload. The counts are kept in ``minutes``, and returned
+    with their running total.
+    """
     job = StreamJob(spark, data_dir, output_dir, options)
     minute = period_start("broker_time", _MINUTE).alias("minute_start")
     counts = job.messages().groupBy(minute).agg(F.count("*").alias("messages"))
@@ -108,10 +112,11 @@ def stream_velocity(
     *,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Payments per second over the trailing minute of event time, every five seconds.
+    """Track how fast payments are being made, to reveal bursts that minute totals hide.
 
-    The stream counts each message once, in its five-second slot of the table ``slots``. The
-    twelve overlapping windows of a slot are formed from those counts, not from the messages.
+    Every five seconds of event time ends a window of one minute. The stream counts each message
+    once, in its five-second slot of the table ``slots``; the twelve overlapping windows of a slot
+    are formed from those counts. Each row also has the mean and peak rate.
     """
     job = StreamJob(spark, data_dir, output_dir, options)
     step = _VELOCITY_STEP_SECONDS
@@ -138,7 +143,7 @@ def stream_watermark_counts(
     wait_seconds: int = 10,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Count payments per minute of event time with bounded state, waiting briefly for late ones.
+    """Publish one final count per minute of event time, at the price of ignoring latecomers.
 
     A minute is written to ``closed_minutes`` once, when the watermark passes it, and its state is
     released. The result also has the minutes that are still open, read from the checkpoint.
@@ -174,7 +179,11 @@ def alerts_over_time(
     *,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Follow the alert store, and keep its alerts per minute, hour and day in ``alert_counts``."""
+    """Feed the dashboard's trend charts with the alerts of each minute, hour and day.
+
+    It follows the alert store and keeps ``alert_counts`` current. An alert counts in the period of
+    its detection, however late it was inserted.
+    """
     job = StreamJob(spark, data_dir, output_dir, options)
     inserts = stream_table(job.source_table("fraud_alerts"), "fraud_alerts", options.max_per_batch)
     periods = as_rows(

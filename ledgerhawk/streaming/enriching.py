@@ -64,9 +64,9 @@ def stream_classify_confidence(
     classifier_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Classify each streamed payment with a saved random forest, and report its confidence.
+    """Give a supervised second opinion on the stream: a label and its confidence per payment.
 
-    Without ``classifier_dir``, the first start fits a forest to the ledger and saves it as
+    Without ``classifier_dir``, the first start fits a random forest to the ledger and saves it as
     ``classifier``. Results go to ``classified``, and messages that lack a field to ``unusable``.
     """
     job = StreamJob(spark, data_dir, output_dir, options)
@@ -109,10 +109,10 @@ def stream_batch_preview(
     n_rows: int = 15,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Show operators the first scored payments of each micro-batch, and how many more it held.
+    """Let operators glance at live scoring: the earliest payments of every micro-batch.
 
-    Previews are logged and kept in the table ``previews``. Every message is decoded and counted,
-    but only the payments that are shown need to be scored.
+    Previews are logged and kept in the table ``previews``, with the number of payments not shown.
+    Every message is decoded and counted, but only those shown need to be scored.
     """
     job = StreamJob(spark, data_dir, output_dir, options)
     model = load_model(spark, model_dir or data_dir, model_id)

@@ -1,8 +1,10 @@
 """Column expressions at their boundaries."""
 
+import csv
 import math
 import uuid
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +85,19 @@ def test_csv_lines_split_on_unquoted_commas(spark):
     assert_maps(spark, text.split_csv, "string", cases)
 
 
+def test_all_short_lines_split_as_python_splits_them(spark):
+    def is_well_quoted(line: str, fields: list[str]) -> bool:
+        quoted = ('"' + field.replace('"', '""') + '"' for field in fields)
+        bare = (field.replace('"', "") for field in fields)
+        return line in map(",".join, product(*zip(quoted, bare, strict=True)))
+
+    cases = {}
+    for line in map("".join, product('a,"', repeat=7)):
+        (fields,) = csv.reader([line])
+        cases[line] = fields if is_well_quoted(line, fields) else None
+    assert_maps(spark, text.split_csv, "string", cases)
+
+
 def test_name_based_uuids_are_the_standard_ones(spark):
     names = [*map(str, range(60)), "é"]
     cases = {name: str(uuid.uuid5(uuid.NAMESPACE_DNS, name)) for name in names}

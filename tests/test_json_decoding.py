@@ -1,6 +1,8 @@
 """Decoding messages and request bodies. The malformed texts are made up for these tests."""
 
 import json
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +67,43 @@ def test_the_last_of_a_repeated_name_counts(spark):
     assert {text: fields[1] for text, fields in decoded(spark, cases).items()} == cases
 
 
+def damaged_payloads(count: int) -> set[str]:
+    """Objects with random members, of which most then get a random character changed."""
+    dice = random.Random(3)
+    values = ["1", "-0", "2.50", "1E2", "3000000000", "1" * 45, "0.1234567890123456789", "1e400"]
+    values += ["NaN", "-Infinity", "null", "true", '"7"', '"}"', '"\\""']
+    values += ["[1]", "{}", '{"step": 1}']
+    payloads = set()
+    for _ in range(count):
+        names = dice.choices(["step", "amount", "other"], k=dice.randrange(4))
+        text = "{" + ", ".join(f'"{name}": {dice.choice(values)}' for name in names) + "}"
+        for _ in range(dice.randrange(3)):
+            place = dice.randrange(len(text) + 1)
+            inserted = dice.choice(["", *'{}[]",:\\ \n0.e+-'])
+            text = text[:place] + inserted + text[place + dice.randrange(2) :]
+        payloads.add(text)
+    return payloads
+
+
+def decode_by_hand(payload: str) -> tuple:
+    try:
+        # Python has no plus sign for a bare infinity; Spark has.
+        members = json.loads(payload.replace("+Infinity", "-Infinity"))
+    except ValueError:
+        members = None
+    if not isinstance(members, dict):
+        return False, None, None, None
+    step, amount = members.get("step"), members.get("amount")
+    is_step = type(step) is int and -(2**31) <= step < 2**31
+    is_amount = type(amount) in (int, float) and math.isfinite(amount)
+    return True, step if is_step else None, float(amount) if is_amount else None, None
+
+
+def test_damaged_payloads_decode_as_python_decodes_them(spark):
+    found = decoded(spark, damaged_payloads(20_000))
+    assert {text: row for text, row in found.items() if row != decode_by_hand(text)} == {}
+
+
 def test_the_word_filter_lets_escaped_spellings_through(spark):
     payloads = ['{"type": "TRANSFER"}', '{"type": "\\u0054RANSFER"}', '{"type": "DEBIT"}']
     messages = local_table(spark, [{"payload": text} for text in payloads], "payload string")

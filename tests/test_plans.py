@@ -31,7 +31,9 @@ def test_a_well_split_table_is_scored_once_and_not_shuffled(spark, medium_tables
 def test_filters_on_decoded_fields_cause_no_further_parsing(spark, small_tables):
     decoded = decode(read_table(spark, small_tables, "txn_messages"))
     filtered = decoded.filter(is_valid() & F.col("is_object"))
-    assert plan_of(filtered).count("from_json") == plan_of(decoded).count("from_json") <= 2
+    parsing_steps = [step for step in plan_of(filtered).splitlines() if "from_json" in step]
+    assert len(parsing_steps) == 1
+    assert parsing_steps[0].count("from_json") == plan_of(decoded).count("from_json")
 
 
 def test_validity_and_column_choice_reach_the_scan(spark, small_tables, setting):
