@@ -22,6 +22,12 @@ def parse_log_time(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), in_utc)
 
 
+def format_log_time(instant: Column | str) -> Column:
+    """Write an instant in UTC, in the form that ``parse_log_time`` reads."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
+
+
 def period_start(instant: Column | str, seconds: Column | int) -> Column:
     """First instant of the UTC-aligned period of the given length that holds ``instant``."""
     micros = F.unix_micros(instant)

@@ -1,12 +1,13 @@
 """Looking at the payments that trial models got wrong, or found most suspicious."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.payments import is_fraud, is_labelled, is_suspected
 from ledgerhawk.operators import statistics
 from ledgerhawk.plans.concurrency import side_by_side
 from ledgerhawk.plans.materialize import pin, stage
+from ledgerhawk.plans.parallelism import fixed_task_count
 from ledgerhawk.schema import ACCOUNT_NAMES, LABEL, MONEY, NUMBERS
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import read_ledger, read_scored_payments, read_trial_scores
@@ -94,6 +95,17 @@ def top_suspicious(spark: SparkSession, data_dir: str, *, n_rows: int = 100) ->
 
 
 def _lowest_scores(scores: DataFrame, n_rows: int) -> DataFrame:
-    """The first rows per model. Spark cuts each task's rows to as many before it shuffles them."""
-    ranking = Window.partitionBy("model_id").orderBy("anomaly_score", "row_id")
-    return scores.withColumn("place", F.row_number().over(ranking)).filter(F.col("place") <= n_rows)
+    """The first rows per model, with their ``place``.
+
+    Up to a limit, Spark cuts each task's rows to that many before it shuffles them. For longer
+    lists the same is done by hand, in salted groups.
+    """
+
+    def first(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("anomaly_score", "row_id"))
+        return rows.withColumn("place", place).filter(F.col("place") <= n_rows)
+
+    spark = scores.sparkSession
+    if n_rows > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        scores = first(scores, "model_id", F.pmod(F.xxhash64("row_id"), fixed_task_count(spark)))
+    return first(scores, "model_id")

@@ -16,7 +16,7 @@ from ledgerhawk.operators import statistics
 from ledgerhawk.operators.cleaning import column_profile, drop_repeats
 from ledgerhawk.operators.correlation import correlations
 from ledgerhawk.operators.features import class_separation, with_risk_features
-from ledgerhawk.operators.quantiles import approx_quantiles, one_row_per_quantile
+from ledgerhawk.operators.quantiles import approx_quantiles, for_sketching, one_row_per_quantile
 from ledgerhawk.plans.materialize import local_table
 from ledgerhawk.schema import ACCOUNT_NAMES, LABEL, MODEL_FEATURES, MONEY, NUMERIC_FIELDS
 from ledgerhawk.sources.tables import read_ledger, read_table, read_valid_payments
@@ -148,7 +148,7 @@ def approx_feature_quantiles(
         }
         for name in MONEY
     )
-    summary = read_ledger(spark, data_dir).agg(per_column)
+    summary = for_sketching(read_ledger(spark, data_dir)).agg(per_column)
     estimates = one_row_per_quantile(summary, probabilities, "probability", "estimate")
     return estimates.select("column_name", "probability", "n_values", "estimate")
 

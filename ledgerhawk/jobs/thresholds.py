@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.operators import curves
-from ledgerhawk.operators.quantiles import approx_quantiles, one_row_per_quantile
+from ledgerhawk.operators.quantiles import approx_quantiles, for_sketching, one_row_per_quantile
 from ledgerhawk.plans.materialize import pin, stage
 from ledgerhawk.sources.tables import read_labelled_scores, read_table, read_trial_scores
 
@@ -65,7 +65,8 @@ def approx_score_cutoffs(
     """
     score = F.col("anomaly_score")
     scores = read_trial_scores(spark, data_dir).filter(score.isNotNull())
-    estimates = scores.groupBy("model_id").agg(
+    per_model = for_sketching(scores).groupBy("model_id")
+    estimates = per_model.agg(
         F.count("*").alias("n_scores"),
         approx_quantiles(score, contaminations, rank_error).alias("quantiles"),
     )

@@ -14,7 +14,7 @@ from ledgerhawk.functions.payments import (
     severity,
 )
 from ledgerhawk.location import Location
-from ledgerhawk.schema import MONEY, ddl
+from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY, MONEY, ddl
 from ledgerhawk.sources.stores import KeyedStore
 from ledgerhawk.sources.tables import TABLES
 
@@ -58,3 +58,20 @@ def latest_alert_store(location: Location) -> KeyedStore:
         key=["transaction_id", F.when(is_anonymous, F.col("alert_id"))],
         wins=lambda alert: F.max_by(alert, F.struct("detection_time", "alert_id")),
     )
+
+
+def first_arrival_store(location: Location, schema: StructType) -> KeyedStore:
+    """A store of rows about messages that keeps the first arrival of each transaction."""
+    return KeyedStore(
+        location,
+        schema,
+        key=transaction_key(),
+        wins=lambda message: F.min_by(message, F.struct(*ARRIVAL_ORDER)),
+    )
+
+
+def transaction_key() -> list[Column]:
+    """A message without an id is its own key, so such messages never pile up in one task."""
+    identifier = F.col("transaction_id")
+    own_place = (F.when(identifier.isNull(), F.col(name)) for name in MESSAGE_KEY)
+    return [identifier, *own_place]

@@ -26,6 +26,8 @@ CELLS_PER_RANGE = 4_096
 # A range with at most this many values is counted value by value.
 MAX_VALUES_PER_TASK = 500_000
 
+MAX_SKETCHES = 10_000
+
 
 def values_at_ranks(
     rows: DataFrame,
@@ -142,6 +144,11 @@ def approx_quantiles(value: Column, probabilities: Sequence[float], rank_error:
     return F.percentile_approx(value, list(probabilities), math.ceil(1 / rank_error))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the tasks that read ``rows``, since the sketches of all of them meet in one."""
+    return rows.coalesce(MAX_SKETCHES)
+
+
 def one_row_per_quantile(
     summary: DataFrame, probabilities: Sequence[float], probability_name: str, quantile_name: str
 ) -> DataFrame:

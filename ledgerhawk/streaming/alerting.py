@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions import payments
-from ledgerhawk.functions.numbers import flag, or_zero
 from ledgerhawk.models.anomaly import AnomalyModel, fit_anomaly_model
 from ledgerhawk.models.forest_training import PRODUCTION, ForestSettings
 from ledgerhawk.models.registry import PRODUCTION_MODEL, load_model, load_package, save_package
@@ -75,13 +74,8 @@ def stream_progress_log(
     """Run ``stream_fraud_alerts``, and return its telemetry: a row per micro-batch of each run."""
     job = StreamJob(spark, data_dir, output_dir, options)
     _run_alerting(job, load_model(spark, model_dir or data_dir, model_id))
-    figures = {
-        "rejected_rows": or_zero(F.col("counters")["rejected"]),
-        "alerts_written": or_zero(F.col("counters")["written"]),
-        "error_count": flag(F.col("error").isNotNull()),
-    }
-    reports = job.progress.read().withColumns(figures)
-    return with_run_progress(reports, "process_ms", "trigger_ms", *figures, "error")
+    figures = ("process_ms", "trigger_ms", "rejected_rows", "alerts_written", "error_count")
+    return with_run_progress(job.progress.read_batch_metrics(), *figures, "error")
 
 
 def _run_alerting(

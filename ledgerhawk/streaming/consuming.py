@@ -9,7 +9,7 @@ from ledgerhawk.functions.json_text import to_json_object
 from ledgerhawk.functions.payments import log_line
 from ledgerhawk.operators.messages import decode
 from ledgerhawk.operators.telemetry import last_positions
-from ledgerhawk.plans.materialize import collect_bounded, pin
+from ledgerhawk.plans.materialize import collect_bounded, evaluate_once, pin
 from ledgerhawk.schema import ACCOUNT_NAMES, LABEL, MESSAGE_FIELDS, MESSAGE_KEY
 from ledgerhawk.sources.stores import DeliveryLog, KeyedStore
 from ledgerhawk.sources.tables import read_table
@@ -99,8 +99,9 @@ def consumer_group_resume(
 ) -> DataFrame:
     """Deliver to each consumer group exactly the messages beyond its last recorded offsets.
 
-    The topic is read and decoded once for all groups. After each delivery to ``deliveries`` the
-    groups' new offsets go to ``positions``, so even a start without the checkpoint repeats none.
+    The topic is read once for all groups, and only unread messages are decoded. After each
+    delivery to ``deliveries`` the groups' new offsets go to ``positions``, so even a start
+    without the checkpoint repeats none.
     """
     job = StreamJob(spark, data_dir, output_dir, options)
     place = ["group_id", "partition_id"]
@@ -112,16 +113,9 @@ def consumer_group_resume(
         wins=lambda position: F.max_by(position, "next_offset"),
     )
     known = polled.unionByName(positions.read())
-    starts = pin(known.groupBy(*place).agg(F.max("next_offset").alias("start")))
-    groups = collect_bounded(starts.select("group_id").distinct(), MAX_CONSUMER_GROUPS, "groups")
-    group_ids = F.lit([group.group_id for group in groups]).cast("array<string>")
-
-    unread = (
-        decode(job.messages(), ["transaction_id"])
-        .withColumn("group_id", F.explode(group_ids))
-        .join(starts, place, "left")
-        .filter(F.col("start").isNull() | (F.col("msg_offset") >= F.col("start")))
-        .select("group_id", *MESSAGE_KEY, "transaction_id")
+    starts = pin(known.groupBy(*place).agg(F.max("next_offset").alias("next_offset")))
+    unread = decode(_with_readers(job.messages(), starts), ["transaction_id"]).select(
+        F.explode("readers").alias("group_id"), *MESSAGE_KEY, "transaction_id"
     )
     deliveries = DeliveryLog(job.output / "deliveries", unread.schema)
 
@@ -132,3 +126,19 @@ def consumer_group_resume(
 
     job.for_each_batch(unread, deliver)
     return deliveries.read()
+
+
+def _with_readers(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """The messages that some group has yet to read, with those groups as ``readers``.
+
+    A group without an offset in a partition has read none of it.
+    """
+    groups = collect_bounded(starts.select("group_id").distinct(), MAX_CONSUMER_GROUPS, "groups")
+    everyone = F.lit([group.group_id for group in groups]).cast("array<string>")
+    per_partition = starts.groupBy("partition_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("group_id", "next_offset"))).alias("starts")
+    )
+    past_it = F.map_keys(F.map_filter("starts", lambda _, start: start > F.col("msg_offset")))
+    readers = F.array_except(everyone, F.coalesce(past_it, F.array()))
+    marked = messages.join(pin(per_partition), "partition_id", "left")
+    return evaluate_once(marked, "readers", readers).filter(F.size("readers") > 0).drop("starts")

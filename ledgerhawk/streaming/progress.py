@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerhawk.functions.numbers import total
+from ledgerhawk.functions.numbers import flag, or_zero, total
 from ledgerhawk.location import Location
 from ledgerhawk.plans.materialize import local_table
 
@@ -76,6 +76,16 @@ class ProgressLog:
             return local_table(self.location.spark, [], REPORT_COLUMNS)
         return self.location.spark.read.json(str(self.location), REPORT_COLUMNS, multiLine=True)
 
+    def read_batch_metrics(self) -> DataFrame:
+        """The reports with a column each for rejected rows, stored alerts and errors."""
+        return self.read().withColumns(
+            {
+                "rejected_rows": or_zero(F.col("counters")["rejected"]),
+                "alerts_written": or_zero(F.col("counters")["written"]),
+                "error_count": flag(F.col("error").isNotNull()),
+            }
+        )
+
     def totals(self, *counters: str) -> dict[str, int]:
         """The sums of some counters over all runs."""
         sums = [total(F.col("counters")[name]).alias(name) for name in counters]

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhawk.operators.alerts import first_arrival_store, transaction_key
 from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY
 from ledgerhawk.sources.documents import DocumentCollection
 from ledgerhawk.sources.stores import KeyedStore
@@ -27,7 +28,7 @@ def keep_first_arrivals(
     others = [name for name in messages.columns if name not in ARRIVAL_ORDER]
     firsts = (
         messages.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*_transaction_key())
+        .groupBy(*transaction_key())
         .agg(
             F.min(F.struct(*ARRIVAL_ORDER, "batch_time", *others)).alias("first"),
             F.max("batch_time").alias("last_seen"),
@@ -36,12 +37,7 @@ def keep_first_arrivals(
         .select(*[F.col("first")[name].alias(name) for name in messages.columns])
         .observe("stored", F.count("*").alias("written"))
     )
-    store = KeyedStore(
-        job.output / table,
-        firsts.schema,
-        key=_transaction_key(),
-        wins=lambda message: F.min_by(message, F.struct(*ARRIVAL_ORDER)),
-    )
+    store = first_arrival_store(job.output / table, firsts.schema)
 
     def deliver(batch: DataFrame, delivery: str) -> None:
         store.append(batch, delivery)
@@ -53,13 +49,6 @@ def keep_first_arrivals(
     return store.read()
 
 
-def _transaction_key() -> list[Column]:
-    """A message without an id is its own key, so such messages never pile up in one task."""
-    identifier = F.col("transaction_id")
-    own_place = (F.when(identifier.isNull(), F.col(name)) for name in MESSAGE_KEY)
-    return [identifier, *own_place]
-
-
 def keep_counts(job: StreamJob, table: str, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Run a streaming aggregation into a table that holds the latest figures of each key.
 

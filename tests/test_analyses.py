@@ -12,7 +12,9 @@ from ledgerhawk.plans.materialize import local_table
 from tests.support import add_file, by, payment, rows_of
 
 
-def test_the_most_suspicious_are_found_behind_many_scores_without_a_payment(spark, tmp_path):
+@pytest.mark.parametrize("limit", ["1000", "2"])
+def test_the_most_suspicious_are_found_behind_orphaned_scores(spark, tmp_path, setting, limit):
+    setting("spark.sql.optimizer.windowGroupLimitThreshold", limit)
     signs = {"orphaned": 1, "matched": -1}
     scores = [
         dict(row_id=row_id, model_id=model_id, anomaly_score=sign * row_id / 100)

@@ -86,6 +86,17 @@ def test_batches_and_a_restart_do_not_change_the_result(topic, small_tables, nam
     assert_matches_sql(result.drop(*open_columns), small_tables, statement)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [counting.stream_watermark_counts, enriching.stream_batch_preview, consuming.archive_messages],
+)
+def test_a_topic_without_messages_gives_no_rows(topic, job):
+    (topic.folder / "txn_messages.parquet").mkdir()
+    assert topic.run(job).isEmpty()
+    topic.receive()
+    assert topic.run(job).isEmpty()
+
+
 def test_a_crash_between_write_and_commit_repeats_no_alert(topic, out, monkeypatch):
     topic.receive(message(0, theft(transaction_id="a")), message(1, theft()), message(2, None))
     append = DeliveryLog.append
