@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhawk.errors import ConfigurationError
 from ledgerhawk.functions.numbers import or_zero
 from ledgerhawk.functions.payments import is_fraud, is_labelled, is_suspected
 from ledgerhawk.functions.shaping import as_rows
@@ -42,7 +43,8 @@ def calibrate_score_offsets(
         packages = Output(spark, output_dir) / "packages"
         offsets = dict(calibrated.select("model_id", "new_offset").dropna().collect())
         for model in models:
-            reset = replace(model, score_offset=offsets.get(model.model_id, model.score_offset))
+            offset = offsets.get(model.model_id, model.score_offset)
+            reset = replace(model, version=f"{model.version}-recalibrated", score_offset=offset)
             registry.save_package(reset, packages / registry.package_name(reset))
     return calibrated
 
@@ -90,6 +92,8 @@ def compare_and_promote(
     The challenger wins if its recall is at least the baseline's. Writes ``comparison``, the
     ``tradeoffs`` report and the winner's package ``production``.
     """
+    if baseline_id == challenger_id:
+        raise ConfigurationError("the challenger must be another model than the baseline")
     output = Output(spark, output_dir)
     rivals = registry.load_stored_models(spark, data_dir, [baseline_id, challenger_id])
     baseline, challenger = rivals

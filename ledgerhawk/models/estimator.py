@@ -47,7 +47,7 @@ class IsolationForestModel(Model, MLWritable, MLReadable):
 class IsolationForest(
     Estimator, HasInputCols, HasSeed, DefaultParamsWritable, DefaultParamsReadable
 ):
-    """Fits to the rows whose ``inputCols`` are all finite. Rows need a unique ``row_id``."""
+    """Fits to rows whose ``inputCols`` are all finite. They need a unique integer ``row_id``."""
 
     numTrees = Param(Params._dummy(), "numTrees", "number of trees", TypeConverters.toInt)
     maxSamples = Param(Params._dummy(), "maxSamples", "rows per tree", TypeConverters.toInt)

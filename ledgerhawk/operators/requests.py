@@ -28,7 +28,7 @@ def coerce_requests(requests: DataFrame, known_types: Sequence[str] | None = Non
         if name == "type":
             return text if known_types is None else F.when(text.isin(*known_types), text)
         number = F.coalesce(json_text.as_double(member), let(text, parse_plain_decimal))
-        return F.when(number % 1 == 0, number) if name in _WHOLE_FIELDS else number
+        return F.when(number == F.rint(number), number) if name in _WHOLE_FIELDS else number
 
     return _with_failures(requests, REQUEST_FIELDS, coerce)
 

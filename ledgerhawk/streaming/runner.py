@@ -1,6 +1,7 @@
 """What all streaming jobs share: their source, checkpoint, trigger, sinks and progress log."""
 
 import threading
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -19,6 +20,7 @@ from ledgerhawk.streaming.progress import ProgressLog
 
 _settings_lock = threading.Lock()
 
+_POLL_SECONDS = 0.02
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # For state that grows with the traffic: keep it on disk, and checkpoint only its changes.
@@ -122,8 +124,9 @@ class StreamJob:
         writer = writer.option("checkpointLocation", str(self.checkpoint))
         query = _start(self.spark, writer, state or {})
         try:
-            while not query.awaitTermination(interval):
+            while _is_active_after(query, interval):
                 self.progress.record_batches(query, started_at)
+            query.awaitTermination()
         except StreamingQueryException as error:
             self.progress.record_failure(query, started_at, error)
             raise
@@ -132,6 +135,14 @@ class StreamJob:
             self.progress.record_batches(query, started_at)
 
 
+def _is_active_after(query: StreamingQuery, seconds: float) -> bool:
+    """Wait for the query to end. Waiting here, not in the JVM, lets an interrupt end it cleanly."""
+    deadline = time.monotonic() + seconds
+    while query.isActive and time.monotonic() < deadline:
+        time.sleep(_POLL_SECONDS)
+    return query.isActive
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, state: Mapping[str, str]
 ) -> StreamingQuery:

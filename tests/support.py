@@ -110,10 +110,12 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+    """Compare a result with that of a statement, and return how many rows they have."""
     expected = run_sql(data_dir, statement)
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), expected.to_pylist())
+    return expected.num_rows
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

@@ -21,6 +21,7 @@ from ledgerhawk.location import Location
 from ledgerhawk.operators import encoding
 from ledgerhawk.operators.encoding import Vocabulary
 from ledgerhawk.operators.scaling import Scaler
+from ledgerhawk.plans import scratch
 from ledgerhawk.plans.materialize import local_table, stage
 from ledgerhawk.plans.scratch import release_scratch, shared_folder
 from ledgerhawk.schema import MODEL_FEATURES, PAYMENT_FIELDS
@@ -72,6 +73,15 @@ def test_staged_tables_lie_in_the_shared_folder_until_they_are_released(spark):
     assert stage(spark.range(3)).count() == 3
 
 
+def test_a_single_machine_without_the_setting_makes_a_folder_of_its_own(spark, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.not.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    folder = shared_folder(spark)
+    assert folder.exists() and chosen == [str(folder)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

@@ -7,7 +7,7 @@ import pytest
 from ledgerhawk.sources.tables import TABLES
 from tests.awkward_tables import write_awkward_tables
 from tests.specifications import JOBS, SPECIFICATIONS
-from tests.support import add_file, assert_matches_sql, copy_models, plan_of
+from tests.support import add_file, assert_matches_sql, copy_models, plan_of, table_rows
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -32,7 +32,8 @@ def comparisons(request, spark, data_dir):
         statement, open_columns = SPECIFICATIONS[name]
         result = JOBS[name](spark, data_dir).drop(*open_columns)
         assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
-        assert_matches_sql(result, data_dir, statement)
+        n_rows = assert_matches_sql(result, data_dir, statement)
+        assert n_rows or not table_rows(data_dir, "txn_history"), "nothing was compared"
 
     own_tests = (test for test in request.session.items if test.module is request.module)
     names = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
