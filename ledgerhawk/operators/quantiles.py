@@ -141,7 +141,8 @@ def approx_quantiles(value: Column, probabilities: Sequence[float], rank_error:
     """An aggregate that estimates quantiles in one pass, to within ``rank_error * n`` places."""
     if not 0 < rank_error < 1:
         raise ConfigurationError("rank_error must lie between 0 and 1")
-    return F.percentile_approx(value, list(probabilities), math.ceil(1 / rank_error))
+    # Twice the nominal accuracy leaves room for what merging many sketches adds.
+    return F.percentile_approx(value, list(probabilities), math.ceil(2 / rank_error))
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:

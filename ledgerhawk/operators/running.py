@@ -58,7 +58,11 @@ class Slicer:
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate that can be accumulated in pieces."""
+    """An aggregate that can be worked out in pieces.
+
+    ``accumulate`` is its window function. ``summarize`` reduces a slice to one result, given the
+    value and the order. ``combine`` joins what was carried into a slice with its own result.
+    """
 
     value: Column
     accumulate: Callable[[Column], Column]

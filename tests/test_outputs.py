@@ -1,5 +1,6 @@
 """What the batch jobs write beside their results, and how they fail."""
 
+import json
 import math
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,6 +17,7 @@ from ledgerhawk.jobs import (
     monitoring,
     preparation,
     profiling,
+    requests,
 )
 from ledgerhawk.location import Location
 from ledgerhawk.operators import encoding
@@ -26,7 +28,7 @@ from ledgerhawk.plans.materialize import local_table, stage
 from ledgerhawk.plans.scratch import release_scratch, shared_folder
 from ledgerhawk.schema import MODEL_FEATURES, PAYMENT_FIELDS
 from ledgerhawk.sources.output import Output
-from tests.support import NOON, add_file, by, csv_rows, json_file, payment, rows_of
+from tests.support import NOON, add_file, by, csv_rows, json_file, payment, rows_of, theft
 
 
 @pytest.fixture
@@ -181,3 +183,39 @@ def test_the_run_report_is_exported_to_two_places(spark, small_tables, out):
     for run_id, text in exported.items():
         assert len(text.partition(".")[2]) <= 2
         assert float(text) == pytest.approx(report[run_id], abs=0.0051)
+
+
+def test_the_scored_set_and_the_missed_scores_are_exported(spark, small_tables, out):
+    scored = evaluation.attach_labels(spark, small_tables, str(out))
+    exported = csv_rows(out / "scored_set")
+    assert (len(exported), list(exported[0])) == (scored.count(), scored.columns)
+
+    error_analysis.missed_fraud_profile(spark, small_tables, str(out))
+    missed = scored.filter("actual = 1 AND prediction = 0").groupBy("model_id").count()
+    boxes = {row["model_id"]: int(row["n_rows"]) for row in csv_rows(out / "score_box_stats")}
+    assert boxes == by(missed, "model_id", "count")
+
+
+def test_every_logged_label_gets_its_share(spark, tmp_path, out):
+    labels = [{"prediction": label} for label in ("Fraud", "Fraud", "fraud", None)]
+    monitoring.prediction_dashboard(spark, add_file(tmp_path, "prediction_log", labels), str(out))
+    shares = {row["prediction"]: float(row["share_pct"]) for row in csv_rows(out / "label_shares")}
+    assert shares == {"Fraud": 50, "fraud": 25, "": 25}
+
+
+def test_answers_are_counted_and_rejections_kept(spark, small_tables, tmp_path, out):
+    features = dict.fromkeys(MODEL_FEATURES, 0)
+    bodies = [payment(), theft(), payment(step=None), features, features | {"amount": "1"}]
+    calls = [
+        dict(request_id=n, route="predict" if "type" in body else "features", body=json.dumps(body))
+        for n, body in enumerate(bodies)
+    ]
+    data_dir = add_file(tmp_path, "score_requests", calls)
+
+    requests.score_api_requests(spark, data_dir, str(out), model_dir=small_tables)
+    assert json_file(out / "counts.json") == dict(requests=3, fraud_answers=1, normal_answers=1)
+
+    answers = requests.score_feature_requests(spark, data_dir, str(out), model_dir=small_tables)
+    (rejected,) = rows_of(spark.read.parquet(str(out / "rejected")))
+    assert by(answers, "request_id").keys() == {3}
+    assert (rejected["failed_fields"], rejected["body"]) == (["amount"], calls[4]["body"])

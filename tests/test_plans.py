@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.payments import is_suspected, is_valid
-from ledgerhawk.jobs import evaluation, monitoring, profiling, scoring
+from ledgerhawk.jobs import error_analysis, evaluation, monitoring, profiling, scoring
 from ledgerhawk.operators.cleaning import forward_fill
 from ledgerhawk.operators.messages import decode
 from ledgerhawk.operators.sampling import stratified_split
@@ -58,6 +58,10 @@ def test_no_window_runs_over_a_whole_table_or_a_whole_run(spark, small_tables):
         assert windows and all("_slice" in window for window in windows)
 
 
+def test_a_sufficient_shortlist_spares_the_full_join(spark, medium_tables):
+    assert "FileScan" not in plan_of(error_analysis.top_suspicious(spark, medium_tables))
+
+
 def test_a_summary_is_broadcast_only_while_it_is_small(spark, setting, monkeypatch):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(materialize, "MAX_BROADCAST_ROWS", 10)

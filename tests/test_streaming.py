@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerhawk.jobs.preparation import fit_scaler
 from ledgerhawk.jobs.shared_sql import MESSAGES, VALID_MESSAGES
 from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY
 from ledgerhawk.sources.stores import DeliveryLog
@@ -184,6 +185,22 @@ def test_a_live_job_keeps_running_until_it_is_stopped(spark, topic, out):
     assert json_file(out / "counts.json") == {"consumed": 2, "skipped": 1}
 
 
+def test_totals_are_published_after_every_batch_to_two_places(topic, out):
+    topic.receive(message(0, payment()), message(1, payment(), second=3))
+    topic.receive(message(2, theft(), second=7))
+    assert topic.run(counting.stream_kpis).first().fraud_rate_pct == 100 / 3
+    published = rows_of(topic.spark.read.parquet(str(out / "kpis")), "updated_at")
+    assert [list(row["display"].values()) for row in published] == [[0, 0.67], [33.33, 0.43]]
+
+
+def test_a_scaler_fitted_to_the_ledger_serves_the_stream(spark, topic, tmp_path):
+    ledger = add_file(topic.folder, "txn_history", [payment(1, amount=1.0), payment(2, amount=5.0)])
+    fit_scaler(spark, ledger, str(tmp_path / "fitted"))
+    topic.receive(message(0, payment(amount=7.0, step=None)))
+    features = topic.run(enriching.stream_feature_table, model_dir=str(tmp_path / "fitted")).first()
+    assert (features.scaled_amount, features.scaled_step) == (2, None)
+
+
 def test_pretty_lines_are_the_indented_message(topic):
     body = payment(transaction_id="a", timestamp=None)
     topic.receive(message(0, body))
