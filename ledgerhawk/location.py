@@ -32,6 +32,11 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The full address, which is the same however the path was spelled."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString().replace(":///", ":/")
+
     @property
     def parent(self) -> Location:
         return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
