@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import as_column, or_zero
+from ledgerhawk.plans.materialize import pin, stage
 
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 100_000
@@ -93,6 +94,16 @@ class Running:
             combine=F.least,
         )
 
+    @classmethod
+    def max(cls, value: Column | str) -> Running:
+        """The greatest non-null value so far."""
+        return cls(
+            as_column(value),
+            accumulate=F.max,
+            summarize=lambda value, order: F.max(value),
+            combine=F.greatest,
+        )
+
     @classmethod
     def last(cls, value: Column | str) -> Running:
         """The latest non-null value so far."""
@@ -138,3 +149,15 @@ def with_running(
     carried = sliced.groupBy(*piece).agg(*summaries).withColumns(carries)
     added = [name for name in aggregates if name not in rows.columns]
     return sliced.join(carried, piece).withColumns(results).select(*rows.columns, *added)
+
+
+def with_position(rows: DataFrame, order: Column, name: str) -> DataFrame:
+    """Add each row's place, from 0, in an order of any type, without sorting in one task."""
+    # The generated id holds the sorted partition in its upper bits, and the place in it below.
+    numbered = stage(rows.orderBy(order).withColumn(name, F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("_part", F.shiftright(name, 33))
+    rows_before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
+    shift = (rows_before - F.shiftleft("_part", 33)).alias("_shift")
+    shifts = pin(numbered.groupBy("_part").count().select("_part", shift))
+    place = (F.col(name) + F.col("_shift")).alias(name)
+    return numbered.join(shifts, "_part").select(*rows.columns, place)
