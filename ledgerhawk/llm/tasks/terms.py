@@ -17,8 +17,9 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 
 
 def terms_of(words: set[str]) -> set[str]:
-    """The words, and their stems with a star."""
-    return words.union(*([w[:n] + "*" for w in words if len(w) >= n] for n in STEM_LENGTHS))
+    """The words, their stems with a star, and with two stars the stems of several words."""
+    stems = Counter([word[:n] + "*" for n in STEM_LENGTHS for word in words if len(word) >= n])
+    return words.union(stems, [stem + "*" for stem, count in stems.items() if count > 1])
 
 
 def words_of(text: str) -> set[str]:

@@ -30,11 +30,12 @@ from ledgerhawk.plans.materialize import stage
 THRESHOLD = 0.3
 
 # A term is considered if toxic texts have it this many times as often as others, and the G
-# statistic of that difference is at least this large (a chance of about 1 in 10,000).
+# statistic of that difference is at least this large (a chance of about 1 in 1,000).
 _MIN_LIFT = 3.0
-_MIN_EVIDENCE = 15.0
+_MIN_EVIDENCE = 10.8
 
-_L1, _L2 = 0.5, 0.01
+# The squared penalty spreads weight over insults that tend to come together.
+_L1, _L2 = 0.1, 0.05
 _MAX_SWEEPS, _TOLERANCE = 60, 1e-3
 
 
