@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerhawk.errors import ConfigurationError
 from ledgerhawk.functions.numbers import or_zero
 from ledgerhawk.llm.corpus import boxed, word_count
-from ledgerhawk.operators.running import Running, with_running
+from ledgerhawk.operators.running import Running, with_position, with_running
 from ledgerhawk.plans.joins import join_on_groups
 from ledgerhawk.plans.materialize import evaluate_once, pin, stage
 
@@ -55,11 +55,9 @@ def cycled_weights(rows: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """(source, weight): the weights of ``cycle`` in turn, by code point of the name, null last."""
     if not cycle:
         raise ConfigurationError("there must be at least one weight")
-    in_order = rows.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    numbered = stage(in_order.withColumn("order", F.monotonically_increasing_id()))
-    ranked = with_running(numbered, [], "order", {"rank": Running.sum(F.lit(1))})
+    placed = with_position(rows.select("source").distinct(), F.asc_nulls_last("source"), "place")
     weights = F.lit([float(weight) for weight in cycle])
-    return ranked.select("source", weights[(F.col("rank") - 1) % len(cycle)].alias("weight"))
+    return placed.select("source", weights[F.col("place") % len(cycle)].alias("weight"))
 
 
 @dataclass(frozen=True)
