@@ -87,7 +87,7 @@ class LineIndex:
     def unsettled(self, lines: DataFrame) -> DataFrame:
         """A batch's entries, without those that a run already shows repeated and kept elsewhere."""
         holders = lines.select("line_hash", F.col("doc_id").alias("keeper")).distinct()
-        entries = self._summed(holders.withColumn("n_documents", F.lit(1)))
+        entries = self._in_buckets(self._summed(holders.withColumn("n_documents", F.lit(1))))
         for run in self.runs:
             settled = self._repeated(self._read_run(run)).toDF("run_hash", "run_keeper")
             is_settled = F.expr("line_hash = run_hash AND keeper <= run_keeper")
@@ -96,7 +96,7 @@ class LineIndex:
 
     def surplus(self, lines: DataFrame) -> DataFrame:
         """Those of ``lines`` that must go, by all batches added so far, in whatever order."""
-        totals = lines.select("line_hash").distinct()
+        totals = self._in_buckets(lines.select("line_hash").distinct())
         totals = totals.withColumns({"n_documents": F.lit(0), "keeper": F.lit(None).cast("long")})
         for run in self.runs:
             entries = self._read_run(run).toDF("line_hash", "run_documents", "run_keeper")
@@ -108,6 +108,10 @@ class LineIndex:
         repeated = lines.join(stage(self._repeated(totals)), "line_hash")
         return repeated.filter("doc_id != keeper").select(*lines.columns)
 
+    def _in_buckets(self, entries: DataFrame) -> DataFrame:
+        """Dealt like a run. With any other number of partitions Spark might shuffle the run."""
+        return entries.repartition(self.n_buckets, "line_hash")
+
     def _repeated(self, entries: DataFrame) -> DataFrame:
         often = F.col("n_documents") >= self.rules.min_documents
         return entries.filter(often).select("line_hash", "keeper")
@@ -122,16 +126,16 @@ class LineIndex:
         # Read as plain files: Spark 4.1 takes a union of bucketed tables for co-partitioned
         # when it is not, and would leave a hash's counts apart.
         paths = [self._run_path(run["name"]) for run in runs]
-        return self._summed(self.folder.spark.read.schema(_RUN_COLUMNS).parquet(*paths))
+        entries = self.folder.spark.read.schema(_RUN_COLUMNS).parquet(*paths)
+        return self._summed(self._in_buckets(entries))
 
     # Spark keeps bucketing only in its catalog. A run is entered there as an external table just
     # while it is written or opened; dropping that entry leaves the files alone.
 
     def _write_run(self, entries: DataFrame, level: int, batches: list[str]) -> dict:
         name = f"lines_level{level}_{uuid.uuid4().hex}"
-        writer = entries.repartition(self.n_buckets, "line_hash").write.format("parquet")
-        writer = writer.bucketBy(self.n_buckets, "line_hash").sortBy("line_hash")
-        writer.saveAsTable(name, path=self._run_path(name))
+        writer = entries.write.bucketBy(self.n_buckets, "line_hash").sortBy("line_hash")
+        writer.saveAsTable(name, format="parquet", path=self._run_path(name))
         self.folder.spark.sql(f"DROP TABLE {name}")
         return {"name": name, "level": level, "batches": batches}
 
