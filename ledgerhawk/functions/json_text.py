@@ -19,6 +19,9 @@ _MISFIT = "_misfit"
 _SEAL = "_seal"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _MISFIT}
 
+# Text up to and including the next bracket that is not inside a string.
+_UP_TO_BRACKET = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\]]++)*+[{}\[\]]'
+
 
 def is_object(text: Column) -> Column:
     """Whether a text is one whole JSON object, in which a bare NaN or infinity is allowed.
@@ -37,9 +40,14 @@ def is_object(text: Column) -> Column:
 
 
 def parse_object(text: Column, members: Mapping[str, str]) -> Column:
-    """The given variant or string members of a text, or null unless it is one whole object."""
-    checked = F.when(is_object(text), _parse(text, members))
-    return F.coalesce(_parse_if_plain(text, members), checked)
+    """The given variant or string members of a text, or null unless it is one whole object.
+
+    The variant reader gives up at a name that a nested object repeats, and ``from_json`` would
+    then take the rest of that object for top-level members. So a parse that complained is never
+    used; the text is read again with its nested values emptied.
+    """
+    parsed = F.coalesce(_parse_flawless(text, members), _parse(_emptied_inside(text), members))
+    return F.coalesce(_parse_if_plain(text, members), F.when(is_object(text), parsed))
 
 
 def parse_record(text: Column, fields: Mapping[str, str]) -> Column:
@@ -66,8 +74,28 @@ def _parse_if_plain(text: Column, fields: Mapping[str, str]) -> Column:
     # If the first closing brace is also the last character, nothing can follow the object.
     up_to_brace = F.octet_length(F.substring_index(text, "}", 1))
     is_flat = text.startswith("{") & (up_to_brace + 1 == F.octet_length(text))
-    flawless = let(_parse(text, fields), lambda record: F.when(record[_MISFIT].isNull(), record))
-    return F.when(is_flat, flawless)
+    return F.when(is_flat, _parse_flawless(text, fields))
+
+
+def _parse_flawless(text: Column, fields: Mapping[str, str]) -> Column:
+    return let(_parse(text, fields), lambda record: F.when(record[_MISFIT].isNull(), record))
+
+
+def _emptied_inside(text: Column) -> Column:
+    """A well-formed JSON object with ``{}`` or ``[]`` in place of each nested object or list."""
+
+    def step(so_far: Column, piece: Column) -> Column:
+        bracket, depth, kept = F.right(piece, F.lit(1)), so_far["depth"], so_far["kept"]
+        opens = bracket.isin("{", "[")
+        kept = (
+            F.when(depth <= 1, F.concat(kept, piece))
+            .when((depth == 2) & ~opens, F.concat(kept, bracket))
+            .otherwise(kept)
+        )
+        return F.struct((depth + F.when(opens, 1).otherwise(-1)).alias("depth"), kept.alias("kept"))
+
+    pieces = F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0)
+    return F.aggregate(pieces, F.struct(*named({"depth": 0, "kept": ""})), step)["kept"]
 
 
 def _parse(text: Column, fields: Mapping[str, str]) -> Column:

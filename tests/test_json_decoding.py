@@ -67,12 +67,22 @@ def test_the_last_of_a_repeated_name_counts(spark):
     assert {text: fields[1] for text, fields in decoded(spark, cases).items()} == cases
 
 
+def test_a_name_repeated_deep_inside_changes_no_other_field(spark):
+    cases = {
+        '{"amount":3,"step":{"a":{"b":1,"b":2},"amount":9}}': (None, 3.0, None),
+        '{"amount":5,"amount":{"a":1,"a":2},"step":2}': (2, None, None),
+        ' {"step":[[{"b":"}","b":2}],{"type":"x"}],"type":"a{[","amount":1} ': (None, 1.0, "a{["),
+    }
+    assert decoded(spark, cases) == {text: (True, *fields) for text, fields in cases.items()}
+
+
 def damaged_payloads(count: int) -> set[str]:
     """Objects with random members, of which most then get a random character changed."""
     dice = random.Random(3)
     values = ["1", "-0", "2.50", "1E2", "3000000000", "1" * 45, "0.1234567890123456789", "1e400"]
     values += ["NaN", "-Infinity", "null", "true", '"7"', '"}"', '"\\""']
-    values += ["[1]", "{}", '{"step": 1}']
+    values += ["[1]", "{}", '{"step": 1}', '[{"k": 1, "k": 2}, {"amount": 4}]']
+    values += ['{"a": {"k": 1, "k": 2}, "amount": 9, "step": 8}', '{"]": "\\\\", "]": "\\"{"}']
     payloads = set()
     for _ in range(count):
         names = dice.choices(["step", "amount", "other"], k=dice.randrange(4))
