@@ -24,8 +24,19 @@ def parse_log_time(text: Column) -> Column:
 
 def format_log_time(instant: Column | str) -> Column:
     """Write an instant in UTC, in the form that ``parse_log_time`` reads."""
+    return _utc_clock(instant).cast("string")
+
+
+def format_event_time(instant: Column | str) -> Column:
+    """Write an instant as ISO-8601 text in UTC, with microseconds."""
+    # ``date_format`` would pass through the session's zone, and shift times that it skips.
+    layout = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"}
+    return F.to_csv(F.struct(_utc_clock(instant)), layout)
+
+
+def _utc_clock(instant: Column | str) -> Column:
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
 def period_start(instant: Column | str, seconds: Column | int) -> Column:

@@ -1,7 +1,5 @@
 """Publishing ledger rows as JSON messages, to Kafka or to a folder of JSON lines."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +24,13 @@ def publish_history_messages(
 
     Every row becomes one JSON message with a transaction id and the send time. They go to
     ``topic`` (``kafka://host:port/name``), or else to the folder ``messages``. Ids derive from
-    ``source_name``, by default the ledger's path, so a retry sends the same ids. Returns each
-    message beside the fields that a consumer reads from it.
+    the row and ``source_name``, by default the ledger's full address, so a retry sends the same
+    ids and a changed payment gets a new one. Returns each message as it was sent, beside the
+    fields that a consumer reads from it.
     """
     ledger = read_table(spark, data_dir, "txn_history", spread=True)
-    source_name = source_name or str(table_location(spark, data_dir, "txn_history"))
-    stamped = stamp(ledger, source_name, sent_at=datetime.now(UTC))
-    messages = stamped.select("row_id", encoded(MESSAGE_FIELDS))
+    source_name = source_name or table_location(spark, data_dir, "txn_history").uri
+    messages = stage(stamp(ledger, source_name).select("row_id", encoded(MESSAGE_FIELDS)))
     _send(messages, Output(spark, output_dir), topic)
     return decode(messages).select("row_id", "payload", *MESSAGE_FIELDS)
 

@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Iterable
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerhawk.functions import json_text
 from ledgerhawk.functions.numbers import finite
 from ledgerhawk.functions.text import name_based_uuid
-from ledgerhawk.functions.times import parse_event_time
+from ledgerhawk.functions.times import format_event_time, parse_event_time
 from ledgerhawk.plans.materialize import evaluate_once
 from ledgerhawk.schema import MESSAGE_FIELDS, PAYMENT_FIELDS
 
@@ -40,17 +39,20 @@ def may_mention(word: str) -> Column:
     return F.col("payload").contains(word) | F.col("payload").contains("\\u")
 
 
-def stamp(payments: DataFrame, source: str, sent_at: datetime) -> DataFrame:
+def stamp(payments: DataFrame, source: str) -> DataFrame:
     """Give each ledger row the ``transaction_id`` and ``timestamp`` of its message.
 
-    The id is derived from the source and the row's place in it. So it differs between rows,
-    equal ones too, and a retried send repeats it, which lets consumers drop the repeat.
+    The id is derived from the source, the row's place in it and its content. So it differs between
+    rows, equal ones too, and a retried send repeats it, which lets consumers drop the repeat. The
+    time is read row by row on the executor, so stage the result before using it twice.
     """
     namespace = uuid.uuid5(uuid.NAMESPACE_URL, source)
-    return payments.withColumns(
+    now = F.java_method(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp")
+    identified = evaluate_once(payments, "transaction_id", F.concat_ws(" ", "row_id", encoded()))
+    return identified.withColumns(
         {
-            "transaction_id": name_based_uuid(namespace, F.col("row_id").cast("string")),
-            "timestamp": F.lit(sent_at.astimezone(UTC).isoformat(timespec="microseconds")),
+            "transaction_id": name_based_uuid(namespace, F.col("transaction_id")),
+            "timestamp": format_event_time(now),
         }
     )
 

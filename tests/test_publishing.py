@@ -43,10 +43,21 @@ def test_every_row_survives_publishing_and_keeps_its_id_on_a_retry(spark, tmp_pa
         assert {name: sent[name] for name in PAYMENT_FIELDS} == sendable(source)
         assert sent["transaction_id"] == str(uuid.UUID(first[source["row_id"]]))
         assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}\+00:00", sent["timestamp"])
+    assert len({row["timestamp"] for row in published.values()}) > 1
     assert len(set(first.values())) == json_file(out / "sent.json")["messages"] == 4
     assert sent_lines(out) == sorted(row["payload"] for row in published.values())
 
 
+def test_ids_follow_the_payment_and_not_the_spelling_of_the_path(spark, tmp_path):
+    def published_id(data_dir: str, **keywords) -> str:
+        return publish_history_messages(spark, data_dir, **keywords).first().transaction_id
+
+    ledger = add_file(tmp_path / "first", "txn_history", [payment(1)])
+    replaced = add_file(tmp_path / "second", "txn_history", [payment(1, amount=101.0)])
+    assert published_id(ledger) == published_id(f"file://{ledger}/../first/")
+    assert published_id(ledger, source_name="same") != published_id(replaced, source_name="same")
+
+
 def test_a_published_sample_holds_plain_payments(spark, medium_tables, out):
     ledger = {row["row_id"]: row for row in table_rows(medium_tables, "txn_history")}
     sample = by(publish_sample_messages(spark, medium_tables, str(out)), "row_id")
