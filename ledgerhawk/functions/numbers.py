@@ -56,12 +56,6 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def round_to_bits(value: Column, bits: int) -> Column:
-    """The nearest number that has at most ``bits`` significant binary digits."""
-    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) - (bits - 1))
-    return F.coalesce(finite(F.rint(F.try_divide(value, unit)) * unit), value)
-
-
 def parse_decimal(text: Column) -> Column:
     """Read a finite decimal with optional sign and exponent; any other text is null."""
     return _parse_double(text, _DECIMAL)

@@ -87,7 +87,7 @@ def prepare_supervised_data(
         "row_id", "step", types.code_column, *MONEY, LABEL, "isFlaggedFraud"
     )
     output.csv("processed", processed)
-    types.save(output / "type_codes.json")
+    types.save(output / "type_codes")
     changes = {
         "rows_removed": profile["duplicate_rows"],
         "values_filled": _values_present(filled) - present_before,
@@ -151,11 +151,11 @@ def fit_type_encoding(
 ) -> DataFrame:
     """Derive the vocabulary of payment types from the ledger, and show how it encodes each row.
 
-    It is saved as ``type_codes.json``, so that later tables and streams get the same codes.
+    It is saved as the table ``type_codes``, so that later tables and streams get the same codes.
     """
     ledger = read_ledger(spark, data_dir)
     types = Vocabulary.fit(ledger)
-    types.save(Output(spark, output_dir) / "type_codes.json")
+    types.save(Output(spark, output_dir) / "type_codes")
     return types.encode(ledger).select(
         "row_id",
         types.code_column,

@@ -7,7 +7,7 @@ from ledgerhawk.functions.payments import type_flags
 from ledgerhawk.functions.times import utc_day
 from ledgerhawk.location import Location
 from ledgerhawk.models.anomaly import ANSWER_FIELDS
-from ledgerhawk.models.classifiers import FraudClassifier, fit_random_forest
+from ledgerhawk.models.classifiers import FraudClassifier, RandomForestSettings, fit_random_forest
 from ledgerhawk.models.registry import PRODUCTION_MODEL, load_model
 from ledgerhawk.operators import requests
 from ledgerhawk.plans.concurrency import side_by_side
@@ -99,6 +99,7 @@ def classify_and_log_requests(
     output_dir: str | None = None,
     *,
     classifier_dir: str | None = None,
+    settings: RandomForestSettings = RandomForestSettings(),
 ) -> DataFrame:
     """Answer 'predict' requests with a random forest, and keep an audit log of the answers.
 
@@ -110,10 +111,9 @@ def classify_and_log_requests(
     if classifier_dir:
         classifier = FraudClassifier.load(Location(spark, classifier_dir))
     else:
-        classifier = fit_random_forest(read_training_examples(spark, data_dir))
-    coerced = requests.coerce_requests(
-        _read_requests(spark, data_dir, "predict"), known_types=classifier.types.values
-    )
+        classifier = fit_random_forest(read_training_examples(spark, data_dir), settings=settings)
+    coerced = requests.coerce_requests(_read_requests(spark, data_dir, "predict"))
+    coerced = requests.reject_unknown_types(coerced, classifier.types)
     with cached(_body_if_rejected(coerced)) as records:
         entries = classifier.classify(records.filter(_is_accepted())).select(
             "request_id",

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions.payments import is_labelled
 from ledgerhawk.models import classifiers
+from ledgerhawk.models.classifiers import RandomForestSettings
 from ledgerhawk.operators.cleaning import drop_repeats
 from ledgerhawk.operators.datasets import SUPERVISED_FIELDS, supervised_rows
 from ledgerhawk.operators.encoding import Vocabulary
 from ledgerhawk.operators.metrics import METRIC_PLACES, METRICS, OUTCOMES, class_report, evaluate
-from ledgerhawk.operators.sampling import DEFAULT_SEED, is_test, is_train, stratified_split
+from ledgerhawk.operators.sampling import is_test, is_train, stratified_split
 from ledgerhawk.plans.concurrency import side_by_side
 from ledgerhawk.plans.materialize import local_table, pin, stage
 from ledgerhawk.schema import LABEL, REQUEST_FIELDS
@@ -24,8 +25,7 @@ def train_random_forest(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    n_trees: int = classifiers.DEFAULT_TREES,
-    seed: int = DEFAULT_SEED,
+    settings: RandomForestSettings = RandomForestSettings(),
 ) -> DataFrame:
     """Train a random forest on four fifths of the prepared ledger, and classify all of it.
 
@@ -36,9 +36,9 @@ def train_random_forest(
     distinct = drop_repeats(read_ledger(spark, data_dir))
     distinct = stage(distinct.select("row_id", *SUPERVISED_FIELDS))
     complete = stage(supervised_rows(distinct).dropna().filter(is_labelled()))
-    rows = stratified_split(complete, LABEL, seed=seed)
+    rows = stratified_split(complete, LABEL, seed=settings.seed)
     types = Vocabulary.fit(distinct)
-    classifier = classifiers.fit_random_forest(rows.filter(is_train()), types, n_trees, seed)
+    classifier = classifiers.fit_random_forest(rows.filter(is_train()), types, settings)
 
     def report() -> None:
         evaluated = pin(_judge(classifier, rows))
@@ -55,15 +55,14 @@ def compare_classifiers(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    n_trees: int = 100,
-    seed: int = DEFAULT_SEED,
+    settings: RandomForestSettings = RandomForestSettings(n_trees=100),
 ) -> DataFrame:
     """Find out whether a random forest earns its cost over a logistic regression.
 
     Both are fitted to the same four fifths of the complete, labelled payments and judged on the
     rest. The forest is saved as ``classifier``.
     """
-    rows = stratified_split(read_training_examples(spark, data_dir), LABEL, seed=seed)
+    rows = stratified_split(read_training_examples(spark, data_dir), LABEL, seed=settings.seed)
     training = rows.filter(is_train())
 
     def regression() -> DataFrame:
@@ -71,7 +70,7 @@ def compare_classifiers(
         return _judge(fitted, rows).withColumn("model", F.lit("logistic_regression"))
 
     def forest() -> DataFrame:
-        fitted = classifiers.fit_random_forest(training, n_trees=n_trees, seed=seed)
+        fitted = classifiers.fit_random_forest(training, settings=settings)
         fitted.save(Output(spark, output_dir) / "classifier")
         return _judge(fitted, rows).withColumn("model", F.lit("random_forest"))
 

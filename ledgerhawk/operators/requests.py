@@ -9,30 +9,37 @@ from ledgerhawk.functions import json_text
 from ledgerhawk.functions.numbers import finite, flag, parse_plain_decimal
 from ledgerhawk.functions.payments import type_flags
 from ledgerhawk.functions.shaping import let, named, names_where
+from ledgerhawk.operators.encoding import Vocabulary
 from ledgerhawk.plans.materialize import evaluate_once
 from ledgerhawk.schema import MODEL_FEATURES, NUMBERS, REQUEST_FIELDS, TYPE_FLAGS, require_columns
 
 _WHOLE_FIELDS = ("step", "isFlaggedFraud")
 
 
-def coerce_requests(requests: DataFrame, known_types: Sequence[str] | None = None) -> DataFrame:
+def coerce_requests(requests: DataFrame) -> DataFrame:
     """Add the eight request fields, and ``failed_fields``: those absent, null or unfit.
 
-    ``type`` must be text, and one of ``known_types`` if those are given. The others must be
-    numbers, or text that holds a plain decimal, and become doubles; ``step`` and
-    ``isFlaggedFraud`` must be whole.
+    ``type`` must be text. The others must be numbers, or text that holds a plain decimal, and
+    become doubles; ``step`` and ``isFlaggedFraud`` must be whole.
     """
 
     def coerce(name: str, member: Column) -> Column:
         text = json_text.as_text(member)
         if name == "type":
-            return text if known_types is None else F.when(text.isin(*known_types), text)
+            return text
         number = F.coalesce(json_text.as_double(member), let(text, parse_plain_decimal))
         return F.when(number == F.rint(number), number) if name in _WHOLE_FIELDS else number
 
     return _with_failures(requests, REQUEST_FIELDS, coerce)
 
 
+def reject_unknown_types(coerced: DataFrame, types: Vocabulary) -> DataFrame:
+    """Add ``type`` to the ``failed_fields`` of the requests whose type has no code."""
+    unknown = names_where({"type": F.col(types.code_column).isNull()})
+    failed = F.sort_array(F.array_union("failed_fields", unknown))
+    return types.look_up(coerced).withColumn("failed_fields", failed).drop(types.code_column)
+
+
 def read_feature_records(requests: DataFrame) -> DataFrame:
     """Add the ten model features, and ``failed_fields``: those that are no number or flag."""
     return _with_failures(requests, MODEL_FEATURES, _feature_or_type)

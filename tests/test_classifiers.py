@@ -11,7 +11,7 @@ from ledgerhawk.jobs import supervised_training
 from ledgerhawk.jobs.preparation_sql import PREPARE_SUPERVISED_DATA
 from ledgerhawk.jobs.requests import classify_and_log_requests
 from ledgerhawk.location import Location
-from ledgerhawk.models.classifiers import FraudClassifier, fit_random_forest
+from ledgerhawk.models.classifiers import FraudClassifier, RandomForestSettings, fit_random_forest
 from ledgerhawk.schema import PAYMENT_TYPES, REQUEST_FIELDS
 from ledgerhawk.sources.tables import read_training_examples
 from tests.support import (
@@ -55,7 +55,19 @@ def test_both_classifiers_are_judged_on_the_same_rows(spark, medium_tables, out)
     n_examples = read_training_examples(spark, medium_tables).count()
     assert forest["train_rows"] + forest["test_rows"] == n_examples
     assert regression["f1_score"] >= 0.1 and forest["f1_score"] >= 0.5
-    assert json_file(out / "classifier" / "type_codes.json")["values"] == list(PAYMENT_TYPES)
+    codes = spark.read.parquet(str(out / "classifier" / "type_codes"))
+    assert by(codes, "code", "type") == dict(enumerate(PAYMENT_TYPES))
+
+
+def test_the_forest_finds_a_limit_between_close_amounts(spark, tmp_path):
+    amounts = np.linspace(165_000, 210_000, 4_000).tolist()
+    transfers = [
+        payment(n, type="TRANSFER", amount=amount, isFraud=int(amount > 200_000))
+        for n, amount in enumerate(amounts)
+    ]
+    data_dir = add_file(tmp_path, "txn_history", transfers)
+    rows = by(supervised_training.train_random_forest(spark, data_dir), "row_id").values()
+    assert f1_score([row for row in rows if row["split"] == "test"]) >= 0.95
 
 
 def test_the_logistic_fit_reaches_the_minimum(spark, medium_tables):
@@ -88,7 +100,8 @@ def test_one_class_gives_no_coefficients_but_still_a_binary_forest(spark, tmp_pa
     # Models must also work in a session that has used an observation.
     spark.range(1).observe(Observation(), F.count("*")).collect()
     examples = read_training_examples(spark, data_dir)
-    classified = fit_random_forest(examples, n_trees=3).classify(examples)
+    forest = fit_random_forest(examples, settings=RandomForestSettings(n_trees=3))
+    classified = forest.classify(examples)
     assert set(classified.select("prediction", "confidence").collect()) == {(0, 1.0)}
 
 

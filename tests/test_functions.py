@@ -42,11 +42,6 @@ def test_integers_must_fit_32_bits(spark):
     assert_maps(spark, numbers.parse_integer, "string", cases)
 
 
-def test_rounding_to_two_bits_picks_the_nearest_step(spark):
-    cases = {0.0: 0.0, 1.2: 1.0, 1.3: 1.5, -5.1: -6.0, 1000.0: 1024.0, 1.7e308: 1.7e308}
-    assert_maps(spark, lambda x: numbers.round_to_bits(x, 2), "double", cases)
-
-
 def test_event_times_need_a_zone_and_a_real_date(spark):
     readable = {
         "2025-03-06T21:00:00.000001Z": datetime(2025, 3, 6, 21, 0, 0, 1, UTC),

@@ -20,7 +20,6 @@ from ledgerhawk.jobs import (
     requests,
 )
 from ledgerhawk.location import Location
-from ledgerhawk.operators import encoding
 from ledgerhawk.operators.encoding import Vocabulary
 from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans import scratch
@@ -138,15 +137,18 @@ def test_anomaly_preparation_writes_four_outputs_that_line_up(spark, ledger_dir,
 
 def test_a_saved_vocabulary_refuses_new_values(spark, ledger_dir, out):
     preparation.fit_type_encoding(spark, ledger_dir, str(out))
-    types = Vocabulary.load(Location(spark, out / "type_codes.json"))
+    types = Vocabulary.load(Location(spark, out / "type_codes"))
     with pytest.raises(Exception, match="the vocabulary of type lacks: WIRE"):
         types.encode(local_table(spark, [{"type": "WIRE"}], "type string")).collect()
 
 
-def test_an_identifier_is_not_taken_for_a_category(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 3)
+def test_a_vocabulary_of_any_size_gives_codes_but_no_indicators(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(250_000).selectExpr("id", "lpad(string(id), 6, '0') AS type")
+    types = Vocabulary.fit(rows)
+    assert types.encode(rows).filter("type_code = id").count() == 250_000
     with pytest.raises(TooLargeError):
-        Vocabulary.fit(spark.range(4).selectExpr("string(id) AS type"))
+        types.indicators()
 
 
 def test_all_tables_of_the_study_describe_the_distinct_rows(spark, ledger_dir, out):
