@@ -33,12 +33,11 @@ def snapshot_progress(
 ) -> DataFrame:
     """Copy the progress log of any streaming job to the table ``batch_metrics``.
 
-    A run is named by its start in microseconds. ``predict_ms`` is null, because the model runs
-    in one stage with the rest of a batch and is not timed apart.
+    A run is named by its start in microseconds. Only the alerting jobs measure ``predict_ms``.
     """
     log = ProgressLog((Location(spark, data_dir) / "progress").require("progress log"))
-    named = {"run_id": F.unix_micros("run_started_at"), "predict_ms": F.lit(None)}
-    return _save(log.read_batch_metrics().withColumns(named), "batch_metrics", output_dir)
+    reports = log.read_batch_metrics().withColumn("run_id", F.unix_micros("run_started_at"))
+    return _save(reports, "batch_metrics", output_dir)
 
 
 def snapshot_predictions(

@@ -53,6 +53,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._path).isFile()
 
+    def modified_at(self) -> datetime:
+        millis = self._files.getFileStatus(self._path).getModificationTime()
+        return datetime.fromtimestamp(millis / 1_000, UTC)
+
     def parquet_files(self) -> Iterator[tuple[int, int]]:
         """Bytes and row groups of each file in here; lazily, so a huge table need not be listed."""
         parquet = self.spark._jvm.org.apache.parquet.hadoop

@@ -45,6 +45,11 @@ def raise_alerts(
     )
 
 
+def message_alerts(scored: DataFrame) -> DataFrame:
+    """The alerts of scored messages, as the live alert store keeps them."""
+    return raise_alerts(scored, [*ARRIVAL_ORDER, "transaction_id", "event_time"])
+
+
 def latest_alert_store(location: Location) -> KeyedStore:
     """A store of alerts that keeps the most recently detected one of each transaction.
 

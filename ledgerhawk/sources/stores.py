@@ -22,23 +22,33 @@ _DELIVERY = "part=delivery-"
 _MERGED = "part=merged-"
 
 
-def with_retries(write: Callable[[], None]) -> None:
+def with_retries(write: Callable[[], None], on_failure: Callable[[], None] = lambda: None) -> None:
     """Attempt a write up to three times. The last failure is raised, so nothing is lost quietly."""
-    for wait in RETRY_WAITS:
+    for wait in (*RETRY_WAITS, None):
         try:
             return write()
         except Exception as error:
+            on_failure()
+            if wait is None:
+                raise
             logger.warning("write failed, trying again in %g s: %s", wait, error)
             sleep(wait)
-    return write()
 
 
 class DeliveryLog:
-    """An append-only table with one folder per delivery, which appears whole or not at all."""
+    """An append-only table with one folder per delivery, which appears whole or not at all.
+
+    ``on_failure`` is called for each attempt at a write that fails.
+    """
 
     def __init__(self, location: Location, schema: StructType):
         self.location = location
         self.schema = schema
+        self.on_failure: Callable[[], None] = lambda: None
+
+    def has(self, delivery: str) -> bool:
+        """Whether a delivery of this name is stored."""
+        return self._folder_of(delivery).exists()
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Store a delivery unless one of the same name is already there."""
@@ -47,7 +57,7 @@ class DeliveryLog:
             # A replayed micro-batch must still run, or the stream's state would miss it.
             rows.write.format("noop").mode("append").save()
         else:
-            with_retries(lambda: self._write(rows, target))
+            with_retries(lambda: self._write(rows, target), self.on_failure)
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -81,7 +91,7 @@ class KeyedStore(DeliveryLog):
 
     ``append`` is for rows that are already unique per key, such as the updates of a streaming
     aggregation; ``upsert`` takes any rows. Every ``fold_after`` deliveries are merged into one
-    folder, to keep reads quick.
+    folder, and as many merged folders in turn, to keep reads quick.
     """
 
     def __init__(
@@ -100,18 +110,24 @@ class KeyedStore(DeliveryLog):
     def upsert(self, rows: DataFrame, delivery: str) -> None:
         """Insert the rows with new keys, and update known keys where the new row wins."""
         if not rows.isEmpty():
-            self.append(self._merge(rows), delivery)
+            self.append(self.merge(rows), delivery)
 
     def append(self, rows: DataFrame, delivery: str) -> None:
-        is_new = not self._folder_of(delivery).exists()
-        if is_new and len(self._parts(_DELIVERY)) >= self.fold_after:
-            self._fold(_DELIVERY)
+        if not self.has(delivery):
+            for prefix in (_DELIVERY, _MERGED):
+                if len(self._parts(prefix)) >= self.fold_after:
+                    self._fold(prefix)
         super().append(rows, delivery)
 
     def read(self) -> DataFrame:
         """The winning row of every key."""
         rows = super().read()
-        return self._merge(rows) if len(self._parts(_DELIVERY, _MERGED)) > 1 else rows
+        return self.merge(rows) if len(self._parts(_DELIVERY, _MERGED)) > 1 else rows
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Of any rows with the store's columns, the winner of every key."""
+        winner = self.wins(F.struct(*self.schema.names))
+        return rows.groupBy(*self.key).agg(winner.alias("winner")).select("winner.*")
 
     def compact(self) -> None:
         """Rewrite the store with one row per key, so that it can be read as a plain table."""
@@ -125,14 +141,10 @@ class KeyedStore(DeliveryLog):
         parts = [self.location / name for name in self._parts(*prefixes)]
         if len(parts) < 2:
             return
-        merged = self._merge(self._read(*parts))
+        merged = self.merge(self._read(*parts))
         with_retries(lambda: self._write(merged, self.location / f"{_MERGED}{uuid.uuid4().hex}"))
         for part in parts:
             part.archive()
 
     def _parts(self, *prefixes: str) -> list[str]:
         return [name for prefix in prefixes for name in self.location.child_names(f"{prefix}*")]
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        winner = self.wins(F.struct(*self.schema.names))
-        return rows.groupBy(*self.key).agg(winner.alias("winner")).select("winner.*")

@@ -5,10 +5,13 @@ Either is read as a stream of ``partition_id``, ``msg_offset``, ``broker_time``
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhawk.errors import ConfigurationError
 from ledgerhawk.location import Location
@@ -30,27 +33,30 @@ _PRODUCER_OPTIONS = {
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on Kafka brokers. Using it needs Spark's Kafka connector on the class path."""
+    """A topic on Kafka brokers. Using it needs Spark's Kafka connector on the class path.
+
+    Reading fails if retention has removed unread messages, unless ``skip_lost_offsets`` is set.
+    """
 
     servers: str
     name: str
+    skip_lost_offsets: bool = False
 
     @classmethod
-    def parse(cls, address: str) -> KafkaTopic:
+    def parse(cls, address: str, skip_lost_offsets: bool = False) -> KafkaTopic:
         """Read an address of the form ``kafka://host:port[,host:port]/topic``."""
         servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
         if not (address.startswith(KAFKA_SCHEME) and servers and name):
             raise ConfigurationError(f"expected {KAFKA_SCHEME}host:port/topic, not {address}")
-        return cls(servers, name)
+        return cls(servers, name, skip_lost_offsets)
 
     def reader_options(self, starting_offsets: str, max_messages: int | None) -> dict[str, str]:
-        """Options of the source. Offsets that retention has removed are skipped, not fatal."""
         limit = {"maxOffsetsPerTrigger": str(max_messages)} if max_messages else {}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
-            "failOnDataLoss": "false",
+            "failOnDataLoss": str(not self.skip_lost_offsets).lower(),
             **limit,
         }
 
@@ -67,6 +73,15 @@ class KafkaTopic:
         )
         return as_messages(reader.load())
 
+    def offset_bounds(self, query: StreamingQuery | None) -> dict[int, tuple[int, int]]:
+        """Per partition where the query stood, and the end that the brokers last told it of."""
+        if not (progress := query and query.lastProgress):
+            return {}
+        source = json.loads(progress.json)["sources"][0]
+        read = (source.get("endOffset") or {}).get(self.name, {})
+        ends = (source.get("latestOffset") or {}).get(self.name, {})
+        return {int(partition): (read.get(partition, 0), end) for partition, end in ends.items()}
+
     def send(self, messages: DataFrame) -> None:
         """Send each ``payload``. Messages have no key, so they spread evenly over partitions."""
         records = messages.select(F.col("payload").alias("value"))
@@ -83,11 +98,26 @@ def as_messages(kafka_records: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class StoredTopic:
     """A topic kept as a Parquet table."""
 
-    location: Location
+    def __init__(self, location: Location):
+        self.location = location
+        self._measured_files: set[str] = set()
+        self._bounds: dict[int, tuple[int, int]] = {}
+
+    def offset_bounds(self) -> dict[int, tuple[int, int]]:
+        """Per partition its first offset and the one after its last. Each file is read once."""
+        reader = self.location.spark.read.schema("partition_id bigint, msg_offset bigint")
+        files = set(reader.parquet(str(self.location)).inputFiles())
+        if new_files := files - self._measured_files:
+            found = reader.parquet(*map(unquote, new_files)).groupBy("partition_id")
+            found = found.agg(F.min("msg_offset"), F.max("msg_offset") + 1)
+            for partition, *own in found.collect():
+                offsets = [*own, *self._bounds.get(partition, ())]
+                self._bounds[partition] = min(offsets), max(offsets)
+        self._measured_files = files
+        return dict(self._bounds)
 
     def follow(self, max_files: int | None = None) -> DataFrame:
         """Stream the topic from its earliest messages."""

@@ -1,25 +1,28 @@
 """Scoring the payment stream with the anomaly model, and raising alerts."""
 
 from dataclasses import asdict, replace
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions import payments
-from ledgerhawk.models.anomaly import AnomalyModel, fit_anomaly_model
+from ledgerhawk.models.anomaly import fit_anomaly_model
 from ledgerhawk.models.forest_training import PRODUCTION, ForestSettings
 from ledgerhawk.models.registry import PRODUCTION_MODEL, load_model, load_package, save_package
-from ledgerhawk.operators.alerts import UNKNOWN_ID, raise_alerts
+from ledgerhawk.operators.alerts import UNKNOWN_ID
 from ledgerhawk.operators.datasets import anomaly_rows
 from ledgerhawk.operators.messages import decode
 from ledgerhawk.operators.telemetry import with_run_progress
-from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY
+from ledgerhawk.schema import MESSAGE_KEY
 from ledgerhawk.sources.documents import DocumentCollection
 from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.sources.tables import read_table
+from ledgerhawk.streaming.detection import PREVIEW_ROWS, Detection, Previews
+from ledgerhawk.streaming.positions import PositionLog
+from ledgerhawk.streaming.progress import ProgressLog
 from ledgerhawk.streaming.runner import StreamJob, StreamOptions
-from ledgerhawk.streaming.state import keep_first_arrivals
 
 # The only payment types in which fraud has been seen.
 RISKY_TYPES = ("TRANSFER", "CASH_OUT")
@@ -47,18 +50,22 @@ def stream_fraud_alerts(
     model_dir: str | None = None,
     model_id: str = PRODUCTION_MODEL,
     mirror_uri: str | None = None,
+    group_id: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Watch the payment stream, and raise a graded alert for every transaction the model suspects.
 
-    This is the job that runs in production. The table ``alerts`` holds one alert per transaction,
-    from its first alerting message, also after restarts and replays. ``counts`` reports received
-    and rejected messages. With ``mirror_uri`` the alerts also go to that MongoDB collection.
+    The table ``alerts`` holds one alert per transaction, from its first alerting message, also
+    after restarts and replays. ``counts`` reports received and rejected messages after each batch.
+    With ``mirror_uri`` the alerts also go to that MongoDB collection, and with a ``group_id`` the
+    job logs its lag like ``stream_source_lag``.
     """
     job = StreamJob(spark, data_dir, output_dir, options)
     mirror = DocumentCollection(mirror_uri) if mirror_uri else None
-    alerts = _run_alerting(job, load_model(spark, model_dir or data_dir, model_id), mirror)
-    job.output.report("counts", job.progress.totals("received", "rejected", "written"))
+    model = load_model(spark, model_dir or data_dir, model_id)
+    positions = PositionLog(job, group_id) if group_id else None
+    detection = Detection(job, model, mirror, positions=positions)
+    alerts = detection.run(job.counts_report("received", "rejected", "written"))
     return alerts.drop("broker_time").fillna({"transaction_id": UNKNOWN_ID})
 
 
@@ -73,17 +80,66 @@ def stream_progress_log(
 ) -> DataFrame:
     """Run ``stream_fraud_alerts``, and return its telemetry: a row per micro-batch of each run."""
     job = StreamJob(spark, data_dir, output_dir, options)
-    _run_alerting(job, load_model(spark, model_dir or data_dir, model_id))
-    figures = ("process_ms", "trigger_ms", "rejected_rows", "alerts_written", "error_count")
-    return with_run_progress(job.progress.read_batch_metrics(), *figures, "error")
+    Detection(job, load_model(spark, model_dir or data_dir, model_id)).run()
+    durations = ("process_ms", "trigger_ms", "predict_ms")
+    counts = ("rejected_rows", "alerts_written", "error_count")
+    return with_run_progress(job.progress.read_batch_metrics(), *durations, *counts, "error")
 
 
-def _run_alerting(
-    job: StreamJob, model: AnomalyModel, mirror: DocumentCollection | None = None
+def stream_live_detection(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    model_id: str = PRODUCTION_MODEL,
+    mirror_uri: str | None = None,
+    group_id: str | None = None,
+    n_rows: int = PREVIEW_ROWS,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    scored = model.score(valid_payments(job.messages()))
-    alerts = raise_alerts(scored, [*ARRIVAL_ORDER, "transaction_id", "event_time"])
-    return keep_first_arrivals(job, "alerts", alerts, mirror)
+    """Run alerts, previews and running totals as one job, which scores each message once.
+
+    Beside the ``alerts`` of ``stream_fraud_alerts`` it keeps the ``previews`` of
+    ``stream_batch_preview``, and publishes the report ``totals`` after every batch. With a
+    ``group_id`` it also logs its lag like ``stream_source_lag``. Returns the stored alerts, each
+    with the final totals.
+    """
+    job = StreamJob(spark, data_dir, output_dir, options)
+    detection = Detection(
+        job,
+        load_model(spark, model_dir or data_dir, model_id),
+        mirror=DocumentCollection(mirror_uri) if mirror_uri else None,
+        previews=Previews(job, n_rows),
+        positions=PositionLog(job, group_id) if group_id else None,
+    )
+    alerts = detection.run(lambda: job.output.report("totals", _live_totals(job.progress)))
+    totals = (job.output / "totals.json").read_json()
+    counts = "received scored rejected alerts normal alerts_written batches errors".split()
+    return alerts.fillna({"transaction_id": UNKNOWN_ID}).select(
+        *MESSAGE_KEY,
+        "transaction_id",
+        "anomaly_score",
+        "severity",
+        *(F.lit(totals[name]).cast("bigint").alias(name) for name in counts),
+        F.lit(totals["mean_predict_ms"]).alias("mean_predict_ms"),
+    )
+
+
+def _live_totals(progress: ProgressLog) -> dict[str, float]:
+    """Counts since the first start; uptime and throughput are those of the present run."""
+    totals = progress.totals("received", "scored", "rejected", "alerts", "batches", "errors")
+    more = progress.totals("written", "predict_micros", "scoring_batches")
+    uptime = (datetime.now(UTC) - progress.started_at).total_seconds()
+    return {
+        **totals,
+        "normal": totals["scored"] - totals["alerts"],
+        "alerts_written": more["written"],
+        "mean_predict_ms": more["predict_micros"] / 1_000 / max(more["scoring_batches"], 1),
+        "fraud_pct": round(100 * totals["alerts"] / max(totals["scored"], 1), 2),
+        "uptime_seconds": round(uptime, 2),
+        "rows_per_second": round(progress.run_totals["scored"] / uptime, 2),
+    }
 
 
 def rule_and_model_alerts(

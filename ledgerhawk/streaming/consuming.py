@@ -4,20 +4,22 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerhawk.functions.json_text import to_json_object
 from ledgerhawk.functions.payments import log_line
 from ledgerhawk.operators.messages import decode
 from ledgerhawk.operators.telemetry import last_positions
-from ledgerhawk.plans.materialize import collect_bounded, evaluate_once, pin
+from ledgerhawk.plans.materialize import cached, pin
 from ledgerhawk.schema import ACCOUNT_NAMES, LABEL, MESSAGE_FIELDS, MESSAGE_KEY
 from ledgerhawk.sources.stores import DeliveryLog, KeyedStore
 from ledgerhawk.sources.tables import read_table
+from ledgerhawk.streaming.positions import PositionLog
 from ledgerhawk.streaming.runner import StreamJob, StreamOptions
 from ledgerhawk.streaming.state import keep_first_arrivals
 
-# Every group gets its own copy of each message, so one job serves this many at most.
-MAX_CONSUMER_GROUPS = 10_000
+_DELIVERY_COLUMNS = "group_id string, partition_id bigint, msg_offset bigint, transaction_id string"
+_BEFORE_ALL_OFFSETS = -(2**63)
 
 
 def archive_messages(
@@ -55,21 +57,55 @@ def consume_message_lines(
         fields, line = MESSAGE_FIELDS, to_json_object(*MESSAGE_FIELDS, indented=True)
     else:
         fields, line = ("type", "amount", LABEL, *ACCOUNT_NAMES), log_line()
-    is_object = F.col("is_object")
-    lines = (
-        decode(job.messages(), fields)
-        .drop("payload")
-        .observe(
-            "reading",
-            F.count_if(is_object).alias("consumed"),
-            F.count_if(~is_object).alias("skipped"),
+    readable = F.when(F.col("is_object"), line).alias("line")
+    lines = decode(job.messages(), fields).select(*MESSAGE_KEY, readable)
+    log = DeliveryLog(job.output / "lines", lines.schema)
+
+    def deliver(batch: DataFrame, delivery: str) -> dict[str, int]:
+        with cached(batch):
+            log.append(batch.dropna(subset="line"), delivery)
+            received, consumed = batch.agg(F.count("*"), F.count("line")).first()
+        return {"received": received, "consumed": consumed, "skipped": received - consumed}
+
+    job.for_each_batch(lines, deliver, publish=job.counts_report("consumed", "skipped"))
+    return log.read()
+
+
+def stream_source_lag(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    group_id: str = "ledgerhawk",
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Follow the topic, and log how far the stream is behind in each partition as it goes.
+
+    Polls go to ``consumer_offsets`` under ``group_id``, and ``lag`` reports the latest totals.
+    Returns each partition's lag at the start, after the first batch and at the end.
+    """
+    job = StreamJob(spark, data_dir, output_dir, options)
+    positions = PositionLog(job, group_id)
+
+    def deliver(batch: DataFrame, delivery: str) -> dict[str, int]:
+        figures = F.count("*").alias("received"), (F.max("msg_offset") + 1).alias("next_offset")
+        read = batch.groupBy("partition_id").agg(*figures).collect()
+        positions.poll(delivery, read)
+        return {"received": sum(row.received for row in read)}
+
+    job.for_each_batch(job.messages().select(*MESSAGE_KEY), deliver)
+    lag = F.col("end_offset") - F.col("next_offset")
+    return (
+        positions.polls.read()
+        .groupBy("partition_id")
+        .agg(
+            *(F.max(name).alias(name) for name in ("consumed", "end_offset", "next_offset")),
+            F.min_by(lag, "poll_no").alias("start_lag"),
+            F.max(F.when(F.col("poll_no") == 1, lag)).alias("first_batch_lag"),
+            F.max_by(lag, "poll_no").alias("final_lag"),
+            F.count("*").alias("polls"),
         )
-        .filter(is_object)
-        .select(*MESSAGE_KEY, line.alias("line"))
     )
-    logged = job.append("lines", lines)
-    job.output.report("counts", job.progress.totals("consumed", "skipped"))
-    return logged
 
 
 def stream_dedup_ids(
@@ -86,8 +122,8 @@ def stream_dedup_ids(
     """
     job = StreamJob(spark, data_dir, output_dir, options)
     fields = ["transaction_id", "type", "amount"]
-    readable = decode(job.messages(), fields).filter("is_object")
-    return keep_first_arrivals(job, "payments", readable.drop("payload", "is_object"))
+    decoded = decode(job.messages(), fields).drop("payload")
+    return keep_first_arrivals(job, "payments", decoded, keep="is_object")
 
 
 def consumer_group_resume(
@@ -114,31 +150,35 @@ def consumer_group_resume(
     )
     known = polled.unionByName(positions.read())
     starts = pin(known.groupBy(*place).agg(F.max("next_offset").alias("next_offset")))
-    unread = decode(_with_readers(job.messages(), starts), ["transaction_id"]).select(
-        F.explode("readers").alias("group_id"), *MESSAGE_KEY, "transaction_id"
-    )
-    deliveries = DeliveryLog(job.output / "deliveries", unread.schema)
+    messages = job.messages()
+    deliveries = DeliveryLog(job.output / "deliveries", StructType.fromDDL(_DELIVERY_COLUMNS))
 
     def deliver(batch: DataFrame, delivery: str) -> None:
-        deliveries.append(batch, delivery)
+        with cached(batch):
+            deliveries.append(_unread(batch, starts), delivery)
         delivered = deliveries.read_delivery(delivery).groupBy(*place)
         positions.append(delivered.agg((F.max("msg_offset") + 1).alias("next_offset")), delivery)
 
-    job.for_each_batch(unread, deliver)
+    job.for_each_batch(messages, deliver)
     return deliveries.read()
 
 
-def _with_readers(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """The messages that some group has yet to read, with those groups as ``readers``.
+def _unread(batch: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each message once for every group that has yet to read it.
 
     A group without an offset in a partition has read none of it.
     """
-    groups = collect_bounded(starts.select("group_id").distinct(), MAX_CONSUMER_GROUPS, "groups")
-    everyone = F.lit([group.group_id for group in groups]).cast("array<string>")
-    per_partition = starts.groupBy("partition_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("group_id", "next_offset"))).alias("starts")
+    partitions = batch.agg(F.collect_set("partition_id")).first()[0]
+    in_each_partition = F.explode(F.lit(partitions).cast("array<bigint>"))
+    readers = (
+        starts.select("group_id")
+        .distinct()
+        .withColumn("partition_id", in_each_partition)
+        .join(starts, ["group_id", "partition_id"], "left")
+        .withColumn("next_offset", F.coalesce("next_offset", F.lit(_BEFORE_ALL_OFFSETS)))
     )
-    past_it = F.map_keys(F.map_filter("starts", lambda _, start: start > F.col("msg_offset")))
-    readers = F.array_except(everyone, F.coalesce(past_it, F.array()))
-    marked = messages.join(pin(per_partition), "partition_id", "left")
-    return evaluate_once(marked, "readers", readers).filter(F.size("readers") > 0).drop("starts")
+    is_unread = F.col("msg_offset") >= F.col("next_offset")
+    slowest = pin(readers.groupBy("partition_id").agg(F.min("next_offset").alias("next_offset")))
+    wanted = batch.join(slowest, "partition_id").filter(is_unread).drop("next_offset")
+    decoded = decode(wanted, ["transaction_id"]).select(*MESSAGE_KEY, "transaction_id")
+    return decoded.join(pin(readers), "partition_id").filter(is_unread)

@@ -1,14 +1,11 @@
 """Turning the payment stream into feature rows, classifications and previews."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerhawk.functions import payments
 from ledgerhawk.location import Location
-from ledgerhawk.models.classifiers import FraudClassifier, fit_random_forest
+from ledgerhawk.models.classifiers import FraudClassifier, RandomForestSettings, fit_random_forest
 from ledgerhawk.models.registry import PRODUCTION_MODEL, load_model, load_scaler
 from ledgerhawk.operators.messages import decode
 from ledgerhawk.operators.requests import require_features
@@ -17,17 +14,9 @@ from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY, REQUEST_FIELDS, TYPE_F
 from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.sources.tables import read_training_examples
 from ledgerhawk.streaming.alerting import valid_payments
+from ledgerhawk.streaming.detection import PREVIEW_ROWS, Previews
 from ledgerhawk.streaming.runner import StreamJob, StreamOptions
 
-logger = logging.getLogger(__name__)
-
-_PREVIEW_COLUMNS = (
-    "batch string, place int, partition_id bigint, msg_offset bigint, transaction_id string, "
-    "type string, amount double, prediction int, anomaly_score double, batch_rows bigint, "
-    "rows_not_shown bigint"
-)
-_LOGGED_COLUMNS = ("transaction_id", "type", "amount", "prediction", "anomaly_score")
-
 
 def stream_feature_table(
     spark: SparkSession,
@@ -62,6 +51,7 @@ def stream_classify_confidence(
     output_dir: str | None = None,
     *,
     classifier_dir: str | None = None,
+    settings: RandomForestSettings = RandomForestSettings(),
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Give a supervised second opinion on the stream: a label and its confidence per payment.
@@ -72,7 +62,7 @@ def stream_classify_confidence(
     job = StreamJob(spark, data_dir, output_dir, options)
     saved = Location(spark, classifier_dir or job.output / "classifier")
     if not classifier_dir and not saved.exists():
-        fit_random_forest(read_training_examples(spark, data_dir)).save(saved)
+        fit_random_forest(read_training_examples(spark, data_dir), settings=settings).save(saved)
     classifier = FraudClassifier.load(saved)
 
     is_usable = payments.is_classifiable().eqNullSafe(True)
@@ -106,7 +96,7 @@ def stream_batch_preview(
     *,
     model_dir: str | None = None,
     model_id: str = PRODUCTION_MODEL,
-    n_rows: int = 15,
+    n_rows: int = PREVIEW_ROWS,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Let operators glance at live scoring: the earliest payments of every micro-batch.
@@ -116,25 +106,11 @@ def stream_batch_preview(
     """
     job = StreamJob(spark, data_dir, output_dir, options)
     model = load_model(spark, model_dir or data_dir, model_id)
-    previews = DeliveryLog(job.output / "previews", StructType.fromDDL(_PREVIEW_COLUMNS))
+    previews = Previews(job, n_rows)
 
     def deliver(batch: DataFrame, delivery: str) -> None:
         with cached(batch):
-            batch_rows = batch.count()
-            not_shown = max(batch_rows - n_rows, 0)
-            shown = model.score(batch.orderBy(*ARRIVAL_ORDER).limit(n_rows)).withColumns(
-                {
-                    "batch": F.lit(delivery),
-                    "place": F.row_number().over(Window.orderBy(*ARRIVAL_ORDER)),
-                    "batch_rows": F.lit(batch_rows).cast("bigint"),
-                    "rows_not_shown": F.lit(not_shown).cast("bigint"),
-                }
-            )
-            previews.append(shown, delivery)
-        if logger.isEnabledFor(logging.INFO):
-            table = previews.read_delivery(delivery).orderBy("place").select(*_LOGGED_COLUMNS)
-            text = table.toPandas().to_string(index=False)
-            logger.info("batch %s, %d more not shown:\n%s", delivery, not_shown, text)
+            previews.show(model.score(previews.earliest(batch)), batch.count(), delivery)
 
     job.for_each_batch(valid_payments(job.messages()), deliver)
-    return previews.read()
+    return previews.log.read()

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.times import MICROS_PER_SECOND, micros_between
+from ledgerhawk.location import Location
 from ledgerhawk.operators.messages import decode, may_mention
-from ledgerhawk.streaming.runner import LARGE_STATE, StreamJob, StreamOptions
+from ledgerhawk.plans.materialize import cached
+from ledgerhawk.schema import MESSAGE_KEY
+from ledgerhawk.sources.stores import DeliveryLog
+from ledgerhawk.streaming.runner import StreamJob, StreamOptions
 
 # A message whose event time is further than this from its arrival is too late, or wrong.
 MAX_CLOCK_GAP_SECONDS = 10
 
-_JOIN_KEY = ("account", "amount", "slot")
-
-# An inner join emits nothing when time alone passes, so expiry can wait for the next messages.
-_JOIN_STATE = {**LARGE_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# Waiting messages are filed by periods of this many times the longest gap within a pair.
+_GAPS_PER_PERIOD = 15
 
 
 def stream_transfer_cashout(
@@ -24,40 +26,122 @@ def stream_transfer_cashout(
     output_dir: str | None = None,
     *,
     within_seconds: int = 60,
-    partition_lag_seconds: int = 60,
+    grace_seconds: int = 86_400,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Catch transfers whose exact amount is cashed out by their receiver within a minute.
 
-    Pairs go to the table ``pairs``, whichever message arrives first. Messages wait in the
-    checkpoint until the watermark shows that they can no longer pair. ``partition_lag_seconds``
-    is how far reading one partition may fall behind another before pairs could be missed.
+    Pairs go to the table ``pairs``, whichever message arrives first and however far one partition
+    lags behind another. Messages wait in the table ``waiting``, filed by period, and a batch reads
+    only the periods that it touches. A period is forgotten once every partition has passed it by
+    ``grace_seconds``, which leaves time for a partition that has not been seen yet. Messages that
+    come later still are counted as ``too_late`` in ``counts``.
     """
     job = StreamJob(spark, data_dir, output_dir, options)
     messages = job.messages()
-    # One message may be stamped early and the next late, hence twice the clock gap.
-    patience = f"{2 * MAX_CLOCK_GAP_SECONDS + partition_lag_seconds + 1} seconds"
+    waiting = _WaitingLegs(job.output / "waiting", within_seconds)
+    shape = _pairs(_legs(messages).withColumn("is_new", F.lit(True)), within_seconds).schema
+    pairs = DeliveryLog(job.output / "pairs", shape)
+
+    def deliver(batch: DataFrame, delivery: str) -> dict[str, int]:
+        with cached(batch), cached(_legs(batch)) as legs:
+            nearby, too_late = waiting.around(legs, delivery)
+            pairs.append(_pairs(nearby, within_seconds), delivery)
+            waiting.add(legs, delivery)
+            read = batch.groupBy(F.col("partition_id").cast("string"))
+            read = read.agg(F.unix_seconds(F.max("broker_time")), F.count("*")).collect()
+        waiting.forget({partition: clock for partition, clock, _ in read}, grace_seconds)
+        return {"received": sum(count for _, _, count in read), "too_late": too_late}
+
+    job.for_each_batch(messages, deliver, publish=job.counts_report("received", "too_late"))
+    return pairs.read()
+
+
+class _WaitingLegs:
+    """The transfers and cash-outs of earlier batches, in a folder per period of event time."""
+
+    def __init__(self, folder: Location, within_seconds: int):
+        self._folder, self._reach = folder, within_seconds
+        self._period = within_seconds * _GAPS_PER_PERIOD
+        self._clocks = folder / "_clocks" / "latest.json"
+        saved = self._clocks.read_json() if self._clocks.exists() else {}
+        self._reached: dict[str, int] = saved.get("reached", {})
+        self._first_kept: int | None = saved.get("first_kept")
+
+    def around(self, legs: DataFrame, delivery: str) -> tuple[DataFrame, int]:
+        """The new legs and the stored ones near them, and how many reach into forgotten periods."""
+        second = F.unix_seconds("sent_at")
+        ends = (F.floor((second + shift) / self._period) for shift in (-self._reach, self._reach))
+        spans = legs.groupBy(*ends).count().collect()
+        kept_from = self._first_kept
+        too_late = sum(n for first, _, n in spans if kept_from is not None and first < kept_from)
 
+        touched = {f"period={period}" for first, last, _ in spans for period in (first, last)}
+        folders = [str(self._folder / name) for name in touched.intersection(self._periods())]
+        nearby = legs.withColumn("is_new", F.lit(True))
+        if folders:
+            # A replayed batch finds its own legs here already, and later ones find them twice.
+            stored = legs.sparkSession.read.parquet(*folders).filter(F.col("delivery") != delivery)
+            stored = stored.drop("delivery").distinct().withColumn("is_new", F.lit(False))
+            nearby = nearby.unionByName(stored)
+        return nearby, too_late
+
+    def add(self, legs: DataFrame, delivery: str) -> None:
+        """File the legs of a batch."""
+        period = F.floor(F.unix_seconds("sent_at") / self._period)
+        filed = legs.withColumns({"delivery": F.lit(delivery), "period": period})
+        writer = filed.hint("rebalance", "period").write.mode("append")
+        writer.partitionBy("period").parquet(str(self._folder))
+
+    def forget(self, clocks: dict[str, int], grace_seconds: int) -> None:
+        """Set aside the periods that no partition needed any more when this batch began.
+
+        Only then are the batch's own ``clocks`` noted, so that a replay still finds all it needs.
+        """
+        if self._reached:
+            patience = grace_seconds + self._reach + MAX_CLOCK_GAP_SECONDS
+            first_needed = (min(self._reached.values()) - patience) // self._period
+            for name in self._periods():
+                if (period := int(name.removeprefix("period="))) < first_needed:
+                    (self._folder / name).archive()
+                    self._first_kept = max(self._first_kept or period, period + 1)
+        for partition, clock in clocks.items():
+            self._reached[partition] = max(self._reached.get(partition, clock), clock)
+        self._clocks.write_json({"reached": self._reached, "first_kept": self._first_kept})
+
+    def _periods(self) -> list[str]:
+        return self._folder.child_names("period=*")
+
+
+def _legs(messages: DataFrame) -> DataFrame:
+    """The transfers and cash-outs that move money, name the account and arrived on time."""
+    candidates = messages.filter(may_mention("TRANSFER") | may_mention("CASH_OUT"))
+    is_transfer, is_cashout = F.col("type") == "TRANSFER", F.col("type") == "CASH_OUT"
+    account = F.when(is_transfer, F.col("nameDest")).when(is_cashout, F.col("nameOrig"))
+    clock_gap = F.abs(micros_between("event_time", "broker_time"))
+    return (
+        decode(candidates, ["type", "amount", "nameOrig", "nameDest", "timestamp"])
+        .withColumn("account", account)
+        .filter((F.col("amount") > 0) & (F.col("account") != ""))
+        .filter(clock_gap <= MAX_CLOCK_GAP_SECONDS * MICROS_PER_SECOND)
+        .select(*MESSAGE_KEY, "type", "account", "amount", F.col("event_time").alias("sent_at"))
+    )
+
+
+def _pairs(legs: DataFrame, within_seconds: int) -> DataFrame:
+    """The pairs in which at least one leg ``is_new``."""
     # The time slot is part of the join key. So an account that moves one amount over and over
     # is spread over tasks, and a message is compared only with those near it in time.
     slot = F.floor(F.unix_seconds("sent_at") / within_seconds)
-    transfers = (
-        _punctual(messages, "TRANSFER", account="nameDest")
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .withWatermark("sent_at", patience)
-        .alias("transfer")
-    )
-    cashouts = (
-        _punctual(messages, "CASH_OUT", account="nameOrig")
-        .withColumn("slot", slot)
-        .withWatermark("sent_at", patience)
-        .alias("cashout")
-    )
+    transfers = legs.filter(F.col("type") == "TRANSFER")
+    transfers = transfers.withColumn("slot", F.explode(F.array(slot, slot + 1))).alias("transfer")
+    cashouts = legs.filter(F.col("type") == "CASH_OUT").withColumn("slot", slot).alias("cashout")
 
     paid, cashed = F.col("transfer.sent_at"), F.col("cashout.sent_at")
-    shared = [F.col(f"transfer.{key}") == F.col(f"cashout.{key}") for key in _JOIN_KEY]
+    shared = [F.expr(f"transfer.{key} = cashout.{key}") for key in ("account", "amount", "slot")]
     in_time = cashed.between(paid, paid + timedelta(seconds=within_seconds))
-    pairs = transfers.join(cashouts, [*shared, in_time]).select(
+    is_new = F.col("transfer.is_new") | F.col("cashout.is_new")
+    return transfers.join(cashouts, [*shared, in_time, is_new]).select(
         F.col("transfer.partition_id").alias("transfer_partition"),
         F.col("transfer.msg_offset").alias("transfer_offset"),
         F.col("cashout.partition_id").alias("cashout_partition"),
@@ -66,22 +150,3 @@ def stream_transfer_cashout(
         "transfer.amount",
         micros_between(paid, cashed).alias("gap_micros"),
     )
-    return job.append("pairs", pairs, _JOIN_STATE)
-
-
-def _punctual(messages: DataFrame, payment_type: str, account: str) -> DataFrame:
-    """The messages of one type that move money, name the account and arrived on time."""
-    fields = ["type", "amount", account, "timestamp"]
-    clock_gap = F.abs(micros_between("event_time", "broker_time"))
-    return (
-        decode(messages.filter(may_mention(payment_type)), fields)
-        .filter((F.col("type") == payment_type) & (F.col("amount") > 0) & (F.col(account) != ""))
-        .filter(clock_gap <= MAX_CLOCK_GAP_SECONDS * MICROS_PER_SECOND)
-        .select(
-            "partition_id",
-            "msg_offset",
-            F.col(account).alias("account"),
-            "amount",
-            F.col("event_time").alias("sent_at"),
-        )
-    )

@@ -1,14 +1,18 @@
 """A lasting record of a streaming job's micro-batches."""
 
 import logging
+import uuid
+from collections import Counter
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerhawk.functions.numbers import flag, or_zero, total
+from ledgerhawk.functions.numbers import or_zero
 from ledgerhawk.location import Location
 from ledgerhawk.plans.materialize import local_table
 
@@ -21,25 +25,45 @@ REPORT_COLUMNS = (
 )
 
 
+def delivery_name(query_id: str, batch_id: int) -> str:
+    """What a micro-batch is known by: the same in a replay, another under a new checkpoint."""
+    return f"{query_id}-{batch_id:010d}"
+
+
 class ProgressLog:
-    """A table with one small JSON report per micro-batch. Writing one starts no Spark job.
+    """A table with a small JSON report per micro-batch, in a folder per day.
 
-    Each start of a job is a run of its own. ``counters`` holds whatever the job observes on
-    its stream, and ``error`` why a batch failed. Reports follow their batches by a few seconds,
-    so a job that is killed outright may lose the last ones.
+    An instance is one run of the job. ``counters`` holds whatever the job counts, and ``error``
+    why a batch failed. Each report also carries the totals of all runs so far, so neither writing
+    one nor asking for the totals starts a Spark job or reads older reports.
     """
 
     def __init__(self, location: Location):
         self.location = location
-        self._last_recorded: dict[str, int] = {}
-
-    def record_batches(self, query: StreamingQuery, started_at: datetime) -> None:
-        """Add the batches that the query has finished since the last call."""
+        self.run_id, self.started_at = str(uuid.uuid4()), datetime.now(UTC)
+        self.run_totals: Counter[str] = Counter()
+        self._last_batch = -1
+        self._failed_attempts = 0
+
+    def record(
+        self, query_id: str, batch_id: int, counters: Mapping[str, int], **figures: Any
+    ) -> None:
+        """Add a batch, unless an earlier run did and then died before it could commit it."""
+        delivery = delivery_name(query_id, batch_id)
+        if delivery != self._latest["last_delivery"]:
+            self._write(batch_id, {**counters, "batches": 1}, last_delivery=delivery, **figures)
+        self._last_batch = batch_id
+
+    def record_finished(self, query: StreamingQuery) -> None:
+        """Add, from Spark's own progress, the batches that did not report with their delivery.
+
+        Such reports follow their batches by a few seconds, and a kill may lose the last ones.
+        """
         latest = query.lastProgress
-        none_missed = latest is not None and latest.batchId <= self._last_batch(query) + 1
+        none_missed = latest is not None and latest.batchId <= self._last_batch + 1
         for progress in [latest] if none_missed else query.recentProgress:
             durations = progress.durationMs
-            if "addBatch" not in durations or progress.batchId <= self._last_batch(query):
+            if "addBatch" not in durations or progress.batchId <= self._last_batch:
                 continue
             began = datetime.fromisoformat(progress.timestamp)
             counters = {
@@ -47,28 +71,24 @@ class ProgressLog:
                 for observed in progress.observedMetrics.values()
                 for name, count in observed.asDict().items()
             }
-            self._write(
-                query,
+            self.record(
+                query.id,
                 progress.batchId,
-                run_started_at=started_at,
+                counters,
                 finished_at=began + timedelta(milliseconds=durations["triggerExecution"]),
                 input_rows=progress.numInputRows,
                 process_ms=durations["addBatch"],
                 trigger_ms=durations["triggerExecution"],
-                counters=counters,
             )
 
-    def record_failure(self, query: StreamingQuery, started_at: datetime, error: Exception) -> None:
-        """Close a run with a report, after its last finished batch, of what ended it."""
-        self.record_batches(query, started_at)
-        self._write(
-            query,
-            self._last_batch(query) + 1,
-            run_started_at=started_at,
-            finished_at=datetime.now(UTC),
-            input_rows=0,
-            error=str(error),
-        )
+    def count_failed_attempt(self) -> None:
+        """Note a write that failed; the next report counts it among its ``errors``."""
+        self._failed_attempts += 1
+
+    def record_failure(self, error: Exception) -> None:
+        """Close the run with a report, after its last finished batch, of what ended it."""
+        self._failed_attempts = max(self._failed_attempts, 1)
+        self._write(self._last_batch + 1, {}, input_rows=0, error=str(error))
 
     def read(self) -> DataFrame:
         """The reports of all runs."""
@@ -77,25 +97,42 @@ class ProgressLog:
         return self.location.spark.read.json(str(self.location), REPORT_COLUMNS, multiLine=True)
 
     def read_batch_metrics(self) -> DataFrame:
-        """The reports with a column each for rejected rows, stored alerts and errors."""
+        """The reports with columns for rejected rows, model time, stored alerts and errors."""
+        counters = F.col("counters")
         return self.read().withColumns(
             {
-                "rejected_rows": or_zero(F.col("counters")["rejected"]),
-                "alerts_written": or_zero(F.col("counters")["written"]),
-                "error_count": flag(F.col("error").isNotNull()),
+                "rejected_rows": or_zero(counters["rejected"]),
+                "predict_ms": counters["predict_micros"] / 1_000,
+                "alerts_written": or_zero(counters["written"]),
+                "error_count": or_zero(counters["errors"]).cast("int"),
             }
         )
 
     def totals(self, *counters: str) -> dict[str, int]:
         """The sums of some counters over all runs."""
-        sums = [total(F.col("counters")[name]).alias(name) for name in counters]
-        return self.read().agg(*sums).first().asDict()
-
-    def _last_batch(self, query: StreamingQuery) -> int:
-        return self._last_recorded.get(query.runId, -1)
-
-    def _write(self, query: StreamingQuery, batch_id: int, **figures: Any) -> None:
-        logger.info("batch %d: %s", batch_id, ", ".join(f"{k}={v}" for k, v in figures.items()))
-        report = {"run_id": query.runId, "batch_id": batch_id, **figures}
-        (self.location / f"{query.runId}-{batch_id}.json").write_json(report)
-        self._last_recorded[query.runId] = batch_id
+        return {name: self._latest["totals"].get(name, 0) for name in counters}
+
+    @cached_property
+    def _latest(self) -> dict[str, Any]:
+        for day in reversed(self.location.child_names("day=*")):
+            if names := (self.location / day).child_names("*.json"):
+                return (self.location / day / names[-1]).read_json()
+        return {"report_no": 0, "last_delivery": None, "totals": {}}
+
+    def _write(self, batch_id: int, counters: Mapping[str, int], **figures: Any) -> None:
+        now, counters = datetime.now(UTC), {**counters, "errors": self._failed_attempts}
+        logger.info("batch %d: %s", batch_id, counters)
+        report = {
+            "report_no": self._latest["report_no"] + 1,
+            "last_delivery": self._latest["last_delivery"],
+            "run_id": self.run_id,
+            "batch_id": batch_id,
+            "run_started_at": self.started_at,
+            "finished_at": now,
+            "counters": counters,
+            "totals": Counter(self._latest["totals"]) + Counter(counters),
+            **figures,
+        }
+        (self.location / f"day={now:%Y-%m-%d}/{report['report_no']:012d}.json").write_json(report)
+        self._latest, self._failed_attempts = report, 0
+        self.run_totals.update(counters)

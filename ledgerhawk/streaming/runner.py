@@ -4,7 +4,8 @@ import threading
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import cached_property
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,12 @@ from ledgerhawk.plans.parallelism import fixed_task_count
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import table_location
 from ledgerhawk.sources.topics import KAFKA_SCHEME, KafkaTopic, StoredTopic
-from ledgerhawk.streaming.progress import ProgressLog
+from ledgerhawk.streaming.progress import ProgressLog, delivery_name
 
 _settings_lock = threading.Lock()
 
 _POLL_SECONDS = 0.02
+_MILLISECOND = timedelta(milliseconds=1)
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # For state that grows with the traffic: keep it on disk, and checkpoint only its changes.
@@ -44,7 +46,8 @@ class StreamOptions:
     ``source`` is ``kafka://host:port/topic`` or a Parquet table; by default it is the job's
     table in the data folder. ``max_per_batch`` limits a micro-batch to that many messages of a
     Kafka topic, or files of a table. A ``live`` job runs every ``trigger_seconds`` until it is
-    stopped; otherwise a job ends once it has caught up.
+    stopped; otherwise a job ends once it has caught up. It fails if Kafka has removed messages
+    that it has not read, unless ``skip_lost_offsets`` is set.
     """
 
     source: str | None = None
@@ -53,6 +56,7 @@ class StreamOptions:
     max_per_batch: int | None = None
     live: bool = False
     trigger_seconds: float = 5.0
+    skip_lost_offsets: bool = False
 
     def __post_init__(self) -> None:
         if self.starting_offsets not in ("earliest", "latest"):
@@ -71,6 +75,7 @@ class StreamJob:
         self.output = Output(spark, output_dir)
         self.checkpoint = Location(spark, options.checkpoint_dir or self.output / "checkpoint")
         self.progress = ProgressLog(self.output / "progress")
+        self._query: StreamingQuery | None = None
 
     def source_table(self, name: str) -> Location:
         """The table to follow: the configured source, or else ``name`` in the data folder."""
@@ -78,12 +83,23 @@ class StreamJob:
             return Location(self.spark, self.options.source).require("source")
         return table_location(self.spark, self.data_dir, name)
 
+    @cached_property
+    def _topic(self) -> KafkaTopic | StoredTopic:
+        if (self.options.source or "").startswith(KAFKA_SCHEME):
+            return KafkaTopic.parse(self.options.source, self.options.skip_lost_offsets)
+        return StoredTopic(self.source_table("txn_messages"))
+
+    def offset_bounds(self) -> dict[int, tuple[int, int]]:
+        """Per partition of the topic, an offset that reading has reached and the present end."""
+        if isinstance(self._topic, KafkaTopic):
+            return self._topic.offset_bounds(self._query)
+        return self._topic.offset_bounds()
+
     def messages(self) -> DataFrame:
         """The raw messages of the payment topic, as a stream."""
-        source, limit = self.options.source or "", self.options.max_per_batch
-        if source.startswith(KAFKA_SCHEME):
-            return KafkaTopic.parse(source).follow(self.spark, self.options.starting_offsets, limit)
-        topic = StoredTopic(self.source_table("txn_messages"))
+        topic, limit = self._topic, self.options.max_per_batch
+        if isinstance(topic, KafkaTopic):
+            return topic.follow(self.spark, self.options.starting_offsets, limit)
         if self.options.starting_offsets == "latest":
             return topic.follow_from_latest(self.checkpoint / "first_offsets", limit)
         return topic.follow(limit)
@@ -99,40 +115,65 @@ class StreamJob:
     def for_each_batch(
         self,
         rows: DataFrame,
-        deliver: Callable[[DataFrame, str], None],
+        deliver: Callable[[DataFrame, str], Mapping[str, int] | None],
         state: Mapping[str, str] | None = None,
+        publish: Callable[[], None] | None = None,
     ) -> None:
         """Run the stream, and hand each micro-batch to ``deliver`` with its delivery name.
 
         A batch that is replayed after a crash comes under the same name. The name includes the
         id of the checkpoint, so a job that starts over is not mistaken for a replay.
+
+        ``deliver`` may return counters, ``received`` among them. They are logged before the batch
+        is committed, so a crash neither loses nor doubles them. ``publish`` is called after each
+        such batch, and before the first.
         """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            query_id = (self.checkpoint / "metadata").read_json()["id"]
-            deliver(batch, f"{query_id}-{batch_id:010d}")
-
+            began, query_id = datetime.now(UTC), (self.checkpoint / "metadata").read_json()["id"]
+            counters = deliver(batch, delivery_name(query_id, batch_id))
+            if counters is None:
+                return
+            planned = (self.checkpoint / f"offsets/{batch_id}").modified_at()
+            triggered, now = min(max(planned, self.progress.started_at), began), datetime.now(UTC)
+            self.progress.record(
+                query_id,
+                batch_id,
+                counters,
+                input_rows=counters["received"],
+                process_ms=(now - began) / _MILLISECOND,
+                trigger_ms=(now - triggered) / _MILLISECOND,
+            )
+            if publish:
+                publish()
+
+        if publish:
+            publish()
         self._run(rows.writeStream.outputMode("update").foreachBatch(on_batch), state)
 
+    def counts_report(self, *counters: str) -> Callable[[], None]:
+        """A ``publish`` step that keeps the totals of some counters in the report ``counts``."""
+        return lambda: self.output.report("counts", self.progress.totals(*counters))
+
     def _run(self, writer: DataStreamWriter, state: Mapping[str, str] | None) -> None:
         interval = self.options.trigger_seconds
         if self.options.live:
             writer = writer.trigger(processingTime=f"{interval} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        started_at = datetime.now(UTC)
         writer = writer.option("checkpointLocation", str(self.checkpoint))
-        query = _start(self.spark, writer, state or {})
+        self._query = query = _start(self.spark, writer, state or {})
         try:
             while _is_active_after(query, interval):
-                self.progress.record_batches(query, started_at)
+                self.progress.record_finished(query)
             query.awaitTermination()
         except StreamingQueryException as error:
-            self.progress.record_failure(query, started_at, error)
+            self.progress.record_finished(query)
+            self.progress.record_failure(error)
             raise
         finally:
             query.stop()
-            self.progress.record_batches(query, started_at)
+            self.progress.record_finished(query)
 
 
 def _is_active_after(query: StreamingQuery, seconds: float) -> bool:

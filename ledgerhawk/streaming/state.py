@@ -5,47 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhawk.operators.alerts import first_arrival_store, transaction_key
+from ledgerhawk.operators.alerts import first_arrival_store
+from ledgerhawk.plans.materialize import cached
 from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY
-from ledgerhawk.sources.documents import DocumentCollection
 from ledgerhawk.sources.stores import KeyedStore
 from ledgerhawk.streaming.runner import LARGE_STATE, SMALL_STATE, StreamJob
 
 
-def keep_first_arrivals(
-    job: StreamJob, table: str, messages: DataFrame, mirror: DocumentCollection | None = None
-) -> DataFrame:
+def keep_first_arrivals(job: StreamJob, table: str, messages: DataFrame, keep: str) -> DataFrame:
     """Run a stream into a table that holds the first message of each ``transaction_id``.
 
-    Messages without an id are all kept. The counter ``written`` tells how many rows each
-    micro-batch stored. They are copied to ``mirror`` too, if there is one.
+    Only messages whose column ``keep`` is true take part, and those without an id all stay. The
+    counter ``written`` tells how many rows each micro-batch stored.
 
     ``dropDuplicates`` would keep an arbitrary copy among those in one micro-batch. So the state
-    holds the earliest arrival of each id instead, and a batch writes the rows in which it set a
-    new earliest. Should a lagging partition deliver an earlier copy later, that copy is written
-    as well and supersedes the stored one.
+    holds the earliest arrival of each id, and nothing else: the messages go around it, and those
+    that it names are written. Should a lagging partition deliver an earlier copy later, that copy
+    is written as well and supersedes the stored one.
     """
-    others = [name for name in messages.columns if name not in ARRIVAL_ORDER]
+    has_id = F.col("transaction_id").isNotNull()
     firsts = (
-        messages.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*transaction_key())
-        .agg(
-            F.min(F.struct(*ARRIVAL_ORDER, "batch_time", *others)).alias("first"),
-            F.max("batch_time").alias("last_seen"),
-        )
-        .filter(F.col("first.batch_time") == F.col("last_seen"))
-        .select(*[F.col("first")[name].alias(name) for name in messages.columns])
-        .observe("stored", F.count("*").alias("written"))
+        messages.filter(F.col(keep) & has_id)
+        .groupBy("transaction_id")
+        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+        .select("first.*", F.lit(True).alias("is_first"))
     )
-    store = first_arrival_store(job.output / table, firsts.schema)
+    store = first_arrival_store(job.output / table, messages.drop(keep).schema)
 
-    def deliver(batch: DataFrame, delivery: str) -> None:
-        store.append(batch, delivery)
-        if mirror:
-            document_id = F.coalesce("transaction_id", F.concat_ws("@", *MESSAGE_KEY))
-            mirror.upsert(store.read_delivery(delivery), document_id)
+    def deliver(batch: DataFrame, delivery: str) -> dict[str, int]:
+        with cached(batch):
+            received = batch.filter(F.col("is_first").isNull()).drop("is_first")
+            named = batch.filter("is_first").select(*MESSAGE_KEY, "is_first")
+            marked = received.filter(keep).join(named, list(MESSAGE_KEY), "left")
+            store.append(marked.filter(F.col("is_first") | ~has_id), delivery)
+            return {"received": received.count(), "written": store.read_delivery(delivery).count()}
 
-    job.for_each_batch(firsts, deliver, LARGE_STATE)
+    job.for_each_batch(messages.unionByName(firsts, allowMissingColumns=True), deliver, LARGE_STATE)
     return store.read()
 
 

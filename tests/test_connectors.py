@@ -5,6 +5,7 @@ All addresses are made up for these tests, and nothing connects to them.
 
 import json
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.datasource import (
@@ -91,12 +92,25 @@ def test_a_job_follows_a_kafka_topic(spark, kafka, tmp_path):
         "kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092",
         "subscribe": "payments",
         "startingoffsets": "latest",
-        "failondataloss": "false",
+        "failondataloss": "true",
         "maxoffsetspertrigger": "5000",
         "minpartitions": str(spark.sparkContext.defaultParallelism),
     }
 
 
+def test_lost_offsets_are_skipped_only_on_request(spark, kafka, tmp_path):
+    options = StreamOptions(source=ADDRESS, skip_lost_offsets=True)
+    (archived,) = rows_of(archive_messages(spark, str(tmp_path), options=options))
+    assert json.loads(archived["payload"])["failondataloss"] == "false"
+
+
+def test_the_ends_of_a_kafka_topic_come_from_the_query():
+    source = {"endOffset": {"payments": {"2": 10}}, "latestOffset": {"payments": {"2": 25}}}
+    query = SimpleNamespace(lastProgress=SimpleNamespace(json=json.dumps({"sources": [source]})))
+    assert KafkaTopic.parse(ADDRESS).offset_bounds(query) == {2: (10, 25)}
+    assert KafkaTopic.parse(ADDRESS).offset_bounds(None) == {}
+
+
 def test_the_ledger_is_published_to_a_kafka_topic(spark, kafka, tmp_path):
     data_dir = add_file(tmp_path, "txn_history", [payment(1), payment(2)])
     published = by(publish_history_messages(spark, data_dir, topic=ADDRESS), "payload")

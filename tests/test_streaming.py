@@ -2,22 +2,26 @@
 
 import json
 import logging
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerhawk.jobs.monitoring import consumer_lag
 from ledgerhawk.jobs.preparation import fit_scaler
 from ledgerhawk.jobs.shared_sql import MESSAGES, VALID_MESSAGES
 from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY
 from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.streaming import alerting, consuming, counting, counting_sql, enriching, patterns
+from ledgerhawk.streaming.progress import ProgressLog
 from ledgerhawk.streaming.runner import StreamOptions
 from tests.specifications import JOBS, SPECIFICATIONS
 from tests.support import (
     add_file,
     assert_matches_sql,
+    assert_same_rows,
     at,
     by,
     chance_that_fraud_scores_lower,
@@ -143,6 +147,87 @@ def test_an_earlier_copy_from_a_lagging_partition_wins(topic):
     assert by(topic.run(consuming.stream_dedup_ids), "transaction_id", "amount") == {"a": 1.0}
 
 
+@pytest.mark.parametrize("job", [consuming.stream_dedup_ids, alerting.stream_fraud_alerts])
+def test_the_state_holds_only_known_ids_and_their_arrival(spark, topic, out, job):
+    topic.receive(message(0, theft(transaction_id="a")), message(1, theft()), message(2, theft()))
+    assert topic.run(job).count() == 3
+    state = spark.read.load(str(out / "checkpoint"), "statestore")
+    assert [row.key[0] for row in state.collect()] == ["a"]
+    assert re.findall(r"\w+:(?!struct)", state.schema["value"].dataType.simpleString())[1:] == [
+        "partition_id:",
+        "msg_offset:",
+    ]
+
+
+def test_a_crafted_payload_cannot_switch_off_its_alert(topic):
+    crafted = json.dumps(theft())[:-1] + ', "isFraud": {"x": {"k": 1, "k": 2}, "amount": -1}}'
+    topic.receive(message(0, crafted))
+    assert by(topic.run(alerting.stream_fraud_alerts), "msg_offset", "amount") == {0: 9e6}
+
+
+def test_the_live_job_equals_the_separate_jobs_across_a_restart(spark, topic, small_tables, out):
+    for part in in_three_parts(small_tables, "txn_messages", ARRIVAL_ORDER)[::-1]:
+        topic.receive(*part)
+        live = topic.run(alerting.stream_live_detection, group_id="live")
+
+    statement, _ = SPECIFICATIONS["stream_fraud_alerts"]
+    shared = live.columns[:5]
+    alerts = f"SELECT {', '.join(shared)} FROM ({statement})"
+    n_alerts = assert_matches_sql(live.select(*shared), small_tables, alerts)
+    (kpis,) = run_sql(small_tables, counting_sql.STREAM_KPIS).to_pylist()
+    totals, counts = live.first(), ("received", "scored", "rejected", "alerts", "normal")
+    assert [totals[name] for name in counts] == [kpis[name] for name in counts]
+    assert (totals.alerts_written, totals.batches, totals.errors) == (n_alerts, 3, 0)
+    assert totals.mean_predict_ms > 0
+
+    previews = spark.read.parquet(str(out / "previews")).drop("batch", "part")
+    apart = enriching.stream_batch_preview(spark, str(topic.folder), options=FILE_BY_FILE)
+    assert_same_rows(rows_of(previews), rows_of(apart.drop("batch")))
+    lags = [row["total_lag"] for row in rows_of(consumer_lag(spark, str(out)), "polled_at")]
+    assert lags[0] > 0 and lags[1:] == [0, 0, 0]
+
+
+def test_a_crash_after_the_report_doubles_no_count(topic, out, monkeypatch):
+    topic.receive(message(0, theft(transaction_id="a")), message(1, None))
+    record = ProgressLog.record
+
+    def record_and_crash(*arguments, **keywords):
+        record(*arguments, **keywords)
+        raise OSError("made-up crash")
+
+    # Nothing may depend on asking Spark for the progress afterwards, which a kill would prevent.
+    monkeypatch.setattr(ProgressLog, "record_finished", lambda *_: None)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ProgressLog, "record", record_and_crash)
+        topic.run(alerting.stream_live_detection)
+    topic.receive(message(2, theft(transaction_id="a"), 5), message(3, payment(), 5))
+    (alert,) = rows_of(topic.run(alerting.stream_live_detection))
+    expected = dict(received=4, scored=3, alerts=2, alerts_written=1, batches=2, errors=1)
+    assert alert.items() >= expected.items()
+    assert json_file(out / "totals.json")["fraud_pct"] == 66.67
+
+
+def test_a_stream_logs_its_lag_once_per_batch_across_restarts(topic, out):
+    topic.receive(message(10, None), message(14, None))
+    topic.receive(message(19, None), message(3, None, partition=1))
+    topic.run(consuming.stream_source_lag)
+    topic.receive(message(5, None, partition=1))
+    lags = sorted(topic.run(consuming.stream_source_lag).collect())
+    assert lags == [(0, 3, 20, 20, 10, 5, 0, 4), (1, 2, 6, 6, 1, 1, 0, 4)]
+    assert json_file(out / "lag.json").items() >= {"total_lag": 0, "total_consumed": 5}.items()
+
+
+def test_any_number_of_consumer_groups_is_served(topic):
+    polls = [
+        dict(group_id=f"g{n}", polled_at=at(0), partition_id=0, next_offset=n % 2)
+        for n in range(12_000)
+    ]
+    add_file(topic.folder, "consumer_offsets", polls)
+    topic.receive(message(0, None), message(0, None, partition=1))
+    deliveries = topic.run(consuming.consumer_group_resume).groupBy("partition_id").count()
+    assert by(deliveries, "partition_id", "count") == {0: 6_000, 1: 12_000}
+
+
 def test_the_archive_holds_each_message_once_across_restarts(topic):
     messages = [message(0, None), message(1, ""), message(5, "same"), message(6, "same")]
     topic.receive(*messages[:3])
@@ -166,7 +251,7 @@ def test_starting_from_latest_skips_only_what_was_there_at_first(topic):
 def test_a_live_job_keeps_running_until_it_is_stopped(spark, topic, out):
     def wait_for_batches(count: int) -> None:
         deadline = time.monotonic() + 60
-        while len(list(out.glob("progress/*.json"))) < count:
+        while len(list(out.glob("progress/day=*/*.json"))) < count:
             assert not job.done() and time.monotonic() < deadline
             time.sleep(0.1)
 
@@ -254,8 +339,22 @@ def test_transfers_and_cashouts_pair_across_restarts_in_either_order(spark, topi
     found = sorted(pairs.select("transfer_offset", "cashout_offset", "gap_micros").collect())
     assert found == [(0, 3, 60_000_000), (2, 1, 19_000_000)]
 
-    waiting = spark.read.load(str(out / "checkpoint"), "statestore", joinSide="left")
-    assert set(waiting.select("value.account").collect()) == {("C",)}
+    days_later = 3 * 86_400
+    topic.receive(transfer(9, "F", days_later))
+    topic.receive(transfer(10, "G", days_later))
+    topic.run(patterns.stream_transfer_cashout)
+    assert by(spark.read.parquet(str(out / "waiting")), "account").keys() == {"F", "G"}
+    topic.receive(cashout(0, "A", 31) | {"partition_id": 1})
+    assert topic.run(patterns.stream_transfer_cashout).count() == 2
+    assert json_file(out / "counts.json") == {"received": 12, "too_late": 1}
+
+
+def test_pairs_are_the_same_if_partitions_are_read_one_after_the_other(topic, small_tables):
+    messages = table_rows(small_tables, "txn_messages")
+    for partition in {row["partition_id"] for row in messages}:
+        topic.receive(*(row for row in messages if row["partition_id"] == partition))
+    statement, _ = SPECIFICATIONS["stream_transfer_cashout"]
+    assert assert_matches_sql(topic.run(patterns.stream_transfer_cashout), small_tables, statement)
 
 
 def test_previews_show_the_first_payments_of_each_batch(topic, caplog):
