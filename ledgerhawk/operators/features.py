@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions.payments import is_fraud, risk_features
 from ledgerhawk.operators.quantiles import exact_quantile
+from ledgerhawk.operators.scaling import mean_and_scale
 
 HIGH_VALUE_PERCENTILE = 0.95
 SEPARATION_PLACES = 4
@@ -35,9 +36,10 @@ def class_separation(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     every_feature = labelled.sparkSession.range(0, len(features), numPartitions=1).toDF("number")
 
     x, fraud = F.col("x"), F.col("fraud")
-    scale = F.coalesce(F.nullif(F.stddev_pop(x), F.lit(0.0)), F.lit(1.0))
-    fraud_mean = (F.avg(F.when(fraud, x)) - F.avg(x)) / scale
-    normal_mean = (F.avg(F.when(~fraud, x)) - F.avg(x)) / scale
+    mean, scale = mean_and_scale(x)
+    fraud_mean, normal_mean = (
+        (mean_and_scale(F.when(in_class, x))[0] - mean) / scale for in_class in (fraud, ~fraud)
+    )
     figures = {
         "fraud_mean": fraud_mean,
         "normal_mean": normal_mean,

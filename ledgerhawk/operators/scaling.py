@@ -13,6 +13,15 @@ from ledgerhawk.location import Location
 from ledgerhawk.schema import MODEL_FEATURES, require_columns
 
 
+def mean_and_scale(value: Column | str) -> tuple[Column, Column]:
+    """Aggregates: the mean and population deviation, but a constant's own value and 1."""
+    is_constant = F.min(value) == F.max(value)
+    return (
+        F.when(is_constant, F.min(value).cast("double")).otherwise(F.avg(value)),
+        F.when(is_constant, 1.0).otherwise(F.stddev_pop(value)),
+    )
+
+
 @dataclass(frozen=True)
 class Scaler:
     """A fitted scaler. Applying it is arithmetic on constants, so it also serves streams.
@@ -31,12 +40,13 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Scaler:
-        """Learn means and deviations in one pass. A constant feature gets a scale of 1."""
+        """Learn means and deviations in one pass. A constant feature gets a scale of 1.
+
+        It is told by its extremes, since rounding can leave it a tiny deviation.
+        """
         require_columns(rows, features, "the scaler's input")
-        n_rows, means, deviations = rows.agg(
-            F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
-        ).first()
-        scales = (1.0 if deviation == 0 else deviation for deviation in deviations)
+        means, scales = map(list, zip(*map(mean_and_scale, features), strict=True))
+        n_rows, means, scales = rows.agg(F.count("*"), F.array(means), F.array(scales)).first()
         return cls(tuple(features), tuple(means), tuple(scales), n_rows)
 
     @property
