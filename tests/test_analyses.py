@@ -4,12 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerhawk.functions.shaping import named
+from ledgerhawk.jobs.auditing import audit_topic_delivery
 from ledgerhawk.jobs.error_analysis import top_suspicious
+from ledgerhawk.jobs.preparation import prepare_anomaly_data
+from ledgerhawk.jobs.profiling import feature_contribution
 from ledgerhawk.operators import statistics
 from ledgerhawk.operators.correlation import correlations
 from ledgerhawk.operators.drift import stability_index
+from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.materialize import local_table
-from tests.support import add_file, by, payment, rows_of
+from tests.support import add_file, at, by, message, payment, rows_of
 
 
 @pytest.mark.parametrize("limit", ["1000", "2"])
@@ -49,3 +54,36 @@ def test_only_a_feature_that_moved_has_drifted(spark):
     live = trained.withColumn("moved", F.col("moved") + 0.5)
     drift = by(stability_index(trained, live, trained.columns), "feature", "verdict")
     assert drift == {"steady": "stable", "moved": "drifted"}
+
+
+def test_constant_features_are_told_exactly(spark, tmp_path):
+    constants = {f"x{n}": 83_757.8 + n / 7 for n in range(36)}
+    rows = spark.range(0, 1_003, numPartitions=7).select(*named(constants))
+    scaler = Scaler.fit(rows, list(constants))
+    assert scaler.means == tuple(constants.values()) and set(scaler.scales) == {1}
+
+    ledger = [
+        payment(n, amount=n, oldbalanceDest=83_757.8, isFraud=int(n % 9 == 0)) for n in range(1_003)
+    ]
+    for file in range(7):
+        data_dir = add_file(tmp_path, "txn_history", ledger[file::7])
+    gaps = by(feature_contribution(spark, data_dir), "feature", "abs_difference")
+    assert gaps["oldbalanceDest"] == 0
+    scaled = prepare_anomaly_data(spark, data_dir).select("scaled_oldbalanceDest")
+    assert scaled.distinct().collect() == [(0,)]
+
+
+def test_the_audit_counts_gaps_breaks_resends_and_reordering(spark, tmp_path):
+    def sent(name: str | None, second: int) -> dict:
+        return payment(transaction_id=name, timestamp=at(second).isoformat())
+
+    messages = [
+        message(10, sent("a", 50), second=2),
+        message(11, "cut off", second=3),
+        message(14, sent(None, 20), second=4),
+        message(15, sent(None, 30), second=5),
+        message(17, sent("b", 50), second=6),
+        message(0, sent("a", 1), second=1, partition=1),
+    ]
+    audit = audit_topic_delivery(spark, add_file(tmp_path, "txn_messages", messages))
+    assert sorted(audit.collect()) == [(0, 5, 10, 17, 3, 2, 1, 1, 2), (1, 1, 0, 0, 0, 0, 0, 0, 0)]
