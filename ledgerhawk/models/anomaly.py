@@ -16,7 +16,7 @@ from ledgerhawk.functions.payments import is_suspected, prediction
 from ledgerhawk.functions.shaping import as_rows
 from ledgerhawk.models.forest import Forest
 from ledgerhawk.models.forest_training import ForestSettings, grow_trees
-from ledgerhawk.operators.quantiles import exact_quantile
+from ledgerhawk.operators.quantiles import tail_quantile
 from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.materialize import stage
 from ledgerhawk.schema import MODEL_FEATURES, ddl, require_columns
@@ -132,7 +132,7 @@ def fit_anomaly_model(
     forest = Forest(trees, min(settings.max_samples, scaler.n_rows), scaler)
 
     raw = stage(rows.select(*keep, train_on.alias("_trained"), forest.raw_score().alias("_raw")))
-    offset = exact_quantile(raw.filter("_trained"), "_raw", settings.contamination)
+    offset = tail_quantile(raw.filter("_trained"), "_raw", settings.contamination, scaler.n_rows)
     scored = raw.select(*keep, (F.col("_raw") - offset).alias("anomaly_score"))
     model = AnomalyModel.newly_trained(model_id, forest, settings.contamination, offset)
     return model, scored.withColumn("prediction", prediction())

@@ -26,6 +26,7 @@ CELLS_PER_RANGE = 4_096
 # A range with at most this many values is counted value by value.
 MAX_VALUES_PER_TASK = 500_000
 
+MAX_TAIL_VALUES = 5_000
 MAX_SKETCHES = 10_000
 
 
@@ -137,6 +138,19 @@ def exact_quantile(rows: DataFrame, value: Column | str, probability: float) ->
     return found.quantiles[0] if found else None
 
 
+def tail_quantile(rows: DataFrame, value: str, probability: float, n_values: int) -> float:
+    """``exact_quantile`` of a column known to hold ``n_values`` finite values, at least one.
+
+    If few values lie below the quantile, a single top-k pass finds it.
+    """
+    position = probability * (n_values - 1)
+    if position >= MAX_TAIL_VALUES:
+        return exact_quantile(rows, value, probability)
+    lowest = rows.select(value).orderBy(value).limit(math.ceil(position) + 1).collect()
+    (below,), (above,) = lowest[math.floor(position)], lowest[-1]
+    return below + (above - below) * (position - math.floor(position))
+
+
 def approx_quantiles(value: Column, probabilities: Sequence[float], rank_error: float) -> Column:
     """An aggregate that estimates quantiles in one pass, to within ``rank_error * n`` places."""
     if not 0 < rank_error < 1:
