@@ -8,7 +8,7 @@ from ledgerhawk.functions.payments import is_suspected, prediction
 from ledgerhawk.functions.shaping import as_rows
 from ledgerhawk.operators import metrics
 from ledgerhawk.operators.metrics import METRIC_PLACES, METRICS, OUTCOMES
-from ledgerhawk.plans.materialize import pin
+from ledgerhawk.plans.materialize import pin, stage
 from ledgerhawk.schema import LABEL, MONEY
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import (
@@ -39,6 +39,7 @@ def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
         prediction().alias("prediction"),
         "anomaly_score",
     )
+    scored_set = stage(scored_set)
     Output(spark, output_dir).csv("scored_set", scored_set)
     return scored_set
 

@@ -10,7 +10,7 @@ needs from the other side. The work stays linear in the rows, however busy an ac
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.payments import is_fraud
@@ -22,6 +22,7 @@ from ledgerhawk.schema import LABEL
 MAX_UNSLICED_ROWS = 500_000
 
 _HOPS_PER_CHECKPOINT = 8
+_MAX_LISTED_STEPS = 100
 _START_OF_STEP = -(2**63)
 
 
@@ -57,15 +58,16 @@ def trace_chains(ledger: DataFrame) -> DataFrame:
 
     ``hops`` is the least number of links from a start, and ``origin_row_id`` the least start
     at that distance. The search is breadth-first and runs until it finds nothing new. Each hop
-    is staged, so plans stay short and a lost executor costs one hop at most.
+    is staged, so plans stay short and a lost executor costs one hop at most. Candidates are
+    stored in order of their step, and a hop reads only the steps that its frontier can reach.
     """
     transfers = _of_type(ledger, "TRANSFER")
     movement = ["row_id", "type", "step", "nameDest"]
     moves = _recently_paid(_of_type(ledger, "TRANSFER", "CASH_OUT"), transfers, keep=stage)
-    candidates = stage(moves.select(*movement, "nameOrig"))
+    candidates = _staged_by_step(moves.select(*movement, "nameOrig"))
     starts = transfers.filter(is_fraud()).select(*movement, F.col("row_id").alias("origin_row_id"))
     level = stage(starts)
-    reached = level.withColumn("hops", F.lit(0))
+    reached, recent = level.withColumn("hops", F.lit(0)), level
 
     involved = candidates.select("row_id").union(level.select("row_id"))
     slicer = Slicer.fit(involved, "row_id") if involved.count() > MAX_UNSLICED_ROWS else Slicer()
@@ -75,17 +77,37 @@ def trace_chains(ledger: DataFrame) -> DataFrame:
 
     for hops in count(1):
         frontier = level.filter(F.col("type") == "TRANSFER")
-        if frontier.isEmpty():
+        if (in_reach := _steps_in_reach(frontier)) is None:
             break
-        nearby = _recently_paid(candidates, frontier, keep=pin).join(reached, "row_id", "left_anti")
+        nearby = _recently_paid(candidates.filter(in_reach), frontier, keep=pin)
+        nearby = nearby.join(recent.filter(in_reach), "row_id", "left_anti")
         followers = _least_offer_before(frontier.select(*offer), nearby.select(*ask), slicer)
         level = stage(followers.select("ask.*", F.col("offer").alias("origin_row_id")))
         reached = reached.unionByName(level.withColumn("hops", F.lit(hops)))
+        recent = recent.unionByName(level)
         if hops % _HOPS_PER_CHECKPOINT == 0:
-            reached = stage(reached)
+            candidates = _staged_by_step(candidates.join(recent, "row_id", "left_anti"))
+            reached, recent = stage(reached), level
     return reached.select("row_id", "type", "hops", "origin_row_id")
 
 
+def _staged_by_step(rows: DataFrame) -> DataFrame:
+    return stage(rows.orderBy("step", "row_id"))
+
+
+def _steps_in_reach(frontier: DataFrame) -> Column | None:
+    """A filter for the frontier's steps and the next, or None if the frontier is empty.
+
+    Many steps are covered by one range, since that is as good and keeps the plan small.
+    """
+    step = F.col("step")
+    steps = [found for (found,) in frontier.select(step).distinct().take(_MAX_LISTED_STEPS + 1)]
+    if len(steps) > _MAX_LISTED_STEPS:
+        first, last = frontier.agg(F.min(step), F.max(step)).first()
+        return step.between(first, last + 1)
+    return step.isin(sorted({*steps, *(found + 1 for found in steps)})) if steps else None
+
+
 def _of_type(ledger: DataFrame, *types: str) -> DataFrame:
     return ledger.filter(F.col("step").isNotNull() & F.col("type").isin(*types))
 

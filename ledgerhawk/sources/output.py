@@ -46,11 +46,14 @@ class Output:
         """Append the rows whose key the table lacks, and return the whole table.
 
         The table is created on first use. Repeating a call, also after one that broke off
-        halfway, stores no key twice.
+        halfway, stores no key twice. Stored rows outside the delivery's range of the first key
+        column are skipped by their Parquet statistics, so with rising keys the history is not read.
         """
         fresh = rows
         if (self / name).exists():
-            fresh = rows.join(self.read(name, like=rows), list(key), "left_anti")
+            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+            stored = self.read(name, like=rows).filter(F.col(key[0]).between(low, high))
+            fresh = rows.join(stored, list(key), "left_anti")
         writer = fresh.select(*rows.columns).write.mode("append")
         writer.partitionBy(*partition_by).parquet(str(self / name))
         return self.read(name, like=rows)
