@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,14 +14,20 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the job modules that takes ``spark`` and ``data_dir``."""
+    """The jobs of all batch and streaming modules."""
     found = {}
     for package in (jobs, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and leading == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The module's own public functions that take ``spark`` and ``data_dir``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

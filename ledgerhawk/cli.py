@@ -11,7 +11,7 @@ import logging
 import sys
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -33,6 +33,10 @@ _OPTION_HELP = {
     "max_per_batch": "most Kafka messages, or files of a table, in one micro-batch",
     "live": "keep running instead of stopping once caught up",
     "trigger_seconds": "time between the micro-batches of a live job",
+    "skip_lost_offsets": "read on if Kafka has removed unread messages, instead of failing",
+    "group_id": "name under which the stream logs its lag",
+    "max_depth": "most levels of a random forest's trees",
+    "max_bins": "quantiles between which a random forest may split a number",
     "n_trees": "number of trees",
     "max_samples": "rows that each tree is grown on",
     "max_features": "share of the features that each tree may use",
@@ -40,9 +44,9 @@ _OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job, and show or save its result. Returns the exit status."""
-    chosen = build_parser().parse_args(arguments)
+    chosen = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerhawk").setLevel(logging.INFO)
     try:
@@ -61,11 +65,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job; by default, per payment job."""
     parser = argparse.ArgumentParser("ledgerhawk", description="Fraud analytics for payments.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
