@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.errors import ConfigurationError
-from ledgerhawk.functions.numbers import or_zero
+from ledgerhawk.functions.numbers import or_zero, total
 from ledgerhawk.llm.corpus import BLANKS, WORD, boxed, identified, or_empty
 from ledgerhawk.location import Location
-from ledgerhawk.plans.materialize import evaluate_once, pin, stage
+from ledgerhawk.plans.materialize import evaluate_once, stage
 from ledgerhawk.plans.parallelism import fixed_task_count
 from ledgerhawk.plans.scratch import scratch_folder
 
+# A lost line takes at most 64 bytes of a table, so this many are at most 32 MB.
+MAX_BROADCAST_LINES = 500_000
+
 _RUN_COLUMNS = "line_hash binary, n_documents bigint, keeper bigint"
 
 
@@ -88,6 +91,8 @@ class LineIndex:
         """A batch's entries, without those that a run already shows repeated and kept elsewhere."""
         holders = lines.select("line_hash", F.col("doc_id").alias("keeper")).distinct()
         entries = self._in_buckets(self._summed(holders.withColumn("n_documents", F.lit(1))))
+        # Catalyst would otherwise move the anti-joins to before that dealing.
+        entries = evaluate_once(entries, "keeper", F.col("keeper"))
         for run in self.runs:
             settled = self._repeated(self._read_run(run)).toDF("run_hash", "run_keeper")
             is_settled = F.expr("line_hash = run_hash AND keeper <= run_keeper")
@@ -182,8 +187,11 @@ def remove_lines(documents: DataFrame, surplus: DataFrame) -> DataFrame:
     and lose nothing. Texts are shuffled only if the list of losses is too large to broadcast.
     """
     losses = surplus.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("lost"))
+    losses = stage(losses)
+    if losses.agg(total(F.size("lost"))).first()[0] <= MAX_BROADCAST_LINES:
+        losses = F.broadcast(losses)
     rows = boxed(documents).select("row", "row.doc_id", F.xxhash64("row.text").alias("text_hash"))
-    rows = rows.join(pin(losses), ["doc_id", "text_hash"], "left")
+    rows = rows.join(losses, ["doc_id", "text_hash"], "left")
     rows = evaluate_once(rows, "lines", _lines("row.text"))
     lines, lost = F.col("lines"), F.col("lost")
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
