@@ -61,8 +61,8 @@ def near_duplicate_components(documents: DataFrame, likeness: Likeness = Likenes
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the smallest id that a chain of links reaches, and that document is kept.
-    A null text or one without words is linked with nothing. A repeated row is returned again;
-    different texts under one id pool their links. Rows without an id are left out.
+    A null text or one without words is linked with nothing. Rows that share an id are each
+    compared and returned under it. Rows without an id are left out.
     """
     texts = identified(documents).select(F.col("doc_id").cast("long"), text_bytes())
     sketch = partial(sketch_batches, likeness.shingle_words, Banding(likeness.band_rows))

@@ -19,6 +19,9 @@ from ledgerhawk.location import Location
 from ledgerhawk.operators.running import Slicer
 from ledgerhawk.plans.parallelism import fixed_task_count
 
+# A large corpus gets shards of about this size; a small one smaller shards, to use all cores.
+DOCUMENTS_PER_SHARD = 50_000
+
 MANIFEST = "manifest"
 _SHARD = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
 
@@ -39,7 +42,7 @@ def write_token_files(
     spark, bits = documents.sparkSession, max((tokenizer.n_ids - 1).bit_length(), 1)
     texts = identified(documents).select(F.col("doc_id").cast("long"), text_bytes())
     ordered = (
-        Slicer.fit(texts, "doc_id")
+        Slicer.fit(texts, "doc_id", DOCUMENTS_PER_SHARD)
         .assign(texts, "doc_id", "shard")
         .repartition("shard")
         .sortWithinPartitions("shard", "doc_id", "text")
