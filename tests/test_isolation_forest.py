@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.errors import TooLargeError
 from ledgerhawk.jobs.anomaly_training import grow_isolation_forest
-from ledgerhawk.models import forest
+from ledgerhawk.models import forest, forest_training
 from ledgerhawk.models.forest import Forest
 from ledgerhawk.models.forest_training import ForestSettings, grow_trees
 from ledgerhawk.models.tasks import tree_scoring
@@ -155,3 +155,16 @@ def test_few_identical_rows_make_trees_of_one_leaf(spark, tmp_path, n_rows):
     data_dir = add_file(tmp_path, "txn_history", [payment(n) for n in range(n_rows)])
     trees = [tree["nodes"] for tree in rows_of(grow_isolation_forest(spark, data_dir))]
     assert trees == [[leaf(n_rows)]] * (100 if n_rows else 0)
+
+
+def test_more_tasks_than_pools_grow_the_same_trees(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("id AS row_id", "sin(id) AS x")
+
+    def trees_on(n_tasks: int):
+        monkeypatch.setattr(forest_training, "fixed_task_count", lambda _: n_tasks)
+        trees = grow_trees(rows, [F.col("x")], 300, ForestSettings(n_trees=23, max_samples=16))
+        return trees.withColumn("task", F.spark_partition_id())
+
+    wide = by(trees_on(16), "tree_no")
+    assert len({tree["task"] for tree in wide.values()}) == 8 + 3
+    assert {n: tree["nodes"] for n, tree in wide.items()} == by(trees_on(1), "tree_no", "nodes")

@@ -2,21 +2,36 @@
 
 import re
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.payments import is_suspected, is_valid
 from ledgerhawk.jobs import error_analysis, evaluation, monitoring, profiling, scoring
+from ledgerhawk.jobs.investigation import trace_forwarded_funds
 from ledgerhawk.operators.cleaning import forward_fill
 from ledgerhawk.operators.messages import decode
 from ledgerhawk.operators.sampling import stratified_split
 from ledgerhawk.plans import materialize, parallelism
 from ledgerhawk.plans.materialize import pin
+from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import read_ledger, read_table
-from tests.support import plan_of
+from tests.support import add_file, plan_of, theft
 
 SHUFFLE = re.compile(r"\bExchange\b")
 
 
+def written_plans(monkeypatch) -> list[str]:
+    """Gathers the plan of every Parquet table that is written from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 def test_a_well_split_table_is_scored_once_and_not_shuffled(spark, medium_tables, out, monkeypatch):
     monkeypatch.setattr(parallelism, "_LEAST_BYTES_PER_TASK", 1)
     cores = spark.sparkContext.defaultParallelism
@@ -62,6 +77,25 @@ def test_a_sufficient_shortlist_spares_the_full_join(spark, medium_tables):
     assert "FileScan" not in plan_of(error_analysis.top_suspicious(spark, medium_tables))
 
 
+def test_a_later_delivery_reads_only_the_stored_keys_in_its_range(spark, out, setting, monkeypatch):
+    setting("spark.sql.maxMetadataStringLength", "5000")
+    output, plans = Output(spark, str(out)), written_plans(monkeypatch)
+    output.append_new("log", spark.range(100), ["id"])
+    assert output.append_new("log", spark.range(90, 120), ["id"]).count() == 120
+    assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,119)" in plans[-1]
+
+
+def test_a_later_hop_reads_only_the_steps_in_reach(spark, tmp_path, setting, monkeypatch):
+    setting("spark.sql.maxMetadataStringLength", "5000")
+    chain = [
+        theft(n, step=40 + n, nameOrig=f"C{n}", nameDest=f"C{n + 1}", isFraud=int(n == 0))
+        for n in range(3)
+    ]
+    plans = written_plans(monkeypatch)
+    assert trace_forwarded_funds(spark, add_file(tmp_path, "txn_history", chain)).count() == 3
+    assert "In(step, [42,43])" in plans[-1]
+
+
 def test_a_summary_is_broadcast_only_while_it_is_small(spark, setting, monkeypatch):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(materialize, "MAX_BROADCAST_ROWS", 10)

@@ -106,3 +106,11 @@ def test_approximate_cutoffs_keep_their_error_bound(spark, medium_tables):
         counted = len(scores), (scores < row["cutoff"]).sum(), (scores <= row["cutoff"]).sum()
         assert (row["n_scores"], row["below"], row["at_or_below"]) == counted
         assert_within_rank_error(scores, row["cutoff"], row["contamination"], 0.0001)
+
+
+@pytest.mark.parametrize("probability", [0.0, 0.013, 0.5])
+def test_a_tail_quantile_is_the_same_by_either_way(spark, monkeypatch, probability):
+    monkeypatch.setattr(quantiles, "MAX_TAIL_VALUES", 20)
+    rows = spark.range(500).selectExpr("sqrt(id * 7 % 100) + id / 1000 AS x")
+    expected = np.quantile([x for (x,) in rows.collect()], probability)
+    assert quantiles.tail_quantile(rows, "x", probability, 500) == pytest.approx(expected)
