@@ -11,6 +11,7 @@ from ledgerhawk.llm.tasks.batches import sorted_groups
 # Bounds are raised by this share of the squared lengths involved, far more than rounding takes.
 _SLACK = 1e-5
 _FIRST_STEP = 32
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
@@ -56,7 +57,15 @@ class Block:
         """
         least_distance = np.abs(self._by_pivot - to_pivots[:, None]).max(axis=0)
         squares = self._squares + np.square(query.astype(float)).sum()
-        return (squares - least_distance**2) / 2 + _SLACK * (squares + to_pivots.max() ** 2)
+        slack = _SLACK * (squares + to_pivots.max() ** 2)
+        return np.maximum((squares - least_distance**2) / 2 + slack, _LOWEST)
+
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products; in unbounded integers if 64 bits might overflow."""
+        if self._squares[rows].max() * np.square(query.astype(float)).sum() < 2.0**124:
+            return self._vectors[rows] @ query
+        products = self._vectors[rows].astype(object) @ query.astype(object)
+        return products.clip(_LOWEST, _HIGHEST).astype(np.int64)
 
     def search(
         self, query_id: int, query: np.ndarray, to_pivots: np.ndarray, k: int
@@ -73,7 +82,7 @@ class Block:
         while len(waiting):
             step, waiting = np.split(waiting, [max(n_scored, k, _FIRST_STEP)])
             n_scored += len(step)
-            found = self._vectors[step] @ query
+            found = self.scores(step, query)
             if len(scores) == k:
                 step, found = step[found >= scores[-1]], found[found >= scores[-1]]
             ids, scores = np.append(ids, self._ids[step]), np.append(scores, found)

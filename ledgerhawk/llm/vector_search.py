@@ -15,27 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.errors import ConfigurationError
+from ledgerhawk.functions.numbers import is_finite
 from ledgerhawk.llm.tasks.pivots import add_distances, as_matrix, distances, search_tiles
 from ledgerhawk.plans.materialize import stage
 
 _TABLE = "vec_id long, vector array<long>, distances array<double>"
 
-# No inner product of two vectors whose squared lengths are below this overflows 64 bits.
-MAX_SQUARED_LENGTH = 9.2e18
-
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """Rows of (vec_id, embedding) as (vec_id, vector), each component ``floor(scale * x)``.
 
-    Left out are rows without an id, null vectors, vectors with a null or non-finite component,
-    and those so long that a score might not fit 64 bits. Of the rows that share an id, the one
-    whose vector sorts first counts.
+    Left out are rows without an id, null vectors, and vectors with a null or non-finite component.
+    Of the rows that share an id, the one whose vector sorts first counts.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    # A null component makes the length null, and Spark orders NaN above every number.
-    usable = embeddings.filter(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    is_usable = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: is_finite(x))
+    usable = embeddings.filter(is_usable)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     vectors = usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
@@ -65,6 +60,7 @@ class PivotIndex:
 
         ``queries`` has the columns that ``quantize`` gives. A query never finds the vector with
         its own id, ties go to the smaller id, and a short vector counts as padded with zeros.
+        A component or score beyond 64 bits becomes the nearest number that fits.
 
         Queries and vectors are dealt into blocks of about ``block_rows``. A task holds one block
         of each at a time, so neither side has to fit in memory and nothing is broadcast.

@@ -21,7 +21,8 @@ def plain_search(vectors, k):
     whole = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in vectors}
     for query_id, query in whole.items():
         others = ((vec_id, vector) for vec_id, vector in whole.items() if vec_id != query_id)
-        ranked = sorted((-sum(a * b for a, b in zip(query, vector)), n) for n, vector in others)
+        scores = ((sum(a * b for a, b in zip(query, vector)), n) for n, vector in others)
+        ranked = sorted((-min(max(score, -(2**63)), 2**63 - 1), n) for score, n in scores)
         for rank, (score, vec_id) in enumerate(ranked[:k], 1):
             yield query_id, rank, vec_id, -score
 
@@ -30,7 +31,8 @@ def test_blocks_ties_and_unequal_lengths_change_nothing(spark):
     dice = np.random.default_rng(0)
     spread = dice.normal(size=(100, 4)) * dice.choice([0.001, 1, 5_000], size=(100, 1))
     usable = [*enumerate([*spread.tolist(), *[[1.0, 2.0, 0.0, -1.0]] * 50, [0.0] * 4, [3.0], []])]
-    unusable = [None, [1.0, None], [math.nan], [-math.inf, 1.0], [1e30]]
+    usable += [(800, [1e9, 0.5]), (801, [-1e9]), (802, [2e9, -1e12])]
+    unusable = [None, [1.0, None], [math.nan], [-math.inf, 1.0]]
     rows = [*usable, usable[0], (None, [1.0]), *enumerate(unusable, 900)]
     vectors = quantize(embeddings_of(spark, rows))
     found = PivotIndex.build(vectors, n_pivots=6).search(vectors, k=7, block_rows=60)
