@@ -57,16 +57,16 @@ def hash_lines(documents: DataFrame, rules: LineRules) -> DataFrame:
 class LineIndex:
     """The runs in a folder, for one writer at a time.
 
-    ``runs.json`` lists the live runs and is replaced only after a run is complete, so a failed
-    job leaves the index as it was. Runs that it no longer lists can be expired at leisure.
+    The newest ``runs-<n>.json`` lists the live runs. It is written only after they are complete,
+    so a failed job leaves the index as it was. Runs that it does not list can be expired.
     """
 
     def __init__(self, folder: Location, rules: LineRules = LineRules(), fanout: int = 3):
         if fanout < 2:
             raise ConfigurationError("fanout must be at least 2")
         self.folder, self.rules, self.fanout = folder, rules, fanout
-        self._listing = folder / "runs.json"
-        saved = self._listing.read_json() if self._listing.exists() else {}
+        listings = folder.child_names("runs-*.json")
+        saved = (folder / listings[-1]).read_json() if listings else {}
         if saved.get("rules", asdict(rules)) != asdict(rules):
             raise ConfigurationError(f"the line index in {folder} was built with {saved['rules']}")
         self.n_buckets: int = saved.get("n_buckets", fixed_task_count(folder.spark))
@@ -82,7 +82,8 @@ class LineIndex:
             batches = [name for run in full for name in run["batches"]]
             merged = self._write_run(self._compacted(full), level, batches)
             runs = [*(run for run in runs if run not in full), merged]
-        self._listing.write_json(
+        n_batches = sum(len(run["batches"]) for run in runs)
+        (self.folder / f"runs-{n_batches:09d}.json").write_json(
             {"rules": asdict(self.rules), "n_buckets": self.n_buckets, "runs": runs}
         )
         self.runs = runs
@@ -158,7 +159,7 @@ class LineIndex:
 
     def _run_path(self, name: str) -> str:
         # The catalog would take a relative path from the warehouse; ``parent`` is always absolute.
-        return str(self._listing.parent / name)
+        return str((self.folder / name).parent / name)
 
 
 def find_surplus_lines(
