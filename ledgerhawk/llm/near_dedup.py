@@ -23,7 +23,7 @@ from ledgerhawk.plans.materialize import pin, stage
 _SKETCH = "doc_id long, n_shingles long, digest binary, registers binary, bands array<long>"
 _FULL_SET = "node long, n_shingles long, registers binary, shingles binary"
 
-# In a block, a long document takes the room of one for each so many shingles.
+# In a block, a long document takes the room of one for each so many shingles, up to all of it.
 _SHINGLES_PER_LOAD = 1024
 
 
@@ -124,7 +124,8 @@ def _confirmed(texts: DataFrame, families: DataFrame, likeness: Likeness) -> Dat
     wanted = texts.join(pin(families.select("node")), "node", "left_semi").distinct()
     sets = wanted.mapInArrow(partial(shingle_batches, likeness.shingle_words), _FULL_SET)
     sets = stage(sets.filter("n_shingles > 0"))
-    loads = sets.select("node", F.ceil(F.col("n_shingles") / _SHINGLES_PER_LOAD).alias("load"))
+    load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_LOAD)
+    loads = sets.select("node", F.least(load, F.lit(likeness.block_documents)).alias("load"))
     return connect_within_groups(
         stage(families.join(loads, "node")),
         sets,
