@@ -17,7 +17,6 @@ from ledgerhawk.operators.messages import decode
 from ledgerhawk.operators.telemetry import with_run_progress
 from ledgerhawk.schema import MESSAGE_KEY
 from ledgerhawk.sources.documents import DocumentCollection
-from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.sources.tables import read_table
 from ledgerhawk.streaming.detection import PREVIEW_ROWS, Detection, Previews
 from ledgerhawk.streaming.positions import PositionLog
@@ -197,8 +196,8 @@ def retrain_and_alert(
     scored = load_package(package).score(valid_payments(job.messages()))
     graded = scored.select(*MESSAGE_KEY, "transaction_id", "anomaly_score", "prediction")
     graded = graded.withColumn("severity", payments.severity())
-    scores = DeliveryLog(job.output / "scores", graded.schema)
-    alerts = DeliveryLog(job.output / "alerts", graded.schema)
+    scores = job.delivery_log("scores", graded.schema)
+    alerts = job.delivery_log("alerts", graded.schema)
 
     def deliver(batch: DataFrame, delivery: str) -> None:
         scores.append(batch, delivery)

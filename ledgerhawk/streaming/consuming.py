@@ -12,7 +12,7 @@ from ledgerhawk.operators.messages import decode
 from ledgerhawk.operators.telemetry import last_positions
 from ledgerhawk.plans.materialize import cached, pin
 from ledgerhawk.schema import ACCOUNT_NAMES, LABEL, MESSAGE_FIELDS, MESSAGE_KEY
-from ledgerhawk.sources.stores import DeliveryLog, KeyedStore
+from ledgerhawk.sources.stores import KeyedStore
 from ledgerhawk.sources.tables import read_table
 from ledgerhawk.streaming.positions import PositionLog
 from ledgerhawk.streaming.runner import StreamJob, StreamOptions
@@ -59,7 +59,7 @@ def consume_message_lines(
         fields, line = ("type", "amount", LABEL, *ACCOUNT_NAMES), log_line()
     readable = F.when(F.col("is_object"), line).alias("line")
     lines = decode(job.messages(), fields).select(*MESSAGE_KEY, readable)
-    log = DeliveryLog(job.output / "lines", lines.schema)
+    log = job.delivery_log("lines", lines.schema)
 
     def deliver(batch: DataFrame, delivery: str) -> dict[str, int]:
         with cached(batch):
@@ -151,7 +151,7 @@ def consumer_group_resume(
     known = polled.unionByName(positions.read())
     starts = pin(known.groupBy(*place).agg(F.max("next_offset").alias("next_offset")))
     messages = job.messages()
-    deliveries = DeliveryLog(job.output / "deliveries", StructType.fromDDL(_DELIVERY_COLUMNS))
+    deliveries = job.delivery_log("deliveries", StructType.fromDDL(_DELIVERY_COLUMNS))
 
     def deliver(batch: DataFrame, delivery: str) -> None:
         with cached(batch):

@@ -18,7 +18,6 @@ from ledgerhawk.operators.messages import decode
 from ledgerhawk.plans.materialize import cached
 from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY, MONEY, NUMBERS, ddl
 from ledgerhawk.sources.documents import DocumentCollection
-from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.streaming.positions import PositionLog
 from ledgerhawk.streaming.runner import LARGE_STATE, StreamJob
 
@@ -39,7 +38,7 @@ class Previews:
 
     def __init__(self, job: StreamJob, n_rows: int = PREVIEW_ROWS):
         self.n_rows = n_rows
-        self.log = DeliveryLog(job.output / "previews", StructType.fromDDL(_PREVIEW_COLUMNS))
+        self.log = job.delivery_log("previews", StructType.fromDDL(_PREVIEW_COLUMNS))
 
     def earliest(self, batch: DataFrame) -> DataFrame:
         """The rows of a batch that are shown."""

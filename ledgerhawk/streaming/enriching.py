@@ -11,7 +11,6 @@ from ledgerhawk.operators.messages import decode
 from ledgerhawk.operators.requests import require_features
 from ledgerhawk.plans.materialize import cached
 from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY, REQUEST_FIELDS, TYPE_FLAGS
-from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.sources.tables import read_training_examples
 from ledgerhawk.streaming.alerting import valid_payments
 from ledgerhawk.streaming.detection import PREVIEW_ROWS, Previews
@@ -77,8 +76,8 @@ def stream_classify_confidence(
     def set_aside(messages: DataFrame) -> DataFrame:
         return messages.filter(~is_usable).select(*ARRIVAL_ORDER, "payload")
 
-    classified = DeliveryLog(job.output / "classified", classify(decoded).schema)
-    unusable = DeliveryLog(job.output / "unusable", set_aside(decoded).schema)
+    classified = job.delivery_log("classified", classify(decoded).schema)
+    unusable = job.delivery_log("unusable", set_aside(decoded).schema)
 
     def deliver(batch: DataFrame, delivery: str) -> None:
         with cached(batch):

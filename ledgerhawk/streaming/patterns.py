@@ -10,7 +10,6 @@ from ledgerhawk.location import Location
 from ledgerhawk.operators.messages import decode, may_mention
 from ledgerhawk.plans.materialize import cached
 from ledgerhawk.schema import MESSAGE_KEY
-from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.streaming.runner import StreamJob, StreamOptions
 
 # A message whose event time is further than this from its arrival is too late, or wrong.
@@ -41,7 +40,7 @@ def stream_transfer_cashout(
     messages = job.messages()
     waiting = _WaitingLegs(job.output / "waiting", within_seconds)
     shape = _pairs(_legs(messages).withColumn("is_new", F.lit(True)), within_seconds).schema
-    pairs = DeliveryLog(job.output / "pairs", shape)
+    pairs = job.delivery_log("pairs", shape)
 
     def deliver(batch: DataFrame, delivery: str) -> dict[str, int]:
         with cached(batch), cached(_legs(batch)) as legs:

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from ledgerhawk.plans.materialize import local_table
 from ledgerhawk.schema import ddl
-from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.sources.tables import TABLES
 from ledgerhawk.streaming.runner import StreamJob
 
@@ -27,7 +26,7 @@ class PositionLog:
 
     def __init__(self, job: StreamJob, group_id: str):
         self.job, self.group_id = job, group_id
-        self.polls = DeliveryLog(job.output / "consumer_offsets.parquet", StructType.fromDDL(_POLL))
+        self.polls = job.delivery_log("consumer_offsets.parquet", StructType.fromDDL(_POLL))
         latest = self.polls.read().groupBy("partition_id")
         latest = latest.agg(F.max("poll_no"), F.max("next_offset"), F.max("consumed")).collect()
         self._n_polls = max((poll_no + 1 for _, poll_no, _, _ in latest), default=0)

@@ -34,8 +34,8 @@ class ProgressLog:
     """A table with a small JSON report per micro-batch, in a folder per day.
 
     An instance is one run of the job. ``counters`` holds whatever the job counts, and ``error``
-    why a batch failed. Each report also carries the totals of all runs so far, so neither writing
-    one nor asking for the totals starts a Spark job or reads older reports.
+    why a batch failed. Each report also carries the totals since its checkpoint was created, so
+    neither writing one nor asking for the totals starts a Spark job or reads older reports.
     """
 
     def __init__(self, location: Location):
@@ -49,8 +49,10 @@ class ProgressLog:
         self, query_id: str, batch_id: int, counters: Mapping[str, int], **figures: Any
     ) -> None:
         """Add a batch, unless an earlier run did and then died before it could commit it."""
-        delivery = delivery_name(query_id, batch_id)
-        if delivery != self._latest["last_delivery"]:
+        delivery, previous = delivery_name(query_id, batch_id), self._latest["last_delivery"]
+        if previous and not previous.startswith(query_id):
+            self._latest["totals"] = {}
+        if delivery != previous:
             self._write(batch_id, {**counters, "batches": 1}, last_delivery=delivery, **figures)
         self._last_batch = batch_id
 
@@ -109,7 +111,7 @@ class ProgressLog:
         )
 
     def totals(self, *counters: str) -> dict[str, int]:
-        """The sums of some counters over all runs."""
+        """The sums of some counters over all runs from the latest checkpoint."""
         return {name: self._latest["totals"].get(name, 0) for name in counters}
 
     @cached_property

@@ -10,11 +10,13 @@ from functools import cached_property
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerhawk.errors import ConfigurationError
 from ledgerhawk.location import Location
 from ledgerhawk.plans.parallelism import fixed_task_count
 from ledgerhawk.sources.output import Output
+from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.sources.tables import table_location
 from ledgerhawk.sources.topics import KAFKA_SCHEME, KafkaTopic, StoredTopic
 from ledgerhawk.streaming.progress import ProgressLog, delivery_name
@@ -151,6 +153,12 @@ class StreamJob:
             publish()
         self._run(rows.writeStream.outputMode("update").foreachBatch(on_batch), state)
 
+    def delivery_log(self, table: str, schema: StructType) -> DeliveryLog:
+        """A table in the output folder whose failed writes count as the job's errors."""
+        log = DeliveryLog(self.output / table, schema)
+        log.on_failure = self.progress.count_failed_attempt
+        return log
+
     def counts_report(self, *counters: str) -> Callable[[], None]:
         """A ``publish`` step that keeps the totals of some counters in the report ``counts``."""
         return lambda: self.output.report("counts", self.progress.totals(*counters))

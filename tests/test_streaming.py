@@ -206,6 +206,10 @@ def test_a_crash_after_the_report_doubles_no_count(topic, out, monkeypatch):
     assert alert.items() >= expected.items()
     assert json_file(out / "totals.json")["fraud_pct"] == 66.67
 
+    afresh = StreamOptions(checkpoint_dir=str(out / "new-checkpoint"))
+    (again,) = rows_of(topic.run(alerting.stream_live_detection, afresh))
+    assert again.items() >= (expected | dict(batches=1, errors=0)).items()
+
 
 def test_a_stream_logs_its_lag_once_per_batch_across_restarts(topic, out):
     topic.receive(message(10, None), message(14, None))
