@@ -14,6 +14,7 @@ CORPUS_TABLES = {
     "documents": DOCUMENT_COLUMNS,
     "labels": ("doc_id", "toxic"),
     "embeddings": ("vec_id", "embedding"),
+    "findings": ("value", "before", "after", "path", "is_secret"),
 }
 
 # ASCII white space. A word is a run of anything else.

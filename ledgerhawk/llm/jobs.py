@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.llm.corpus import read_corpus_table, read_documents
+from ledgerhawk.llm.fingerprints import HammingSearch, simhash
 from ledgerhawk.llm.line_dedup import LineRules, find_surplus_lines, remove_lines
 from ledgerhawk.llm.mixing import Mix, MixRules, cycled_weights, document_sizes
 from ledgerhawk.llm.near_dedup import Likeness, near_duplicate_components
 from ledgerhawk.llm.packing import PackingRules, pack_documents
+from ledgerhawk.llm.secret_scan import SecretFilter, SecretTraining
 from ledgerhawk.llm.token_counts import count_tokens
 from ledgerhawk.llm.token_files import read_token_files, write_token_files
 from ledgerhawk.llm.tokenizer import prepare_tokenizer
@@ -71,6 +73,32 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def fingerprint_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    search: HammingSearch = HammingSearch(),
+) -> DataFrame:
+    """Keep each document's SimHash in ``fingerprints``, and return the pairs that are close."""
+    fingerprints = simhash(read_documents(spark, data_dir))
+    return search.pairs(Output(spark, output_dir).table("fingerprints", fingerprints))
+
+
+def scan_for_secrets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training: SecretTraining = SecretTraining(),
+) -> DataFrame:
+    """Report the credentials in all documents, without the false alarms.
+
+    The filter is fitted to the labelled table ``findings`` and saved as ``secret_filter.json``.
+    """
+    secret_filter = SecretFilter.fit(read_corpus_table(spark, data_dir, "findings"), training)
+    secret_filter.save(Output(spark, output_dir) / "secret_filter.json")
+    return secret_filter.scan(read_documents(spark, data_dir))
+
+
 def mix_sources(
     spark: SparkSession,
     data_dir: str,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.errors import ConfigurationError
-from ledgerhawk.llm.corpus import or_empty
+from ledgerhawk.llm.corpus import CORPUS_TABLES, or_empty
 from ledgerhawk.location import Location
 from ledgerhawk.plans.materialize import evaluate_once, stage
 from ledgerhawk.plans.scratch import scratch_folder
@@ -137,7 +137,7 @@ class SecretFilter:
         model holds no value of a secret. With no false alarm to learn from, the filter passes
         every candidate; with nothing but false alarms, none.
         """
-        fields = ["value", "before", "after", "path", "is_secret"]
+        fields = CORPUS_TABLES["findings"]
         labelled = findings.select(*fields).dropna(subset="is_secret").distinct()
         sample = stage(labelled.orderBy(F.xxhash64(*fields)).limit(training.max_examples))
         n_rows, n_secrets = sample.agg(F.count("*"), F.count_if("is_secret")).first()

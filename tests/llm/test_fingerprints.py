@@ -8,6 +8,7 @@ import pytest
 import regex
 import xxhash
 
+from ledgerhawk.llm import jobs
 from ledgerhawk.llm.fingerprints import HammingSearch, simhash
 from ledgerhawk.plans.materialize import local_table
 from tests.llm.corpora import ODD_TEXTS, documents_of, edited, prose
@@ -58,6 +59,13 @@ def test_the_tables_find_every_close_pair_once(spark, search):
     assert counts == Counter(value for pair in close for value in pair[:2])
 
 
+def test_the_job_pairs_up_the_close_fingerprints_of_the_sample_corpus(spark, medium_tables, out):
+    pairs = jobs.fingerprint_documents(spark, medium_tables, str(out)).drop("distance").collect()
+    prints = by(spark.read.parquet(str(out / "fingerprints")), "doc_id", "fingerprint").values()
+    close = [pair for pair in combinations(sorted(set(prints)), 2) if distance(*pair) <= 3]
+    assert close and sorted(pairs) == close
+
+
 def test_an_empty_table_has_no_fingerprints_or_pairs(spark):
     prints = simhash(documents_of(spark, []))
     assert prints.isEmpty() and HammingSearch().pairs(prints).isEmpty()

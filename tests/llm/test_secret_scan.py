@@ -6,6 +6,7 @@ import string
 import pytest
 
 from ledgerhawk.functions.shaping import named
+from ledgerhawk.llm import jobs
 from ledgerhawk.llm.secret_scan import SecretFilter, candidate_features, find_candidates
 from ledgerhawk.location import Location
 from ledgerhawk.plans.materialize import local_table
@@ -29,9 +30,15 @@ def labelled_sentences(seed, count):
 
 
 @pytest.fixture(scope="module")
-def secret_filter(spark):
+def scan(spark, tmp_path_factory):
+    """What the job finds in unseen documents, and the filter that it saved."""
+    folder = tmp_path_factory.mktemp("secrets")
     candidates = find_candidates(documents_of(spark, labelled_sentences(0, 600)))
-    return SecretFilter.fit(candidates.selectExpr("*", "doc_id % 2 = 0 AS is_secret"))
+    findings = candidates.selectExpr("*", "doc_id % 2 = 0 AS is_secret")
+    findings.write.parquet(f"{folder}/findings.parquet")
+    documents_of(spark, labelled_sentences(1, 400)).write.parquet(f"{folder}/documents.parquet")
+    found = jobs.scan_for_secrets(spark, str(folder), str(folder))
+    return found, SecretFilter.load(Location(spark, folder / "secret_filter.json"))
 
 
 def test_candidates_are_found_at_their_exact_places(spark):
@@ -56,17 +63,16 @@ def test_features_of_a_candidate(spark):
     assert (seen.secret_word_next, seen.harmless_word_next, seen.sample_path) == (1, 0, 1)
 
 
-def test_the_forest_removes_false_alarms_from_unseen_findings(spark, secret_filter, out):
-    secret_filter.save(Location(spark, out / "filter.json"))
-    loaded = SecretFilter.load(Location(spark, out / "filter.json"))
-    findings = loaded.scan(documents_of(spark, labelled_sentences(1, 400)))
+def test_the_forest_removes_false_alarms_from_unseen_findings(scan):
+    findings, _ = scan
     assert not any(word in plan_of(findings) for word in ("Python", "Arrow", "Pandas", "UDF"))
     upheld = by(findings, "doc_id", "hint")
     assert len(upheld.keys() ^ set(range(0, 400, 2))) <= 8
     assert max(map(len, upheld.values())) == 4
 
 
-def test_odd_rows_and_empty_tables_are_scanned(spark, secret_filter):
+def test_odd_rows_and_empty_tables_are_scanned(spark, scan):
+    _, secret_filter = scan
     rows = [*enumerate(ODD_TEXTS[:-1]), (None, "pwd=x7Kq2Lm9Z", None)]
     findings = secret_filter.scan(documents_of(spark, rows, clashing=True))
     assert findings.drop("score").collect() == [(None, "", 4, 9, "x")]
