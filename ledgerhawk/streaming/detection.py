@@ -24,6 +24,7 @@ from ledgerhawk.streaming.runner import LARGE_STATE, StreamJob
 logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 15
+_ALERTS_PER_FILE = 1_000_000
 
 _PREVIEW_COLUMNS = (
     "batch string, place int, partition_id bigint, msg_offset bigint, transaction_id string, "
@@ -89,9 +90,10 @@ class Detection:
 
         def deliver(batch: DataFrame, delivery: str) -> dict[str, int]:
             with cached(batch):
-                store.append(message_alerts(batch.filter(is_alert)), delivery)
                 partitions = batch.groupBy("partition_id").agg(*figures).collect()
                 counts = {n: sum(row[n] for row in partitions) for n in (*TALLY, "written")}
+                alerts = message_alerts(batch.filter(is_alert))
+                store.append(alerts.coalesce(counts["alerts"] // _ALERTS_PER_FILE + 1), delivery)
                 if self.previews:
                     earliest = self.previews.earliest(batch.filter(F.col("kind") == "shown"))
                     self.previews.show(earliest, counts["scored"], delivery)
