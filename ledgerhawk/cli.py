@@ -67,7 +67,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
 
 def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job; by default, per payment job."""
-    parser = argparse.ArgumentParser("ledgerhawk", description="Fraud analytics for payments.")
+    parser = argparse.ArgumentParser("ledgerhawk", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job).replace("``", "")

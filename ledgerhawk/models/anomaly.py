@@ -129,7 +129,7 @@ def fit_anomaly_model(
     training = rows.filter(train_on)
     scaler = fit_scaler_for_training(training, features)
     trees = stage(grow_trees(training, scaler.scaled(), scaler.n_rows, settings))
-    forest = Forest(trees, min(settings.max_samples, scaler.n_rows), scaler)
+    forest = Forest(trees, min(settings.max_samples, scaler.n_rows), scaler, settings.n_trees)
 
     raw = stage(rows.select(*keep, train_on.alias("_trained"), forest.raw_score().alias("_raw")))
     offset = tail_quantile(raw.filter("_trained"), "_raw", settings.contamination, scaler.n_rows)

@@ -22,22 +22,34 @@ class Forest:
     """Trees (``tree_no``, ``nodes``) together with the scaler whose output they split.
 
     Scoring needs no shuffle. The trees are checked for size, compiled and broadcast once, and
-    only the feature columns cross into Python, as Arrow batches.
+    only the feature columns cross into Python, as Arrow batches. Whoever has just grown them can
+    pass ``n_trees``, which spares counting them where the sample size already bounds their nodes.
     """
 
-    def __init__(self, trees: DataFrame, sample_size: int, scaler: Scaler):
+    def __init__(
+        self, trees: DataFrame, sample_size: int, scaler: Scaler, n_trees: int | None = None
+    ):
         self.trees = trees.select(F.col("tree_no").cast("bigint"), "nodes")
         self.sample_size = sample_size
         self.scaler = scaler
-        self.n_trees, self.n_nodes = trees.agg(F.count("*"), total(F.size("nodes"))).first()
+        self.n_trees = n_trees or self._size[0]
         if not self.n_trees:
             raise MissingInputError("the model has no trees")
-        if self.n_nodes > MAX_NODES or len(scaler.features) > MAX_FEATURES:
+        fits = (n_trees and 2 * sample_size * n_trees <= MAX_NODES) or self.n_nodes <= MAX_NODES
+        if not fits or len(scaler.features) > MAX_FEATURES:
             raise TooLargeError(
                 f"a forest may have {MAX_NODES} nodes and {MAX_FEATURES} features; "
                 f"this one has {self.n_nodes} and {len(scaler.features)}"
             )
 
+    @cached_property
+    def _size(self) -> tuple[int, int]:
+        return tuple(self.trees.agg(F.count("*"), total(F.size("nodes"))).first())
+
+    @property
+    def n_nodes(self) -> int:
+        return self._size[1]
+
     @cached_property
     def batch_scorer(self) -> Callable[..., pa.Array]:
         """A function for tasks, from unscaled feature arrays to raw scores.
