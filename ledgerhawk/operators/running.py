@@ -38,11 +38,12 @@ class Slicer:
     boundaries: tuple[float, ...] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, order: Column | str, slice_rows: int = ROWS_PER_SLICE) -> Slicer:
+    def fit(cls, rows: DataFrame, order: Column | str, slice_rows: int | None = None) -> Slicer:
         """Choose boundaries from a sample, whose size is bounded by ``MAX_SLICES``."""
         n_rows = rows.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        slices = min(max(_SLICES_PER_CORE * cores, n_rows // slice_rows), MAX_SLICES)
+        by_size = n_rows // (slice_rows or ROWS_PER_SLICE)
+        slices = min(max(_SLICES_PER_CORE * cores, by_size), MAX_SLICES)
         share = min(1.0, slices * _SAMPLES_PER_SLICE / max(n_rows, 1))
         sample = rows.select(as_column(order).cast("double")).sample(share, seed=0).toArrow()
         if not sample.num_rows:
