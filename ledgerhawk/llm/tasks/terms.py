@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 
@@ -51,9 +51,10 @@ def encode_examples(
     """
     terms = pa.list_(pa.int32())
     schema = pa.schema({"toxic": pa.bool_(), "gained": terms, "lost": terms, "weight": pa.int64()})
+    find_terms = _finder(set(numbers))
 
     def known(words: set[str]) -> frozenset[int]:
-        return frozenset(numbers[term] for term in numbers.keys() & terms_of(words))
+        return frozenset(numbers[term] for term in find_terms(words))
 
     for batch in text_slices(batches):
         rows = Counter()
@@ -72,13 +73,20 @@ def encode_examples(
 
 def score_texts(weights: Mapping[str, float], bias: float, texts: pa.Array) -> pa.Array:
     """The logistic function of the bias plus the weights of each text's terms."""
-    scores = []
+    scores, find_terms = [], _finder(set(weights))
     for text in _texts(texts):
-        found = weights.keys() & terms_of(words_of(text))
+        found = find_terms(words_of(text))
         scores.append((1 + math.tanh(math.fsum([bias, *map(weights.get, found)]) / 2)) / 2)
     return pa.array(scores, pa.float64())
 
 
+def _finder(terms: set[str]) -> Callable[[set[str]], set[str]]:
+    """A function that finds ``terms`` in words, and stems only the words that begin like one."""
+    shortest = min(STEM_LENGTHS)
+    beginnings = {term[:shortest] for term in terms}
+    return lambda words: terms & terms_of({word for word in words if word[:shortest] in beginnings})
+
+
 def _swaps(text: str, stand_ins: Mapping[str, Sequence[str]]) -> Iterator[tuple[set, set]]:
     """The words of each sentence that names a group, before and after each possible swap."""
     for words in map(words_of, _SENTENCE.findall(text)):
