@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import as_column
+from ledgerhawk.llm.tasks.batches import SLICE_BYTES
 from ledgerhawk.plans.parallelism import spread_if_small
 from ledgerhawk.schema import require_columns
 from ledgerhawk.sources.tables import table_location
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 CORPUS_TABLES = {
@@ -54,6 +57,15 @@ def text_bytes(text: Column | str = "text") -> Column:
     return or_empty(text).cast("binary").alias("text")
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """From now on send rows to Python a slice at a time, unless the session has a limit of its own.
+
+    Spark's default is tens of megabytes of text, held outside the heap and again by each worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words; 0 for null."""
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")

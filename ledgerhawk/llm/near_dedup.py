@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.errors import ConfigurationError
 from ledgerhawk.llm.components import connect_within_groups
-from ledgerhawk.llm.corpus import boxed, identified, text_bytes
+from ledgerhawk.llm.corpus import boxed, identified, limit_text_batches, text_bytes
 from ledgerhawk.llm.tasks.links import judge_by_sets, judge_by_sketches
 from ledgerhawk.llm.tasks.sketches import N_BUCKETS, Banding, shingle_batches, sketch_batches
 from ledgerhawk.plans.materialize import pin, stage
@@ -64,6 +64,7 @@ def near_duplicate_components(documents: DataFrame, likeness: Likeness = Likenes
     A null text or one without words is linked with nothing. Rows that share an id are each
     compared and returned under it. Rows without an id are left out.
     """
+    limit_text_batches(documents.sparkSession)
     texts = identified(documents).select(F.col("doc_id").cast("long"), text_bytes())
     sketch = partial(sketch_batches, likeness.shingle_words, Banding(likeness.band_rows))
     sketches = stage(texts.mapInArrow(sketch, _SKETCH))

@@ -15,9 +15,11 @@ SLICE_BYTES = 4 << 20
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices with about ``SLICE_BYTES`` in their ``text`` column; a longer text is never split."""
     for batch in batches:
-        part = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        part = (np.cumsum(sizes) - sizes) // SLICE_BYTES
         for start, stop in _runs(part[:, None]):
             yield batch.slice(start, stop - start)
+    _return_free_memory()
 
 
 def sorted_groups(
@@ -33,6 +35,7 @@ def sorted_groups(
 
     for value, slices in groupby(keyed_slices(), itemgetter(0)):
         yield value, map(itemgetter(1), slices)
+    _return_free_memory()
 
 
 def byte_strings(column: pa.Array) -> list[bytes]:
@@ -40,6 +43,12 @@ def byte_strings(column: pa.Array) -> list[bytes]:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
+def _return_free_memory() -> None:
+    """A worker goes on to other operators, and its allocators would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _runs(values: np.ndarray) -> Iterable[tuple[int, int]]:
     changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
     return pairwise([0, *changes.tolist(), len(values)]) if len(values) else ()

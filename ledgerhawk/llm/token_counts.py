@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerhawk.llm.corpus import text_bytes
+from ledgerhawk.llm.corpus import limit_text_batches, text_bytes
 from ledgerhawk.llm.tasks.tokens import count_batches
 from ledgerhawk.llm.tokenizer import PreparedTokenizer
 
@@ -26,6 +26,7 @@ def count_tokens(
     Every row gives one row, also a repeated one or one without an id. Null and empty texts have
     no tokens, and a text of any length is counted whole.
     """
+    limit_text_batches(documents.sparkSession)
     texts = documents.select(F.struct(*keep).alias("kept"), text_bytes())
     schema = StructType([texts.schema["kept"], *(StructField(n, LongType()) for n in _COUNTS)])
     count = partial(count_batches, tokenizer.ship(documents.sparkSession))

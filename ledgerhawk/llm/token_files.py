@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.errors import ConfigurationError
-from ledgerhawk.llm.corpus import identified, text_bytes
+from ledgerhawk.llm.corpus import identified, limit_text_batches, text_bytes
 from ledgerhawk.llm.tasks.token_shards import read_shards, write_shards
 from ledgerhawk.llm.tokenizer import PreparedTokenizer
 from ledgerhawk.location import Location
@@ -40,6 +40,7 @@ def write_token_files(
     if not 0 <= end_id < tokenizer.n_ids:
         raise ConfigurationError(f"end_id must be one of the tokenizer's {tokenizer.n_ids} ids")
     spark, bits = documents.sparkSession, max((tokenizer.n_ids - 1).bit_length(), 1)
+    limit_text_batches(spark)
     texts = identified(documents).select(F.col("doc_id").cast("long"), text_bytes())
     ordered = (
         Slicer.fit(texts, "doc_id", DOCUMENTS_PER_SHARD)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.errors import ConfigurationError
 from ledgerhawk.functions.numbers import or_zero
-from ledgerhawk.llm.corpus import identified, text_bytes
+from ledgerhawk.llm.corpus import identified, limit_text_batches, text_bytes
 from ledgerhawk.llm.identity_terms import IDENTITY_FAMILIES
 from ledgerhawk.llm.tasks.terms import count_terms, encode_examples, score_texts
 from ledgerhawk.location import Location
@@ -76,6 +76,7 @@ class ToxicityModel:
         Other labels, null among them, are ignored. An id labelled both ways is toxic, and copies
         of a text count once. Without any toxic example, every text scores close to 0.
         """
+        limit_text_batches(documents.sparkSession)
         examples = _sample_examples(documents, labels, training.max_examples)
         terms = _telling_terms(examples, training.max_terms)
         numbers = {term: number for number, term in enumerate(terms)}
@@ -99,6 +100,7 @@ class ToxicityModel:
 
     def drop_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, as they are. Only their text is looked at."""
+        limit_text_batches(documents.sparkSession)
         return documents.filter(self.score() < threshold)
 
     def save(self, file: Location) -> None:

@@ -122,14 +122,14 @@ def test_ids_take_exactly_their_bits(bits):
 def test_odd_rows_survive_the_files_and_can_be_read_at_random(spark, tmp_path):
     sentence, repeats = "word after word", 300_000
     rows = [(-3 * n, text) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(2**62, "b"), (2**62, "a"), (2**62, "a"), (2**62 + 1, " ".join([sentence] * repeats))]
+    rows += [(2**62, "b"), (2**62, "a"), (2**62, "a"), (2**62 - 1, " ".join([sentence] * repeats))]
     folder = Location(spark, tmp_path / "token files")
     documents = documents_of(spark, [*rows, (None, "no id")], clashing=True)
     write_token_files(documents, prepare_tokenizer(PIECES), folder, end_id=2)
 
     encode = library_encoder(PIECES)
     expected = [(doc_id, [*encode(text or ""), 2]) for doc_id, text in sorted(rows[:-1])]
-    expected.append((2**62 + 1, [*encode(sentence) * repeats, 2]))
+    expected.insert(-3, (2**62 - 1, [*encode(sentence) * repeats, 2]))
     stored = rows_of(read_token_files(folder), "start")
     assert [(row["doc_id"], row["ids"]) for row in stored] == expected
     assert np.diff([row["start"] for row in stored]).tolist() == [len(i) for _, i in expected[:-1]]
@@ -140,7 +140,7 @@ def test_odd_rows_survive_the_files_and_can_be_read_at_random(spark, tmp_path):
         assert shard.bits == 15 and len(shard.block_bounds) > 2
         assert file.size() < len(stream) * 15 / 8 + 300
         assert shard.document(2**62).tolist() == [*encode("a"), 2]
-        for start, stop in [(0, 0), (1, 30), (500_003, 500_020), (len(stream) - 1, len(stream))]:
+        for start, stop in [(0, 0), (1, 30), (500_003, 500_020), (len(stream) - 9, len(stream))]:
             assert shard.tokens(start, stop).tolist() == stream[start:stop]
 
 
