@@ -14,6 +14,12 @@ from ledgerhawk.plans.materialize import stage
 LINKS_PER_TASK = 500_000
 _LINKS = "node long, root long"
 
+# A group is a crowd if the nodes outside its largest piece fill more blocks than this.
+MAX_OUTER_BLOCKS = 8
+
+# Given the (group, node, load, label) of crowds, it returns the links (node, root) inside them.
+CrowdLinker = Callable[[DataFrame], DataFrame]
+
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From links (node, root), the least node of each component as the ``root`` of all its others.
@@ -39,6 +45,7 @@ def connect_within_groups(
     evidence: DataFrame,
     make_judge: Callable[[pa.RecordBatch], Judge],
     block_load: int,
+    link_crowds: CrowdLinker | None = None,
 ) -> DataFrame:
     """The components of all pairs that share a group and that the judge accepts.
 
@@ -50,7 +57,8 @@ def connect_within_groups(
        of one block. A larger group is cut twice, in different ways, so that its blocks overlap
        and a mass of similar nodes becomes one component, at a cost in proportion to its size.
     2. If a large group is still in pieces, the nodes outside its largest piece are compared with
-       the whole group, block against block. This costs their number times the group's size.
+       the whole group, block against block. This costs their number times the group's size, so
+       a crowd, where they are many, is handed to ``link_crowds`` instead if that is given.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -59,21 +67,40 @@ def connect_within_groups(
         rows = rows.repartition(*tile).sortWithinPartitions(*tile, "block", "node")
         return rows.mapInArrow(partial(link_tiles, make_judge), _LINKS)
 
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("load") / block_load).alias("n_blocks"))
-    large = stage(sizes.filter("n_blocks > 1"))
+    large = stage(_block_counts(members, block_load).filter("n_blocks > 1"))
     components = connected_components(links_in(_overlapping_blocks(members, large)))
     if large.isEmpty():
         return components
 
     labelled = members.join(large, "group").join(components, "node", "left")
-    labelled = stage(labelled.withColumn("label", F.coalesce("root", "node")))
+    label = F.coalesce("root", "node").alias("label")
+    labelled = stage(labelled.select("group", "node", "load", label))
     unsettled = stage(_largest_pieces(labelled, block_load))
     if unsettled.isEmpty():
         return components
+    is_crowd = F.col("outer_blocks") > MAX_OUTER_BLOCKS
+    if link_crowds and not unsettled.filter(is_crowd).isEmpty():
+        crowds = labelled.join(unsettled.filter(is_crowd), "group", "left_semi")
+        components = components.unionByName(link_crowds(crowds))
+        unsettled = unsettled.filter(~is_crowd)
     across = links_in(_crossing_blocks(labelled.join(unsettled, "group")))
     return connected_components(components.unionByName(across))
 
 
+def blocks_with_sample(members: DataFrame, block_load: int) -> DataFrame:
+    """Cut groups into blocks, and add to each the group's first block, marked ``is_sample``."""
+    n_blocks = F.col("n_blocks")
+    dealt = members.join(stage(_block_counts(members, block_load)), "group")
+    dealt = dealt.withColumns({"block": _block(3, n_blocks), "is_sample": F.lit(False)})
+    every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
+    sample = dealt.filter("block = 0").withColumns({"block": every_block, "is_sample": F.lit(True)})
+    return dealt.unionByName(sample).drop("n_blocks")
+
+
+def _block_counts(members: DataFrame, block_load: int) -> DataFrame:
+    return members.groupBy("group").agg(F.ceil(F.sum("load") / block_load).alias("n_blocks"))
+
+
 def _are_disjoint(stars: DataFrame) -> bool:
     """Whether no node has two roots, or both has a root and is one."""
     roles = stars.selectExpr("stack(2, node, 1, 0, root, 0, 1) AS (id, as_leaf, as_root)")

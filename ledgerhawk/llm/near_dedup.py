@@ -4,24 +4,29 @@
 2. Documents that agree in a band of registers are candidates.
 3. Candidates whose collision-corrected estimate allows a link form families.
 4. Only the members of families are shingled again, and their links are confirmed exactly.
+
+Documents that share a long passage crowd the same buckets without being linked. Rather than
+compare them all, such a crowd is regrouped by its rare shingles, which loses no link, and goes
+through steps 3 and 4 again.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.errors import ConfigurationError
-from ledgerhawk.llm.components import connect_within_groups
+from ledgerhawk.llm.components import CrowdLinker, blocks_with_sample, connect_within_groups
 from ledgerhawk.llm.corpus import boxed, identified, limit_text_batches, text_bytes
-from ledgerhawk.llm.tasks.links import judge_by_sets, judge_by_sketches
+from ledgerhawk.llm.tasks.links import judge_by_sets, judge_by_sketches, rarest_shingles
 from ledgerhawk.llm.tasks.sketches import N_BUCKETS, Banding, shingle_batches, sketch_batches
 from ledgerhawk.plans.materialize import pin, stage
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, registers binary, bands array<long>"
 _FULL_SET = "node long, n_shingles long, registers binary, shingles binary"
+_RARE_KEYS = "node long, label long, keys array<long>, n_leading long"
 
 # In a block, a long document takes the room of one for each so many shingles, up to all of it.
 _SHINGLES_PER_LOAD = 1024
@@ -71,11 +76,13 @@ def near_duplicate_components(documents: DataFrame, likeness: Likeness = Likenes
 
     equal_sets = sketches.filter("n_shingles > 0").groupBy("digest")
     equal_sets = equal_sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows"))
-    sketches = sketches.join(pin(equal_sets.filter("n_rows > 1")), "digest", "left")
+    sketches = sketches.join(pin(stage(equal_sets.filter("n_rows > 1"))), "digest", "left")
     sketches = sketches.withColumn("node", F.coalesce("first", "doc_id"))
 
     distinct = sketches.filter("node = doc_id AND n_shingles > 0")
-    components = _confirmed(texts, _families(distinct, likeness), likeness)
+    families = _families(_sharing_a_band(distinct), distinct, likeness, _as_one_family)
+    sets = _full_sets(texts, families, likeness)
+    components = _confirmed(families, sets, likeness, partial(_link_regrouped, sets, likeness))
     component = F.coalesce("root", "node")
     return sketches.join(components, "node", "left").select(
         "doc_id",
@@ -101,30 +108,65 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     return kept.select("row.*")
 
 
-def _families(sketches: DataFrame, likeness: Likeness) -> DataFrame:
+def _sharing_a_band(sketches: DataFrame) -> DataFrame:
+    bands = sketches.select("node", F.explode("bands").alias("key"))
+    return _candidates(bands, F.min("node") < F.max("node"))
+
+
+def _sharing_a_rare_shingle(crowds: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    blocks = stage(blocks_with_sample(crowds, likeness.block_documents)).join(sets, "node")
+    blocks = blocks.drop("registers").repartition("group", "block")
+    pick = partial(rarest_shingles, _as_fraction(likeness.threshold))
+    picked = stage(blocks.sortWithinPartitions("group", "block").mapInArrow(pick, _RARE_KEYS))
+    entries = picked.select("*", F.posexplode("keys").alias("place", "key"))
+    return _candidates(entries, F.expr("min(label) < max(label) AND any(place < n_leading)"))
+
+
+def _candidates(entries: DataFrame, may_link: Column) -> DataFrame:
+    """(group, node) from the (node, key) of the buckets for which the aggregate ``may_link`` holds.
+
+    Buckets with the same first member are searched as one, so that a pair which shares many keys
+    is not sent once for each.
+    """
+    buckets = entries.groupBy("key").agg(F.min("node").alias("group"), may_link.alias("may_link"))
+    shared = stage(buckets.filter("may_link").drop("may_link"))
+    return stage(entries.join(shared, "key").select("group", "node").distinct())
+
+
+def _families(
+    candidates: DataFrame,
+    sketches: DataFrame,
+    likeness: Likeness,
+    link_crowds: CrowdLinker | None = None,
+) -> DataFrame:
     """(group, node) for the components of the candidates that their sketches make plausible."""
-    bands = sketches.select("node", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("node").alias("group"), F.max("node").alias("last"))
-    shared = stage(buckets.filter(F.col("group") < F.col("last")).drop("last"))
-    # Buckets with the same first member are searched as one, so that a pair which agrees in
-    # many bands is not sent once for each.
-    candidates = bands.join(shared, "band").select("group", "node").distinct()
     links = connect_within_groups(
-        stage(candidates).withColumn("load", F.lit(1)),
+        candidates.withColumn("load", F.lit(1)),
         sketches.select("node", "n_shingles", "registers").distinct(),
         partial(judge_by_sketches, _as_fraction(likeness.threshold)),
         likeness.block_documents,
+        link_crowds,
     )
     roots = links.select("root", F.col("root").alias("node")).distinct()
     return stage(links.unionByName(roots).withColumnRenamed("root", "group"))
 
 
-def _confirmed(texts: DataFrame, families: DataFrame, likeness: Likeness) -> DataFrame:
-    """(node, root) for the components of the links that hold on the full sets."""
+def _as_one_family(crowds: DataFrame) -> DataFrame:
+    """Sketches cannot tell which shingles are rare, so a crowd is left to the full sets."""
+    return crowds.select("node", F.col("group").alias("root"))
+
+
+def _full_sets(texts: DataFrame, families: DataFrame, likeness: Likeness) -> DataFrame:
     texts = texts.withColumnRenamed("doc_id", "node")
     wanted = texts.join(pin(families.select("node")), "node", "left_semi").distinct()
     sets = wanted.mapInArrow(partial(shingle_batches, likeness.shingle_words), _FULL_SET)
-    sets = stage(sets.filter("n_shingles > 0"))
+    return stage(sets.filter("n_shingles > 0"))
+
+
+def _confirmed(
+    families: DataFrame, sets: DataFrame, likeness: Likeness, link_crowds: CrowdLinker | None = None
+) -> DataFrame:
+    """(node, root) for the components of the links that hold on the full sets."""
     load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_LOAD)
     loads = sets.select("node", F.least(load, F.lit(likeness.block_documents)).alias("load"))
     return connect_within_groups(
@@ -132,8 +174,14 @@ def _confirmed(texts: DataFrame, families: DataFrame, likeness: Likeness) -> Dat
         sets,
         partial(judge_by_sets, _as_fraction(likeness.threshold)),
         likeness.block_documents,
+        link_crowds,
     )
 
 
+def _link_regrouped(sets: DataFrame, likeness: Likeness, crowds: DataFrame) -> DataFrame:
+    candidates = _sharing_a_rare_shingle(crowds, sets, likeness)
+    return _confirmed(_families(candidates, sets, likeness), sets, likeness)
+
+
 def _as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)

@@ -1,10 +1,12 @@
 """Linking similar documents inside one tile, and contracting links into stars."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ledgerhawk.llm.tasks.batches import byte_strings, sorted_groups
 from ledgerhawk.llm.tasks.sketches import N_BUCKETS, estimate_jaccard, zero_count_chances
@@ -81,6 +83,36 @@ def link_tiles(
             yield pa.record_batch(list(np.array(links, np.int64).T), ["node", "root"])
 
 
+def rarest_shingles(
+    threshold: Fraction, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Rows of (node, label, keys, n_leading), such that linked nodes of a group share a key.
+
+    This is the filter of Xiao and others (2008). With all sets in one order, the first shingle
+    that two linked sets share cannot come late in either: it is among the ``keys`` of both, and
+    among the first ``n_leading`` of the smaller. That holds for any order. The group's sample
+    only serves to put common shingles last, so that few nodes share a key.
+    """
+    for (group, _), slices in sorted_groups(batches, ["group", "block"]):
+        tile = pa.concat_batches(list(slices))
+        members = tile.filter(pc.invert(tile["is_sample"]))
+        if not members.num_rows:
+            continue
+        sample = _numbers(tile["shingles"].filter(tile["is_sample"]), np.uint64)
+        # With the greatest possible hash at its end, no search runs off the table.
+        known, holders = np.unique(np.append(sample, ~np.uint64(0)), return_counts=True)
+        keys, n_leading = [], []
+        for packed in byte_strings(members["shingles"]):
+            own = np.frombuffer(packed, np.uint64)
+            places = known.searchsorted(own)
+            by_rarity = np.argsort(holders[places] * (known[places] == own), kind="stable")
+            n_keys = math.floor(len(own) * (1 - threshold)) + 1
+            keys.append(own[by_rarity[:n_keys]].view(np.int64) ^ group)
+            n_leading.append(math.floor(len(own) * (1 - threshold) / (1 + threshold)) + 1)
+        columns = [members["node"], members["label"], keys, n_leading]
+        yield pa.record_batch(columns, ["node", "label", "keys", "n_leading"])
+
+
 def contract_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a partition's links by one from each node to the least node that it reaches there."""
     ends = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]

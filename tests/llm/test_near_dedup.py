@@ -2,14 +2,17 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerhawk.llm import jobs, jobs_sql
+from ledgerhawk.llm import components, jobs, jobs_sql
 from ledgerhawk.llm.components import connected_components
 from ledgerhawk.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_components
 from ledgerhawk.llm.tasks import sketches
+from ledgerhawk.llm.tasks.links import rarest_shingles
 from ledgerhawk.plans.materialize import local_table
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -64,7 +67,9 @@ def test_the_job_returns_what_its_sql_states(spark, medium_tables):
     assert assert_matches_sql(grouped, medium_tables, jobs_sql.GROUP_NEAR_DUPLICATES)
 
 
-def test_groups_far_larger_than_a_block_lose_no_link(spark):
+@pytest.mark.parametrize("max_outer_blocks", [0, 1_000])
+def test_groups_far_larger_than_a_block_lose_no_link(spark, max_outer_blocks, monkeypatch):
+    monkeypatch.setattr(components, "MAX_OUTER_BLOCKS", max_outer_blocks)
     base, borderline, passage, chain = map(prose, range(4), [200, 150, 90, 400])
     texts = [edited(base, 1, n) for n in range(60)] + [base.upper()] * 30
     texts += [edited(borderline, 2 + n % 2, n) for n in range(80)]
@@ -82,6 +87,41 @@ def test_groups_far_larger_than_a_block_lose_no_link(spark):
     assert all(found[n]["n_shingles"] == len(shingles_of(text)) for n, text in corpus.items())
 
 
+def test_a_crowd_that_shares_a_passage_is_not_compared_block_against_block(spark, monkeypatch):
+    crossed, cross = [], components._crossing_blocks
+
+    def count_and_cross(members):
+        crossed.append(cross(members).count())
+        return cross(members)
+
+    monkeypatch.setattr(components, "_crossing_blocks", count_and_cross)
+    texts = [f"{prose(0, 120)} own{n} {prose(100 + n, 19)}" for n in range(600)]
+    corpus = dict(enumerate([*texts, *(f"{text} more" for text in texts[::20])]))
+    documents = documents_of(spark, corpus.items())
+    found = near_duplicate_components(documents, Likeness(0.85, block_documents=12))
+    assert by(found, "doc_id", "component_id") == plain_components(corpus, 0.85)
+    assert found.filter("kept").count() == len(texts) and sum(crossed) < len(corpus)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(percent, 100) for percent in (50, 80, 85, 100)])
+@pytest.mark.parametrize("n_sampled", [0, 20])
+def test_linked_sets_share_a_rare_shingle_whatever_the_sample(threshold, n_sampled):
+    dice = random.Random(0)
+    universe = [0, 2**64 - 1, *(dice.getrandbits(64) for _ in range(18))]
+    sets = sorted((set(dice.sample(universe, dice.randint(1, 20))) for _ in range(200)), key=len)
+    rows = [
+        dict(group=-7, block=0, node=n, label=n, shingles=np.uint64(sorted(own)).tobytes())
+        for n, own in enumerate(sets)
+    ]
+    tile = [row | {"is_sample": False} for row in rows]
+    tile += [row | {"is_sample": True} for row in dice.sample(rows, n_sampled)]
+    (picked,) = rarest_shingles(threshold, [pa.RecordBatch.from_pylist(tile)])
+    keys, n_leading = picked["keys"].to_pylist(), picked["n_leading"].to_pylist()
+    for (one, smaller), (other, larger) in combinations(enumerate(sets), 2):
+        if Fraction(len(smaller & larger), len(smaller | larger)) >= threshold:
+            assert set(keys[one][: n_leading[one]]) & set(keys[other])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = prose(0, 60_000)
     staying = [(1, long), (3, None), (4, None), (5, ""), (6, "few words"), (8, long[:200_000])]
