@@ -159,10 +159,11 @@ def test_few_identical_rows_make_trees_of_one_leaf(spark, tmp_path, n_rows):
 
 def test_more_tasks_than_pools_grow_the_same_trees(spark, monkeypatch):
     rows = spark.range(300).selectExpr("id AS row_id", "sin(id) AS x")
+    settings = ForestSettings(n_trees=forest_training.MAX_TREES_PER_POOL + 3, max_samples=16)
 
     def trees_on(n_tasks: int):
         monkeypatch.setattr(forest_training, "fixed_task_count", lambda _: n_tasks)
-        trees = grow_trees(rows, [F.col("x")], 300, ForestSettings(n_trees=23, max_samples=16))
+        trees = grow_trees(rows, [F.col("x")], 300, settings)
         return trees.withColumn("task", F.spark_partition_id())
 
     wide = by(trees_on(16), "tree_no")
