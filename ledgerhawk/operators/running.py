@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -147,9 +149,11 @@ def with_running(
         carries[carry] = aggregate.accumulate(F.col(carry)).over(earlier_slices)
         results[name] = aggregate.over(within_slice, carried=F.col(carry))
 
+    # Nothing is carried into a group's first slice, so a group within one slice needs no row here.
     carried = sliced.groupBy(*piece).agg(*summaries).withColumns(carries)
+    carried = carried.filter(reduce(or_, (F.col(carry).isNotNull() for carry in carries)))
     added = [name for name in aggregates if name not in rows.columns]
-    return sliced.join(carried, piece).withColumns(results).select(*rows.columns, *added)
+    return sliced.join(carried, piece, "left").withColumns(results).select(*rows.columns, *added)
 
 
 def with_position(rows: DataFrame, order: Column, name: str) -> DataFrame:
