@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerhawk.location import Location
-from ledgerhawk.plans.materialize import local_table
+from ledgerhawk.plans.materialize import local_table, pin, stage
 
 logger = logging.getLogger(__name__)
 
@@ -120,9 +120,20 @@ class KeyedStore(DeliveryLog):
         super().append(rows, delivery)
 
     def read(self) -> DataFrame:
-        """The winning row of every key."""
+        """The winning row of every key.
+
+        Few keys have several versions. They are found first, from the key columns alone, and
+        only their rows are shuffled. Keys that merely share a hash are merged with no effect.
+        """
         rows = super().read()
-        return self.merge(rows) if len(self._parts(_DELIVERY, _MERGED)) > 1 else rows
+        if len(self._parts(_DELIVERY, _MERGED)) < 2:
+            return rows
+        key_hash = F.xxhash64(*self.key)
+        versions = rows.groupBy(key_hash.alias("_contested")).count()
+        contested = pin(stage(versions.filter("count > 1").select("_contested")))
+        is_contested = key_hash == F.col("_contested")
+        winners = self.merge(rows.join(contested, is_contested, "left_semi"))
+        return rows.join(contested, is_contested, "left_anti").unionByName(winners)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Of any rows with the store's columns, the winner of every key."""

@@ -9,7 +9,7 @@ from ledgerhawk.plans.materialize import local_table
 from ledgerhawk.schema import ddl
 from ledgerhawk.sources.stores import with_retries
 from ledgerhawk.sources.tables import TABLES
-from tests.support import at, by
+from tests.support import at, by, plan_of
 
 # Alert id, transaction id and second of detection.
 ALERTS = [(1, "a", 5), (2, "a", 9), (3, "a", 9), (4, "a", 1), (5, None, 1), (6, None, 1)]
@@ -41,6 +41,19 @@ def test_the_store_does_not_depend_on_how_alerts_are_delivered(spark, store, del
     assert by(store.read(), "alert_id").keys() == WINNERS
 
 
+def test_reading_shuffles_only_the_keys_that_have_several_versions(spark, store, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store.upsert(alerts(spark, ALERTS[::2]), "first")
+    store.upsert(alerts(spark, ALERTS[1::2]), "second")
+    merged, merge = [], store.merge
+    store.merge = lambda rows: merged.append(rows) or merge(rows)
+
+    stored = store.read()
+    assert plan_of(stored).count("Exchange hashpartitioning") == 1
+    assert by(merged[0], "alert_id").keys() == {2, 3}
+    assert by(stored, "alert_id").keys() == WINNERS
+
+
 def test_a_replayed_delivery_is_not_written_again(spark, store, out):
     for _ in range(2):
         store.upsert(alerts(spark, ALERTS), "only")
