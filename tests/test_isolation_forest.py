@@ -16,8 +16,7 @@ from ledgerhawk.jobs.anomaly_training import grow_isolation_forest
 from ledgerhawk.models import forest, forest_training
 from ledgerhawk.models.forest import Forest
 from ledgerhawk.models.forest_training import ForestSettings, grow_trees
-from ledgerhawk.models.tasks import tree_growth
-from ledgerhawk.models.tasks import tree_scoring
+from ledgerhawk.models.tasks import tree_growth, tree_scoring
 from ledgerhawk.models.tasks.tree_growth import grow_tree
 from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.materialize import local_table
@@ -176,8 +175,8 @@ def test_a_tree_depends_neither_on_its_rows_order_nor_on_which_nodes_are_large(m
     dice = np.random.default_rng(0)
     table = np.vstack([dice.lognormal(size=(2, 3_000)).round(1), dice.integers(2, size=(2, 3_000))])
     chosen = dice.permutation(3_000)[:2_000]
-    expected = tree_growth.grow_tree(table[:, chosen].copy(), 1.0, np.random.default_rng(1))
+    expected = grow_tree(table[:, chosen].copy(), 1.0, np.random.default_rng(1))
     for large_node_rows in (1, 10_000):
         monkeypatch.setattr(tree_growth, "LARGE_NODE_ROWS", large_node_rows)
-        grown = tree_growth.grow_tree(table, 1.0, np.random.default_rng(1), chosen)
+        grown = grow_tree(table, 1.0, np.random.default_rng(1), chosen)
         np.testing.assert_equal(grown, expected)
