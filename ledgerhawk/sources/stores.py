@@ -128,6 +128,8 @@ class KeyedStore(DeliveryLog):
         rows = super().read()
         if len(self._parts(_DELIVERY, _MERGED)) < 2:
             return rows
+        if not self.key:
+            return self.merge(rows)
         key_hash = F.xxhash64(*self.key)
         versions = rows.groupBy(key_hash.alias("_contested")).count()
         contested = pin(stage(versions.filter("count > 1").select("_contested")))
