@@ -171,6 +171,21 @@ def test_more_tasks_than_pools_grow_the_same_trees(spark, monkeypatch):
     assert {n: tree["nodes"] for n, tree in wide.items()} == by(trees_on(1), "tree_no", "nodes")
 
 
+@pytest.mark.parametrize(("n_rows", "copies"), [(200, 3), (20_000, 1)])
+def test_a_larger_pool_is_copied_to_fewer_tasks(spark, monkeypatch, n_rows, copies):
+    monkeypatch.setattr(forest_training, "MAX_ROWS_PER_POOL", 40 * 16)
+    rows = spark.range(n_rows).selectExpr("id AS row_id", "sin(id) AS x")
+
+    def trees_on(n_tasks: int):
+        monkeypatch.setattr(forest_training, "fixed_task_count", lambda _: n_tasks)
+        trees = grow_trees(rows, [F.col("x")], n_rows, ForestSettings(n_trees=40, max_samples=16))
+        return trees.withColumn("task", F.spark_partition_id())
+
+    wide = by(trees_on(200), "tree_no")
+    assert len({tree["task"] for tree in wide.values()}) == copies
+    assert {n: tree["nodes"] for n, tree in wide.items()} == by(trees_on(1), "tree_no", "nodes")
+
+
 def test_a_tree_depends_neither_on_its_rows_order_nor_on_which_nodes_are_large(monkeypatch):
     dice = np.random.default_rng(0)
     table = np.vstack([dice.lognormal(size=(2, 3_000)).round(1), dice.integers(2, size=(2, 3_000))])
