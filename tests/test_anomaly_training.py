@@ -14,6 +14,7 @@ from ledgerhawk.jobs.anomaly_training import (
 from ledgerhawk.jobs.evaluation import evaluate_predictions
 from ledgerhawk.jobs.preparation_sql import STANDARDISED_FEATURES
 from ledgerhawk.jobs.scoring import score_history
+from ledgerhawk.models import anomaly, forest_training
 from ledgerhawk.models.forest_training import ForestSettings
 from ledgerhawk.schema import MODEL_FEATURES
 from tests.support import (
@@ -103,6 +104,23 @@ def test_one_seed_gives_one_production_model(spark, medium_tables):
     assert 0.001 <= (run["true_positives"] + run["false_positives"]) / run["test_rows"] <= 0.015
 
 
+def test_every_refit_sends_a_full_pool_to_one_task(spark, tmp_path, monkeypatch):
+    tasks = []
+
+    def grow_and_count_tasks(*arguments):
+        trees = forest_training.grow_trees(*arguments)
+        tasks.append(trees.rdd.getNumPartitions())
+        return trees
+
+    monkeypatch.setattr(anomaly, "grow_trees", grow_and_count_tasks)
+    monkeypatch.setattr(forest_training, "fixed_task_count", lambda _: 200)
+    monkeypatch.setattr(forest_training, "MAX_ROWS_PER_POOL", 8 * 16)
+    data_dir = add_file(tmp_path, "txn_history", [payment(n, step=n) for n in range(500)])
+    runs = model_stability(spark, data_dir, settings=ForestSettings(n_trees=8, max_samples=16))
+    assert by(runs, "run_no", "is_stable") == {1: True, 2: True, 3: True}
+    assert tasks == [1, 1, 1]
+
+
 def test_different_seeds_show_their_spread(spark, medium_tables):
     shaky = ForestSettings(n_trees=2, max_samples=32, contamination=0.1)
     first, second = rows_of(model_stability(spark, medium_tables, settings=shaky, seeds=[1, 2]))
