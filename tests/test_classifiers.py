@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -11,8 +12,9 @@ from ledgerhawk.jobs import supervised_training
 from ledgerhawk.jobs.preparation_sql import PREPARE_SUPERVISED_DATA
 from ledgerhawk.jobs.requests import classify_and_log_requests
 from ledgerhawk.location import Location
+from ledgerhawk.models import classifiers
 from ledgerhawk.models.classifiers import FraudClassifier, RandomForestSettings, fit_random_forest
-from ledgerhawk.schema import PAYMENT_TYPES, REQUEST_FIELDS
+from ledgerhawk.schema import MONEY, PAYMENT_TYPES, REQUEST_FIELDS
 from ledgerhawk.sources.tables import read_training_examples
 from tests.support import (
     add_file,
@@ -127,3 +129,23 @@ def test_every_request_is_logged_or_rejected_exactly_once(spark, medium_tables,
     frauds = [entry["type"] for entry in log.values() if entry["prediction"]]
     assert 0.02 <= len(frauds) / len(log) <= 0.15
     assert np.isin(frauds, ["TRANSFER", "CASH_OUT"]).mean() >= 0.9
+
+
+def test_remembering_each_rows_node_gives_the_forest_of_a_walk_from_the_root(
+    spark, tmp_path, monkeypatch
+):
+    def walking_learner(**options) -> RandomForestClassifier:
+        return RandomForestClassifier(**options).setCacheNodeIds(False)
+
+    ledger = [
+        payment(n, isFraud=int(sum(sums) > 3), **dict(zip(MONEY, sums, strict=True)))
+        for n, sums in enumerate(np.random.default_rng(0).random((400, len(MONEY))).tolist())
+    ]
+    examples = read_training_examples(spark, add_file(tmp_path, "txn_history", ledger))
+    remembered = fit_random_forest(examples, settings=RandomForestSettings(n_trees=4))
+    monkeypatch.setattr(classifiers, "RandomForestClassifier", walking_learner)
+    walked = fit_random_forest(examples, settings=RandomForestSettings(n_trees=4))
+
+    assert remembered.model.getCacheNodeIds() and not walked.model.getCacheNodeIds()
+    assert remembered.model.totalNumNodes == walked.model.totalNumNodes > 4
+    assert by(remembered.classify(examples), "row_id") == by(walked.classify(examples), "row_id")
