@@ -149,3 +149,12 @@ def test_remembering_each_rows_node_gives_the_forest_of_a_walk_from_the_root(
     assert remembered.model.getCacheNodeIds() and not walked.model.getCacheNodeIds()
     assert remembered.model.totalNumNodes == walked.model.totalNumNodes > 4
     assert by(remembered.classify(examples), "row_id") == by(walked.classify(examples), "row_id")
+
+
+def test_the_compared_forest_is_grown_without_walking_from_the_root(spark, tmp_path, out):
+    ledger = [payment(n, step=n, isFraud=int(n % 5 == 0)) for n in range(50)]
+    data_dir = add_file(tmp_path, "txn_history", ledger)
+    settings = RandomForestSettings(n_trees=3, max_depth=2)
+    supervised_training.compare_classifiers(spark, data_dir, str(out), settings=settings)
+    saved = FraudClassifier.load(Location(spark, out / "classifier")).model
+    assert saved.getCacheNodeIds() and saved.getCheckpointInterval() == -1
