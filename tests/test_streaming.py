@@ -12,6 +12,8 @@ from pyspark.errors import StreamingQueryException
 from ledgerhawk.jobs.monitoring import consumer_lag
 from ledgerhawk.jobs.preparation import fit_scaler
 from ledgerhawk.jobs.shared_sql import MESSAGES, VALID_MESSAGES
+from ledgerhawk.location import Location
+from ledgerhawk.models.classifiers import FraudClassifier, RandomForestSettings
 from ledgerhawk.schema import ARRIVAL_ORDER, MESSAGE_KEY
 from ledgerhawk.sources.stores import DeliveryLog
 from ledgerhawk.streaming import alerting, consuming, counting, counting_sql, enriching, patterns
@@ -394,3 +396,12 @@ def test_a_retrained_model_alerts_and_is_kept_on_restart(spark, medium_tables, o
     assert all((row["severity"] is None) == (row["anomaly_score"] >= 0) for row in rows)
     assert run() == (rows, metadata)
     assert spark.read.parquet(str(out / "alerts")).count() == sum(row["prediction"] for row in rows)
+
+
+def test_the_streams_forest_is_grown_without_walking_from_the_root(spark, tmp_path, out):
+    add_file(tmp_path, "txn_history", [payment(n, step=n) for n in range(20)])
+    data_dir = add_file(tmp_path, "txn_messages", [message(0, payment())])
+    settings = RandomForestSettings(n_trees=3)
+    classified = enriching.stream_classify_confidence(spark, data_dir, str(out), settings=settings)
+    assert classified.select("label", "confidence").collect() == [("Legitimate", 1.0)]
+    assert FraudClassifier.load(Location(spark, out / "classifier")).model.getCacheNodeIds()
