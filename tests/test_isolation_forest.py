@@ -1,6 +1,8 @@
 """Growing isolation trees and scoring with them, against a plain walk."""
 
 import math
+import tracemalloc
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -17,6 +19,7 @@ from ledgerhawk.models import forest, forest_training
 from ledgerhawk.models.forest import Forest
 from ledgerhawk.models.forest_training import ForestSettings, grow_trees
 from ledgerhawk.models.tasks import tree_growth, tree_scoring
+from ledgerhawk.models.tasks.pools import Pools
 from ledgerhawk.models.tasks.tree_growth import grow_tree
 from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.materialize import local_table
@@ -195,3 +198,27 @@ def test_a_tree_depends_neither_on_its_rows_order_nor_on_which_nodes_are_large(m
         monkeypatch.setattr(tree_growth, "LARGE_NODE_ROWS", large_node_rows)
         grown = grow_tree(table, 1.0, np.random.default_rng(1), chosen)
         np.testing.assert_equal(grown, expected)
+
+
+def one_pool(n_rows: int, n_features: int, *shares: float) -> Iterator[pa.RecordBatch]:
+    """The 40 trees that one task grows from a pool of random numbers, sent in 100 parcels."""
+
+    def parcels() -> Iterator[pa.RecordBatch]:
+        dice = np.random.default_rng(0)
+        for _ in range(100):
+            lots = dice.integers(2**62, size=n_rows // 100).tobytes()
+            values = dice.random((n_rows // 100, n_features)).tobytes()
+            yield pa.record_batch({"pool": [0], "lots": [lots], "values": [values], "task": [0]})
+
+    pools = Pools(10**8, 40, n_rows // 40, shares, 0, 0, trees_per_pool=40, tasks_per_pool=1)
+    return pools.grow(parcels())
+
+
+def test_a_task_holds_its_pool_only_once():
+    tracemalloc.start()
+    try:
+        n_trees = sum(tree.num_rows for tree in one_pool(80_000, 30, 1.0))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_trees == 40 and peak_bytes < 1.8 * 80_000 * 30 * 8
