@@ -1,5 +1,6 @@
 """The supervised models, judged on held-out rows and against a plain Newton solver."""
 
+import json
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from ledgerhawk.jobs import supervised_training
+from ledgerhawk.jobs import requests, supervised_training
 from ledgerhawk.jobs.preparation_sql import PREPARE_SUPERVISED_DATA
 from ledgerhawk.jobs.requests import classify_and_log_requests
 from ledgerhawk.location import Location
@@ -18,6 +19,7 @@ from ledgerhawk.schema import MONEY, PAYMENT_TYPES, REQUEST_FIELDS
 from ledgerhawk.sources.tables import read_training_examples
 from tests.support import (
     add_file,
+    at,
     by,
     csv_rows,
     f1_score,
@@ -158,3 +160,22 @@ def test_the_compared_forest_is_grown_without_walking_from_the_root(spark, tmp_p
     supervised_training.compare_classifiers(spark, data_dir, str(out), settings=settings)
     saved = FraudClassifier.load(Location(spark, out / "classifier")).model
     assert saved.getCacheNodeIds() and saved.getCheckpointInterval() == -1
+
+
+def test_the_forest_for_requests_is_grown_without_walking_from_the_root(
+    spark, tmp_path, out, monkeypatch
+):
+    fitted = []
+
+    def fit_and_keep(*arguments, **options) -> FraudClassifier:
+        fitted.append(fit_random_forest(*arguments, **options))
+        return fitted[-1]
+
+    monkeypatch.setattr(requests, "fit_random_forest", fit_and_keep)
+    # The request is made up for the test.
+    call = dict(request_id=1, received_at=at(0), route="predict", body=json.dumps(payment()))
+    add_file(tmp_path, "score_requests", [call])
+    data_dir = add_file(tmp_path, "txn_history", [payment(n, step=n) for n in range(20)])
+    log = classify_and_log_requests(spark, data_dir, str(out), settings=RandomForestSettings(3))
+    assert by(log, "request_id", "label") == {1: "Normal"}
+    assert [forest.model.getCacheNodeIds() for forest in fitted] == [True]
