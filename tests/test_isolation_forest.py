@@ -222,3 +222,17 @@ def test_a_task_holds_its_pool_only_once():
     finally:
         tracemalloc.stop()
     assert n_trees == 40 and peak_bytes < 1.8 * 80_000 * 30 * 8
+
+
+def test_a_task_passes_on_the_trees_of_several_feature_shares_one_by_one(monkeypatch):
+    shares = []
+
+    def grow_and_note_share(sample, share, random):
+        shares.append(share)
+        return grow_tree(sample, share, random)
+
+    alone = list(one_pool(2_000, 5, 0.6))
+    monkeypatch.setattr(tree_growth, "grow_tree", grow_and_note_share)
+    together = one_pool(2_000, 5, 1.0, 0.8, 0.6)
+    assert next(together).num_rows == 1 and shares == [1.0]
+    assert list(together)[1::3] == alone
