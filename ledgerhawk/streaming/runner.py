@@ -128,16 +128,19 @@ class StreamJob:
 
         ``deliver`` may return counters, ``received`` among them. They are logged before the batch
         is committed, so a crash neither loses nor doubles them. ``publish`` is called after each
-        such batch, and before the first.
+        such batch, before the first, and once more if a stop has interrupted it.
         """
+        is_published = True
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
+            nonlocal is_published
             began, query_id = datetime.now(UTC), (self.checkpoint / "metadata").read_json()["id"]
             counters = deliver(batch, delivery_name(query_id, batch_id))
             if counters is None:
                 return
             planned = (self.checkpoint / f"offsets/{batch_id}").modified_at()
             triggered, now = min(max(planned, self.progress.started_at), began), datetime.now(UTC)
+            is_published = False
             self.progress.record(
                 query_id,
                 batch_id,
@@ -148,10 +151,13 @@ class StreamJob:
             )
             if publish:
                 publish()
+            is_published = True
 
         if publish:
             publish()
         self._run(rows.writeStream.outputMode("update").foreachBatch(on_batch), state)
+        if publish and not is_published:
+            publish()
 
     def delivery_log(self, table: str, schema: StructType) -> DeliveryLog:
         """A table in the output folder whose failed writes count as the job's errors."""
