@@ -1,12 +1,13 @@
 """Business rules about a single payment: validity, risk features, grades and display."""
 
+import math
 import operator
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerhawk.functions.numbers import as_column, finite, flag, is_finite
+from ledgerhawk.functions.numbers import as_column, finite, flag
 from ledgerhawk.functions.shaping import names_where
 from ledgerhawk.functions.text import pad_left
 from ledgerhawk.schema import BALANCES, LABEL, MONEY, PAYMENT_TYPES, TYPE_FLAGS
@@ -43,7 +44,10 @@ def fraud_rate_pct() -> Column:
 
 
 def _has_type_and_money() -> Column:
-    return reduce(operator.and_, map(is_finite, MONEY), F.col("type").isin(*PAYMENT_TYPES))
+    # Given two plain bounds, Parquet would search each column's whole dictionary for both, only to
+    # skip row groups without any finite value. That costs as much as reading the rows.
+    has_money = (F.abs(name) < math.inf for name in MONEY)
+    return reduce(operator.and_, has_money, F.col("type").isin(*PAYMENT_TYPES))
 
 
 def is_well_formed() -> Column:

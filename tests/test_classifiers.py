@@ -1,6 +1,8 @@
 """The supervised models, judged on held-out rows and against a plain Newton solver."""
 
 import json
+import re
+import sys
 from collections import Counter
 
 import numpy as np
@@ -25,6 +27,7 @@ from tests.support import (
     f1_score,
     json_file,
     payment,
+    plan_of,
     run_sql,
     table_rows,
 )
@@ -179,3 +182,15 @@ def test_the_forest_for_requests_is_grown_without_walking_from_the_root(
     log = classify_and_log_requests(spark, data_dir, str(out), settings=RandomForestSettings(3))
     assert by(log, "request_id", "label") == {1: "Normal"}
     assert [forest.model.getCacheNodeIds() for forest in fitted] == [True]
+
+
+def test_finite_examples_are_chosen_without_bounds_for_parquet_to_test(spark, tmp_path, setting):
+    setting("spark.sql.maxMetadataStringLength", "5000")
+    usable = [0.0, -0.0, -1.0, sys.float_info.max, -sys.float_info.max]
+    sums = [*usable, None, np.nan, np.inf, -np.inf]
+    changes = [{name: value} for value in sums for name in MONEY]
+    ledger = [payment(n, **change) for n, change in enumerate(changes)]
+    examples = read_training_examples(spark, add_file(tmp_path, "txn_history", ledger))
+    pushed = re.search(r"PushedFilters: (.*), ReadSchema", plan_of(examples))[1]
+    assert sorted(by(examples, "row_id")) == list(range(len(usable) * len(MONEY)))
+    assert "In(type," in pushed and "Infinity" not in pushed
