Stop rescanning the ledger to count in prepare_supervised_data

Symptom: prepare_supervised_data made 11 passes over the ledger and its staged copies, reading 14,316,316 rows for a ledger of 1,315,600.
Evidence: The event log shows four passes that only counted: the input profile, the rows to slice, and the values present before and after the fill. Account names were staged only for the profile.
Fix: Take those totals during the two staging writes, and leave the names out. The type is coded before the fill, so that the narrower table cannot enlarge a per-task sort; that sort is gone. Rows, CSV and report stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 523 -> 464 s, shuffle 1.37 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.29 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1684 -> 1550 s, shuffle 8.24 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 21.34 -> 13.76 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 491 -> 506 s, shuffle 1.36 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.29 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,19 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions import payments
 from ledgerhawk.location import Location
-from ledgerhawk.operators.cleaning import drop_repeats, profile_report
+from ledgerhawk.operators.cleaning import drop_repeats, profile_report, profile_totals
 from ledgerhawk.operators.datasets import SUPERVISED_FIELDS, supervised_rows
 from ledgerhawk.operators.encoding import Vocabulary
 from ledgerhawk.operators.features import with_risk_features
+from ledgerhawk.operators.running import Slicer
 from ledgerhawk.operators.sampling import DEFAULT_SEED, TEST_SHARE, random_split, stratified_split
 from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.concurrency import side_by_side
-from ledgerhawk.plans.materialize import local_table, stage
+from ledgerhawk.plans.materialize import local_table, stage, stage_with_totals
 from ledgerhawk.schema import LABEL, MONEY, PAYMENT_FIELDS
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import read_ledger, read_valid_payments
@@ -75,29 +76,37 @@ def prepare_supervised_data(
     its type codes and a report of what was changed.
     """
     output = Output(spark, output_dir)
-    distinct = stage(drop_repeats(read_ledger(spark, data_dir)))
-    filled, types, profile, present_before = side_by_side(
+    distinct = drop_repeats(read_ledger(spark, data_dir))
+    present = {"values_present": _values_present()}
+    kept, before = stage_with_totals(
+        distinct,
+        {"n_rows": F.count("*"), **present, **profile_totals()},
+        keep=lambda rows: rows.select("row_id", *SUPERVISED_FIELDS),
+    )
+    slicer, types, profile = side_by_side(
         spark,
-        lambda: stage(supervised_rows(distinct)),
-        partial(Vocabulary.fit, distinct),
-        partial(profile_report, distinct),
-        partial(_values_present, distinct),
+        partial(Slicer.fit, kept, "row_id", n_rows=before["n_rows"]),
+        partial(Vocabulary.fit, kept),
+        partial(profile_report, distinct, before),
     )
-    processed = types.encode(filled).select(
+    # The type is coded first: to carry text from slice to slice, Spark would sort every row again.
+    coded = types.encode(kept).withColumn("type", F.col(types.code_column))
+    filled, after = stage_with_totals(supervised_rows(coded, slicer), present)
+    processed = filled.withColumnRenamed("type", types.code_column).select(
         "row_id", "step", types.code_column, *MONEY, LABEL, "isFlaggedFraud"
     )
     output.csv("processed", processed)
     types.save(output / "type_codes")
     changes = {
         "rows_removed": profile["duplicate_rows"],
-        "values_filled": _values_present(filled) - present_before,
+        "values_filled": after["values_present"] - before["values_present"],
     }
     output.report("preparation", profile | changes)
     return processed
 
 
-def _values_present(rows: DataFrame) -> int:
-    return sum(rows.agg(*map(F.count, SUPERVISED_FIELDS)).first())
+def _values_present() -> Column:
+    return sum(map(F.count, SUPERVISED_FIELDS), F.lit(0))
 
 
 def prepare_anomaly_data(

@@ -1,14 +1,14 @@
 """Removing repeated rows, filling gaps, and reporting how many there are of both."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.numbers import total
 from ledgerhawk.functions.shaping import as_rows
-from ledgerhawk.operators.running import Running, with_running
+from ledgerhawk.operators.running import Running, Slicer, with_running
 from ledgerhawk.schema import PAYMENT_FIELDS
 
 
@@ -21,34 +21,51 @@ def drop_repeats(rows: DataFrame, fields: Iterable[str] = PAYMENT_FIELDS) -> Dat
     return rows.groupBy(*fields).agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
 
 
-def forward_fill(rows: DataFrame, columns: Sequence[str], order: str = "row_id") -> DataFrame:
+def forward_fill(
+    rows: DataFrame, columns: Sequence[str], order: str = "row_id", slicer: Slicer | None = None
+) -> DataFrame:
     """Replace each null by the nearest earlier value of its column. Leading nulls stay."""
-    return with_running(rows, [], order, {name: Running.last(name) for name in columns})
+    return with_running(rows, [], order, {name: Running.last(name) for name in columns}, slicer)
 
 
-def column_profile(distinct: DataFrame, fields: Iterable[str] = PAYMENT_FIELDS) -> DataFrame:
+def profile_totals(fields: Iterable[str] = PAYMENT_FIELDS) -> dict[str, Column]:
+    """The aggregates that ``column_profile`` is made of, by name."""
+    copies = F.col("copies")
+    missing = {f"missing_{name}": total(F.when(F.col(name).isNull(), copies)) for name in fields}
+    return {"total_rows": total(copies), "duplicate_rows": total(copies - 1), **missing}
+
+
+def column_profile(
+    distinct: DataFrame,
+    fields: Iterable[str] = PAYMENT_FIELDS,
+    totals: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Per field, its type and missing values, beside the table's size and duplicate count.
 
-    It takes the result of ``drop_repeats`` and describes the rows that went into it.
+    It takes the result of ``drop_repeats`` and describes the rows that went into it. If an earlier
+    pass has worked out their ``profile_totals``, give those and the rows are not read again.
     """
-    types, copies = dict(distinct.dtypes), F.col("copies")
+    types, fields = dict(distinct.dtypes), list(fields)
+    figures = totals or profile_totals(fields)
     per_field = as_rows(
         {
             "column_name": name,
             "column_no": place,
             "data_type": types[name],
-            "missing_values": total(F.when(F.col(name).isNull(), copies)),
-            "total_rows": total(copies),
-            "duplicate_rows": total(copies - 1),
+            "missing_values": figures[f"missing_{name}"],
+            "total_rows": figures["total_rows"],
+            "duplicate_rows": figures["duplicate_rows"],
         }
         for place, name in enumerate(fields, start=1)
     )
+    if totals:
+        return distinct.sparkSession.range(1, numPartitions=1).select(per_field)
     return distinct.agg(per_field)
 
 
-def profile_report(distinct: DataFrame) -> dict[str, Any]:
+def profile_report(distinct: DataFrame, totals: Mapping[str, int] | None = None) -> dict[str, Any]:
     """The figures of ``column_profile``, arranged for a job's report."""
-    columns = column_profile(distinct).collect()
+    columns = column_profile(distinct, totals=totals).collect()
     return {
         "input_rows": columns[0].total_rows,
         "duplicate_rows": columns[0].duplicate_rows,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgerhawk.functions.payments import is_labelled, is_valid, type_flags
 from ledgerhawk.operators.cleaning import drop_repeats, forward_fill
+from ledgerhawk.operators.running import Slicer
 from ledgerhawk.operators.sampling import DEFAULT_SEED, stratified_split
 from ledgerhawk.plans.materialize import stage
 from ledgerhawk.schema import LABEL, NUMBERS, REQUEST_FIELDS
@@ -23,6 +24,7 @@ def split_anomaly_rows(ledger: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     return stratified_split(anomaly_rows(ledger.filter(is_labelled())), LABEL, seed=seed)
 
 
-def supervised_rows(distinct: DataFrame) -> DataFrame:
+def supervised_rows(distinct: DataFrame, slicer: Slicer | None = None) -> DataFrame:
     """The request fields and label of distinct payments, with gaps filled from earlier rows."""
-    return forward_fill(distinct.select("row_id", *SUPERVISED_FIELDS), SUPERVISED_FIELDS)
+    rows = distinct.select("row_id", *SUPERVISED_FIELDS)
+    return forward_fill(rows, SUPERVISED_FIELDS, slicer=slicer)

@@ -40,9 +40,18 @@ class Slicer:
     boundaries: tuple[float, ...] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, order: Column | str, slice_rows: int | None = None) -> Slicer:
-        """Choose boundaries from a sample, whose size is bounded by ``MAX_SLICES``."""
-        n_rows = rows.count()
+    def fit(
+        cls,
+        rows: DataFrame,
+        order: Column | str,
+        slice_rows: int | None = None,
+        n_rows: int | None = None,
+    ) -> Slicer:
+        """Choose boundaries from a sample, whose size is bounded by ``MAX_SLICES``.
+
+        The rows are counted first, unless ``n_rows`` says how many there are.
+        """
+        n_rows = rows.count() if n_rows is None else n_rows
         cores = rows.sparkSession.sparkContext.defaultParallelism
         by_size = n_rows // (slice_rows or ROWS_PER_SLICE)
         slices = min(max(_SLICES_PER_CORE * cores, by_size), MAX_SLICES)

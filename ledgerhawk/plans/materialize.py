@@ -1,17 +1,19 @@
 """Ways to compute something once and use it many times, from a single value to a whole table."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerhawk.errors import TooLargeError
+from ledgerhawk.functions.shaping import named
 from ledgerhawk.plans.scratch import scratch_folder
+from ledgerhawk.plans.sessions import copy_of, in_session
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -48,6 +50,22 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table)
 
 
+def stage_with_totals(
+    rows: DataFrame,
+    totals: Mapping[str, Column],
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage rows, and work out counts and sums of them during that same pass.
+
+    ``keep`` chooses the rows and columns to stage. The totals also cover those that it leaves out.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    # In Spark 4.1, newly fitted MLlib models cannot score in a session that used an observation.
+    observed = in_session(rows, copy_of(spark)).observe(observation, *named(totals))
+    staged = stage(keep(observed))
+    return in_session(staged, spark), observation.get
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary now and make it cheap to join.
 

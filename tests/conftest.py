@@ -5,6 +5,8 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from ledgerhawk.session import build_session
 from ledgerhawk.sources import stores
@@ -58,6 +60,23 @@ def waits(monkeypatch) -> list[float]:
     return recorded
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Counts the rows that are read from Parquet tables, staged ones included."""
+    counter, read = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+
+    @F.udf("boolean")
+    def count_row():
+        counter.add(1)
+        return True
+
+    def read_and_count(reader, *paths):
+        return read(reader, *paths).filter(count_row.asNondeterministic()())
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_count)
+    return counter
+
+
 @pytest.fixture
 def setting(spark):
     """Changes session settings for the length of one test."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.payments import is_suspected, is_valid
-from ledgerhawk.jobs import error_analysis, evaluation, monitoring, profiling, scoring
+from ledgerhawk.jobs import error_analysis, evaluation, monitoring, preparation, profiling, scoring
 from ledgerhawk.jobs.investigation import trace_forwarded_funds
 from ledgerhawk.operators.cleaning import forward_fill
 from ledgerhawk.operators.messages import decode
@@ -73,6 +73,13 @@ def test_no_window_runs_over_a_whole_table_or_a_whole_run(spark, small_tables):
         assert windows and all("_slice" in window for window in windows)
 
 
+def test_filling_the_ledger_summarises_its_slices_without_sorting(spark, small_tables, monkeypatch):
+    plans = written_plans(monkeypatch)
+    preparation.prepare_supervised_data(spark, small_tables)
+    (filling,) = (plan for plan in plans if "_slice" in plan)
+    assert "SortAggregate" not in filling
+
+
 def test_a_sufficient_shortlist_spares_the_full_join(spark, medium_tables):
     assert "FileScan" not in plan_of(error_analysis.top_suspicious(spark, medium_tables))
 
