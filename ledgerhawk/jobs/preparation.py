Stop rescanning for reports and splits in prepare_anomaly_data

Symptom: prepare_anomaly_data made 11 passes over the ledger and its staged copy, reading 14,316,290 rows for a ledger of 1,315,600.
Evidence: The event log shows a pass each for the input profile and the class balance, and one for each of the four CSV outputs. Nine passes applied the validity filter again.
Fix: Stage only the usable rows and columns, and take the report's totals during that write. Write train and test in one pass for the features and one for the labels, without a sort. Rows, split, report and the four outputs stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 477 -> 461 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 1.90 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1565 -> 1407 s, shuffle 5.18 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 28.95 -> 11.46 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 509 -> 438 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 1.90 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -15,8 +15,8 @@ from ledgerhawk.operators.running import Slicer
 from ledgerhawk.operators.sampling import DEFAULT_SEED, TEST_SHARE, random_split, stratified_split
 from ledgerhawk.operators.scaling import Scaler
 from ledgerhawk.plans.concurrency import side_by_side
-from ledgerhawk.plans.materialize import local_table, stage, stage_with_totals
-from ledgerhawk.schema import LABEL, MONEY, PAYMENT_FIELDS
+from ledgerhawk.plans.materialize import local_table, stage_with_totals
+from ledgerhawk.schema import LABEL, MONEY, NUMBERS, PAYMENT_FIELDS
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import read_ledger, read_valid_payments
 
@@ -125,32 +125,34 @@ def prepare_anomaly_data(
     The scaler is fitted before the split, and saved in ``scaler_dir`` or beside them.
     """
     output = Output(spark, output_dir)
-    distinct = stage(drop_repeats(read_ledger(spark, data_dir)))
-    kept = distinct.filter(payments.is_valid() & payments.is_labelled())
-    kept = kept.withColumns(payments.type_flags())
-    classes = kept.agg(
-        F.count_if(~payments.is_fraud()).alias("normal_rows"),
-        F.count_if(payments.is_fraud()).alias("fraud_rows"),
-        payments.fraud_rate_pct().alias("fraud_rate_pct"),
+    distinct = drop_repeats(read_ledger(spark, data_dir))
+    is_usable = payments.is_valid() & payments.is_labelled()
+    classes = {
+        "normal_rows": F.count_if(~payments.is_fraud()),
+        "fraud_rows": F.count_if(payments.is_fraud()),
+        "fraud_rate_pct": payments.fraud_rate_pct(),
+    }
+    kept, totals = stage_with_totals(
+        distinct,
+        profile_totals(),
+        keep=lambda rows: rows.filter(is_usable).select("row_id", "type", *NUMBERS, LABEL),
+        kept_totals=classes,
     )
-    scaler, split, profile, class_balance = side_by_side(
+    kept = kept.withColumns(payments.type_flags())
+    scaler, split, profile = side_by_side(
         spark,
         partial(Scaler.fit, kept),
         partial(stratified_split, kept, LABEL, test_share, seed),
-        partial(profile_report, distinct),
-        classes.first,
+        partial(profile_report, distinct, totals),
     )
     scaler.save((Location(spark, scaler_dir) if scaler_dir else output) / "scaler.json")
-    output.report("preparation", profile | class_balance.asDict())
+    output.report("preparation", profile | {name: totals[name] for name in classes})
 
     prepared = scaler.transform(split).select("row_id", *scaler.output_columns, LABEL, "split")
     parts = {"features": scaler.output_columns, "labels": [LABEL]}
     output.csvs(
-        {
-            f"{split}_{part}": prepared.filter(F.col("split") == split).select("row_id", *columns)
-            for split in _SPLITS
-            for part, columns in parts.items()
-        }
+        {part: prepared.select("row_id", *columns, "split") for part, columns in parts.items()},
+        splits=_SPLITS,
     )
     return prepared
 

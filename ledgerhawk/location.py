@@ -103,6 +103,13 @@ class Location:
             self.archive()
         draft._move_to(self)
 
+    def publish_part(self, part: Location) -> None:
+        """Move one folder of a finished, partitioned write here, marked as a complete output."""
+        self._files.create((part / "_SUCCESS")._path).close()
+        if self.exists():
+            self.archive()
+        part._move_to(self)
+
     def archive(self) -> None:
         """Keep a superseded output under ``_replaced`` beside it, where readers don't look."""
         shelf = self.parent / "_replaced"

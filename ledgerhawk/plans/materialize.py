@@ -54,16 +54,20 @@ def stage_with_totals(
     rows: DataFrame,
     totals: Mapping[str, Column],
     keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    kept_totals: Mapping[str, Column] | None = None,
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Stage rows, and work out counts and sums of them during that same pass.
 
-    ``keep`` chooses the rows and columns to stage. The totals also cover those that it leaves out.
+    ``keep`` chooses the rows and columns to stage. ``totals`` also cover those that it leaves out,
+    and ``kept_totals`` do not. The figures of both come back together, by name.
     """
-    spark, observation = rows.sparkSession, Observation()
+    spark, of_all, of_kept = rows.sparkSession, Observation(), Observation()
     # In Spark 4.1, newly fitted MLlib models cannot score in a session that used an observation.
-    observed = in_session(rows, copy_of(spark)).observe(observation, *named(totals))
-    staged = stage(keep(observed))
-    return in_session(staged, spark), observation.get
+    kept = keep(in_session(rows, copy_of(spark)).observe(of_all, *named(totals)))
+    if kept_totals:
+        kept = kept.observe(of_kept, *named(kept_totals))
+    staged = in_session(stage(kept), spark)
+    return staged, of_all.get | (of_kept.get if kept_totals else {})
 
 
 def pin(summary: DataFrame) -> DataFrame:

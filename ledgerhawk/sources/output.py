@@ -8,9 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhawk.location import Location
+from ledgerhawk.location import Location, TemporaryFolder
 from ledgerhawk.plans.concurrency import side_by_side
 from ledgerhawk.plans.scratch import scratch_folder
+from ledgerhawk.plans.sessions import copy_of, in_session
 
 logger = logging.getLogger(__name__)
 
@@ -62,17 +63,49 @@ class Output:
         """Read a table whose columns are those of ``like``. It may hold no files yet."""
         return self.spark.read.schema(like.schema).parquet(str(self / name)).select(*like.columns)
 
-    def csv(self, name: str, rows: DataFrame, places: int | None = None) -> None:
-        """Export rows as a folder of CSV files with headers, doubles rounded to ``places``."""
+    def csv(
+        self, name: str, rows: DataFrame, places: int | None = None, splits: Sequence[str] = ()
+    ) -> None:
+        """Export rows as a folder of CSV files with headers, doubles rounded to ``places``.
+
+        Given ``splits``, the values of the column ``split``, one pass writes the other columns to
+        a folder ``<split>_<name>`` for each of them instead.
+        """
         if places is not None:
             doubles = [column for column, kind in rows.dtypes if kind == "double"]
             rows = rows.withColumns({column: F.round(column, places) for column in doubles})
+        if splits:
+            self._csv_per_split(name, rows, splits)
+            return
         with (self / name).publishing() as draft:
             rows.write.options(**CSV_OPTIONS).csv(str(draft))
 
-    def csvs(self, exports: Mapping[str, DataFrame], places: int | None = None) -> None:
+    def _csv_per_split(self, name: str, rows: DataFrame, splits: Sequence[str]) -> None:
+        # Unless a task may hold more files open than there are splits, Spark sorts its rows first.
+        session = copy_of(self.spark)
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(splits) + 1)
+        writer = in_session(rows, session).write.options(**CSV_OPTIONS).partitionBy("split")
+        drafts = TemporaryFolder(self.folder)
+        try:
+            writer.csv(str(drafts / name))
+            for split in splits:
+                part = drafts / name / f"split={split}"
+                if part.exists():
+                    (self / f"{split}_{name}").publish_part(part)
+                else:
+                    # A split without rows has no folder yet, and still needs its header.
+                    self.csv(f"{split}_{name}", rows.drop("split").limit(0))
+        finally:
+            drafts.remove()
+
+    def csvs(
+        self,
+        exports: Mapping[str, DataFrame],
+        places: int | None = None,
+        splits: Sequence[str] = (),
+    ) -> None:
         """Write several CSV exports at the same time."""
-        writes = [partial(self.csv, name, rows, places) for name, rows in exports.items()]
+        writes = [partial(self.csv, name, rows, places, splits) for name, rows in exports.items()]
         side_by_side(self.spark, *writes)
 
     def report(self, name: str, figures: Mapping[str, Any]) -> None:

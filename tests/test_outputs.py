@@ -65,6 +65,23 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_leaves_it(spark, out):
     assert spark.read.parquet(str(earlier)).count() == 3
 
 
+def test_splits_are_exported_apart_and_replaced_like_any_output(spark, out):
+    output, splits = Output(spark, str(out)), ["even", "odd"]
+    rows = spark.range(6, numPartitions=1).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') split")
+    output.csv("numbers", rows.filter("id < 2"), splits=splits)
+    output.csv("numbers", rows, splits=splits)
+    failing = rows.selectExpr("int(raise_error('made-up failure')) id", "split")
+    with pytest.raises(Exception, match="made-up failure"):
+        output.csv("numbers", failing, splits=splits)
+
+    assert {entry.name for entry in out.iterdir()} == {"_replaced", "even_numbers", "odd_numbers"}
+    assert len(list((out / "_replaced").iterdir())) == 2
+    for split, numbers in zip(splits, ("024", "135"), strict=True):
+        assert csv_rows(out / f"{split}_numbers") == [{"id": number} for number in numbers]
+        assert (out / f"{split}_numbers" / "_SUCCESS").exists()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_staged_tables_lie_in_the_shared_folder_until_they_are_released(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     (shared / "other-application").mkdir()

@@ -6,12 +6,16 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from ledgerhawk.jobs.preparation import prepare_supervised_data
-from ledgerhawk.schema import PAYMENT_FIELDS
+from ledgerhawk.jobs.preparation import prepare_anomaly_data, prepare_supervised_data
+from ledgerhawk.schema import MODEL_FEATURES, PAYMENT_FIELDS
 from tests.support import add_file, by, csv_rows, json_file, payment, rows_of
 
 N_ROWS = 500
 NONE_MISSING = dict.fromkeys(PAYMENT_FIELDS, 0)
+EXPORTED = {
+    "features": ["row_id", *(f"scaled_{name}" for name in MODEL_FEATURES)],
+    "labels": ["row_id", "isFraud"],
+}
 
 
 @pytest.fixture
@@ -69,6 +73,36 @@ def test_supervised_preparation_reports_an_empty_ledger(spark, tmp_path, out):
     assert not csv_rows(out / "processed")
 
 
+def test_anomaly_preparation_takes_no_pass_to_count_or_per_split(spark, plain_ledger, rows_read):
+    assert len(rows_of(prepare_anomaly_data(spark, plain_ledger))) == N_ROWS
+    assert 1 <= rows_read.value // N_ROWS <= 7
+
+
+def test_anomaly_preparation_reports_odd_rows_and_exports_usable_ones(spark, odd_ledger, out):
+    prepared = rows_of(prepare_anomaly_data(spark, odd_ledger, str(out)), "row_id")
+    assert [row["row_id"] for row in prepared] == [3, 4, 8, 9]
+    classes = {"normal_rows": 3, "fraud_rows": 1, "fraud_rate_pct": 25.0}
+    assert json_file(out / "preparation.json") == ODD_PROFILE | classes
+    for split, size in (("train", 3), ("test", 1)):
+        members = [row for row in prepared if row["split"] == split]
+        for part, columns in EXPORTED.items():
+            exported = csv_rows(out / f"{split}_{part}")
+            assert [list(row) for row in exported] == [columns] * size
+            values = sorted([*map(float, row.values())] for row in exported)
+            assert values == [[row[name] for name in columns] for row in members]
+
+
+@pytest.mark.parametrize("rows", [[], [payment(1, amount=-1.0)]])
+def test_anomaly_preparation_without_usable_rows_exports_only_headers(spark, tmp_path, out, rows):
+    assert prepare_anomaly_data(spark, add_file(tmp_path, "txn_history", rows), str(out)).isEmpty()
+    figures = dict(input_rows=len(rows), normal_rows=0, fraud_rows=0, fraud_rate_pct=None)
+    assert json_file(out / "preparation.json") == EMPTY_PROFILE | figures
+    for split in ("train", "test"):
+        for part, columns in EXPORTED.items():
+            (file,) = (out / f"{split}_{part}").glob("*.csv")
+            assert file.read_text().splitlines() == [",".join(columns)]
+
+
 def test_the_caller_can_fit_and_use_a_model_of_their_own_afterwards(spark, plain_ledger):
     prepared = prepare_supervised_data(spark, plain_ledger)
     assert prepared.sparkSession is spark
