@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.operators.messages import decode, encoded, stamp
 from ledgerhawk.operators.sampling import DEFAULT_SEED, sample_rows
-from ledgerhawk.plans.materialize import stage
+from ledgerhawk.plans.materialize import stage, stage_with_totals
 from ledgerhawk.schema import MESSAGE_FIELDS
 from ledgerhawk.sources.output import Output
 from ledgerhawk.sources.tables import read_table, table_location
@@ -30,8 +30,9 @@ def publish_history_messages(
     """
     ledger = read_table(spark, data_dir, "txn_history", spread=True)
     source_name = source_name or table_location(spark, data_dir, "txn_history").uri
-    messages = stage(stamp(ledger, source_name).select("row_id", encoded(MESSAGE_FIELDS)))
-    _send(messages, Output(spark, output_dir), topic)
+    stamped = stamp(ledger, source_name).select("row_id", encoded(MESSAGE_FIELDS))
+    messages, totals = stage_with_totals(stamped, {"messages": F.count("*")})
+    _send(messages, totals["messages"], Output(spark, output_dir), topic)
     return decode(messages).select("row_id", "payload", *MESSAGE_FIELDS)
 
 
@@ -51,13 +52,13 @@ def publish_sample_messages(
     """
     drawn = sample_rows(read_table(spark, data_dir, "txn_history"), size, seed)
     messages = stage(drawn.select(F.col("draw_no").alias("send_no"), "row_id", encoded()))
-    _send(messages, Output(spark, output_dir), topic)
+    _send(messages, messages.count(), Output(spark, output_dir), topic)
     return messages
 
 
-def _send(messages: DataFrame, output: Output, topic: str | None) -> None:
+def _send(messages: DataFrame, n_messages: int, output: Output, topic: str | None) -> None:
     if topic:
         KafkaTopic.parse(topic).send(messages)
     else:
         write_json_lines(messages, output / "messages")
-    output.report("sent", {"messages": messages.count(), "to": topic or str(output / "messages")})
+    output.report("sent", {"messages": n_messages, "to": topic or str(output / "messages")})

@@ -10,7 +10,7 @@ import pytest
 from ledgerhawk.jobs.ingestion import decode_messages, import_json_lines
 from ledgerhawk.jobs.publishing import publish_history_messages, publish_sample_messages
 from ledgerhawk.schema import MESSAGE_FIELDS, PAYMENT_FIELDS
-from tests.support import add_file, by, json_file, payment, table_rows
+from tests.support import add_file, by, json_file, payment, rows_of, table_rows
 
 
 def sendable(row: dict) -> dict:
@@ -48,6 +48,21 @@ def test_every_row_survives_publishing_and_keeps_its_id_on_a_retry(spark, tmp_pa
     assert sent_lines(out) == sorted(row["payload"] for row in published.values())
 
 
+def test_messages_are_counted_without_a_pass_of_their_own(spark, tmp_path, out, rows_read):
+    data_dir = add_file(tmp_path, "txn_history", [payment(n) for n in range(20)])
+    published = rows_of(publish_history_messages(spark, data_dir, str(out)))
+    assert len(published) == json_file(out / "sent.json")["messages"] == 20
+    assert rows_read.value == 3 * 20
+
+
+@pytest.mark.parametrize("ledger", [[], [payment(1), payment(1), {"row_id": 2}, payment()]])
+def test_an_empty_ledger_repeated_ids_and_nulls_are_counted_as_sent(spark, tmp_path, out, ledger):
+    data_dir = add_file(tmp_path, "txn_history", ledger)
+    published = rows_of(publish_history_messages(spark, data_dir, str(out)))
+    assert len(published) == json_file(out / "sent.json")["messages"] == len(ledger)
+    assert sent_lines(out) == sorted(row["payload"] for row in published)
+
+
 def test_ids_follow_the_payment_and_not_the_spelling_of_the_path(spark, tmp_path):
     def published_id(data_dir: str, **keywords) -> str:
         return publish_history_messages(spark, data_dir, **keywords).first().transaction_id
